@@ -1,0 +1,48 @@
+"""The layout in which the CDN writes nearly all of its log lines.
+
+A line in this layout is valid JSON with every member well typed and in range, so one pattern match
+both validates and decodes it, about three times faster than parsing it. The pattern is narrow on
+purpose. Other member orders, escapes, white space and huge numbers do not match, and such lines
+go through the JSON parser instead.
+"""
+
+from collections.abc import Container
+
+from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS
+
+# Members that may be absent or null. ``client_ip`` may be absent but not null.
+OPTIONAL_MEMBERS = ("client_latitude", "client_longitude", "tls", *RELEASE_COLUMNS)
+
+# The pattern takes no empty text for these, so that an empty group can stand for "not there".
+_NEVER_EMPTY = ("timestamp", "client_ip", "client_latitude", "client_longitude")
+
+_CHARACTER = r'[^"\\\x00-\x1f]'
+_INTEGER = r"(?:0|[1-9][0-9]{0,8})"
+_UNQUOTED = {
+    "bigint": _INTEGER,
+    "double": r"(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?",
+    "boolean": r"(?:true|false)",
+}
+
+
+def usual_line(captured: Container[str] = ()) -> str:
+    """The pattern of a whole line, with a named group for each of the ``captured`` members."""
+    members = []
+    for name in LOG_COLUMNS:
+        member = f'{"," if members else ""}"{name}":{_value(name, name in captured)}'
+        members.append(f"(?:{member})?" if name in (*OPTIONAL_MEMBERS, "client_ip") else member)
+    return r"\{" + "".join(members) + r"\}\z"
+
+
+def _value(name: str, captured: bool) -> str:
+    def group(body: str) -> str:
+        return f"(?<{name}>{body})" if captured else body
+
+    if name == "response_status":
+        status = group("[1-9][0-9]{2}")
+        return f'(?:"{status}"|{status})'
+    if LOG_COLUMNS[name] == "string":
+        value = '"' + group(_CHARACTER + ("+" if name in _NEVER_EMPTY else "*")) + '"'
+    else:
+        value = group(_UNQUOTED[LOG_COLUMNS[name]])
+    return f"(?:{value}|null)" if name in OPTIONAL_MEMBERS else value
