@@ -1,0 +1,147 @@
+"""Process log objects one by one: each gets a statistics document or an export of its own."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from edgetally.functions.keys import export_key, stats_key
+from edgetally.operators.client_stats import client_stats
+from edgetally.operators.counted import counted_lines, rejected_lines, screen_lines
+from edgetally.operators.documents import object_stats_parts
+from edgetally.operators.export import export_lines
+from edgetally.operators.notifications import due_objects, unwrap
+from edgetally.schemas import RELEASE_COLUMNS
+from edgetally.sinks.objects import gzip_member, write_objects
+from edgetally.sinks.run_folder import Run, RunFolder, Table, latest_rows
+from edgetally.sources.log_files import read_object_lines
+from edgetally.workspace import cached, materialize
+
+# Gives the lines of the objects named by the distinct ``object_key`` values of its argument.
+LineReader = Callable[[DataFrame], DataFrame]
+
+REJECTED_LINES = Table(
+    "rejected_lines", "object_key string, line_no bigint, fault string, line string"
+)
+DOCUMENTS = Table("documents", "object_key string, stats_key string")
+OBJECT_STATS = Table(
+    "object_stats",
+    "object_key string, day string, field string, value string, total bigint, "
+    "unique_clients bigint",
+)
+EXPORTS = Table(
+    "exports",
+    "object_key string, action string, export_key string, status string, "
+    "first_fatal_line bigint, downloads bigint, response_bytes bigint",
+)
+
+_LINES_PER_MEMBER = 4096
+
+
+def publish_object_stats(run: Run, lines: DataFrame, destination: str) -> None:
+    """Store each object's daily statistics as a document under its statistics key."""
+    with cached(screen_lines(lines, keep_all=True)) as screened:
+        objects = screened.select("object_key").distinct()
+        run.write(REJECTED_LINES, rejected_lines(screened))
+        run.write(OBJECT_STATS, client_stats(counted_lines(screened), "object_key", "day"))
+        run.write(DOCUMENTS, objects.withColumn("stats_key", stats_key(F.col("object_key"))))
+    parts = object_stats_parts(run.written(OBJECT_STATS), run.written(DOCUMENTS))
+    write_objects(parts.withColumn("key", stats_key(F.col("source"))), destination)
+
+
+def stored_object_stats(folder: RunFolder) -> DataFrame:
+    """The statistics of every object, as of the last time that it was processed."""
+    current = (
+        folder.read(DOCUMENTS).groupBy("object_key", "stats_key").agg(F.max("run").alias("run"))
+    )
+    return current.join(folder.read(OBJECT_STATS), ["object_key", "run"]).drop("run")
+
+
+def export_objects(
+    run: Run, due: DataFrame, read_lines: LineReader, name_lines: DataFrame, destination: str
+) -> None:
+    """Export each ``object_key`` in ``due`` to the folder named by its ``action``, all or nothing.
+
+    Ranges of lines are rendered and compressed as separate gzip members, so even a huge object is
+    shared out over many tasks. Only joining the compressed members is left to a single one.
+    """
+    line_no = F.col("line_no")
+    document = F.struct(line_no, F.concat("json_line", F.lit("\n")).alias("text"))
+    text = F.array_join(F.sort_array(F.collect_list(document))["text"], "")
+    lines = read_lines(due.select("object_key").distinct())
+    ranges = (
+        export_lines(lines, name_lines, keep_all=True)
+        .groupBy("object_key", F.floor(line_no / _LINES_PER_MEMBER).alias("position"))
+        .agg(
+            F.min(F.when(F.col("fault").isNotNull(), line_no)).alias("fatal_line"),
+            F.count("json_line").alias("downloads"),
+            F.sum("response_bytes").alias("response_bytes"),
+            gzip_member(text).alias("part"),
+        )
+    )
+    with cached(ranges):
+        run.write(EXPORTS, _outcomes(ranges, due))
+        written = run.written(EXPORTS).where("status = 'written'")
+        parts = ranges.join(written.select("object_key", "export_key"), "object_key")
+        write_objects(
+            parts.withColumnsRenamed({"export_key": "key", "object_key": "source"}), destination
+        )
+
+
+def export_outcomes(folder: RunFolder) -> DataFrame:
+    """The latest ``status`` of every export, with the first fatal line of those that failed."""
+    return latest_rows(folder.read(EXPORTS), "object_key", "action")
+
+
+def run_backfill(
+    deliveries: DataFrame,
+    read_lines: LineReader,
+    name_lines: DataFrame,
+    folder: RunFolder,
+    destination: str,
+    objects_per_run: int = 50_000,
+) -> DataFrame:
+    """Export the objects that were restored from the archive, and return their outcomes.
+
+    Progress is committed after about ``objects_per_run`` objects. Calling this again skips what has
+    been written and retries what failed.
+    """
+    restored = due_objects(unwrap(deliveries), allow_backfill=True).where("action = 'backfill'")
+    done = export_outcomes(folder).where("status = 'written'")
+    pending = materialize(restored.join(done, ["object_key", "action"], "anti"))
+    runs = math.ceil(pending.count() / objects_per_run)
+    for number in range(runs):
+        with folder.run() as run:
+            due = pending.where(F.pmod(F.xxhash64("object_key"), F.lit(runs)) == number)
+            export_objects(run, due, read_lines, name_lines, destination)
+    return export_outcomes(folder).where("action = 'backfill'")
+
+
+def exported_releases(outcomes: DataFrame, destination: str) -> DataFrame:
+    """Read written exports back and count their downloads per object and release."""
+    written = outcomes.where("status = 'written'").select("object_key", "export_key")
+    files = written.select(F.col("export_key").alias("object_key")).distinct()
+    counts = (
+        read_object_lines(files, destination)
+        .select(
+            F.col("object_key").alias("export_key"),
+            F.json_tuple("line", *RELEASE_COLUMNS).alias(*RELEASE_COLUMNS),
+        )
+        .groupBy("export_key", *RELEASE_COLUMNS)
+        .agg(F.count("*").alias("downloads"))
+    )
+    return written.join(counts, "export_key").select("object_key", *counts.columns)
+
+
+def _outcomes(ranges: DataFrame, due: DataFrame) -> DataFrame:
+    sums = ("downloads", "response_bytes")
+    sound = F.col("first_fatal_line").isNull() & F.col("export_key").isNotNull()
+    return (
+        ranges.groupBy("object_key")
+        .agg(F.min("fatal_line").alias("first_fatal_line"), *(F.sum(c).alias(c) for c in sums))
+        .join(due, "object_key")
+        .withColumn("export_key", export_key(F.col("object_key"), F.col("action")))
+        .withColumn("status", F.when(sound, "written").otherwise("failed"))
+        .withColumns({name: F.when(sound, F.zeroifnull(name)).otherwise(0) for name in sums})
+    )
