@@ -1,0 +1,225 @@
+"""The command line: ``python -m edgetally COMMAND``, or this package's ``__main__.py`` by spark-submit."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from edgetally.jobs import adhoc, archive, export, objects, sampling, stats, validation
+from edgetally.operators.inventory import sample_by_date
+from edgetally.plans import defaults
+from edgetally.plans.catalog import all_plans
+from edgetally.session import build_session
+from edgetally.sinks.run_folder import RunFolder
+from edgetally.sources.catalog import register_log_table
+from edgetally.sources.log_files import (
+    list_objects,
+    read_log_lines,
+    read_object_lines,
+    stream_log_lines,
+)
+from edgetally.sources.name_table import read_name_csv
+from edgetally.sources.notifications import read_notifications, stream_notifications
+from edgetally.streaming import client_stats, notified
+
+Arguments = argparse.Namespace
+
+_SHOWN_ROWS = 200
+
+_OPTIONS = {
+    "paths": {"nargs": "+", "metavar": "PATH", "help": "log files or folders, gzip or plain"},
+    "inbox": {"help": "folder in which log files arrive"},
+    "notifications": {"help": "folder of JSON lines with delivery_id, received_at and payload"},
+    "bucket": {"help": "root of the log bucket"},
+    "location": {"help": "folder of log rows"},
+    "statement": {"help": "SQL text; the table is called access_logs"},
+    "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "see the command 'plans'"},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "--output": {"required": True, "help": "folder for the results; must not hold earlier ones"},
+    "--state": {"required": True, "help": "folder in which the job keeps its progress and tables"},
+    "--logs": {"required": True, "help": "root of the bucket that holds the announced objects"},
+    "--destination": {"required": True, "help": "root under which the output keys are written"},
+    "--names": {"required": True, "help": "CSV file of name lengths, gzip or plain"},
+    "--strict": {"action": "store_true", "help": "fail on faulty input instead of setting it aside"},
+    "--unknown": {"action": "store_true", "help": "report unrecognised user agents instead"},
+    "--gzip": {"action": "store_true", "help": "compress the output"},
+    "--allow-backfill": {"action": "store_true", "help": "also process restored objects"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; default: catch up"},
+    "--format": {"default": "json", "choices": ("json", "parquet"), "help": "format of the rows"},
+    "--download-host": {"default": defaults.DOWNLOAD_HOST, "help": "host that serves packages"},
+    "--rate": {"type": int, "help": "keep one row in this many (default: %(default)s)"},
+    "--seed": {"type": int, "default": 0},
+    "--start": {"type": date.fromisoformat, "default": defaults.ARCHIVE_START},
+    "--run-date": {"type": date.fromisoformat, "help": "last date; default: today in UTC"},
+    "--samples": {"type": int, "default": 100, "help": "about this many dates"},
+}
+
+
+def run_stats(spark: SparkSession, args: Arguments) -> None:
+    """Count daily requests and unique clients per tool version, platform, CI system and cipher."""
+    lines = read_log_lines(spark, args.paths)
+    if args.unknown:
+        stats.run_unknown_agents(lines, args.output, strict=args.strict)
+    else:
+        stats.run_daily_stats(lines, args.output, args.paths, strict=args.strict)
+
+
+def run_export(spark: SparkSession, args: Arguments) -> None:
+    """Write one enriched JSON line per package download."""
+    lines, names = read_log_lines(spark, args.paths), read_name_csv(spark, args.names)
+    export.run_export(lines, names, args.output, gzip=args.gzip, strict=args.strict)
+
+
+def run_histograms(spark: SparkSession, args: Arguments) -> None:
+    """Count the values of every part of bundler user agents."""
+    stats.run_histograms(read_log_lines(spark, args.paths), args.output)
+
+
+def run_validate(spark: SparkSession, args: Arguments) -> None:
+    """List the lines that the statistics or the export would reject."""
+    validation.run_validation(read_log_lines(spark, args.paths), args.output, strict=args.strict)
+
+
+def run_decode(spark: SparkSession, args: Arguments) -> None:
+    """Load log files into a typed Parquet table."""
+    validation.run_decoding(read_log_lines(spark, args.paths), args.output, strict=args.strict)
+
+
+def run_watch_stats(spark: SparkSession, args: Arguments) -> None:
+    """Keep exact daily statistics of the files that arrive in a folder."""
+    lines, folder = stream_log_lines(spark, args.inbox), RunFolder(spark, args.state)
+    _run_stream(client_stats.daily_stats(lines, folder, strict=args.strict), args)
+
+
+def run_notified_stats(spark: SparkSession, args: Arguments) -> None:
+    """Store a statistics document for each announced log object."""
+    writer = notified.object_stats(
+        stream_notifications(spark, args.notifications),
+        partial(read_object_lines, root=args.logs),
+        RunFolder(spark, args.state),
+        args.destination,
+        allow_backfill=args.allow_backfill,
+        strict=args.strict,
+    )
+    _run_stream(writer, args)
+
+
+def run_notified_export(spark: SparkSession, args: Arguments) -> None:
+    """Store a compressed download export for each announced log object."""
+    writer = notified.object_exports(
+        stream_notifications(spark, args.notifications),
+        partial(read_object_lines, root=args.logs),
+        read_name_csv(spark, args.names),
+        RunFolder(spark, args.state),
+        args.destination,
+        allow_backfill=args.allow_backfill,
+        strict=args.strict,
+    )
+    _run_stream(writer, args)
+
+
+def run_backfill(spark: SparkSession, args: Arguments) -> None:
+    """Export the downloads of the objects restored from the archive, and show those that failed."""
+    outcomes = objects.run_backfill(
+        read_notifications(spark, args.notifications),
+        partial(read_object_lines, root=args.logs),
+        read_name_csv(spark, args.names),
+        RunFolder(spark, args.state),
+        args.destination,
+    )
+    _show(outcomes.where("status = 'failed'").select("object_key", "first_fatal_line"))
+
+
+def run_rollups(spark: SparkSession, args: Arguments) -> None:
+    """Estimate daily counts per tool version, host and TLS version from a sample."""
+    logs = register_log_table(spark, "access_logs", args.location, args.format)
+    sampling.run_sampled_rollups(logs, args.output, args.download_host, args.rate, args.seed)
+
+
+def run_sample_requests(spark: SparkSession, args: Arguments) -> None:
+    """Write a sample of requests with parsed user agents, partitioned by date."""
+    logs = register_log_table(spark, "access_logs", args.location, args.format)
+    sampling.run_sampled_requests(logs, args.output, args.rate, args.seed)
+
+
+def run_inventory(spark: SparkSession, args: Arguments) -> None:
+    """Show the stored logs and bytes per month, and list the keys to restore."""
+    months = archive.plan_restore(list_objects(spark, args.bucket), RunFolder(spark, args.state))
+    _show(months.orderBy("kind", "year", "month"))
+
+
+def run_sample_files(spark: SparkSession, args: Arguments) -> None:
+    """Pick one random log file on each of a number of evenly spaced dates."""
+    run_date = args.run_date or datetime.now(timezone.utc).date()
+    listing = list_objects(spark, args.bucket)
+    chosen = sample_by_date(listing, args.start, run_date, args.samples, args.seed)
+    chosen.orderBy("log_date").write.csv(args.output, header=True)
+
+
+def run_sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL against a folder of JSON log lines and write the result as CSV."""
+    adhoc.run_sql(spark, args.location, args.statement, args.output)
+
+
+def run_plan(spark: SparkSession, args: Arguments) -> None:
+    """Run a named report on a folder of tables and write it as Parquet."""
+    all_plans()[args.name](spark, args.data_dir).write.parquet(args.output)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="edgetally", description="Analyse CDN access logs.")
+    parser.add_argument("--verbose", action="store_true", help="log Spark's progress")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Callable[[SparkSession, Arguments], None], options: str, **presets) -> None:
+        name = run.__name__.removeprefix("run_").replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options.split():
+            command.add_argument(option, **_OPTIONS[option])
+        command.set_defaults(run=run, **presets)
+
+    per_object = "notifications --logs --destination --state"
+    add(run_stats, "paths --output --unknown --strict")
+    add(run_export, "paths --names --output --gzip --strict")
+    add(run_histograms, "paths --output")
+    add(run_validate, "paths --output --strict")
+    add(run_decode, "paths --output --strict")
+    add(run_watch_stats, "inbox --state --every --strict")
+    add(run_notified_stats, f"{per_object} --allow-backfill --every --strict")
+    add(run_notified_export, f"{per_object} --names --allow-backfill --every --strict")
+    add(run_backfill, f"{per_object} --names")
+    sampled = "location --format --output --rate --seed"
+    add(run_rollups, f"{sampled} --download-host", rate=sampling.ROLLUP_RATE)
+    add(run_sample_requests, sampled, rate=sampling.REQUEST_RATE)
+    add(run_inventory, "bucket --state")
+    add(run_sample_files, "bucket --output --start --run-date --samples --seed")
+    add(run_sql, "location statement --output")
+    add(run_plan, "name data_dir --output")
+    commands.add_parser("plans", help="List the named reports.").set_defaults(run=None)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    if args.run is None:
+        for name, plan in sorted(all_plans().items()):
+            print(f"{name}: {plan.__doc__}")
+        return
+    spark = build_session()
+    if args.verbose:
+        logging.basicConfig(level=logging.INFO)
+        spark.sparkContext.setLogLevel("INFO")
+    args.run(spark, args)
+
+
+def _run_stream(writer: DataStreamWriter, args: Arguments) -> None:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)

@@ -16,6 +16,7 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -66,21 +67,21 @@ def split_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
     for block in blocks:
         end = block.rfind(b"\n") + 1
         if end:
-            text = b"".join((*unfinished, block[:end]))
-            if b"\r" in text:
-                text = text.replace(b"\r\n", b"\n")
-            yield _as_strings(text.split(b"\n")[:-1])
+            yield _lines_of(b"".join((*unfinished, memoryview(block)[:end])))[:-1]
             unfinished = []
         unfinished.append(block[end:])
     if last := b"".join(unfinished):
-        yield _as_strings([last])
+        yield _lines_of(last)
 
 
-def _as_strings(lines: list[bytes]) -> pa.Array:
+def _lines_of(text: bytes) -> pa.Array:
+    if b"\r" in text:
+        text = text.replace(b"\r\n", b"\n")
+    lines = pc.split_pattern(pa.array([text], pa.binary()), b"\n").flatten()
     try:
-        return pa.array(lines, pa.binary()).cast(pa.string())
+        return lines.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array(map(_text_or_none, lines), pa.string())
+        return pa.array(map(_text_or_none, lines.to_pylist()), pa.string())
 
 
 def _text_or_none(line: bytes) -> str | None:

@@ -1,21 +1,18 @@
-"""Storage notifications as a stream."""
+"""The storage notifications that a queue consumer drops into a folder as JSON lines.
+
+The jobs only need ``delivery_id``, ``received_at`` and ``payload``, so any other source with these
+columns serves as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.schemas import TABLES
 
 
-def stream_notifications(
-    spark: SparkSession, folder: str, file_format: str = "json", files_per_batch: int = 1000
-) -> DataFrame:
-    """The deliveries that a queue consumer drops into ``folder``.
+def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TABLES["notifications"]).json(folder)
+
 
-    The jobs only need ``delivery_id``, ``received_at`` and ``payload``, so any other streaming
-    source with these columns serves as well.
-    """
-    return (
-        spark.readStream.format(file_format)
-        .schema(TABLES["notifications"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
+def stream_notifications(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    reader = spark.readStream.schema(TABLES["notifications"])
+    return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
