@@ -78,4 +78,7 @@ def histogram_field(name: str, match: Column) -> Column:
     if name in _TRIPLE:
         parts = F.split(HISTOGRAM_AGENT.group(match, "triple"), "-", len(_TRIPLE))
         return null_if_empty(F.get(parts, _TRIPLE.index(name)))
+    if name == "command":
+        matched = HISTOGRAM_AGENT.group(match, "bundler") != ""
+        return F.when(matched, HISTOGRAM_AGENT.group(match, name))
     return null_if_empty(HISTOGRAM_AGENT.group(match, name))

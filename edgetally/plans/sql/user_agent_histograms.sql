@@ -7,9 +7,9 @@ WITH matches AS (
          'extra']))
     FROM json_lines WHERE json_type(doc, 'user_agent') = 'VARCHAR'
 ), parts AS (
-    SELECT field, value FROM matches
+    SELECT field, value FROM (FROM matches WHERE bundler != '')
     UNPIVOT (value FOR field IN (bundler, rubygems, ruby, cpu, vendor, os, command, jruby, ci, extra))
-    WHERE value != ''
+    WHERE value != '' OR field = 'command'
     UNION ALL
     SELECT 'options', unnest(string_split(nullif(rtrim(options, ','), ''), ',')) FROM matches
     UNION ALL

@@ -1,15 +1,20 @@
 """Builders for small inputs, and ways to compare results. All log content here is made up."""
 
+import gzip
 import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from edgetally import folders
 from edgetally.schemas import TABLES
 
 KEY = "fastly_json/2025/01/06/2025-01-06T10:00:00.000-a.log.gz"
@@ -64,11 +69,15 @@ def compact(document):
     return json.dumps(document, separators=(",", ":"), ensure_ascii=False)
 
 
-def frame(spark, schema, records):
-    """A DataFrame from dicts or tuples, for a schema string or the name of a table."""
+def arrow_table(schema, records):
+    """A table from dicts or tuples, for a schema string or the name of one of the tables."""
     struct = StructType.fromDDL(TABLES.get(schema, schema))
     dicts = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in records]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(dicts, to_arrow_schema(struct))
+
+
+def frame(spark, schema, records):
+    return spark.createDataFrame(arrow_table(schema, records))
 
 
 def log_table(spark, requests):
@@ -84,6 +93,13 @@ def line_table(spark, lines, key=KEY):
     return frame(spark, "log_lines", numbered(lines, key))
 
 
+def write_log(path, lines):
+    text = "".join(f"{line}\n" for _, _, line in numbered(lines)).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text) if path.name.endswith("gz") else text)
+    return path
+
+
 def name_lines(spark, entries=()):
     return frame(spark, "name_lengths", [(n, *entry) for n, entry in enumerate(entries, 1)])
 
@@ -119,13 +135,50 @@ def assert_same(actual, expected):
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 
 
-def run_duckdb(data_dir, statement):
+def run_duckdb(data_dir, statement, **replaced_tables):
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            if name in replaced_tables:
+                connection.register(name, replaced_tables[name])
+            else:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 
+def catch_up(writer):
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+class Inbox:
+    """A stream of one of the tables, fed by hand."""
+
+    def __init__(self, spark, parent, table):
+        self.table, self.path = table, parent / "inbox"
+        self.path.mkdir()
+        self.stream = spark.readStream.schema(TABLES[table]).parquet(str(self.path))
+
+    def deliver(self, writer, records=()):
+        if records:
+            pq.write_table(arrow_table(self.table, records), self.path / f"{uuid4()}.parquet")
+        catch_up(writer)
+
+
+def stops_before_commit():
+    """Make a job die when it has written all of a run except its marker."""
+    return patch.object(folders, "create_marker", side_effect=InterruptedError)
+
+
+def stops_after_commit():
+    """Make a stream die when a run is committed but Spark has not yet recorded its batch."""
+    create_marker = folders.create_marker
+
+    def commit_and_stop(spark, location):
+        create_marker(spark, location)
+        raise InterruptedError
+
+    return patch.object(folders, "create_marker", commit_and_stop)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
