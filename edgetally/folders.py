@@ -2,6 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+# How Spark's file sources read a folder of logs. Log names hold colons, which Hadoop's local file
+# system only opens with its checksum files turned off.
+READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# A file that is restored from the archive keeps its old time, and must not be skipped for it.
+STREAM_OPTIONS = READ_OPTIONS | {"maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,7 +10,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = r"\.".join([_OCTET] * 4)
 
 # The IPv6 grammar of RFC 3986, section 3.2.2.
-_H16 = r"[0-9a-fA-F]{1,4}"
+_H16 = r"\p{XDigit}{1,4}+"
 _LS32 = rf"(?:{_H16}:{_H16}|{_IPV4})"
 _IPV6 = "|".join(
     (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edgetally.functions.text import NamedGroups, null_if_empty
+from edgetally.functions.text import NamedGroups, null_if_empty, text_after
 
 AGENT_FIELDS = (
     "agent_name",
@@ -23,33 +23,28 @@ AGENT_FIELDS = (
 _VERSION = r"[0-9a-zA-Z.\-]+"
 _LOWER_VERSION = r"[0-9a-z.\-]+"
 
-# The four forms of user agent, tried in this order. Each lookahead checks the end of the text
-# before the lazy groups start. It changes no result, but without it a long agent with a wrong
-# ending takes cubic time to reject.
+# The four forms of user agent, tried in this order. Anybody can send any agent, so all of them take
+# linear time: the lookahead changes no result, but rejects a wrong ending before the search starts.
 _BUNDLER = (
     rf"bundler/(?<bundler>{_VERSION}) rubygems/(?<rubygems>{_VERSION}) ruby/(?<ruby>{_VERSION})"
-    r" \((?<platform>[^)]*)\) command/"
-    rf"(?=.* [a-f0-9]{{16}}(?: Gemstash/{_VERSION})?\z)"
-    rf"(?<command>.*?)(?: jruby/(?<jruby>{_VERSION}))?(?: truffleruby/(?<truffleruby>{_VERSION}))?"
-    r"(?<options> options/.*?)?(?<ci> ci/.*?)?"
-    rf" (?<command_id>[a-f0-9]{{16}})(?: Gemstash/(?<gemstash>{_VERSION}))?\z"
+    r" \((?<platform>[^)]*)\) command/(?<details>.*)"
+    rf" (?<command_id>[0-9a-f]{{16}})(?: Gemstash/(?<gemstash>{_VERSION}))?\z"
 )
 _RUBYGEMS = (
     rf"(?:Ruby, )?RubyGems/(?<rubygems>{_LOWER_VERSION}) "
     rf"(?=.*\)(?: jruby| truffleruby| rbx)?(?: Gemstash/{_LOWER_VERSION})?\z)"
-    rf"(?<platform>.*) Ruby/(?<ruby>{_LOWER_VERSION}) \(.*?\)"
+    rf"(?<platform>.*) Ruby/(?<ruby>{_LOWER_VERSION}) \(.*\)"
     rf"(?: jruby| truffleruby| rbx)?(?: Gemstash/(?<gemstash>{_LOWER_VERSION}))?\z"
 )
 _GEMS = rf"\ARuby, Gems ({_LOWER_VERSION})\z"
 _GENERIC = r"\A(?:Ruby, )?([^ /]+)(?:/([^ /]+))?"
 
-# Accepts exactly the texts of the bundler form, without taking the command apart.
-_COMMAND_ID = (
-    rf"(?d)\Abundler/{_VERSION} rubygems/{_VERSION} ruby/{_VERSION} \([^)]*\) command/"
-    rf".* ([a-f0-9]{{16}})(?: Gemstash/{_VERSION})?\z"
-)
+# Bundler's details are COMMAND[ jruby/VERSION][ truffleruby/VERSION][ options/LIST][ ci/LIST].
+_JRUBY = rf" jruby/({_VERSION})(?: truffleruby/{_VERSION})?\z"
+_TRUFFLERUBY = rf" truffleruby/({_VERSION})\z"
 
 TOOL_AGENT = NamedGroups(f"{_BUNDLER}|{_RUBYGEMS}", multiline="platform")
+_BUNDLER_AGENT = NamedGroups(_BUNDLER, multiline="platform")
 
 
 def agent_field(name: str, user_agent: Column, match: Column) -> Column:
@@ -69,7 +64,7 @@ def agent_field(name: str, user_agent: Column, match: Column) -> Column:
             F.when(group("bundler") != "", "bundler")
             .when(group("rubygems") != "", "rubygems")
             .when(is_gems_agent(user_agent), "gems")
-            .otherwise(null_if_empty(F.regexp_extract(user_agent, _GENERIC, 1)))
+            .when(~is_unrecognised(user_agent), F.regexp_extract(user_agent, _GENERIC, 1))
         )
     if name == "agent_version":
         candidates = (
@@ -81,11 +76,8 @@ def agent_field(name: str, user_agent: Column, match: Column) -> Column:
         return F.coalesce(*map(null_if_empty, candidates))
     if name == "platform":
         return F.when(group("rubygems") != "", group(name))
-    if name == "command":
-        return F.when(group("bundler") != "", group(name))
-    if name in ("options", "ci"):
-        # These groups include their label, which tells an empty list from a missing one.
-        return F.substr(null_if_empty(group(name)), F.lit(len(f" {name}/") + 1))
+    if name in ("command", "jruby", "truffleruby", "options", "ci"):
+        return F.when(group("bundler") != "", _bundler_detail(name, group("details")))
     if name == "gemstash":
         return F.when(group("bundler") == "", null_if_empty(group(name)))
     if name == "any_gemstash":
@@ -95,7 +87,7 @@ def agent_field(name: str, user_agent: Column, match: Column) -> Column:
 
 def command_id(user_agent: Column) -> Column:
     """The id that all requests of one bundler command share; empty for any other agent."""
-    return F.regexp_extract(user_agent, _COMMAND_ID, 1)
+    return _BUNDLER_AGENT.extract(user_agent, "command_id")
 
 
 def is_gems_agent(user_agent: Column) -> Column:
@@ -103,6 +95,28 @@ def is_gems_agent(user_agent: Column) -> Column:
     return user_agent.rlike(_GEMS)
 
 
+def is_package_tool(user_agent: Column) -> Column:
+    """Whether one of the three specific forms matches."""
+    return TOOL_AGENT.matches(user_agent) | is_gems_agent(user_agent)
+
+
 def is_unrecognised(user_agent: Column) -> Column:
     """Whether no form matches. The generic one takes any text that begins with a name."""
     return F.substring(user_agent, 1, 1).isin("", " ", "/")
+
+
+def _bundler_detail(name: str, details: Column) -> Column:
+    """Each list starts at the first occurrence of its label, and the runtimes end the rest."""
+    if name == "ci":
+        return text_after(details, " ci/")
+    before_ci = F.substring_index(details, " ci/", 1)
+    if name == "options":
+        return text_after(before_ci, " options/")
+
+    command = F.substring_index(before_ci, " options/", 1)
+    names_runtime = details.contains("ruby/")
+    if name == "command":
+        bare = F.regexp_replace(command, f"{_JRUBY}|{_TRUFFLERUBY}", "")
+        return F.when(names_runtime, bare).otherwise(command)
+    runtime = _JRUBY if name == "jruby" else _TRUFFLERUBY
+    return F.when(names_runtime, null_if_empty(F.regexp_extract(command, runtime, 1)))

@@ -5,6 +5,7 @@ repeated members and ignores trailing text. The variant type keeps each value's
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,20 +14,31 @@ from pyspark.sql import functions as F
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
 
-def parse_json(text: Column) -> Column:
-    """Parse a text that should hold one JSON value. Read the result with :func:`json_value`.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def strict_json(text: Column, kind: str, path: str = "") -> Column:
+    """The value at ``path`` as the SQL type ``kind``; null unless ``text`` is one standard value.
 
     The parser stops after the first value. To notice anything behind it, the text is parsed as the
     first element of an array whose second element must turn out to be the text's hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def json_value(text: Column, parsed: Column, kind: str, path: str = "") -> Column:
-    """The value at ``path`` as the SQL type ``kind``; null unless ``text`` is standard JSON."""
-    sealed = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(sealed, F.try_variant_get(parsed, f"$[0]{path}", kind))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return let(
+        F.try_parse_json(sealed),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == seal,
+            F.try_variant_get(pair, f"$[0]{path}", kind),
+        ),
+    )
+
+
+def json_members(text: Column) -> Column:
+    """The members of an object as a map of variants; null for any other text."""
+    return strict_json(text, "map<string, variant>")
 
 
 def json_string(value: Column, path: str = "") -> Column:

@@ -32,13 +32,12 @@ _BUNDLER = (
     r"(?: options/(?<bundler_options>\S.*)?)?(?: ci/(?<ci>\S.*)?)? (?<bundler_command_uid>.*)"
 )
 _RUBYGEMS = (
-    rf"(?:Ruby, )?RubyGems/(?<rubygems>{_VERSION}) (?<platform>.*) Ruby/(?<ruby>{_VERSION})"
-    rf" \((?<ruby_build>.*?)\)(?: jruby|truffleruby)?(?: Gemstash/(?<gemstash>{_VERSION}))?"
+    rf"(?:Ruby, )?RubyGems/(?<rubygems>{_VERSION}) "
+    rf"(?=.*\)(?: jruby|truffleruby)?(?: Gemstash/{_VERSION})?\z)"
+    rf"(?<platform>.*) Ruby/(?<ruby>{_VERSION}) \((?<ruby_build>.*)\)"
+    rf"(?: jruby|truffleruby)?(?: Gemstash/(?<gemstash>{_VERSION}))?"
 )
-_ONE_LINE = r"(?=.*\z)"
-_RUBYGEMS_ENDING = rf"(?=.*\)(?: jruby|truffleruby)?(?: Gemstash/{_VERSION})?\z)"
-
-LEGACY_AGENT = NamedGroups(rf"{_ONE_LINE}(?:{_BUNDLER}|{_RUBYGEMS_ENDING}{_RUBYGEMS})\z")
+_LEGACY_AGENT = NamedGroups(rf"(?:{_BUNDLER}|{_RUBYGEMS})\z")
 
 HISTOGRAM_FIELDS = (
     "bundler",
@@ -68,9 +67,14 @@ HISTOGRAM_AGENT = NamedGroups(
 )
 
 
+def match_legacy_agent(user_agent: Column) -> Column:
+    """The groups of the two forms. Neither allows a line feed, so such agents are not tried."""
+    return _LEGACY_AGENT.match(F.when(~user_agent.contains("\n"), user_agent))
+
+
 def legacy_field(name: str, match: Column) -> Column:
-    """One of ``LEGACY_FIELDS`` from a ``LEGACY_AGENT.match``; absent and empty parts are null."""
-    return null_if_empty(LEGACY_AGENT.group(match, name))
+    """One of ``LEGACY_FIELDS`` from :func:`match_legacy_agent`; absent and empty parts are null."""
+    return null_if_empty(_LEGACY_AGENT.group(match, name))
 
 
 def histogram_field(name: str, match: Column) -> Column:

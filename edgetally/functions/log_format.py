@@ -1,48 +1,120 @@
-"""The layout in which the CDN writes nearly all of its log lines.
+"""What a raw log line must look like.
 
-A line in this layout is valid JSON with every member well typed and in range, so one pattern match
-both validates and decodes it, about three times faster than parsing it. The pattern is narrow on
-purpose. Other member orders, escapes, white space and huge numbers do not match, and such lines
-go through the JSON parser instead.
+There are two tests. :func:`usual_member` is one pattern match that accepts the layout in which the
+CDN writes nearly all lines. Such a line is standard JSON with every member well typed and in range.
+The pattern is narrow on purpose: other member orders, escapes, white space and huge numbers do not
+match. Those lines get the thorough and much slower checks, which give the first fault that applies:
+
+* ``not_json``: not exactly one standard JSON object without repeated member names
+* ``missing_field``: a required member is absent or null
+* ``bad_type``: a member has the wrong JSON type or is out of range
 """
 
-from collections.abc import Container
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from edgetally.functions.json_text import json_members, json_string, let
+from edgetally.functions.requests import MAX_COUNTER, MAX_STATUS, status_code
 from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS
 
-# Members that may be absent or null. ``client_ip`` may be absent but not null.
-OPTIONAL_MEMBERS = ("client_latitude", "client_longitude", "tls", *RELEASE_COLUMNS)
+STATS_REQUIRED = ("timestamp", "request_path", "request_query", "user_agent", "tls_cipher")
 
-# The pattern takes no empty text for these, so that an empty group can stand for "not there".
-_NEVER_EMPTY = ("timestamp", "client_ip", "client_latitude", "client_longitude")
+# Members that may be absent or null. ``client_ip`` may be absent but not null.
+_OPTIONAL = ("client_latitude", "client_longitude", "tls", *RELEASE_COLUMNS)
+_EXPORTED = tuple(name for name in LOG_COLUMNS if name != "client_ip")
+_EXPORT_REQUIRED = tuple(name for name in _EXPORTED if name not in _OPTIONAL)
+_KINDS = LOG_COLUMNS | {"response_status": "status"}
 
-_CHARACTER = r'[^"\\\x00-\x1f]'
-_INTEGER = r"(?:0|[1-9][0-9]{0,8})"
-_UNQUOTED = {
-    "bigint": _INTEGER,
-    "double": r"(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?",
+# The control characters are listed one by one because Java tests a list faster than a range.
+_CHARACTER = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
+_USUAL_VALUES = {
+    "string": f'"{_CHARACTER}*"',
+    "bigint": r"(?:0|[1-9]\d{0,8})",
+    "double": r"(?:0|[1-9]\d{0,14})(?:\.\d{1,15})?",
     "boolean": r"(?:true|false)",
+    "status": r'(?:"[1-9]\d\d"|[1-9]\d\d)',
 }
 
+_INTEGERS = "|".join(name for name, kind in _KINDS.items() if kind in ("bigint", "status"))
+_SIGNED_ZERO = rf'"(?:{_INTEGERS})"\s*:\s*-0(?![0-9.eE])'
+
 
-def usual_line(captured: Container[str] = ()) -> str:
-    """The pattern of a whole line, with a named group for each of the ``captured`` members."""
+def usual_member(line: Column, name: str) -> Column:
+    """A required text member of a line in the usual layout; empty for any other line."""
     members = []
-    for name in LOG_COLUMNS:
-        member = f'{"," if members else ""}"{name}":{_value(name, name in captured)}'
-        members.append(f"(?:{member})?" if name in (*OPTIONAL_MEMBERS, "client_ip") else member)
-    return r"\{" + "".join(members) + r"\}\z"
-
-
-def _value(name: str, captured: bool) -> str:
-    def group(body: str) -> str:
-        return f"(?<{name}>{body})" if captured else body
-
-    if name == "response_status":
-        status = group("[1-9][0-9]{2}")
-        return f'(?:"{status}"|{status})'
-    if LOG_COLUMNS[name] == "string":
-        value = '"' + group(_CHARACTER + ("+" if name in _NEVER_EMPTY else "*")) + '"'
-    else:
-        value = group(_UNQUOTED[LOG_COLUMNS[name]])
-    return f"(?:{value}|null)" if name in OPTIONAL_MEMBERS else value
+    for member, kind in _KINDS.items():
+        value = f'"({_CHARACTER}+)"' if member == name else _USUAL_VALUES[kind]
+        label = f',"{member}":' if members else f'"{member}":'
+        if member in _OPTIONAL:
+            members.append(f"(?:{label}(?:{value}|null))?")
+        elif member == "client_ip":
+            members.append(f"(?:{label}{value})?")
+        else:
+            members.append(label + value)
+    return F.regexp_extract(line, r"\A\{" + "".join(members) + r"\}\r?\z", 1)
+
+
+def stats_fault(line: Column) -> Column:
+    """Why the statistics cannot decode a line; null if they can."""
+
+    def mistyped(members: Column) -> Column:
+        names = (*STATS_REQUIRED, "client_ip")
+        return _any(members, names, lambda value: value.isNotNull() & ~_fits("string", value))
+
+    return _first_fault(line, STATS_REQUIRED, mistyped)
+
+
+def export_fault(line: Column) -> Column:
+    """Why the export cannot decode a line; null if it can."""
+
+    def mistyped_as(kind: str, members: Column) -> Column:
+        names = (name for name in _EXPORTED if _KINDS[name] == kind)
+        return _any(members, names, lambda value: ~_is_unset(value) & ~_fits(kind, value))
+
+    def mistyped(members: Column) -> Column:
+        return reduce(or_, (mistyped_as(kind, members) for kind in _USUAL_VALUES))
+
+    # The parser would read -0 as the integer 0, although it is not plain digits.
+    return _first_fault(F.regexp_replace(line, _SIGNED_ZERO, "$0.0"), _EXPORT_REQUIRED, mistyped)
+
+
+def text_member(line: Column, name: str) -> Column:
+    """A member of any line; null unless the line is standard JSON and the member a text."""
+    return json_string(json_members(line)[name])
+
+
+def _first_fault(
+    line: Column, required: Sequence[str], mistyped: Callable[[Column], Column]
+) -> Column:
+    return let(
+        json_members(line),
+        lambda members: (
+            F.when(members.isNull(), "not_json")
+            .when(_any(members, required, _is_unset), "missing_field")
+            .when(mistyped(members), "bad_type")
+        ),
+    )
+
+
+def _any(members: Column, names: Iterable[str], test: Callable[[Column], Column]) -> Column:
+    return F.exists(F.lit(list(names)), lambda name: test(members[name]))
+
+
+def _is_unset(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
+
+
+def _fits(kind: str, value: Column) -> Column:
+    written_as = F.schema_of_variant(value)
+    if kind == "status":
+        in_range = status_code(value.try_cast("string")) <= MAX_STATUS
+        return written_as.isin("STRING", "BIGINT") & F.coalesce(in_range, F.lit(False))
+    if kind == "bigint":
+        return (written_as == "BIGINT") & value.try_cast(kind).between(0, MAX_COUNTER)
+    if kind == "double":
+        return written_as.isin("BIGINT", "DOUBLE") | written_as.startswith("DECIMAL")
+    return written_as == kind.upper()

@@ -17,6 +17,19 @@ MAX_STATUS = 2**16 - 1
 MAX_COUNTER = 2**32 - 1
 
 
+def is_index_path(path: Column) -> Column:
+    return path.isin(*INDEX_PATHS, DEPENDENCY_PATH)
+
+
+def is_package_path(path: Column) -> Column:
+    return (
+        path.startswith(PACKAGE_FOLDER)
+        & path.endswith(PACKAGE_SUFFIX)
+        & (path != PACKAGE_FOLDER + PACKAGE_SUFFIX)
+        & ~path.contains("\n")
+    )
+
+
 def is_index_request() -> Column:
     """Whether a request stands for one run of a tool.
 
@@ -28,14 +41,8 @@ def is_index_request() -> Column:
 
 def is_download() -> Column:
     """Whether a request successfully fetched a package file, or confirmed a cached one."""
-    path = F.col("request_path")
-    return (
-        path.startswith(PACKAGE_FOLDER)
-        & path.endswith(PACKAGE_SUFFIX)
-        & (path != PACKAGE_FOLDER + PACKAGE_SUFFIX)
-        & ~path.contains("\n")
-        & status_code(F.col("response_status").cast("string")).isin(OK, NOT_MODIFIED)
-    )
+    status = status_code(F.col("response_status").cast("string"))
+    return is_package_path(F.col("request_path")) & status.isin(OK, NOT_MODIFIED)
 
 
 def download_name() -> Column:

@@ -21,17 +21,24 @@ class NamedGroups:
     """
 
     def __init__(self, pattern: str, multiline: str | None = None):
-        numbered = _GROUP_NAME.findall(pattern)
-        self._names = sorted(dict.fromkeys(numbered), key=lambda name: name == multiline)
-        self._pattern = rf"(?d)\A(?:{_GROUP_NAME.sub('(', pattern)})?(?s:.*)"
-        self._template = "\n".join(
-            "".join(f"${number}" for number, group in enumerate(numbered, 1) if group == name)
-            for name in self._names
-        )
+        self._numbered = _GROUP_NAME.findall(pattern)
+        self._names = sorted(dict.fromkeys(self._numbered), key=lambda name: name == multiline)
+        self._pattern = rf"(?d)\A(?:{_GROUP_NAME.sub('(', pattern)})"
+
+    def matches(self, text: Column) -> Column:
+        return text.rlike(self._pattern)
+
+    def extract(self, text: Column, name: str) -> Column:
+        """A single group whose name occurs once in the pattern."""
+        return F.regexp_extract(text, self._pattern, self._numbered.index(name) + 1)
 
     def match(self, text: Column) -> Column:
-        """The array of groups. Keep it in a column and read it with :meth:`group`."""
-        lines = F.regexp_replace(text, self._pattern, self._template)
+        """The array of all groups. Keep it in a column and read it with :meth:`group`."""
+        template = "\n".join(
+            "".join(f"${number}" for number, group in enumerate(self._numbered, 1) if group == name)
+            for name in self._names
+        )
+        lines = F.regexp_replace(text, f"{self._pattern}?(?s:.*)", template)
         return F.split(lines, "\n", len(self._names))
 
     def group(self, match: Column, name: str) -> Column:
@@ -46,6 +53,12 @@ def empty_if_null(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_after(text: Column, label: str) -> Column:
+    """What follows the first ``label`` in a text; null if it has none."""
+    start = F.length(F.substring_index(text, label, 1)) + len(label) + 1
+    return F.when(text.contains(label), F.substr(text, start))
+
+
 def distinct_items(text: Column, separator: str = ",") -> Column:
     """The different non-empty items of a list such as ``jobs,retry``."""
     return F.array_distinct(F.array_remove(F.split(text, separator), ""))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.sources.catalog import register_log_table
+from edgetally.workspace import checkpoint
 
 BUNDLER_INDEX_AGENTS = """
 SELECT user_agent
@@ -19,7 +20,7 @@ def run_sql(
     The statement may name the table directly or as ``IDENTIFIER(:logs)``.
     """
     register_log_table(spark, table, location)
-    result = spark.sql(statement, {"logs": table})
+    result = checkpoint(spark.sql(statement, {"logs": table}))
     result.write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

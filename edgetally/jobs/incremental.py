@@ -8,6 +8,7 @@ returns the id of its run.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.functions.keys import file_name
 from edgetally.functions.legacy_agents import LEGACY_FIELDS
 from edgetally.operators.client_stats import client_totals, daily_requests
 from edgetally.operators.downloads import resolved_downloads
@@ -46,10 +47,17 @@ _STATS_KEY = ["day", "field", "value"]
 
 
 def load_requests(folder: RunFolder, logs: DataFrame) -> str:
-    """Add new objects to the request table. Late rows become further files of their own day."""
+    """Add new objects to the request table. Late rows become further files of their own day.
+
+    Nearly all rows belong to the day of their object, and are written by the task that reads them.
+    Only the others are shuffled, so that they do not leave a tiny file per task in every day.
+    """
+    object_day = F.substring(file_name(F.col("object_key")), 1, 10)
+    on_time = F.substring("timestamp", 1, 10) == object_day
     with folder.run() as run:
-        rows = flat_requests(_take_new(run, logs), "object_key")
-        run.write(REQUESTS, as_folder_names(rows, DATE_COLUMNS))
+        rows = as_folder_names(flat_requests(_take_new(run, logs), "object_key"), DATE_COLUMNS)
+        late = rows.where(~on_time).hint("rebalance", *DATE_COLUMNS)
+        run.write(REQUESTS, rows.where(on_time).unionByName(late), rebalance=False)
     return run.id
 
 
@@ -58,7 +66,7 @@ def request_table(folder: RunFolder) -> DataFrame:
 
 
 def request_table_summary(folder: RunFolder, since: str) -> DataFrame:
-    """The size of each day of the request table, with the rows ``added`` after the run ``since``."""
+    """The size of each day of the table, with the rows ``added`` after the run ``since``."""
     return (
         request_table(folder)
         .groupBy(*DATE_COLUMNS)

@@ -12,11 +12,10 @@ from edgetally.operators.counted import counted_lines, rejected_lines, screen_li
 from edgetally.operators.documents import object_stats_parts
 from edgetally.operators.export import export_lines
 from edgetally.operators.notifications import due_objects, unwrap
-from edgetally.schemas import RELEASE_COLUMNS
+from edgetally.schemas import RELEASE_COLUMNS, ddl
 from edgetally.sinks.objects import gzip_member, write_objects
 from edgetally.sinks.run_folder import Run, RunFolder, Table, latest_rows
-from edgetally.sources.log_files import read_object_lines
-from edgetally.workspace import cached, materialize
+from edgetally.workspace import cached, checkpoint
 
 # Gives the lines of the objects named by the distinct ``object_key`` values of its argument.
 LineReader = Callable[[DataFrame], DataFrame]
@@ -35,6 +34,10 @@ EXPORTS = Table(
     "object_key string, action string, export_key string, status string, "
     "first_fatal_line bigint, downloads bigint, response_bytes bigint",
 )
+RELEASES = Table(
+    "exported_releases",
+    f"object_key string, export_key string, {ddl(RELEASE_COLUMNS)}, downloads bigint",
+)
 
 _LINES_PER_MEMBER = 4096
 
@@ -47,7 +50,8 @@ def publish_object_stats(run: Run, lines: DataFrame, destination: str) -> None:
         run.write(OBJECT_STATS, client_stats(counted_lines(screened), "object_key", "day"))
         run.write(DOCUMENTS, objects.withColumn("stats_key", stats_key(F.col("object_key"))))
     parts = object_stats_parts(run.written(OBJECT_STATS), run.written(DOCUMENTS))
-    write_objects(parts.withColumn("key", stats_key(F.col("source"))), destination)
+    source = F.col("object_key")
+    write_objects(parts.withColumns({"key": stats_key(source), "source": source}), destination)
 
 
 def stored_object_stats(folder: RunFolder) -> DataFrame:
@@ -59,34 +63,30 @@ def stored_object_stats(folder: RunFolder) -> DataFrame:
 
 
 def export_objects(
-    run: Run, due: DataFrame, read_lines: LineReader, name_lines: DataFrame, destination: str
+    run: Run,
+    due: DataFrame,
+    read_lines: LineReader,
+    name_lines: DataFrame,
+    destination: str,
+    *,
+    count_releases: bool = False,
 ) -> None:
     """Export each ``object_key`` in ``due`` to the folder named by its ``action``, all or nothing.
 
     Ranges of lines are rendered and compressed as separate gzip members, so even a huge object is
     shared out over many tasks. Only joining the compressed members is left to a single one.
     """
-    line_no = F.col("line_no")
-    document = F.struct(line_no, F.concat("json_line", F.lit("\n")).alias("text"))
-    text = F.array_join(F.sort_array(F.collect_list(document))["text"], "")
     lines = read_lines(due.select("object_key").distinct())
-    ranges = (
-        export_lines(lines, name_lines, keep_all=True)
-        .groupBy("object_key", F.floor(line_no / _LINES_PER_MEMBER).alias("position"))
-        .agg(
-            F.min(F.when(F.col("fault").isNotNull(), line_no)).alias("fatal_line"),
-            F.count("json_line").alias("downloads"),
-            F.sum("response_bytes").alias("response_bytes"),
-            gzip_member(text).alias("part"),
-        )
-    )
-    with cached(ranges):
+    ranges = _compressed_ranges(export_lines(lines, name_lines, keep_all=True))
+    with cached(ranges if count_releases else ranges.drop("releases")) as ranges:
         run.write(EXPORTS, _outcomes(ranges, due))
-        written = run.written(EXPORTS).where("status = 'written'")
-        parts = ranges.join(written.select("object_key", "export_key"), "object_key")
-        write_objects(
-            parts.withColumnsRenamed({"export_key": "key", "object_key": "source"}), destination
-        )
+        sound = run.written(EXPORTS).where("status = 'written'").select("object_key", "export_key")
+        written = ranges.join(sound, "object_key")
+        parts = written.withColumnsRenamed({"export_key": "key", "object_key": "source"})
+        write_objects(parts, destination)
+        if count_releases:
+            each = written.select(*sound.columns, F.inline("releases"))
+            run.write(RELEASES, each.groupBy(*each.columns).agg(F.count("*").alias("downloads")))
 
 
 def export_outcomes(folder: RunFolder) -> DataFrame:
@@ -109,29 +109,32 @@ def run_backfill(
     """
     restored = due_objects(unwrap(deliveries), allow_backfill=True).where("action = 'backfill'")
     done = export_outcomes(folder).where("status = 'written'")
-    pending = materialize(restored.join(done, ["object_key", "action"], "anti"))
+    pending = checkpoint(restored.join(done, ["object_key", "action"], "anti"))
     runs = math.ceil(pending.count() / objects_per_run)
     for number in range(runs):
         with folder.run() as run:
             due = pending.where(F.pmod(F.xxhash64("object_key"), F.lit(runs)) == number)
-            export_objects(run, due, read_lines, name_lines, destination)
+            export_objects(run, due, read_lines, name_lines, destination, count_releases=True)
     return export_outcomes(folder).where("action = 'backfill'")
 
 
-def exported_releases(outcomes: DataFrame, destination: str) -> DataFrame:
-    """Read written exports back and count their downloads per object and release."""
-    written = outcomes.where("status = 'written'").select("object_key", "export_key")
-    files = written.select(F.col("export_key").alias("object_key")).distinct()
-    counts = (
-        read_object_lines(files, destination)
-        .select(
-            F.col("object_key").alias("export_key"),
-            F.json_tuple("line", *RELEASE_COLUMNS).alias(*RELEASE_COLUMNS),
-        )
-        .groupBy("export_key", *RELEASE_COLUMNS)
-        .agg(F.count("*").alias("downloads"))
+def backfilled_releases(folder: RunFolder) -> DataFrame:
+    """The downloads per object and release in the exports that :func:`run_backfill` wrote."""
+    return folder.read(RELEASES).drop("run")
+
+
+def _compressed_ranges(rendered: DataFrame) -> DataFrame:
+    line_no = F.col("line_no")
+    document = F.struct(line_no, F.concat("json_line", F.lit("\n")).alias("text"))
+    documents = F.collect_list(F.when(F.col("json_line").isNotNull(), document))
+    position = F.floor(line_no / _LINES_PER_MEMBER).alias("position")
+    return rendered.groupBy("object_key", position).agg(
+        F.min(F.when(F.col("fault").isNotNull(), line_no)).alias("fatal_line"),
+        F.count("json_line").alias("downloads"),
+        F.sum("response_bytes").alias("response_bytes"),
+        F.collect_list("release").alias("releases"),
+        gzip_member(F.array_join(F.sort_array(documents)["text"], "")).alias("part"),
     )
-    return written.join(counts, "export_key").select("object_key", *counts.columns)
 
 
 def _outcomes(ranges: DataFrame, due: DataFrame) -> DataFrame:

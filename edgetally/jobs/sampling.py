@@ -10,7 +10,9 @@ from edgetally.operators.rollups import (
     flat_requests,
     unfilled_columns,
 )
+from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sinks.tables import as_folder_names, from_folder_names, save_table
+from edgetally.workspace import checkpoint
 
 ROLLUP_RATE = 4000
 REQUEST_RATE = 1000
@@ -27,10 +29,14 @@ def run_sampled_rollups(
 def run_sampled_requests(
     logs: DataFrame, path: str, rate: int = REQUEST_RATE, seed: int = 0
 ) -> DataFrame:
-    """Write one request in ``rate``, partitioned by date, without columns that are never filled."""
-    sample = flat_requests(logs.sample(1 / rate, seed))
+    """Write one request in ``rate``, partitioned by date, without columns that are never filled.
+
+    Only the columns that the sample leaves empty are looked at again in the whole log.
+    """
+    sample = checkpoint(flat_requests(logs.sample(1 / rate, seed)))
+    never_filled = unfilled_columns(logs, unfilled_columns(sample, REQUEST_COLUMNS))
     (
-        as_folder_names(sample.drop(*unfilled_columns(logs)), DATE_COLUMNS)
+        as_folder_names(sample.drop(*never_filled), DATE_COLUMNS)
         .hint("rebalance", *DATE_COLUMNS)
         .write.partitionBy(*DATE_COLUMNS)
         .parquet(path)
@@ -39,7 +45,9 @@ def run_sampled_requests(
     return from_folder_names(stored, DATE_COLUMNS)
 
 
-def run_client_panel(logs: DataFrame, path: str, rate: int = PANEL_RATE, seed: int = 0) -> DataFrame:
+def run_client_panel(
+    logs: DataFrame, path: str, rate: int = PANEL_RATE, seed: int = 0
+) -> DataFrame:
     """Write all requests of one client in ``rate``, and return the size of each one's history."""
     return (
         save_table(panel(logs, rate, seed), path)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from edgetally.operators.agents import histograms, screen_agents
 from edgetally.operators.client_stats import client_stats, client_totals
 from edgetally.operators.counted import counted_lines, rejected_lines, screen_lines
-from edgetally.operators.decode import ORIGIN, line_agents
-from edgetally.operators.documents import day_documents, histogram_parts, stats_report_parts
+from edgetally.operators.decode import ORIGIN, decode_agents
+from edgetally.operators.documents import day_documents, histogram_lines, stats_report_lines
 from edgetally.sinks.objects import write_document
 from edgetally.sinks.tables import save_table, save_with_quarantine
 from edgetally.workspace import cached
@@ -32,7 +32,7 @@ def run_daily_stats(
         rejected_lines(screened).write.parquet(f"{folder}/quarantine")
         stats = save_table(client_stats(counted_lines(screened), "day"), f"{folder}/stats")
     ran_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write_document(stats_report_parts(stats, ran_at, files), folder, "report.json")
+    write_document(stats_report_lines(stats, ran_at, files), folder, "report.json")
     return stats
 
 
@@ -46,8 +46,8 @@ def run_unknown_agents(lines: DataFrame, folder: str, *, strict: bool = False) -
 
 def run_histograms(lines: DataFrame, folder: str) -> DataFrame:
     """Write the histograms of bundler agents as a table and as ``histograms.json``."""
-    totals = save_table(histograms(line_agents(lines)), f"{folder}/histograms")
-    write_document(histogram_parts(totals), folder, "histograms.json")
+    totals = save_table(histograms(decode_agents(lines)), f"{folder}/histograms")
+    write_document(histogram_lines(totals), folder, "histograms.json")
     return totals
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from edgetally.operators.counted import counted_requests, screen_requests
 from edgetally.operators.decode import ORIGIN, decode_for_export, faulty_lines
 from edgetally.operators.faults import fail_on_fault
-from edgetally.operators.quality import home_rows, kept_rows, resend_report
+from edgetally.operators.resends import resend_report, without_resends
 from edgetally.schemas import LOG_COLUMNS
 from edgetally.sinks.tables import save_table, save_with_quarantine
 
 
 def run_validation(lines: DataFrame, folder: str, *, strict: bool = False) -> DataFrame:
-    """Write the faulty lines to ``quarantine``, and their counts per job and reason to ``reasons``."""
+    """Write the faulty lines to ``quarantine`` and their counts per reason to ``reasons``."""
     faulty = faulty_lines(lines)
     if strict:
         faulty = faulty.withColumn("fault", F.coalesce("stats_fault", "export_fault"))
@@ -39,8 +39,6 @@ def run_request_screening(logs: DataFrame, quarantine: str) -> DataFrame:
     return counted_requests(logs)
 
 
-def run_resend_removal(logs: DataFrame, folder: str) -> DataFrame:
-    """Write the log without resent rows to ``kept``, and report on every object."""
-    homes = save_table(home_rows(logs), f"{folder}/distinct")
-    kept_rows(homes).write.parquet(f"{folder}/kept")
-    return resend_report(logs, homes)
+def run_resend_removal(logs: DataFrame, path: str) -> DataFrame:
+    """Write the log without resent rows, and report on every object."""
+    return resend_report(logs, save_table(without_resends(logs), path))

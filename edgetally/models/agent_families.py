@@ -8,9 +8,9 @@ plain grouping keys, so agents are never compared with each other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.agents import is_gems_agent, is_unrecognised
+from edgetally.functions.agents import is_package_tool, is_unrecognised
 from edgetally.functions.requests import is_download
-from edgetally.operators.enrich import with_agent, with_client, with_computed
+from edgetally.operators.enrich import with_client, with_computed
 
 # A comment, a gap, a value after a slash, a word, or a bracket that is never closed.
 _TOKEN = r"\([^()]*\)|\s+|/\S*|[^\s/(]+|\("
@@ -27,7 +27,7 @@ def proposed_pattern(user_agent: Column) -> Column:
             .when(token.startswith("/"), r"/(\S*)")
             .when(token.startswith("(") & token.endswith(")"), r"\([^()]*\)")
             .when(token.rlike(_VARIABLE_WORD), r"[^\s/(]+")
-            .otherwise(F.regexp_replace(token, r"[\\.+*?)|\[\]{}^$]", r"\\$0"))
+            .otherwise(F.regexp_replace(token, r"[\\.+*?()|\[\]{}^$]", r"\\$0"))
         )
 
     pieces = F.transform(F.regexp_extract_all(user_agent, F.lit(_TOKEN), 0), generalise)
@@ -41,8 +41,7 @@ def discover_families(logs: DataFrame) -> DataFrame:
     """
     user_agent, requests = F.col("user_agent"), F.col("requests")
     strangers = (
-        with_agent(logs, "rubygems")
-        .where(F.col("rubygems").isNull() & ~is_gems_agent(user_agent))
+        logs.where(~is_package_tool(user_agent))
         .groupBy("user_agent", "client_ip")
         .agg(F.count("*").alias("requests"), F.count_if(is_download()).alias("downloads"))
     )

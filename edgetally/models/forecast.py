@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgetally.models.metrics import report_metrics
 from edgetally.operators.packages import downloads_per_day
 from edgetally.sinks.tables import save_table
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint
 
 _HALF_LIFE_DAYS = 28
 _DAYS_PER_SPIKE = 14
@@ -32,7 +32,7 @@ def forecast_week(history: DataFrame, start: date, minimum: int = 20) -> DataFra
         highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     age = F.datediff(history.agg(F.max("day")).scalar(), "day")
-    weighted = materialize(
+    weighted = checkpoint(
         history.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS)).withColumn(
             "demand", F.least("downloads", F.zeroifnull(ceiling)) * F.col("weight")
         )
@@ -63,8 +63,8 @@ def forecast_week(history: DataFrame, start: date, minimum: int = 20) -> DataFra
 
 
 def backtest(downloads: DataFrame, start: date, folder: str) -> DataFrame:
-    """Forecast from the days before ``start``, and report the error beside that of "as last week"."""
-    daily = materialize(downloads_per_day(downloads))
+    """Forecast from the days before ``start``. The error is reported beside that of last week."""
+    daily = checkpoint(downloads_per_day(downloads))
     actual = daily.selectExpr("gem", "day", "downloads AS actual")
     last_week = daily.selectExpr("gem", "date_add(day, 7) AS day", "downloads AS last_week")
     compared = save_table(

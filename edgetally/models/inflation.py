@@ -5,19 +5,19 @@ Four kinds of download are taken off a gem's day, in this order:
 * ``automated``: not made by a package tool, as by mirrors, scanners and scripts
 * ``repeated``: the same installation (address and agent) fetches the same release again
 * ``coordinated``: identical agents on more than a few addresses of one network fetch it
-* ``burst``: what is left far exceeds the gem's share of traffic in both the week before and the week
-  after. Growth that lasts is no burst, and the first and last day of the data are not judged.
+* ``burst``: what is left far exceeds the gem's share of traffic both in the week before and in the
+  week after. Growth that lasts is no burst, and the first and last day of the data are not judged.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import ANONYMOUS, network
-from edgetally.functions.agents import is_gems_agent
+from edgetally.functions.agents import is_package_tool
 from edgetally.functions.times import utc_day
-from edgetally.operators.enrich import timed, with_agent, with_client
+from edgetally.operators.enrich import timed, with_client
 from edgetally.operators.joins import left_lookup
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint
 
 _COUNTS = ("downloads", "automated", "repeated", "coordinated")
 _SIDES = {"before": (-7, -1), "after": (1, 7)}
@@ -30,7 +30,7 @@ def corrected_downloads(
 
     A day is ``inflated`` if at least ``minimum`` and more than half of its downloads are taken off.
     """
-    daily = materialize(_discount_sources(downloads, addresses_per_network))
+    daily = checkpoint(_discount_sources(downloads, addresses_per_network))
     plausible, expected = F.col("plausible"), F.col("expected")
     bursts = plausible > 2 * expected + deviations * F.sqrt(expected) + minimum
     removed = F.col("downloads") - F.col("corrected_downloads")
@@ -46,10 +46,10 @@ def corrected_downloads(
 def _discount_sources(downloads: DataFrame, addresses_per_network: int) -> DataFrame:
     user_agent, count = F.col("user_agent"), F.col("downloads")
     client = F.nullif("client", F.lit(ANONYMOUS))
-    by_tool = F.col("rubygems").isNotNull() | is_gems_agent(user_agent)
-    installation = F.when(by_tool, F.regexp_replace(user_agent, r" [a-f0-9]{16}(?= |\z)", ""))
+    without_id = F.regexp_replace(user_agent, r" [0-9a-f]{16}(?= |\z)", "")
+    installation = F.when(is_package_tool(user_agent), without_id)
     sources = (
-        with_client(with_agent(timed(downloads), "rubygems"))
+        with_client(timed(downloads))
         .groupBy(
             "gem",
             "version",

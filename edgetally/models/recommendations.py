@@ -75,7 +75,7 @@ def backtest(downloads: DataFrame, cutoff: datetime, folder: str, places: int =
     )
     training = visits.where("training")
     owned = materialize(training.select("client", "gem").distinct())
-    wanted = visits.where("NOT training").select("client", "gem", F.lit(True).alias("hit")).distinct()
+    wanted = visits.where("NOT training").selectExpr("client", "gem", "true AS hit").distinct()
     rules = save_table(association_rules(training), f"{folder}/rules")
     candidates = materialize(score_candidates(owned, rules, places))
 

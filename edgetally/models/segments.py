@@ -31,7 +31,9 @@ def client_profiles(logs: DataFrame) -> DataFrame:
     )
 
 
-def segment_clients(logs: DataFrame, folder: str, segments: int = 5, attempts: int = 3) -> DataFrame:
+def segment_clients(
+    logs: DataFrame, folder: str, segments: int = 5, attempts: int = 3
+) -> DataFrame:
     """Give each client a ``segment`` by k-means, and write the segments' centres and sizes.
 
     K-means can settle in a poor optimum, so the best of several seeded attempts is kept.
@@ -41,10 +43,9 @@ def segment_clients(logs: DataFrame, folder: str, segments: int = 5, attempts: i
         segmented = profiles.withColumn("segment", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
-        models = (
-            KMeans(k=segments, seed=seed, initSteps=4, tol=0.005, predictionCol="segment").fit(points)
-            for seed in range(attempts)
-        )
+        # The block solver fails if there are fewer different points than segments.
+        k_means = KMeans(k=segments, initSteps=4, tol=0.005, solver="row", predictionCol="segment")
+        models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         segmented = best.transform(points).drop("features")
     centres = (F.avg(name).alias(name) for name in SHARES)

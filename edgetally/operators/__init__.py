@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They read and write no paths of their own."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths. The few that need an intermediate result twice keep it in the ``workspace``.
+"""

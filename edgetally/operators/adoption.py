@@ -45,11 +45,11 @@ def ruby_share(logs: DataFrame) -> DataFrame:
     )
     week_before = Window.orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     requests = F.sum("requests")
+    own_before = F.zeroifnull(requests.over(week_before.partitionBy("in_ci", "series")))
     return weekly.withColumns(
         {
             "share": F.col("requests") / requests.over(Window.partitionBy("in_ci", "week")),
-            "previous_share": F.zeroifnull(requests.over(week_before.partitionBy("in_ci", "series")))
-            / requests.over(week_before.partitionBy("in_ci")),
+            "previous_share": own_before / requests.over(week_before.partitionBy("in_ci")),
         }
     )
 

@@ -12,7 +12,7 @@ from edgetally.functions.legacy_agents import (
 )
 from edgetally.functions.platforms import platform_family, render_platform
 from edgetally.functions.text import null_if_empty
-from edgetally.operators.decode import ORIGIN, UNDECODABLE, decode_for_stats
+from edgetally.operators.decode import ORIGIN, decode_agents
 from edgetally.operators.enrich import with_agent, with_computed, with_legacy_agent, with_platform
 from edgetally.operators.faults import fail_on_fault
 
@@ -70,8 +70,13 @@ def compare_rules(logs: DataFrame) -> DataFrame:
 
 def platform_catalog(logs: DataFrame) -> DataFrame:
     """Every platform text that agents send, normalised, with its ``requests``."""
-    texts = with_agent(logs, "platform").where(F.col("platform").isNotNull())
-    return with_platform(texts.groupBy("platform").agg(F.count("*").alias("requests")), "platform")
+    texts = (
+        with_agent(agent_requests(logs), "platform")
+        .where(F.col("platform").isNotNull())
+        .groupBy("platform")
+        .agg(F.sum("requests").alias("requests"))
+    )
+    return with_platform(texts, "platform")
 
 
 def rendered_platforms(logs: DataFrame) -> DataFrame:
@@ -96,9 +101,7 @@ def rendered_platforms(logs: DataFrame) -> DataFrame:
 def screen_agents(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """The lines with an unrecognised ``user_agent``, and the undecodable ones with a ``fault``."""
     fault = F.col("fault")
-    decoded = decode_for_stats(lines).withColumn(
-        "fault", F.when(F.col("stats_fault").isin(*UNDECODABLE), F.col("stats_fault"))
-    )
+    decoded = decode_agents(lines).withColumnRenamed("stats_fault", "fault")
     if strict:
         decoded = fail_on_fault(decoded, "fault", *ORIGIN)
     return decoded.where(fault.isNotNull() | is_unrecognised(F.col("user_agent"))).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edgetally.operators.enrich import from_commands
 from edgetally.operators.joins import left_lookup, size_in_bytes
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint, materialize
 
 
 def co_downloads(downloads: DataFrame, tile_width: int = 128) -> DataFrame:
@@ -26,7 +26,7 @@ def co_downloads(downloads: DataFrame, tile_width: int = 128) -> DataFrame:
     )
     sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")))
     sized = left_lookup(items, sizes, "basket")
-    gems = materialize(
+    gems = checkpoint(
         sized.groupBy("gem")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .selectExpr("gem", "baskets", "largest.size AS largest_size", "largest.basket AS largest")
@@ -76,10 +76,11 @@ def _shared_baskets(items: DataFrame, tile_width: int) -> DataFrame:
         .groupBy("rows", "columns", "diagonal")
         .count()
     )
+    row, column = F.col("row"), F.col("column")
     return (
         tiles.withColumn("row", F.explode("rows"))
         .withColumn("column", F.explode("columns"))
-        .where(~F.col("diagonal") | (F.col("row") < F.col("column")))
-        .groupBy(F.least("row", "column").alias("gem_a"), F.greatest("row", "column").alias("gem_b"))
+        .where(~F.col("diagonal") | (row < column))
+        .groupBy(F.least(row, column).alias("gem_a"), F.greatest(row, column).alias("gem_b"))
         .agg(F.sum("count").alias("shared"))
     )

@@ -78,11 +78,18 @@ def with_periods(daily: DataFrame) -> DataFrame:
 
 
 def period_stats(logs: DataFrame) -> DataFrame:
-    """Statistics per day, week and month. Rows are reduced per day before they are tripled."""
+    """Statistics per day, week and month.
+
+    A client is new to a period if its previous visit lies before it, so one pass over each client's
+    days serves all three grains.
+    """
+    previous = F.lag("day").over(Window.partitionBy("field", "value", "client").orderBy("day"))
+    visits = client_totals(daily_requests(logs), "day").withColumn("previous", previous)
+    is_new = F.expr("previous IS NULL OR previous < period_start")
     return (
-        with_periods(client_totals(daily_requests(logs), "day"))
+        with_periods(visits)
         .groupBy("grain", "period_start", "field", "value")
-        .agg(F.sum("total").alias("total"), F.count_distinct("client").alias("unique_clients"))
+        .agg(F.sum("total").alias("total"), F.count_if(is_new).alias("unique_clients"))
     )
 
 
@@ -99,11 +106,10 @@ def rolling_clients(logs: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataF
         "next_visit", F.lead(day).over(Window.partitionBy("field", "value", "client").orderBy(day))
     )
     start = F.struct(day.alias("day"), F.lit(0).alias("ends_span"))
+    last_days = {span: F.least(F.date_add(day, span), "next_visit") for span in spans}
     ends = (
-        F.struct(
-            F.least(F.date_add(day, span), "next_visit").alias("day"), F.lit(span).alias("ends_span")
-        )
-        for span in spans
+        F.struct(last_day.alias("day"), F.lit(span).alias("ends_span"))
+        for span, last_day in last_days.items()
     )
     changes = (
         visits.select("field", "value", F.inline(F.array(start, *ends)))

@@ -45,7 +45,7 @@ def command_runs(logs: DataFrame) -> DataFrame:
 
 
 def count_once_audit(runs: DataFrame) -> DataFrame:
-    """Per bundler version, how many commands the statistics miss, count once or count repeatedly."""
+    """Per bundler version, the commands that the statistics miss, count once or overcount."""
     counted = F.col("index_requests")
     return runs.groupBy("bundler").agg(
         F.count("*").alias("runs"),

@@ -47,10 +47,10 @@ def counted_requests(
 def screen_lines(lines: DataFrame, *, strict: bool = False, keep_all: bool = False) -> DataFrame:
     """Shrink raw lines to what the statistics need, small enough to be cached.
 
-    A row either has a ``fault`` and the line's text, or the struct ``counted``. Other lines give no
-    row, or with ``keep_all`` one that has only their origin.
+    A faulty line has a ``fault`` and its text, and an index request the struct ``counted``. Other
+    lines have only their origin, and most of them are left out unless ``keep_all`` is set.
     """
-    decoded = decode_for_stats(lines)
+    decoded = decode_for_stats(lines).where(F.col("relevant") | F.lit(keep_all))
     if strict:
         decoded = fail_on_fault(decoded, "stats_fault", *ORIGIN)
     sound = F.col("stats_fault").isNull()
@@ -58,7 +58,7 @@ def screen_lines(lines: DataFrame, *, strict: bool = False, keep_all: bool = Fal
         F.substring("timestamp", 1, 10).alias("day"), "client", "user_agent", "tls_cipher"
     )
     counted = F.col("client").isNotNull()
-    return decoded.where(~sound | counted | F.lit(keep_all)).select(
+    return decoded.select(
         *ORIGIN,
         F.col("stats_fault").alias("fault"),
         F.when(~sound, F.col("line")).alias("line"),

@@ -1,162 +1,109 @@
 """Decode and validate raw log lines.
 
 The input has ``object_key``, ``line_no`` and ``line``. Decoding keeps every line and adds a fault
-column, which is null for a usable line and otherwise gives the first reason that applies:
+column, which is null for a usable line; ``functions.log_format`` explains the faults.
 
-* ``not_json``: not exactly one standard JSON object without repeated member names
-* ``missing_field``: a required member is absent or null
-* ``bad_type``: a member has the wrong JSON type or is out of range
-* ``short_timestamp``, ``bad_address``: an index request that cannot be counted
+Most lines are of no interest to a given job. Where one look shows that a line is both sound and of
+no interest, ``relevant`` is false and the line is not parsed: its members are null.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import canonical_address
-from edgetally.functions.json_text import json_string, json_value, parse_json
-from edgetally.functions.log_format import OPTIONAL_MEMBERS, usual_line
-from edgetally.functions.requests import MAX_COUNTER, MAX_STATUS, is_index_request, status_code
-from edgetally.functions.text import NamedGroups, null_if_empty
+from edgetally.functions.log_format import (
+    STATS_REQUIRED,
+    export_fault,
+    stats_fault,
+    text_member,
+    usual_member,
+)
+from edgetally.functions.requests import is_index_path, is_index_request
+from edgetally.functions.text import empty_if_null, null_if_empty
 from edgetally.operators.enrich import with_computed
-from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS
+from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS, ddl
 
 ORIGIN = ("object_key", "line_no")
-UNDECODABLE = ("not_json", "missing_field", "bad_type")
 
-_STATS_REQUIRED = ("timestamp", "request_path", "request_query", "user_agent", "tls_cipher")
-_EXPORT_REQUIRED = tuple(
-    name for name in LOG_COLUMNS if name not in (*OPTIONAL_MEMBERS, "client_ip")
-)
-_INTEGER_LIMITS = {
-    **{name: MAX_COUNTER for name, kind in LOG_COLUMNS.items() if kind == "bigint"},
-    "response_status": MAX_STATUS,
-}
-_SIGNED_ZERO = rf'"(?:{"|".join(_INTEGER_LIMITS)})"\s*:\s*-0(?![0-9.eE])'
-_WORKING_COLUMNS = ("_match", "_usual", "_parsed", "_members", "_values")
+PathFilter = Callable[[Column], Column]
+
+_DATE_LENGTH = len("yyyy-MM-dd")
 
 
 def decode_for_stats(lines: DataFrame) -> DataFrame:
     """Add the few members that the statistics need, ``stats_fault`` and ``client``.
 
-    ``client`` is the canonical address, and is only worked out for index requests.
+    ``client`` is the canonical address of an index request. Such a request has the further faults
+    ``short_timestamp`` and ``bad_address`` if it cannot be put to a day or to a client.
     """
-    counted = is_index_request()
-    rows = _with_members(lines, (*_STATS_REQUIRED, "client_ip"))
-    rows = with_computed(rows, client=F.when(counted, canonical_address(F.col("client_ip"))))
-    return with_computed(rows, stats_fault=_stats_fault(F.col("client"))).drop(*_WORKING_COLUMNS)
+    return _with_stats_fault(_triage(lines, is_index_path)).drop("_unusual")
 
 
-def decode_for_export(lines: DataFrame) -> DataFrame:
-    """Add every log column with its type, and ``export_fault``.
+def decode_for_export(lines: DataFrame, paths: PathFilter | None = None) -> DataFrame:
+    """Add every log column with its type, and ``export_fault``. By default all paths are relevant.
 
     ``response_status`` becomes a number, and an empty ``gem``, ``version`` or ``platform`` null.
     """
-    return (
-        with_computed(_with_members(lines, tuple(LOG_COLUMNS)), export_fault=_export_fault())
-        .withColumns({name: null_if_empty(F.col(name)) for name in RELEASE_COLUMNS})
-        .drop(*_WORKING_COLUMNS)
+    line, unusual = F.col("line"), F.col("_unusual")
+    decoded = _with_members(
+        _triage(lines, paths or (lambda path: F.lit(True))),
+        LOG_COLUMNS,
+        export_fault=F.when(unusual, export_fault(line)),
+        _no_address=unusual & text_member(line, "client_ip").isNull(),
     )
+    typed = {
+        "client_ip": F.when(~F.col("_no_address"), F.col("client_ip")),
+        "response_status": F.col("response_status").try_cast("int"),
+        **{name: null_if_empty(F.col(name)) for name in RELEASE_COLUMNS},
+    }
+    return decoded.withColumns(typed).drop("_unusual", "_no_address")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that the statistics or the export must reject, with their text and both faults."""
     checked = with_computed(
-        _with_members(lines, tuple(LOG_COLUMNS)).where(~F.col("_usual") | is_index_request()),
-        stats_fault=_stats_fault(canonical_address(F.col("client_ip"))),
-        export_fault=_export_fault(),
-    )
-    return checked.where(F.coalesce("stats_fault", "export_fault").isNotNull()).select(
-        *ORIGIN, "line", "stats_fault", "export_fault"
-    )
-
-
-def line_agents(lines: DataFrame) -> DataFrame:
-    """The ``user_agent`` of every line that has one, whatever else is wrong with its members."""
-    return _with_members(lines, ("timestamp", "user_agent")).select("user_agent").dropna()
-
-
-def _with_members(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the named members as typed columns, null where absent or of another type.
-
-    Lines in the usual layout are read by pattern; only the rest are parsed as JSON.
-    """
-    line, match, usual = F.col("line"), F.col("_match"), F.col("_usual")
-    layout = NamedGroups(usual_line(names))
-    rows = with_computed(lines, _match=layout.match(line)).withColumn(
-        "_usual", F.coalesce(layout.group(match, "timestamp") != "", F.lit(False))
-    )
-    # The parser would read -0 as the integer 0, although it is not plain digits.
-    unusual = F.when(~usual, F.regexp_replace(line, _SIGNED_ZERO, "$0.0"))
-    rows = with_computed(rows, _parsed=parse_json(unusual))
-    rows = with_computed(rows, _members=json_value(unusual, F.col("_parsed"), _variants(names)))
-    parsed_values = F.struct(*(_parsed_value(name).alias(name) for name in names))
-    rows = with_computed(rows, _values=F.when(~usual, parsed_values))
-    return rows.withColumns(
-        {
-            name: F.when(usual, _matched_value(name, layout.group(match, name))).otherwise(
-                F.col(f"_values.{name}")
-            )
-            for name in names
-        }
+        _with_stats_fault(_triage(lines, is_index_path).where("relevant")),
+        export_fault=F.when(F.col("_unusual"), export_fault(F.col("line"))),
     )
+    faulty = checked.where(F.coalesce("stats_fault", "export_fault").isNotNull())
+    return faulty.select(*ORIGIN, "line", "stats_fault", "export_fault")
 
 
-def _variants(names: Sequence[str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
-
-
-def _matched_value(name: str, text: Column) -> Column:
-    if name in (*OPTIONAL_MEMBERS, "client_ip"):
-        text = null_if_empty(text)
-    kind = "int" if name == "response_status" else LOG_COLUMNS[name]
-    return text if kind == "string" else text.cast(kind)
-
-
-def _parsed_value(name: str) -> Column:
-    value, kind = F.col(f"_members.{name}"), LOG_COLUMNS[name]
-    if name == "response_status":
-        spelled = F.schema_of_variant(value).isin("STRING", "BIGINT")
-        return F.when(spelled, status_code(value.try_cast("string")))
-    if kind == "string":
-        return json_string(value)
-    written_as = F.schema_of_variant(value)
-    if kind == "double":
-        return F.when(~written_as.isin("STRING", "BOOLEAN"), value.try_cast(kind))
-    return F.when(written_as == kind.upper(), value.try_cast(kind))
+def decode_agents(lines: DataFrame) -> DataFrame:
+    """Add ``user_agent`` and ``stats_fault``. An agent is read even if other members are faulty."""
+    line, usual = F.col("line"), F.col("_agent") != ""
+    return with_computed(
+        with_computed(lines, _agent=usual_member(line, "user_agent")),
+        user_agent=F.when(usual, F.col("_agent")).otherwise(text_member(line, "user_agent")),
+        stats_fault=F.when(usual, None).otherwise(stats_fault(line)),
+    ).drop("_agent")
 
 
-def _is_unset(name: str) -> str:
-    return f"(_members.{name} IS NULL OR is_variant_null(_members.{name}))"
-
-
-def _decoding_fault(required: Sequence[str], others_well_typed: Column) -> Column:
-    missing = F.expr(" OR ".join(map(_is_unset, required)))
-    mistyped = F.expr(" OR ".join(f"_values.{name} IS NULL" for name in required))
-    return F.when(
-        ~F.col("_usual"),
-        F.when(F.col("_members").isNull(), "not_json")
-        .when(missing, "missing_field")
-        .when(mistyped | ~others_well_typed, "bad_type"),
+def _triage(lines: DataFrame, paths: PathFilter) -> DataFrame:
+    path = F.col("_path")
+    return (
+        with_computed(lines, _path=empty_if_null(usual_member(F.col("line"), "request_path")))
+        .withColumns({"_unusual": path == "", "relevant": (path == "") | paths(path)})
+        .drop("_path")
     )
 
 
-def _stats_fault(client: Column) -> Column:
-    address_is_text = F.expr("_members.client_ip IS NULL OR _values.client_ip IS NOT NULL")
-    uncountable = F.when(F.length("timestamp") < 10, "short_timestamp").when(
-        client.isNull(), "bad_address"
-    )
-    return F.coalesce(
-        _decoding_fault(_STATS_REQUIRED, address_is_text), F.when(is_index_request(), uncountable)
-    )
+def _with_members(rows: DataFrame, names: Iterable[str], **checks: Column) -> DataFrame:
+    schema = ddl({name: LOG_COLUMNS[name] for name in names})
+    members = F.when(F.col("relevant"), F.from_json("line", schema))
+    rows = with_computed(rows, _members=members, **checks)
+    return rows.select("*", "_members.*").drop("_members")
 
 
-def _export_fault() -> Column:
-    checks = (
-        *(f"_values.{name} IS NOT NULL OR {_is_unset(name)}" for name in OPTIONAL_MEMBERS),
-        *(f"_values.{name} BETWEEN 0 AND {limit}" for name, limit in _INTEGER_LIMITS.items()),
+def _with_stats_fault(rows: DataFrame) -> DataFrame:
+    counted, undecodable = is_index_request(), F.when(F.col("_unusual"), stats_fault(F.col("line")))
+    rows = _with_members(rows, (*STATS_REQUIRED, "client_ip"), _fault=undecodable)
+    rows = with_computed(rows, client=F.when(counted, canonical_address(F.col("client_ip"))))
+    fault = F.coalesce(
+        "_fault",
+        F.when(counted & (F.length("timestamp") < _DATE_LENGTH), "short_timestamp"),
+        F.when(counted & F.col("client").isNull(), "bad_address"),
     )
-    return _decoding_fault(_EXPORT_REQUIRED, reduce(and_, map(F.expr, checks)))
+    return rows.withColumn("stats_fault", fault).drop("_fault")

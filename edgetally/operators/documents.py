@@ -1,6 +1,6 @@
 """Nested JSON documents from long tables.
 
-A document is produced as ordered text fragments, one per row, so Spark can sort them and a writer
+A document is produced as rows of ``position`` and ``part``, so Spark can sort the parts and a writer
 can stream them out however large the document is.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.json_text import json_quote
+from edgetally.functions.json_text import json_object, json_quote
 
 # The members of a day's statistics, in order. server_region is declared but never counted.
 DOCUMENT_FIELDS = (
@@ -30,9 +30,8 @@ def day_documents(stats: DataFrame, *by: str) -> DataFrame:
 
     Its size depends on how many different versions there are, not on the traffic.
     """
-    member = F.format_string(
-        '%s:{"total":%d,"unique":%d}', json_quote(F.col("value")), "total", "unique_clients"
-    )
+    counts = json_object("total", F.col("unique_clients").alias("unique"))
+    member = F.concat(json_quote(F.col("value")), F.lit(":"), counts)
     in_byte_order = F.sort_array(F.collect_list(F.struct("value", member.alias("text"))))
     fields = stats.groupBy(*by, "day", "field").agg(
         F.array_join(in_byte_order["text"], ",").alias("members")
@@ -45,61 +44,61 @@ def day_documents(stats: DataFrame, *by: str) -> DataFrame:
     return fields.groupBy(*by, "day").agg(F.format_string(template, *members).alias("document"))
 
 
-def stats_report_parts(stats: DataFrame, ran_at: str, files: Sequence[str]) -> DataFrame:
-    """The fragments of ``{"ran_at": ..., "stats": {day: ...}, "files": [...]}``."""
-    members = day_documents(stats).select(F.lit("").alias("source"), "day", _day_member())
+def stats_report_lines(stats: DataFrame, ran_at: str, files: Sequence[str]) -> DataFrame:
+    """The lines of ``{"ran_at": ..., "stats": {day: ...}, "files": [...]}``, one for each day."""
+    days = day_documents(stats).withColumn("last_day", stats.agg(F.max("day")).scalar())
     opening = f'{{"ran_at":{json.dumps(ran_at)},"stats":{{'
-    closing = f'}},"files":{json.dumps(list(files), separators=(",", ":"))}}}\n'
-    return _enclose(members, _one_source(stats), opening, closing)
+    closing = f'}},"files":{json.dumps(list(files), separators=(",", ":"))}}}'
+    return days.select(_day_part()).unionByName(_once(stats).select(_ends(opening, closing)))
 
 
 def object_stats_parts(stats: DataFrame, objects: DataFrame) -> DataFrame:
     """The fragments of one ``{day: ...}`` document for each ``object_key`` in ``objects``."""
-    source = F.col("object_key").alias("source")
-    members = day_documents(stats, "object_key").select(source, "day", _day_member())
-    return _enclose(members, objects.select(source), "{", "}")
+    last_day = F.max("day").over(Window.partitionBy("object_key"))
+    days = day_documents(stats, "object_key").withColumn("last_day", last_day)
+    ends = objects.select("object_key", _ends("{", "}"))
+    return days.select("object_key", _day_part()).unionByName(ends)
 
 
-def histogram_parts(histograms: DataFrame) -> DataFrame:
-    """The fragments of an indented ``{field: {value: total}}`` document."""
+def histogram_lines(histograms: DataFrame) -> DataFrame:
+    """The lines of an indented ``{field: {value: total}}`` document."""
     field, value = F.col("field"), F.col("value")
-    bounds = histograms.groupBy("field").agg(F.min(value).alias("first"), F.max(value).alias("last"))
-    bounds = bounds.withColumn("first_field", histograms.agg(F.min(field)).scalar())
-    opens = value == F.col("first")
-    part = F.concat_ws(
-        "",
-        F.when(~opens | (field != F.col("first_field")), ","),
-        F.when(opens, F.format_string("\n  %s: {", json_quote(field))),
-        F.format_string("\n    %s: %d", json_quote(value), "total"),
-        F.when(value == F.col("last"), "\n  }"),
+    bounds = (
+        histograms.groupBy("field")
+        .agg(F.min(value).alias("first"), F.max(value).alias("last"))
+        .withColumn("last_field", histograms.agg(F.max(field)).scalar())
     )
-    entries = histograms.join(bounds, "field").select(
-        F.lit("").alias("source"), F.inline(F.array(_part(1, F.array(field, value), part)))
+    closes = value == F.col("last")
+    text = F.concat_ws(
+        "",
+        F.when(value == F.col("first"), F.format_string("  %s: {\n", json_quote(field))),
+        F.format_string("    %s: %d", json_quote(value), "total"),
+        F.when(closes, "\n  }"),
+        F.when(~closes | (field != F.col("last_field")), ","),
     )
-    return entries.unionByName(_frames(_one_source(histograms), "{", "\n}\n"))
+    entries = histograms.join(bounds, "field").select(_body(F.array(field, value), text))
+    return entries.unionByName(_once(histograms).select(_ends("{", "}")))
 
 
-def _day_member() -> Column:
-    return F.concat(json_quote(F.col("day")), F.lit(":"), "document").alias("member")
+def _day_part() -> Column:
+    day = F.col("day")
+    member = F.concat(json_quote(day), F.lit(":"), "document")
+    return _body(F.array(day), F.concat_ws("", member, F.when(day != F.col("last_day"), ",")))
 
 
-def _one_source(like: DataFrame) -> DataFrame:
-    return like.sparkSession.sql("SELECT '' AS source")
+def _once(like: DataFrame) -> DataFrame:
+    return like.sparkSession.range(1, numPartitions=1)
 
 
-def _part(section: int, order: Column, text: Column) -> Column:
-    position = F.struct(F.lit(section).alias("section"), order.alias("order"))
-    return F.struct(position.alias("position"), text.alias("part"))
+def _body(order: Column, text: Column) -> Column:
+    return F.inline(F.array(_part(1, order, text)))
 
 
-def _frames(sources: DataFrame, opening: str, closing: str) -> DataFrame:
-    unordered = F.array(F.lit(""))
-    ends = F.array(_part(0, unordered, F.lit(opening)), _part(2, unordered, F.lit(closing)))
-    return sources.select("source", F.inline(ends))
+def _ends(opening: str, closing: str) -> Column:
+    order = F.array(F.lit(""))
+    return F.inline(F.array(_part(0, order, F.lit(opening)), _part(2, order, F.lit(closing))))
 
 
-def _enclose(members: DataFrame, sources: DataFrame, opening: str, closing: str) -> DataFrame:
-    follows = F.row_number().over(Window.partitionBy("source").orderBy("day")) > 1
-    separated = members.withColumn("member", F.concat_ws("", F.when(follows, ","), "member"))
-    body = separated.select("source", F.inline(F.array(_part(1, F.array("day"), F.col("member")))))
-    return body.unionByName(_frames(sources, opening, closing))
+def _part(section: int, order: Column, text: Column) -> Column:
+    position = F.struct(F.lit(section).alias("section"), order.alias("order"))
+    return F.struct(position.alias("position"), text.alias("part"))

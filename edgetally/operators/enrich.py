@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import ANONYMOUS, canonical_address
 from edgetally.functions.agents import TOOL_AGENT, agent_field, command_id
-from edgetally.functions.legacy_agents import LEGACY_AGENT, legacy_field
+from edgetally.functions.legacy_agents import legacy_field, match_legacy_agent
 from edgetally.functions.platforms import match_system, platform_fields, platform_parts
 from edgetally.functions.times import utc_time
 
@@ -35,7 +35,7 @@ def with_legacy_agent(rows: DataFrame, *fields: str, **renamed: str) -> DataFram
     """Like :func:`with_agent`, by the older rules."""
     columns = dict(zip(fields, fields)) | renamed
     return (
-        with_computed(rows, _agent=LEGACY_AGENT.match(F.col("user_agent")))
+        with_computed(rows, _agent=match_legacy_agent(F.col("user_agent")))
         .withColumns({name: legacy_field(part, F.col("_agent")) for name, part in columns.items()})
         .drop("_agent")
     )

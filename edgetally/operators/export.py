@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.agents import AGENT_FIELDS
 from edgetally.functions.json_text import json_object, lower_escapes
-from edgetally.functions.requests import is_download
+from edgetally.functions.requests import is_download, is_package_path
 from edgetally.operators.decode import ORIGIN, decode_for_export
 from edgetally.operators.downloads import RESOLVED, fatal_outcome, with_release
 from edgetally.operators.enrich import with_agent, with_computed, with_platform
 from edgetally.operators.faults import fail_on_fault
-from edgetally.schemas import LOG_COLUMNS, ddl
+from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS, ddl
 
 _LEADING = ("timestamp", "request_path", "request_query")
 _TRAILING = (
@@ -45,7 +45,8 @@ def export_lines(
     """
     download, exported, fault = F.col("download"), F.col("exported"), F.col("fault")
     undecodable = F.col("export_fault").isNotNull()
-    rows = with_computed(decode_for_export(lines), download=~undecodable & is_download())
+    rows = decode_for_export(lines, is_package_path).where(F.col("relevant") | F.lit(keep_all))
+    rows = with_computed(rows, download=~undecodable & is_download())
     rows = with_computed(
         with_release(rows.where(undecodable | download | F.lit(keep_all)), name_lines),
         fault=F.when(download, fatal_outcome()).otherwise(F.col("export_fault")),
@@ -64,6 +65,7 @@ def export_lines(
         fault,
         F.when(fault.isNotNull(), F.col("line")).alias("line"),
         F.when(exported, F.col("response_bytes")).alias("response_bytes"),
+        F.when(exported, F.struct(*RELEASE_COLUMNS)).alias("release"),
         lower_escapes(F.col("agent")).alias("user_agent_json"),
         lower_escapes(F.col("document")).alias("json_line"),
     )

@@ -1,10 +1,10 @@
 """Iterative graph algorithms. Every step is checkpointed, so a lost executor costs one step."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from edgetally.operators.joins import left_lookup, size_in_bytes
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint, materialize
 
 _SALTS = 1024
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars, which takes a logarithmic number of steps even for long chains (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014).
     """
-    links = materialize(_pointing_down(edges))
+    links = checkpoint(_pointing_down(edges))
     while not _is_star_forest(links):
         both_ways = links.union(links.select("parent", "node"))
         large_star = (
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("parent > node")
             .select("parent", F.least("smallest", "node"))
         )
-        small_star = with_smallest(materialize(_pointing_down(large_star)), "node", "parent").select(
-            F.explode(F.array("node", "parent")), "smallest"
-        )
-        links = materialize(_pointing_down(small_star))
+        links = checkpoint(_pointing_down(large_star))
+        ends = F.explode(F.array("node", "parent"))
+        small_star = with_smallest(links, "node", "parent").select(ends, "smallest")
+        links = checkpoint(_pointing_down(small_star))
     return links
 
 
@@ -49,12 +49,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     gets for free, which bounds the relative error of each score by ``tolerance``. An undirected
     graph has real eigenvalues, so Chebyshev extrapolation applies and saves most of the steps.
     """
-    edges = edges.toDF("node", "target", "weight")
-    arcs = materialize(edges)
+    arcs = materialize(edges.toDF("node", "target", "weight"))
     arcs = arcs.union(arcs.select("target", "node", "weight"))
-    nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    )
+    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    nodes = checkpoint(arcs.groupBy("node").agg(*degrees))
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not count:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
@@ -65,13 +63,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     state, boost = nodes.withColumns({"score": guess, "previous": guess}), 1.0
     while True:
         shares = state.select("node", (score / F.col("strength")).alias("share"))
-        inflow = (
-            left_lookup(arcs, shares, "node", size)
-            .groupBy(F.col("target").alias("node"))
-            .agg((free + damping * F.sum(F.col("share") * F.col("weight"))).alias("stepped"))
+        inflow = left_lookup(arcs, shares, "node", size).selectExpr(
+            "target AS node", "share * weight AS inflow"
+        )
+        carried = (F.max(name).alias(name) for name in state.columns if name != "node")
+        progress = Observation()
+        state = checkpoint(
+            state.unionByName(inflow, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*carried, (free + damping * F.sum("inflow")).alias("stepped"))
+            .observe(progress, F.max(F.abs(stepped - score)).alias("residual"))
         )
-        state = materialize(state.join(inflow, "node"))
-        if state.agg(F.max(F.abs(stepped - score))).first()[0] <= tolerance * free:
+        if progress.get["residual"] <= tolerance * free:
             return state.select("node", "neighbours", stepped.alias("score"))
         extrapolated = previous + boost * (stepped - previous)
         state = state.withColumns({"score": extrapolated, "previous": score}).drop("stepped")

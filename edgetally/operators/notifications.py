@@ -9,7 +9,7 @@ does not decode to UTF-8 is a ``bad_key``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.json_text import json_string, json_value, parse_json
+from edgetally.functions.json_text import json_string, strict_json
 from edgetally.functions.keys import LOG_PREFIX, decode_key
 from edgetally.operators.enrich import with_computed
 from edgetally.operators.faults import fail_on_fault
@@ -33,9 +33,13 @@ def unwrap(deliveries: DataFrame, *, strict: bool = False) -> DataFrame:
     Rows that need attention have a ``fault`` and the offending ``text``. ``strict`` fails on
     unexpected events and bad keys.
     """
-    messages = _explode_records(deliveries, "payload", "outer_pos", "envelope")
-    messages = with_computed(messages, message=json_string(F.col("envelope"), ".Sns.Message"))
-    event = F.col("event")
+    envelope, event = F.col("envelope"), F.col("event")
+    message = json_string(envelope, ".Sns.Message")
+    messages = with_computed(
+        _explode_records(deliveries, "payload", "outer_pos", "envelope"),
+        message=message,
+        no_message=F.when(message.isNull(), F.to_json(envelope)),
+    )
     events = with_computed(
         _explode_records(messages, "message", "inner_pos", "event"),
         event_name=json_string(event, ".eventName"),
@@ -65,13 +69,14 @@ def unwrap(deliveries: DataFrame, *, strict: bool = False) -> DataFrame:
         .when(F.col("inner_pos").isNull(), "unreadable_message")
         .otherwise(F.col("fault"))
     )
+    offending = F.coalesce("payload", "message", "no_message", F.to_json(event))
     return events.select(
         *MANIFEST_COLUMNS,
         "received_at",
         "etag",
         "sequencer",
         fault.alias("fault"),
-        F.when(fault.isNotNull(), F.coalesce("message", "payload")).alias("text"),
+        F.when(fault.isNotNull(), offending).alias("text"),
     )
 
 
@@ -123,14 +128,15 @@ def reconcile(events: DataFrame, listing: DataFrame) -> DataFrame:
 def _explode_records(rows: DataFrame, text: str, position: str, record: str) -> DataFrame:
     """One row per element of the ``Records`` in a JSON text, or one null row if it has none.
 
-    An empty array is a valid way to say nothing, and gives no row.
+    An empty array is a valid way to say nothing, and gives no row. The text is only kept where it
+    is unreadable, so that a long one is not copied to each of its records.
     """
-    rows = with_computed(rows, _parsed=parse_json(F.col(text)))
-    records = json_value(F.col(text), F.col("_parsed"), "array<variant>", ".Records")
+    records = F.col("_records")
     return (
-        with_computed(rows, _records=records)
-        .where("_records IS NULL OR size(_records) > 0")
-        .select("*", F.posexplode_outer("_records").alias(position, record))
+        with_computed(rows, _records=strict_json(F.col(text), "array<variant>", ".Records"))
+        .where(records.isNull() | (F.size(records) > 0))
+        .withColumn(text, F.when(records.isNull(), F.col(text)))
+        .select("*", F.posexplode_outer(records).alias(position, record))
         .withColumn(position, F.col(position) + 1)
-        .drop("_parsed", "_records")
+        .drop("_records")
     )

@@ -18,7 +18,7 @@ from edgetally.functions.text import distinct_items, empty_if_null
 from edgetally.functions.times import utc_day, utc_week
 from edgetally.operators.adoption import declares_ci, with_family_and_cpu
 from edgetally.operators.enrich import timed, with_agent, with_client
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint
 
 _RUBY_SERIES = r"\A([0-9]{1,9})\.([0-9]{1,9})(?![0-9])"
 
@@ -51,7 +51,7 @@ def weekly_chart(downloads: DataFrame, places: int = 20) -> DataFrame:
     No week is sorted as a whole. The top comes from a limited window, which Spark cuts short in
     every task, and an earlier position is one more than the number of gems that were ahead.
     """
-    weekly = materialize(
+    weekly = checkpoint(
         timed(downloads)
         .groupBy(utc_week("request_time").alias("week"), "gem")
         .agg(F.count("*").alias("downloads"))
@@ -116,7 +116,7 @@ def download_sources(downloads: DataFrame) -> DataFrame:
 
 def release_adoption(downloads: DataFrame) -> DataFrame:
     """Each version's share of its gem in its first week, and the day it first had the majority."""
-    daily = materialize(downloads_per_day(downloads, "version"))
+    daily = checkpoint(downloads_per_day(downloads, "version"))
     coming_week = Window.orderBy(F.unix_date("day")).rangeBetween(0, 6)
     of_gem = (
         daily.groupBy("gem", "day")
@@ -183,7 +183,7 @@ def spikes(downloads: DataFrame, minimum: int = 5, factor: int = 4) -> DataFrame
 
     The first week of the data is not judged, because it has no full week before it.
     """
-    daily = materialize(downloads_per_day(downloads))
+    daily = checkpoint(downloads_per_day(downloads))
     week_before = Window.partitionBy("gem").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
     count, before = F.col("downloads"), F.col("before")
     return (

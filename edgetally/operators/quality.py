@@ -1,16 +1,13 @@
-"""The health of the logs themselves: filled columns, format changes, lateness and resends."""
+"""The health of the logs themselves: filled columns, format changes and lateness."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.json_text import json_string, json_type, json_value, parse_json
+from edgetally.functions.json_text import json_members, json_string, json_type
 from edgetally.functions.text import empty_if_null
 from edgetally.functions.times import DAY, HOUR, utc_day
 from edgetally.operators.enrich import timed, with_computed
-from edgetally.schemas import LOG_COLUMNS
-from edgetally.workspace import materialize
-
-_COPIES_PER_ROW = 10_000
+from edgetally.workspace import checkpoint
 
 
 def column_profile(logs: DataFrame, by: str = "server_datacenter") -> DataFrame:
@@ -35,14 +32,11 @@ def column_profile(logs: DataFrame, by: str = "server_datacenter") -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """How many lines of each month hold each top-level member with each JSON type."""
-    line, members = F.col("line"), F.col("members")
-    parsed = with_computed(lines, parsed=parse_json(line))
-    objects = with_computed(
-        parsed, members=json_value(line, F.col("parsed"), "map<string, variant>")
-    ).where(members.isNotNull())
+    members = F.col("members")
+    objects = with_computed(lines, members=json_members(F.col("line"))).where(members.isNotNull())
     month = empty_if_null(F.substring(json_string(members["timestamp"]), 1, 7))
     # A line is counted towards its month at its first member, or as a row without member.
-    counts = materialize(
+    counts = checkpoint(
         with_computed(objects, month=month)
         .select("month", F.posexplode_outer(members).alias("position", "member", "value"))
         .groupBy("month", "member", json_type(F.col("value")).alias("json_type"))
@@ -57,7 +51,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def delivery_lag(logs: DataFrame, listing: DataFrame, grace: int = 6 * HOUR) -> DataFrame:
-    """When each day's requests reached storage. ``late`` is over ``grace`` seconds after its end."""
+    """When a day's requests reached storage; ``late`` is over ``grace`` seconds after its end."""
     per_object = (
         timed(logs)
         .groupBy("object_key", utc_day("request_time").alias("day"))
@@ -76,51 +70,3 @@ def delivery_lag(logs: DataFrame, listing: DataFrame, grace: int = 6 * HOUR) ->
             F.max(F.unix_seconds(delivered) - F.unix_seconds("earliest")).alias("max_lag_seconds"),
         )
     )
-
-
-def home_rows(logs: DataFrame) -> DataFrame:
-    """Each distinct row once, with the smallest ``object_key`` that holds it and its ``copies`` there.
-
-    Both steps are aggregations, so a row that was sent a million times shrinks in every task.
-    """
-    return (
-        logs.groupBy(*LOG_COLUMNS, "object_key")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*LOG_COLUMNS)
-        .agg(F.min(F.struct("object_key", "copies")).alias("home"))
-        .select("home.*", *LOG_COLUMNS)
-    )
-
-
-def kept_rows(homes: DataFrame) -> DataFrame:
-    """Write out the copies of :func:`home_rows`: equal requests in one object are real.
-
-    Rows with very many copies are cut into portions, which are spread before they are multiplied.
-    """
-    copies = F.col("copies")
-    portions = (
-        homes.where(copies > _COPIES_PER_ROW)
-        .withColumn("left", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_ROW))))
-        .repartition(homes.sparkSession.sparkContext.defaultParallelism, "left")
-        .withColumn("copies", F.least("left", F.lit(_COPIES_PER_ROW)))
-        .drop("left")
-    )
-    return (
-        homes.where(copies <= _COPIES_PER_ROW)
-        .unionByName(portions)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select("object_key", *LOG_COLUMNS)
-    )
-
-
-def resend_report(logs: DataFrame, homes: DataFrame) -> DataFrame:
-    """Per object, how many rows are at home there and how many were sent before."""
-    totals = logs.groupBy("object_key").agg(F.count("*").alias("total"))
-    kept = homes.groupBy("object_key").agg(
-        F.sum("copies").alias("kept"), F.count("*").alias("kept_distinct")
-    )
-    return (
-        totals.join(kept, "object_key", "left")
-        .fillna(0)
-        .selectExpr("object_key", "total", "total - kept AS resent", "kept", "kept_distinct")
-    )

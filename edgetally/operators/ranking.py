@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -17,7 +17,7 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     The rows are sorted into ranges and numbered within each. Only the sizes of the ranges are
     fetched, to work out where each one starts.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

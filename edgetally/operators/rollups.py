@@ -1,5 +1,7 @@
 """Daily rollups and the flat request table. Both read user agents by the older rules."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +14,30 @@ from edgetally.schemas import REQUEST_COLUMNS
 DATE_COLUMNS = ("year", "month", "day")
 
 _AGENT_KEYS = ("bundler", "ci", "platform", "ruby", "rubygems")
-_KEYS = (*_AGENT_KEYS, "request_host", "tls_version", "downloads")
+_LOG_KEYS = ("request_host", "tls_version")
+_KEYS = (*_AGENT_KEYS, *_LOG_KEYS, "downloads")
 
 
 def daily_rollups(logs: DataFrame, download_host: str) -> DataFrame:
-    """Requests per day, ``key`` and ``value``, for all keys in one scan and one shuffle."""
-    is_download = (F.col("request_host") == download_host) & F.col("request_path").startswith(
-        PACKAGE_FOLDER
+    """Requests per day, ``key`` and ``value``, for all keys in one scan.
+
+    A command sends the same agent many times, so requests are counted before agents are parsed.
+    """
+    from_store = F.col("request_host") == download_host
+    is_download = from_store & F.col("request_path").startswith(PACKAGE_FOLDER)
+    counts = (
+        _dated(logs)
+        .groupBy(*DATE_COLUMNS, "user_agent", *_LOG_KEYS)
+        .agg(F.count("*").alias("requests"), F.count_if(is_download).alias("packages"))
     )
+    weight = F.when(F.col("key") == "downloads", F.col("packages")).otherwise(F.col("requests"))
     return (
-        with_legacy_agent(_dated(logs), *_AGENT_KEYS)
-        .withColumn("downloads", F.when(is_download, "all_gems"))
-        .unpivot(list(DATE_COLUMNS), list(_KEYS), "key", "value")
+        with_legacy_agent(counts, *_AGENT_KEYS)
+        .withColumn("downloads", F.when(F.col("packages") > 0, "all_gems"))
+        .unpivot([*DATE_COLUMNS, "requests", "packages"], list(_KEYS), "key", "value")
         .where(F.col("value").isNotNull())
         .groupBy(*DATE_COLUMNS, "key", "value")
-        .count()
+        .agg(F.sum(weight).alias("count"))
         .select(*DATE_COLUMNS, "value", "count", "key")
     )
 
@@ -45,10 +56,12 @@ def flat_requests(logs: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def unfilled_columns(logs: DataFrame) -> list[str]:
-    """The request columns that are null in every row."""
-    filled = logs.agg(*(F.count(name).alias(name) for name in REQUEST_COLUMNS)).first()
-    return [name for name in REQUEST_COLUMNS if not filled[name]]
+def unfilled_columns(rows: DataFrame, candidates: Collection[str]) -> list[str]:
+    """Those of the ``candidates`` that are null in every row."""
+    if not candidates:
+        return []
+    filled = rows.agg(*(F.count(name).alias(name) for name in candidates)).first()
+    return [name for name in candidates if not filled[name]]
 
 
 def _dated(logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from edgetally.functions.requests import MAX_COUNTER, is_cache_hit, status_code,
 from edgetally.functions.text import empty_if_null
 from edgetally.functions.times import HOUR, utc_day
 from edgetally.operators.enrich import identified, timed, with_agent
-from edgetally.workspace import materialize
+from edgetally.workspace import checkpoint
 
 PERCENTILES = (50, 90, 99)
 
@@ -45,7 +45,7 @@ def latency_percentiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILE
     16 bits of the values and then within them, so no window holds more than 65,536 rows.
     """
     group = ["server_datacenter", "cache_hit"]
-    counts = materialize(
+    counts = checkpoint(
         measured_requests(logs)
         .withColumn("cache_hit", is_cache_hit())
         .groupBy(*group, "time_elapsed")

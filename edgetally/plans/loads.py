@@ -1,4 +1,4 @@
-"""Stored tables, loaded in two runs: first what was delivered before the cutoff, then everything."""
+"""Stored tables, loaded in two runs: what was delivered before the cutoff, then everything."""
 
 from collections.abc import Callable
 from functools import partial

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.jobs.archive import plan_restore
-from edgetally.jobs.objects import exported_releases, run_backfill
+from edgetally.jobs.objects import backfilled_releases, run_backfill
 from edgetally.operators import inventory, notifications
 from edgetally.operators.joins import keep_objects
 from edgetally.plans.defaults import ARCHIVE_START, RUN_DATE
@@ -55,12 +55,11 @@ def notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def backfill_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads per release in the exports of logs restored from the archive."""
     folder = RunFolder(spark, new_folder(spark, "backfill"))
-    destination = f"{folder.path}/bucket"
-    outcomes = run_backfill(
+    run_backfill(
         read_table(spark, data_dir, "notifications"),
         partial(keep_objects, read_table(spark, data_dir, "log_lines")),
         read_table(spark, data_dir, "name_lengths"),
         folder,
-        destination,
+        destination=f"{folder.path}/bucket",
     )
-    return exported_releases(outcomes, destination)
+    return backfilled_releases(folder)

@@ -1,9 +1,9 @@
 """The streaming jobs, with a stored table replayed through them. Each returns its final state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,12 +11,21 @@ from edgetally.functions.keys import object_start
 from edgetally.jobs.incremental import stored_daily_stats
 from edgetally.jobs.objects import export_outcomes, stored_object_stats
 from edgetally.operators.joins import keep_objects
+from edgetally.schemas import RELEASE_COLUMNS
 from edgetally.sinks.run_folder import RunFolder
 from edgetally.sources.tables import read_table
 from edgetally.streaming import client_stats, commands, downloads, notified
 from edgetally.streaming.replay import replay
 from edgetally.workspace import new_folder
 
+StreamingJob = Callable[[DataFrame, RunFolder], DataStreamWriter]
+
+# A replay copies its rows, so it is only given the columns that its job reads.
+_SHARED_COLUMNS = ("object_key", "timestamp", "request_path", "user_agent")
+_INDEX_COLUMNS = (*_SHARED_COLUMNS, "request_query", "client_ip", "tls_cipher")
+_COMMAND_COLUMNS = (*_SHARED_COLUMNS, "response_status")
+_DOWNLOAD_COLUMNS = (*_COMMAND_COLUMNS, *RELEASE_COLUMNS)
+
 
 def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily client statistics of each new log object, computed as it is announced."""
@@ -25,7 +34,7 @@ def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(deliveries: DataFrame, folder: RunFolder) -> DataStreamWriter:
         return notified.object_stats(deliveries, read_lines, folder, f"{folder.path}/bucket")
 
-    return stored_object_stats(_replay(spark, data_dir, "notifications", job))
+    return stored_object_stats(_replay_notifications(spark, data_dir, job))
 
 
 def notified_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,40 +46,41 @@ def notified_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
         destination = f"{folder.path}/bucket"
         return notified.object_exports(deliveries, read_lines, names, folder, destination)
 
-    return export_outcomes(_replay(spark, data_dir, "notifications", job)).drop("action")
+    return export_outcomes(_replay_notifications(spark, data_dir, job)).drop("action")
 
 
 def stream_object_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced log objects and their newest versions."""
-    return notified.stored_ledger(_replay(spark, data_dir, "notifications", notified.object_ledger))
+    return notified.stored_ledger(_replay_notifications(spark, data_dir, notified.object_ledger))
 
 
 def stream_daily_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily client statistics, kept current however late a log arrives."""
-    return stored_daily_stats(_replay(spark, data_dir, "log_lines", client_stats.daily_stats))
+    lines, arrival = read_table(spark, data_dir, "log_lines"), object_start(F.col("object_key"))
+    return stored_daily_stats(_replay(lines, arrival, client_stats.daily_stats))
 
 
 def stream_hourly_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly version counts that become final after two hours."""
-    folder = _replay(spark, data_dir, "access_logs", client_stats.hourly_counts)
+    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.hourly_counts)
     return client_stats.stored_hourly_counts(folder)
 
 
 def stream_first_seen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each version, platform, CI list and cipher first appeared."""
-    folder = _replay(spark, data_dir, "access_logs", client_stats.first_seen)
+    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.first_seen)
     return folder.read(client_stats.FIRST_SEEN).drop("run")
 
 
 def stream_approx_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates of the daily unique clients per tool version."""
-    folder = _replay(spark, data_dir, "access_logs", client_stats.client_estimates)
+    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.client_estimates)
     return client_stats.stored_client_estimates(folder)
 
 
 def stream_command_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundler commands, followed across the log objects that hold their requests."""
-    folder = _replay(spark, data_dir, "access_logs", commands.command_runs)
+    folder = _replay_logs(spark, data_dir, _COMMAND_COLUMNS, commands.command_runs)
     return commands.stored_command_runs(folder)
 
 
@@ -81,17 +91,23 @@ def stream_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
         return downloads.download_table(logs, names, folder.path)
 
-    return downloads.stored_downloads(spark, _replay(spark, data_dir, "access_logs", job).path)
+    folder = _replay_logs(spark, data_dir, _DOWNLOAD_COLUMNS, job)
+    return downloads.stored_downloads(spark, folder.path)
+
 
+def _replay_notifications(spark: SparkSession, data_dir: str, job: StreamingJob) -> RunFolder:
+    return _replay(read_table(spark, data_dir, "notifications"), F.col("received_at"), job)
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    job: Callable[[DataFrame, RunFolder], DataStreamWriter],
+
+def _replay_logs(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], job: StreamingJob
 ) -> RunFolder:
+    logs = read_table(spark, data_dir, "access_logs").select(*columns)
+    return _replay(logs, object_start(F.col("object_key")), job)
+
+
+def _replay(table: DataFrame, arrival: Column, job: StreamingJob) -> RunFolder:
+    spark = table.sparkSession
     folder = RunFolder(spark, new_folder(spark, "stream"))
-    arrival = F.col("received_at") if name == "notifications" else object_start(F.col("object_key"))
-    table = read_table(spark, data_dir, name)
     replay(table, arrival, lambda stream: job(stream, folder), new_folder(spark, "replay"))
     return folder

@@ -2,14 +2,24 @@
 
 from pyspark.sql import SparkSession
 
+# No result depends on these. They are only defaults: what spark-submit sets is left alone.
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # A task feeds a few partitions (accepted and quarantine, or some days), so it need not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Sketches are aggregated per day and version, which is more groups than the default of 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # No request is ever too late for the streams, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(name: str = "edgetally") -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

@@ -41,9 +41,11 @@ def write_objects(parts: DataFrame, root: str) -> None:
     )
 
 
-def write_document(parts: DataFrame, folder: str, name: str) -> None:
-    """Write rows of ``position`` and ``part`` as the one file ``name`` in ``folder``."""
-    write_objects(parts.withColumns({"key": F.lit(name), "source": F.lit(name)}), folder)
+def write_document(lines: DataFrame, folder: str, name: str) -> None:
+    """Write a report, given as rows of ``position`` and ``part``, as the lines of a single file."""
+    spark, draft = lines.sparkSession, f"{folder}/_draft-{name}"
+    lines.repartition(1).sortWithinPartitions("position").select("part").write.text(draft)
+    folders.move(spark, folders.matching(spark, f"{draft}/part-*")[0], f"{folder}/{name}")
 
 
 def write_files(files: DataFrame, root: str) -> None:

@@ -61,18 +61,12 @@ class RunFolder:
         """
         root = f"{self.path}/{table.name}"
         levels = [f"{column}=*" for column in table.partition_by] + ["run=*"]
-        if partitions is None:
-            patterns = [levels]
-        else:
-            patterns = [[f"{table.partition_by[0]}={value}", *levels[1:]] for value in partitions]
+        if partitions is not None:
+            levels[0] = f"{table.partition_by[0]}={{{','.join(partitions)}}}"
 
         visible = {f"run={run}" for run in (self.runs() if runs is None else runs)}
-        paths = [
-            path
-            for pattern in patterns
-            for path in folders.matching(self.spark, posixpath.join(root, *pattern))
-            if posixpath.basename(path) in visible
-        ]
+        stored = folders.matching(self.spark, posixpath.join(root, *levels))
+        paths = [path for path in stored if posixpath.basename(path) in visible]
         if table.replacing:
             paths = {posixpath.dirname(path): path for path in paths}.values()
         reader = self.spark.read.schema(f"{table.schema}, run string")
@@ -102,8 +96,8 @@ class RunFolder:
                 with self.run(number) as run:
                     process(run, batch)
 
-        checkpoint = f"{self.path}/_checkpoint"
-        return stream.writeStream.foreachBatch(process_once).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.foreachBatch(process_once)
+        return writer.option("checkpointLocation", f"{self.path}/_checkpoint")
 
     def append_updates(self, aggregates: DataFrame, table: Table) -> DataStreamWriter:
         """Store the rows of a streaming aggregation as they change; see :func:`latest_rows`."""
@@ -118,15 +112,20 @@ class Run:
     folder: RunFolder
     id: str
 
-    def write(self, table: Table, rows: DataFrame) -> None:
+    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Write this run's rows of a table.
+
+        ``rebalance`` gives each partition few files, while many tasks still write a large one.
+        """
         rows = rows.select(*StructType.fromDDL(table.schema).names)
         root = f"{self.folder.path}/{table.name}"
-        if table.partition_by:
-            # Few files per partition, yet a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *table.partition_by).withColumn("run", F.lit(self.id))
-            rows.write.mode("append").partitionBy(*table.partition_by, "run").parquet(root)
-        else:
+        if not table.partition_by:
             rows.write.parquet(f"{root}/run={self.id}")
+            return
+        if rebalance:
+            rows = rows.hint("rebalance", *table.partition_by)
+        writer = rows.withColumn("run", F.lit(self.id)).write.mode("append")
+        writer.partitionBy(*table.partition_by, "run").parquet(root)
 
     def written(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that this run has written to a table."""

@@ -6,12 +6,6 @@ from pyspark.sql.types import StructType
 from edgetally import folders
 from edgetally.schemas import TABLES
 
-# Log file names hold colons, which Hadoop's checksumming local file system cannot open.
-_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def register_log_table(
     spark: SparkSession, name: str, location: str, file_format: str = "json"
@@ -30,8 +24,7 @@ def register_log_table(
             source=file_format,
             schema=StructType.fromDDL(TABLES["access_logs"]),
             description=description,
-            recursiveFileLookup="true",
-            **(_WITHOUT_CHECKSUMS if location.startswith("file:") else {}),
+            **folders.READ_OPTIONS,
         )
     elif spark.catalog.getTable(name).description == description:
         spark.catalog.refreshTable(name)

@@ -1,7 +1,7 @@
-"""Log files as numbered lines.
+"""Log files, gzip or plain, as rows of ``object_key``, ``line_no`` and ``line``.
 
-Spark finds the files and spreads them over its tasks; each task streams its files block by block.
-Every reader returns ``object_key``, ``line_no``, ``status`` and ``line``:
+:func:`read_log_lines` is Spark's text source. It cannot number lines and fails on a damaged file.
+The other readers stream the files block by block in Python tasks, and add a ``status``:
 
 * ``ok``: a line of text, numbered from 1
 * ``bad_encoding``: a line that is not UTF-8; ``line`` is null
@@ -10,13 +10,14 @@ Every reader returns ``object_key``, ``line_no``, ``status`` and ``line``:
 The decoders treat a null line as faulty, so both kinds of damage end up in quarantine.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from edgetally import folders
 from edgetally.object_store import DAMAGED, Bucket, split_lines
@@ -28,38 +29,44 @@ _SMALL_FILE_BYTES = 8 << 20
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key``, ``size_bytes`` and ``last_modified`` of the non-empty files under a root."""
+    """The non-empty files under a root as a listing. File systems do not tell storage classes."""
     prefix = folders.qualified(spark, root).rstrip("/") + "/"
     return _files(spark.read, root).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
+        F.lit(None).cast("string").alias("storage_class"),
     )
 
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the given files and folders, gzip or plain, with the path as ``object_key``.
+    """The lines of the given files and folders, with the path as ``object_key`` and no number."""
+    reader = spark.read.options(**folders.READ_OPTIONS)
+    text, value = reader.text(list(paths), lineSep="\n"), F.col("value")
 
-    Gzip cannot be split. The lines of a file that is far more than one core's share of the input
-    are therefore shuffled, so that only the unpacking stays in a single task.
-    """
+    def lines_where(chosen: Column) -> DataFrame:
+        return text.where(chosen).select(
+            F.col("_metadata.file_path").alias("object_key"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.when(F.is_valid_utf8(value), value).alias("line"),
+        )
+
+    unsplittable = F.col("_metadata.file_name").endswith(".gz")
+    return _share_out(_files(spark.read, list(paths)), unsplittable, lines_where)
+
+
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`read_log_lines`, with line numbers and without failing on damaged files."""
     files = _files(spark.read, list(paths))
-    total, largest = files.agg(F.sum("length"), F.max("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    limit = max(_SMALL_FILE_BYTES, 3 * (total or 0) // cores)
-    if (largest or 0) <= limit:
-        return _lines_of_files(files)
-    oversized = F.col("length") > limit
-    spread = _lines_of_files(files.where(oversized)).repartition(cores, "line_no")
-    return _lines_of_files(files.where(~oversized)).unionByName(spread)
+    return _share_out(files, F.lit(True), lambda chosen: _lines_of_files(files.where(chosen)))
 
 
-def stream_log_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The lines of the files that keep arriving under ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(
+def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files that keep arriving under ``folder``."""
+    reader = spark.readStream.options(**folders.STREAM_OPTIONS).schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    return _lines_of_files(_files(reader.option("maxFileAge", "36500d"), folder))
+    return _lines_of_files(_files(reader, folder))
 
 
 def read_object_lines(keys: DataFrame, root: str, *, whole: bool = False) -> DataFrame:
@@ -79,7 +86,23 @@ def read_object_lines(keys: DataFrame, root: str, *, whole: bool = False) -> Dat
     return _read_lines(objects.repartition(tasks, "object_key"), whole)
 
 
-def _files(reader, paths) -> DataFrame:
+def _share_out(
+    files: DataFrame, unsplittable: Column, lines_where: Callable[[Column], DataFrame]
+) -> DataFrame:
+    """Shuffle the lines of unsplittable files that are far more than one core's share of the input.
+
+    Only the unpacking of such a file then stays in a single task.
+    """
+    size, cores = F.col("_metadata.file_size"), files.sparkSession.sparkContext.defaultParallelism
+    total, largest = files.agg(F.sum(size), F.max(F.when(unsplittable, size))).first()
+    limit = max(_SMALL_FILE_BYTES, 2 * (total or 0) // cores)
+    if (largest or 0) <= limit:
+        return lines_where(F.lit(True))
+    oversized = unsplittable & (size > limit)
+    return lines_where(~oversized).unionByName(lines_where(oversized).repartition(cores))
+
+
+def _files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     return reader.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 

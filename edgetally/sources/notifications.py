@@ -13,6 +13,8 @@ def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TABLES["notifications"]).json(folder)
 
 
-def stream_notifications(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_notifications(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     reader = spark.readStream.schema(TABLES["notifications"])
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)

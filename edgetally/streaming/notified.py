@@ -99,7 +99,7 @@ def object_ledger(deliveries: DataFrame, folder: RunFolder) -> DataStreamWriter:
 
 
 def stored_ledger(folder: RunFolder) -> DataFrame:
-    """One row per object and action, with the ``etag`` of the version with the greatest sequencer."""
+    """One row per object and action, with the ``etag`` that has the greatest sequencer."""
     newest = F.struct(F.length("sequencer"), "sequencer")
     return (
         folder.read(LEDGER)

@@ -23,16 +23,20 @@ def replay(
     """
     spark = table.sparkSession
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    second = F.unix_seconds(arrival)
-    fractions = [number / deliveries for number in range(1, deliveries)]
-    limits = table.agg(F.percentile_approx(second, fractions, 100)).first()[0] if fractions else None
-    delivery = sum((F.when(second <= limit, 0).otherwise(1) for limit in limits or ()), F.lit(0))
+    delivery = _portion(table, F.unix_seconds(arrival), deliveries)
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
 
     folders.create_folder(spark, inbox)
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
-    writer = job(stream).trigger(availableNow=True)
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    writer = job(reader.parquet(inbox)).trigger(availableNow=True)
     for number in range(deliveries):
         if folders.exists(spark, f"{staged}/delivery={number}"):
             folders.move(spark, f"{staged}/delivery={number}", f"{inbox}/{number}")
         writer.start().awaitTermination()
+
+
+def _portion(table: DataFrame, value: Column, portions: int) -> Column:
+    """The number of the quantile range that a row's ``value`` falls into; the last for null."""
+    fractions = [number / portions for number in range(1, portions + 1)]
+    ends = table.agg(F.percentile_approx(value, fractions, 100)).first()[0] or []
+    return sum((F.when(value <= end, 0).otherwise(1) for end in ends[:-1]), F.lit(0))

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgetally.sinks.tables import save_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,14 +29,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage, for results that are read more than once."""
+    """Store a large result that is read more than once as Parquet, which is quick to read again."""
+    return save_table(frame, new_folder(frame.sparkSession, "step"))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and cut its lineage, for aggregates and the steps of an iteration."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors during a block. Its lineage stays, so a loss is recomputed."""
+    """Keep ``frame`` on the executors during a block. What they lose is computed again."""
     frame.persist()
     try:
         yield frame

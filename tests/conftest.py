@@ -45,3 +45,10 @@ def no_broadcasts(spark):
     limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test with small lookup tables, and again as if they were too large to broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcasts")

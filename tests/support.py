@@ -105,7 +105,8 @@ def name_lines(spark, entries=()):
 
 
 def event(key, name="ObjectCreated:Put", bucket="logs.example", **details):
-    return {"eventName": name, "s3": {"bucket": {"name": bucket}, "object": {"key": key, **details}}}
+    stored = {"bucket": {"name": bucket}, "object": {"key": key, **details}}
+    return {"eventName": name, "s3": stored}
 
 
 def payload(*messages):

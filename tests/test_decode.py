@@ -44,6 +44,7 @@ NOT_JSON = [
     written_as("client_city", '"a\tb"'),
     written_as("client_city", '"a\\qb"'),
 ]
+BAD_STATUSES = ["65536", '"65536"', "200.0", '" 200"', '"-200"', '""', "-0", "true"]
 FAULTS = {
     **dict.fromkeys(NOT_JSON, ("not_json", "not_json")),
     "{}": ("missing_field", "missing_field"),
@@ -65,7 +66,7 @@ FAULTS = {
         written_as(name, text): (None, "bad_type")
         for name, texts in {
             "cache_hits": ['"7"', "7.0", "7e0", "-1", "-0", " -0 ", "4294967296", "9" * 50, "true"],
-            "response_status": ["65536", '"65536"', "200.0", '" 200"', '"-200"', '""', "-0", "true"],
+            "response_status": BAD_STATUSES,
             "cache_lastuse": ['"0.5"', "false", "[1]"],
             "http2": ["0", '"false"'],
             "tls": ["1", '"true"'],

@@ -116,7 +116,9 @@ def test_each_level_of_the_agent_has_its_own_way_with_nulls(spark, tmp_path):
         " unrecognised": None,
         '"platform":true': {"agent_name": '"platform":true'},
         bundler_agent(platform="", rest=""): tool | {"platform": None, "command": ""},
-        bundler_agent(platform="java", rest="a ci/"): tool | {"platform": java, "command": "a", "ci": ""},
+        bundler_agent(platform="java", rest="a ci/"): (
+            tool | {"platform": java, "command": "a", "ci": ""}
+        ),
     }
     lines = line_table(spark, [download("a-1", user_agent=agent) for agent in expected])
     result = rows(run_traced_export(lines, name_lines(spark), str(tmp_path)))
@@ -127,13 +129,15 @@ def test_each_level_of_the_agent_has_its_own_way_with_nulls(spark, tmp_path):
 def test_documents_hold_the_exported_rows(spark, data_dir):
     documents = download_json_lines(spark, data_dir)
     assert documents.where("NOT contains(json_line, user_agent_json)").isEmpty()
-    parsed = documents.selectExpr(f"from_json(json_line, '{DOCUMENT_SCHEMA}') AS row").select("row.*")
-    assert_same(flatten_documents(parsed).toArrow(), run_duckdb(data_dir, statement("download_export")))
+    parsed = documents.selectExpr(f"from_json(json_line, '{DOCUMENT_SCHEMA}') AS row")
+    expected = run_duckdb(data_dir, statement("download_export"))
+    assert_same(flatten_documents(parsed.select("row.*")).toArrow(), expected)
 
 
 def test_export_is_compressed_and_free_of_addresses(spark, tmp_path):
     lines = [download("a-1")] * 2 + [request(), download("left-out-1"), download("x"), "junk"]
-    result = run_export(line_table(spark, lines), name_lines(spark, NAMES), f"{tmp_path}/out", gzip=True)
+    names = name_lines(spark, NAMES)
+    result = run_export(line_table(spark, lines), names, f"{tmp_path}/out", gzip=True)
     assert rows(result, "gem", "ua_cpu", "ua_os") == [("a", "x86_64", "linux")] * 2
     files = (tmp_path / "out" / "kind=accepted").glob("*.gz")
     text = b"".join(gzip.decompress(path.read_bytes()) for path in files).decode()
@@ -165,7 +169,8 @@ def test_refresh_learns_the_most_taught_lengths_once(spark, folder, tmp_path):
         lesson("other-name-1", "wrong", "1"),
         lesson("x" * 256 + "-1", "x" * 256, "1"),
     ]
-    logs, known = log_table(spark, lessons), name_lines(spark, [("a-b-1", 1, 3), ("left-out-1", 0, 0)])
+    logs = log_table(spark, lessons)
+    known = name_lines(spark, [("a-b-1", 1, 3), ("left-out-1", 0, 0)])
     lengths = [("a-b-1", 3, 1), ("left-out-1", 0, 0), ("é-2-java", 2, 1)]
     for csv, changes in (("first", ["updated", "kept", "inserted"]), ("second", ["kept"] * 3)):
         table = run_name_refresh(logs, known, folder, f"{tmp_path}/{csv}")

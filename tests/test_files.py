@@ -13,7 +13,12 @@ from edgetally.plans.duckdb_sql import statement
 from edgetally.plans.raw_logs import stored_file_lines, stored_file_stats
 from edgetally.sinks.objects import write_files, write_objects
 from edgetally.sources.catalog import register_log_table
-from edgetally.sources.log_files import list_objects, read_log_lines, read_object_lines
+from edgetally.sources.log_files import (
+    list_objects,
+    read_log_lines,
+    read_numbered_lines,
+    read_object_lines,
+)
 from edgetally.sources.name_table import read_name_csv, write_name_csv
 from tests.support import (
     KEY,
@@ -93,8 +98,9 @@ def test_block_boundaries_do_not_matter(size):
 def test_paths_may_be_files_and_folders(spark, tmp_path):
     packed = write_log(tmp_path / "bucket" / KEY, ["a", "b"])
     plain = write_log(tmp_path / "2025-01-06T11:00:00.000 %41.log", ["c"])
-    lines = read_log_lines(spark, [str(tmp_path / "bucket"), str(plain)])
-    assert rows(lines, "line", "line_no", "object_key") == [
+    paths = [str(tmp_path / "bucket"), str(plain)]
+    assert rows(read_log_lines(spark, paths), "line") == [("a",), ("b",), ("c",)]
+    assert rows(read_numbered_lines(spark, paths), "line", "line_no", "object_key") == [
         ("a", 1, f"file:{packed}"),
         ("b", 2, f"file:{packed}"),
         ("c", 1, f"file:{plain}"),
@@ -103,13 +109,21 @@ def test_paths_may_be_files_and_folders(spark, tmp_path):
     assert rows(listing, "object_key", "size_bytes") == [(KEY, packed.stat().st_size)]
 
 
+def test_the_text_source_splits_at_line_feeds_only_and_hides_bad_encodings(spark, tmp_path):
+    (tmp_path / "a.log.gz").write_bytes(gzip.compress(b"a\rb\n\xff") + gzip.compress(b"\nc"))
+    assert rows(read_log_lines(spark, [str(tmp_path)]), "line") == [(None,), ("a\rb",), ("c",)]
+
+
 def test_one_huge_file_is_shared_out(spark, tmp_path):
-    write_log(tmp_path / "huge.log", (f"{number:01000d}" for number in range(1, 20_001)))
+    text = "".join(f"{number:01000d}\n" for number in range(1, 20_001))
+    (tmp_path / "huge.log.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0))
     write_log(tmp_path / "small.log", ["1"])
-    lines = read_log_lines(spark, [str(tmp_path)])
-    assert lines.where("line_no = cast(line AS bigint)").count() == 20_001
-    if spark.sparkContext.defaultParallelism > 3:
-        assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
+    numbered = read_numbered_lines(spark, [str(tmp_path)])
+    assert numbered.where("line_no = cast(line AS bigint)").count() == 20_001
+    for lines in (numbered, read_log_lines(spark, [str(tmp_path)])):
+        tasks = rows(lines.selectExpr("spark_partition_id()"))
+        assert len(tasks) == 20_001
+        assert len(set(tasks)) > 3 or spark.sparkContext.defaultParallelism <= 3
 
 
 def test_keys_cannot_leave_the_bucket(tmp_path):
@@ -141,7 +155,8 @@ def test_parts_are_joined_in_order_and_sources_are_not_mixed(spark, tmp_path):
 
 
 def test_name_csv_survives_odd_names_and_keeps_line_order(spark, tmp_path):
-    odd = ["a,b", 'say "x"', " padded ", "", "two\nlines", "cr\r", "back\\", "#hash", "full_name", "é"]
+    odd = ["a,b", 'say "x"', " padded ", "", "two\nlines", "cr\r", "back\\", "#hash", "é"]
+    odd.append("full_name")
     lines = name_lines(spark, [(name, n, 255 - n) for n in (9, 200, 0, 3) for name in odd])
     write_name_csv(lines, str(tmp_path / "csv"), order="line_no")
     table = name_table(read_name_csv(spark, str(tmp_path / "csv")))

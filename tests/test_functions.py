@@ -110,7 +110,8 @@ def test_series_compare_as_numbers(spark):
     table = frame(spark, "text string", [(text,) for text in sorted(in_order)])
     ordered = table.orderBy(series_order(version_series("text")))
     assert [row.text for row in ordered.collect()] == in_order
-    assert evaluate(spark, version_series, ["head", "3", "v3.1"]) == dict.fromkeys(["head", "3", "v3.1"])
+    without_series = ["head", "3", "v3.1"]
+    assert evaluate(spark, version_series, without_series) == dict.fromkeys(without_series)
 
 
 def test_export_keys_of_every_layout(spark):

@@ -83,7 +83,8 @@ def test_restore_list_names_no_key_twice(spark, folder):
     def listing(*keys):
         return frame(spark, "log_objects", [(key, 2**33) for key in keys])
 
-    assert rows(plan_restore(listing(), folder)) == [("ignored", "", "", 0, 0), ("total", "", "", 0, 0)]
+    nothing_stored = [("ignored", "", "", 0, 0), ("total", "", "", 0, 0)]
+    assert rows(plan_restore(listing(), folder)) == nothing_stored
     keys = ["fastly_json/", "fastly_json/2017-13-x", "fastly_json/2017/13/y"]
     plan_restore(listing(keys[1]), folder)
     with stops_before_commit(), pytest.raises(InterruptedError):

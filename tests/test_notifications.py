@@ -7,7 +7,12 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from edgetally.jobs.objects import export_outcomes, run_backfill, stored_object_stats
+from edgetally.jobs.objects import (
+    backfilled_releases,
+    export_outcomes,
+    run_backfill,
+    stored_object_stats,
+)
 from edgetally.operators.notifications import manifest, set_aside, unwrap
 from edgetally.sources.log_files import read_object_lines
 from edgetally.streaming import notified
@@ -76,6 +81,12 @@ def test_unreadable_parts_are_set_aside_and_empty_ones_are_not(spark):
     ]
 
 
+def test_only_the_offending_part_of_a_payload_is_kept(spark):
+    texts = [payload([event("k"), event("%FF")]), '{"Records":[{"Sns":7}]}']
+    kept = rows(set_aside(unwrap(frame(spark, "notifications", deliveries(*texts)))))
+    assert [json.loads(text) for *_, text in kept] == [event("%FF"), {"Sns": 7}]
+
+
 @pytest.mark.parametrize("faulty", [event("k", "ObjectRemoved:Delete"), event("%FF")])
 def test_strict_mode_fails(spark, faulty):
     table = frame(spark, "notifications", deliveries(payload([faulty])))
@@ -163,6 +174,10 @@ def test_backfill_resumes_and_retries_only_what_failed(spark, tmp_path, folder,
     assert backfill([("c-d-1", 3, 1)]) == ["written"] * 3
     assert requested == [key("c-d-1")]
     assert before.items() < files_in(out).items()
+    assert rows(backfilled_releases(folder), "export_key", "gem", "downloads") == [
+        (name, json.loads(gzip.decompress(content))["gem"], 1)
+        for name, content in sorted(files_in(out).items())
+    ]
 
 
 def test_ledger_is_not_fooled_by_a_late_copy_of_an_old_event(spark, tmp_path, folder):

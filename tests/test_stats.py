@@ -36,7 +36,9 @@ SAMPLE = [
         {
             "request_path": "/api/v1/dependencies",
             "client_ip": "192.0.2.2",
-            "user_agent": "Ruby, RubyGems/2.2.5 x86_64-linux Ruby/2.1.8 (2015-12-16 patchlevel 440)",
+            "user_agent": (
+                "Ruby, RubyGems/2.2.5 x86_64-linux Ruby/2.1.8 (2015-12-16 patchlevel 440)"
+            ),
         },
     )
 ]
@@ -69,7 +71,8 @@ def test_report_doubles_totals_but_not_clients(spark, tmp_path, copies):
 
 @pytest.mark.parametrize("days", [[], ['odd "day"!', "2025-01-02", "2025-01-01"]])
 def test_report_holds_any_number_of_days_in_order(spark, tmp_path, days):
-    stats.run_daily_stats(line_table(spark, [request(timestamp=d) for d in days]), str(tmp_path), [])
+    lines = line_table(spark, [request(timestamp=day) for day in days])
+    stats.run_daily_stats(lines, str(tmp_path), [])
     assert list(json.loads((tmp_path / "report.json").read_text())["stats"]) == sorted(days)
 
 
@@ -122,7 +125,8 @@ def test_histogram_document_is_indented_json(spark, tmp_path):
         bundler_agent(platform="x86_64-pc-linux-gnu", rest='install options/jobs,"q",,'),
         bundler_agent(platform="sparc-sun-solaris2.11", rest="exec options/jobs"),
     ]
-    totals = stats.run_histograms(line_table(spark, [{"user_agent": a} for a in agents]), str(tmp_path))
+    lines = line_table(spark, [{"user_agent": agent} for agent in agents])
+    totals = stats.run_histograms(lines, str(tmp_path))
     expected = {}
     for field, value, total in rows(totals):
         expected.setdefault(field, {})[value] = total
@@ -155,7 +159,10 @@ def test_rolling_windows_end_after_exactly_their_span(spark):
     visits = [(1, 1), (1, 2), (2, 2), (7, 3), (8, 3), (28, 4), (29, 4), (30, 2)]
     logs = log_table(
         spark,
-        [request(timestamp=f"2025-01-{d:02} 00:00:00", client_ip=f"192.0.2.{c}") for d, c in visits],
+        [
+            request(timestamp=f"2025-01-{day:02} 00:00:00", client_ip=f"192.0.2.{client}")
+            for day, client in visits
+        ],
     )
     result = rolling_clients(logs).where("field = 'ruby'").drop("field", "value")
     counts = {1: (2, 2, 2), 2: (1, 2, 2), 7: (1, 3, 3), 8: (1, 2, 3), 28: (1, 1, 4), 29: (1, 1, 3)}

@@ -41,7 +41,8 @@ def logged(start, time, row=None, **changes):
 @either_stop
 def test_daily_stats_of_arriving_files(spark, tmp_path, folder, stop):
     old = request(timestamp="2018-04-16 05:00:00")
-    write_log(tmp_path / "inbox" / KEY, [old, request(), "junk", request(timestamp="no/date\0 at all")])
+    undated = request(timestamp="no/date\0 at all")
+    write_log(tmp_path / "inbox" / KEY, [old, request(), "junk", undated])
     job = client_stats.daily_stats(stream_log_lines(spark, f"{tmp_path}/inbox"), folder)
     catch_up(job)
     write_log(tmp_path / "inbox" / "restored.log", [old, old | {"client_ip": "192.0.2.9"}])
