@@ -137,6 +137,13 @@ def export_restored(spark: SparkSession, args: Namespace) -> None:
     _show(outcomes.where("status = 'failed'").select("object_key", "first_fatal_line"))
 
 
+@command("manifest", "notifications --output --strict")
+def list_announcements(spark: SparkSession, args: Namespace) -> None:
+    """List the objects that notifications announce, with what to do about each."""
+    deliveries = read_notifications(spark, args.notifications)
+    validation.run_manifest(deliveries, args.output, strict=args.strict)
+
+
 @command("ledger", "notifications --state --every")
 def keep_ledger(spark: SparkSession, args: Namespace) -> None:
     """Keep a ledger of the announced log objects and their newest versions."""

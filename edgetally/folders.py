@@ -33,7 +33,12 @@ def exists(spark: SparkSession, location: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    found = system.globStatus(path)
+    if not found:
+        return []
+    # Fetching the paths as one text saves several calls into the JVM for each of them.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def create_folder(spark: SparkSession, location: str) -> None:

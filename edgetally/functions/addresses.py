@@ -45,14 +45,20 @@ def network(client: Column) -> Column:
 
 
 def _expand_ipv6(address: Column) -> Column:
-    dotted = address.contains(".")
+    colon, dotted = F.lit(":"), address.contains(".")
+    written = F.size(F.array_remove(F.split(address, ":"), "")) + dotted.cast("int")
+    omitted_groups = F.concat(F.repeat(F.lit(":0"), 8 - written), colon)
+    hexadecimal = F.when(dotted, _with_hexadecimal_tail(address)).otherwise(address)
+    eight_groups = F.btrim(F.replace(hexadecimal, F.lit("::"), omitted_groups), colon)
+
+    # Put three zeros in front of every group, then take away those beyond four digits.
+    padded = F.replace(F.concat(colon, eight_groups), colon, F.lit(":000"))
+    four_digits = F.ltrim(F.regexp_replace(padded, r":0*(?=\w{4})", ":"), colon)
+    return F.translate(four_digits, "ABCDEF", "abcdef")
+
+
+def _with_hexadecimal_tail(address: Column) -> Column:
+    """``::ffff:1.2.3.4`` as ``::ffff:0102:0304``."""
     octets = F.split(F.substring_index(address, ":", -1), r"\.")
     tail = F.format_string("%02x%02x:%02x%02x", *(octets[i].cast("int") for i in range(4)))
-    hexadecimal = F.when(dotted, F.concat(F.rtrim(address, F.lit("0123456789.")), tail)).otherwise(
-        address
-    )
-    omitted = 8 - F.size(F.array_remove(F.split(address, ":"), "")) - dotted.cast("int")
-    groups = F.replace(hexadecimal, F.lit("::"), F.rpad(F.lit(":"), 2 * omitted + 1, "0:"))
-    padded = F.replace(F.concat(F.lit(":"), F.btrim(groups, F.lit(":"))), F.lit(":"), F.lit(":000"))
-    trimmed = F.regexp_replace(padded, r":0*(?=\w{4})", ":")
-    return F.translate(F.substring(trimmed, 2, 39), "ABCDEF", "abcdef")
+    return F.concat(F.rtrim(address, F.lit("0123456789.")), tail)

@@ -10,8 +10,10 @@ match. Those lines get the thorough and much slower checks, which give the first
 * ``bad_type``: a member has the wrong JSON type or is out of range
 """
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column
@@ -25,6 +27,7 @@ STATS_REQUIRED = ("timestamp", "request_path", "request_query", "user_agent", "t
 
 # Members that may be absent or null. ``client_ip`` may be absent but not null.
 _OPTIONAL = ("client_latitude", "client_longitude", "tls", *RELEASE_COLUMNS)
+_OMISSIBLE = (*_OPTIONAL, "client_ip")
 _EXPORTED = tuple(name for name in LOG_COLUMNS if name != "client_ip")
 _EXPORT_REQUIRED = tuple(name for name in _EXPORTED if name not in _OPTIONAL)
 _KINDS = LOG_COLUMNS | {"response_status": "status"}
@@ -38,6 +41,7 @@ _USUAL_VALUES = {
     "boolean": r"(?:true|false)",
     "status": r'(?:"[1-9]\d\d"|[1-9]\d\d)',
 }
+_BLANK_VALUES = {"string": '""', "bigint": "0", "double": "0", "boolean": "true"}
 
 _INTEGERS = "|".join(name for name, kind in _KINDS.items() if kind in ("bigint", "status"))
 _SIGNED_ZERO = rf'"(?:{_INTEGERS})"\s*:\s*-0(?![0-9.eE])'
@@ -48,14 +52,21 @@ def usual_member(line: Column, name: str) -> Column:
     members = []
     for member, kind in _KINDS.items():
         value = f'"({_CHARACTER}+)"' if member == name else _USUAL_VALUES[kind]
-        label = f',"{member}":' if members else f'"{member}":'
-        if member in _OPTIONAL:
-            members.append(f"(?:{label}(?:{value}|null))?")
-        elif member == "client_ip":
-            members.append(f"(?:{label}{value})?")
-        else:
-            members.append(label + value)
-    return F.regexp_extract(line, r"\A\{" + "".join(members) + r"\}\r?\z", 1)
+        text = _label(member) + (f"(?:{value}|null)" if member in _OPTIONAL else value)
+        members.append(f"(?:{text})?" if member in _OMISSIBLE else text)
+    return F.regexp_extract(line, _whole_line(members), 1)
+
+
+def outline(line: Column) -> Column:
+    """A line with the same members, JSON types and month, which many lines have in common.
+
+    A usual line keeps seven characters of its timestamp and loses its other texts and numbers. Any
+    other line is its own outline.
+    """
+    patterns, blanks = zip(*map(_outlined, _KINDS))
+    groups = (f"${number}" for number in count(1))
+    template = re.sub(r"\$", lambda _: next(groups), "".join(blanks))
+    return F.regexp_replace(line, _whole_line(patterns), f"{{{template}}}")
 
 
 def stats_fault(line: Column) -> Column:
@@ -87,6 +98,28 @@ def text_member(line: Column, name: str) -> Column:
     return json_string(json_members(line)[name])
 
 
+def _label(member: str) -> str:
+    return f'"{member}":' if member == "timestamp" else f',"{member}":'
+
+
+def _whole_line(members: Iterable[str]) -> str:
+    return r"\A\{" + "".join(members) + r"\}\r?\z"
+
+
+def _outlined(member: str) -> tuple[str, str]:
+    """The pattern of a usual member and its outline, in which each ``$`` is the next group."""
+    label, kind = _label(member), _KINDS[member]
+    if member == "timestamp":
+        return f'{label}"({_CHARACTER}{{0,7}}+){_CHARACTER}*"', f'{label}"$"'
+    if kind == "status":
+        return rf'{label}(?:(")\d*(")|[1-9]\d*)', rf"{label}$\0$"
+    if member not in _OMISSIBLE:
+        return label + _USUAL_VALUES[kind], label + _BLANK_VALUES[kind]
+    if kind == "string":
+        return f'(?:({label})(?:("){_CHARACTER}*(")|(null)))?', "$$$$"
+    return f"({label}(?:{_USUAL_VALUES[kind]}|null))?", "$"
+
+
 def _first_fault(
     line: Column, required: Sequence[str], mistyped: Callable[[Column], Column]
 ) -> Column:

@@ -11,6 +11,7 @@ from edgetally.operators.client_stats import client_stats
 from edgetally.operators.counted import counted_lines, rejected_lines, screen_lines
 from edgetally.operators.documents import object_stats_parts
 from edgetally.operators.export import export_lines
+from edgetally.operators.joins import inner_lookup
 from edgetally.operators.notifications import due_objects, unwrap
 from edgetally.schemas import RELEASE_COLUMNS, ddl
 from edgetally.sinks.objects import gzip_member, write_objects
@@ -81,7 +82,7 @@ def export_objects(
     with cached(ranges if count_releases else ranges.drop("releases")) as ranges:
         run.write(EXPORTS, _outcomes(ranges, due))
         sound = run.written(EXPORTS).where("status = 'written'").select("object_key", "export_key")
-        written = ranges.join(sound, "object_key")
+        written = inner_lookup(ranges, sound, "object_key")
         parts = written.withColumnsRenamed({"export_key": "key", "object_key": "source"})
         write_objects(parts, destination)
         if count_releases:

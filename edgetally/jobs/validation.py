@@ -1,4 +1,4 @@
-"""Check raw lines and log rows, and set the faulty ones aside."""
+"""Check raw lines, log rows and notifications, and set the faulty ones aside."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from edgetally.operators.counted import counted_requests, screen_requests
 from edgetally.operators.decode import ORIGIN, decode_for_export, faulty_lines
 from edgetally.operators.faults import fail_on_fault
+from edgetally.operators.notifications import manifest, set_aside, unwrap
 from edgetally.operators.resends import resend_report, without_resends
 from edgetally.schemas import LOG_COLUMNS
 from edgetally.sinks.tables import save_table, save_with_quarantine
@@ -42,3 +43,10 @@ def run_request_screening(logs: DataFrame, quarantine: str) -> DataFrame:
 def run_resend_removal(logs: DataFrame, path: str) -> DataFrame:
     """Write the log without resent rows, and report on every object."""
     return resend_report(logs, save_table(without_resends(logs), path))
+
+
+def run_manifest(deliveries: DataFrame, folder: str, *, strict: bool = False) -> DataFrame:
+    """Write the storage ``events`` in notifications, and a ``quarantine`` of what is unusable."""
+    events = save_table(unwrap(deliveries, strict=strict), f"{folder}/events")
+    set_aside(events).write.parquet(f"{folder}/quarantine")
+    return manifest(events)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from edgetally.models.metrics import report_metrics
 from edgetally.operators.baskets import co_downloads
 from edgetally.operators.enrich import identified, timed
-from edgetally.operators.joins import left_lookup, size_in_bytes
+from edgetally.operators.joins import inner_lookup, left_lookup, size_in_bytes
 from edgetally.operators.ranking import with_position
 from edgetally.sinks.tables import save_table
 from edgetally.workspace import materialize
@@ -50,7 +50,7 @@ def score_candidates(owned: DataFrame, rules: DataFrame, places: int) -> DataFra
     popular = left_lookup(
         owned.groupBy("client").count().select("client", ranks), chart, "popularity", chart_size
     )
-    related = owned.join(rules, "gem").selectExpr("client", "related AS gem", "confidence")
+    related = inner_lookup(owned, rules, "gem").selectExpr("client", "related AS gem", "confidence")
     scores = (
         related.unionByName(popular.select("client", "gem").dropna(), allowMissingColumns=True)
         .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)

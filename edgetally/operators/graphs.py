@@ -1,5 +1,7 @@
 """Iterative graph algorithms. Every step is checkpointed, so a lost executor costs one step."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     size, free = size_in_bytes(nodes), (1 - damping) / count
     score, stepped, previous = F.col("score"), F.col("stepped"), F.col("previous")
     guess = free + damping * F.col("strength") / total_strength
-    state, boost = nodes.withColumns({"score": guess, "previous": guess}), 1.0
-    while True:
+    state = nodes.withColumns({"score": guess, "previous": guess})
+    for boost in _chebyshev_factors(damping):
         shares = state.select("node", (score / F.col("strength")).alias("share"))
         inflow = left_lookup(arcs, shares, "node", size).selectExpr(
             "target AS node", "share * weight AS inflow"
@@ -75,10 +77,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
             .observe(progress, F.max(F.abs(stepped - score)).alias("residual"))
         )
         if progress.get["residual"] <= tolerance * free:
-            return state.select("node", "neighbours", stepped.alias("score"))
+            break
         extrapolated = previous + boost * (stepped - previous)
         state = state.withColumns({"score": extrapolated, "previous": score}).drop("stepped")
-        boost = 1 / (1 - damping**2 * (0.5 if boost == 1 else boost / 4))
+    return state.select("node", "neighbours", stepped.alias("score"))
+
+
+def _chebyshev_factors(radius: float) -> Iterator[float]:
+    """How far to overshoot in each step of an iteration whose eigenvalues lie within ``radius``."""
+    yield 1.0
+    factor = 2.0
+    while True:
+        factor = 1 / (1 - radius**2 * factor / 4)
+        yield factor
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:

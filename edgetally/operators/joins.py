@@ -12,7 +12,7 @@ _STREAM_COPIES = 16
 
 
 def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None = None) -> DataFrame:
-    """Left-join ``rows`` with a ``table`` that has one row per ``key``.
+    """Left-join ``rows`` with a ``table`` that has few rows per ``key``.
 
     The table is only broadcast if its :func:`size_in_bytes` is within the session setting
     ``spark.edgetally.broadcastLimitBytes``; pass ``size`` if that, or a bound on it, has been
@@ -36,10 +36,15 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None =
     )
 
 
+def inner_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like :func:`left_lookup`, without the rows that find no partner."""
+    found = left_lookup(rows, table.withColumn("_found", F.lit(True)), key)
+    return found.where("_found").drop("_found")
+
+
 def keep_objects(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """The rows whose ``object_key`` is among the distinct keys in ``objects``."""
-    wanted = objects.select("object_key", F.lit(True).alias("_wanted"))
-    return left_lookup(rows, wanted, "object_key").where("_wanted").drop("_wanted")
+    return inner_lookup(rows, objects.select("object_key"), "object_key")
 
 
 def size_in_bytes(table: DataFrame) -> int:

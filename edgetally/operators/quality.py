@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.json_text import json_members, json_string, json_type
+from edgetally.functions.log_format import outline
 from edgetally.functions.text import empty_if_null
 from edgetally.functions.times import DAY, HOUR, utc_day
 from edgetally.operators.enrich import timed, with_computed
@@ -31,16 +32,20 @@ def column_profile(logs: DataFrame, by: str = "server_datacenter") -> DataFrame:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """How many lines of each month hold each top-level member with each JSON type."""
-    members = F.col("members")
-    objects = with_computed(lines, members=json_members(F.col("line"))).where(members.isNotNull())
+    """How many lines of each month hold each top-level member with each JSON type.
+
+    Lines are counted by their outline first, so only a few need to be parsed.
+    """
+    members, is_first = F.col("members"), F.zeroifnull("position") == 0
+    outlines = lines.groupBy(outline(F.col("line")).alias("outline")).count()
+    objects = with_computed(outlines, members=json_members(F.col("outline")))
     month = empty_if_null(F.substring(json_string(members["timestamp"]), 1, 7))
     # A line is counted towards its month at its first member, or as a row without member.
     counts = checkpoint(
-        with_computed(objects, month=month)
-        .select("month", F.posexplode_outer(members).alias("position", "member", "value"))
+        with_computed(objects.where(members.isNotNull()), month=month)
+        .select("month", "count", F.posexplode_outer(members).alias("position", "member", "value"))
         .groupBy("month", "member", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("lines"), F.count_if(F.zeroifnull("position") == 0).alias("first"))
+        .agg(F.sum("count").alias("lines"), F.sum(F.when(is_first, F.col("count"))).alias("first"))
     )
     months = counts.groupBy("month").agg(F.sum("first").alias("month_lines"))
     return (

@@ -7,70 +7,70 @@ from edgetally.operators.client_stats import merge_partials
 from edgetally.operators.quality import schema_drift
 from edgetally.sinks.objects import write_files
 from edgetally.sources.log_files import read_object_lines
-from edgetally.sources.tables import read_table, table_path
+from edgetally.sources.tables import read_lines, read_table, table_path
 from edgetally.workspace import new_folder
 
 
 def daily_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests and exact unique clients per tool version, platform, CI system and cipher."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     files = [table_path(data_dir, "log_lines")]
     return stats.run_daily_stats(lines, new_folder(spark, "daily-stats"), files)
 
 
 def daily_stats_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's client statistics as one nested JSON document."""
-    figures = stats.daily_stats(read_table(spark, data_dir, "log_lines"))
+    figures = stats.daily_stats(read_lines(spark, data_dir))
     return stats.publish_day_documents(figures, new_folder(spark, "day-documents"))
 
 
 def daily_stats_merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily statistics merged from stored per-object results."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return merge_partials(stats.save_partials(lines, new_folder(spark, "partial-stats")))
 
 
 def unknown_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line whose user agent no pattern recognises."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return stats.run_unknown_agents(lines, new_folder(spark, "unknown-agents"))
 
 
 def user_agent_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts for every part of bundler user agents."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return stats.run_histograms(lines, new_folder(spark, "histograms"))
 
 
 def download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enriched, address-free row per package download, as read back from the export."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     names = read_table(spark, data_dir, "name_lengths")
     return export.run_export(lines, names, new_folder(spark, "export"))
 
 
 def download_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact JSON document of each exported download, with the line that it came from."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     names = read_table(spark, data_dir, "name_lengths")
     return export.run_traced_export(lines, names, new_folder(spark, "traced-export"))
 
 
 def log_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the statistics or the export must reject, and why."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return validation.run_validation(lines, new_folder(spark, "validation")).drop("line")
 
 
 def log_line_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as a typed request table that keeps each row's origin."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return validation.run_decoding(lines, new_folder(spark, "typed-requests"))
 
 
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON members and types the lines of each month hold."""
-    return schema_drift(read_table(spark, data_dir, "log_lines"))
+    return schema_drift(read_lines(spark, data_dir))
 
 
 def stored_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,9 @@ def stored_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     files = [table_path(data_dir, "log_files")]
     lines = stored_file_lines(spark, data_dir)
     return stats.run_daily_stats(lines, new_folder(spark, "file-stats"), files)
+
+
+def stored_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download export of the archived log files, from gzip files to gzip files."""
+    lines, names = stored_file_lines(spark, data_dir), read_table(spark, data_dir, "name_lengths")
+    return export.run_export(lines, names, new_folder(spark, "file-export"), gzip=True)

@@ -1,17 +1,15 @@
 """Reports on the log bucket and its notifications."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.jobs.archive import plan_restore
 from edgetally.jobs.objects import backfilled_releases, run_backfill
+from edgetally.jobs.validation import run_manifest
 from edgetally.operators import inventory, notifications
-from edgetally.operators.joins import keep_objects
 from edgetally.plans.defaults import ARCHIVE_START, RUN_DATE
 from edgetally.sinks.run_folder import RunFolder
 from edgetally.sinks.tables import save_table
-from edgetally.sources.tables import read_table
+from edgetally.sources.tables import line_reader, read_table
 from edgetally.workspace import new_folder
 
 
@@ -41,9 +39,7 @@ def missing_stats_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notification_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per announced object, with its decoded key and what to do about it."""
-    events = notifications.unwrap(read_table(spark, data_dir, "notifications"))
-    notifications.set_aside(events).write.parquet(new_folder(spark, "set-aside"))
-    return notifications.manifest(events)
+    return run_manifest(read_table(spark, data_dir, "notifications"), new_folder(spark, "manifest"))
 
 
 def notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +53,7 @@ def backfill_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = RunFolder(spark, new_folder(spark, "backfill"))
     run_backfill(
         read_table(spark, data_dir, "notifications"),
-        partial(keep_objects, read_table(spark, data_dir, "log_lines")),
+        line_reader(spark, data_dir),
         read_table(spark, data_dir, "name_lengths"),
         folder,
         destination=f"{folder.path}/bucket",

@@ -1,26 +1,22 @@
 """The streaming jobs, with a stored table replayed through them. Each returns its final state."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from edgetally.functions.keys import object_start
 from edgetally.jobs.incremental import stored_daily_stats
 from edgetally.jobs.objects import export_outcomes, stored_object_stats
-from edgetally.operators.joins import keep_objects
 from edgetally.schemas import RELEASE_COLUMNS
 from edgetally.sinks.run_folder import RunFolder
-from edgetally.sources.tables import read_table
+from edgetally.sources.tables import line_reader, read_table, table_path
 from edgetally.streaming import client_stats, commands, downloads, notified
-from edgetally.streaming.replay import replay
+from edgetally.streaming.replay import Job, replay, replay_in_order
 from edgetally.workspace import new_folder
 
-StreamingJob = Callable[[DataFrame, RunFolder], DataStreamWriter]
-
-# A replay copies its rows, so it is only given the columns that its job reads.
+# A replay may have to copy its rows, so it is only given the columns that its job reads.
 _SHARED_COLUMNS = ("object_key", "timestamp", "request_path", "user_agent")
 _INDEX_COLUMNS = (*_SHARED_COLUMNS, "request_query", "client_ip", "tls_cipher")
 _COMMAND_COLUMNS = (*_SHARED_COLUMNS, "response_status")
@@ -29,85 +25,87 @@ _DOWNLOAD_COLUMNS = (*_COMMAND_COLUMNS, *RELEASE_COLUMNS)
 
 def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily client statistics of each new log object, computed as it is announced."""
-    read_lines = partial(keep_objects, read_table(spark, data_dir, "log_lines"))
-
-    def job(deliveries: DataFrame, folder: RunFolder) -> DataStreamWriter:
-        return notified.object_stats(deliveries, read_lines, folder, f"{folder.path}/bucket")
-
-    return stored_object_stats(_replay_notifications(spark, data_dir, job))
+    folder = RunFolder(spark, new_folder(spark, "object-stats"))
+    job = partial(
+        notified.object_stats,
+        read_lines=line_reader(spark, data_dir),
+        folder=folder,
+        destination=f"{folder.path}/bucket",
+    )
+    _replay(spark, data_dir, "notifications", job)
+    return stored_object_stats(folder)
 
 
 def notified_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of exporting each new log object as it is announced."""
-    read_lines = partial(keep_objects, read_table(spark, data_dir, "log_lines"))
-    names = read_table(spark, data_dir, "name_lengths")
-
-    def job(deliveries: DataFrame, folder: RunFolder) -> DataStreamWriter:
-        destination = f"{folder.path}/bucket"
-        return notified.object_exports(deliveries, read_lines, names, folder, destination)
-
-    return export_outcomes(_replay_notifications(spark, data_dir, job)).drop("action")
+    folder = RunFolder(spark, new_folder(spark, "object-exports"))
+    job = partial(
+        notified.object_exports,
+        read_lines=line_reader(spark, data_dir),
+        name_lines=read_table(spark, data_dir, "name_lengths"),
+        folder=folder,
+        destination=f"{folder.path}/bucket",
+    )
+    _replay(spark, data_dir, "notifications", job)
+    return export_outcomes(folder).drop("action")
 
 
 def stream_object_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced log objects and their newest versions."""
-    return notified.stored_ledger(_replay_notifications(spark, data_dir, notified.object_ledger))
+    folder = RunFolder(spark, new_folder(spark, "ledger"))
+    _replay(spark, data_dir, "notifications", partial(notified.object_ledger, folder=folder))
+    return notified.stored_ledger(folder)
 
 
 def stream_daily_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily client statistics, kept current however late a log arrives."""
-    lines, arrival = read_table(spark, data_dir, "log_lines"), object_start(F.col("object_key"))
-    return stored_daily_stats(_replay(lines, arrival, client_stats.daily_stats))
+    folder = RunFolder(spark, new_folder(spark, "live-stats"))
+    _replay(spark, data_dir, "log_lines", partial(client_stats.daily_stats, folder=folder))
+    return stored_daily_stats(folder)
 
 
 def stream_hourly_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly version counts that become final after two hours."""
-    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.hourly_counts)
+    folder = RunFolder(spark, new_folder(spark, "hours"))
+    logs = read_table(spark, data_dir, "access_logs").select(*_INDEX_COLUMNS)
+    job = partial(client_stats.hourly_counts, folder=folder)
+    replay_in_order(logs, object_start(F.col("object_key")), job)
     return client_stats.stored_hourly_counts(folder)
 
 
 def stream_first_seen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each version, platform, CI list and cipher first appeared."""
-    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.first_seen)
+    folder = RunFolder(spark, new_folder(spark, "first-seen"))
+    job = partial(client_stats.first_seen, folder=folder)
+    _replay(spark, data_dir, "access_logs", job, _INDEX_COLUMNS)
     return folder.read(client_stats.FIRST_SEEN).drop("run")
 
 
 def stream_approx_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates of the daily unique clients per tool version."""
-    folder = _replay_logs(spark, data_dir, _INDEX_COLUMNS, client_stats.client_estimates)
+    folder = RunFolder(spark, new_folder(spark, "estimates"))
+    job = partial(client_stats.client_estimates, folder=folder)
+    _replay(spark, data_dir, "access_logs", job, _INDEX_COLUMNS)
     return client_stats.stored_client_estimates(folder)
 
 
 def stream_command_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundler commands, followed across the log objects that hold their requests."""
-    folder = _replay_logs(spark, data_dir, _COMMAND_COLUMNS, commands.command_runs)
+    folder = RunFolder(spark, new_folder(spark, "commands"))
+    job = partial(commands.command_runs, folder=folder)
+    _replay(spark, data_dir, "access_logs", job, _COMMAND_COLUMNS)
     return commands.stored_command_runs(folder)
 
 
 def stream_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched download rows, appended to a date-partitioned table exactly once."""
-    names = read_table(spark, data_dir, "name_lengths")
-
-    def job(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
-        return downloads.download_table(logs, names, folder.path)
-
-    folder = _replay_logs(spark, data_dir, _DOWNLOAD_COLUMNS, job)
-    return downloads.stored_downloads(spark, folder.path)
-
-
-def _replay_notifications(spark: SparkSession, data_dir: str, job: StreamingJob) -> RunFolder:
-    return _replay(read_table(spark, data_dir, "notifications"), F.col("received_at"), job)
-
-
-def _replay_logs(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], job: StreamingJob
-) -> RunFolder:
-    logs = read_table(spark, data_dir, "access_logs").select(*columns)
-    return _replay(logs, object_start(F.col("object_key")), job)
+    folder, names = new_folder(spark, "downloads"), read_table(spark, data_dir, "name_lengths")
+    job = partial(downloads.download_table, name_lines=names, folder=folder)
+    _replay(spark, data_dir, "access_logs", job, _DOWNLOAD_COLUMNS)
+    return downloads.stored_downloads(spark, folder)
 
 
-def _replay(table: DataFrame, arrival: Column, job: StreamingJob) -> RunFolder:
-    spark = table.sparkSession
-    folder = RunFolder(spark, new_folder(spark, "stream"))
-    replay(table, arrival, lambda stream: job(stream, folder), new_folder(spark, "replay"))
-    return folder
+def _replay(
+    spark: SparkSession, data_dir: str, name: str, job: Job, columns: Sequence[str] = ("*",)
+) -> None:
+    replay(read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name), job)

@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording where each column was made takes several calls into the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # No result depends on these. They are only defaults: what spark-submit sets is left alone.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +24,7 @@ TUNING = {
 
 def build_session(name: str = "edgetally") -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=AT_START).getOrCreate()
     for setting, value in TUNING.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -1,9 +1,17 @@
 """The Parquet tables of a data folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgetally.operators.joins import keep_objects
 from edgetally.schemas import TABLES
 
+# One task decodes this many lines in less time than it takes to shuffle them.
+_FEW_LINES = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -12,3 +20,34 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of raw lines, ready to be decoded on all cores."""
+    table = read_table(spark, data_dir, "log_lines")
+    return _spread(table) if _leaves_cores_idle(table) else table
+
+
+def line_reader(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the raw lines of the objects with the given distinct keys."""
+    table = read_table(spark, data_dir, "log_lines")
+    if _leaves_cores_idle(table):
+        return lambda objects: _spread(keep_objects(table, objects))
+    return partial(keep_objects, table)
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether one task would get over three times its share, as row groups cannot be split.
+
+    Decoding costs far more than a shuffle, while finding this out only reads the files' footers.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return False
+    per_task = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(per_task, default=0) > max(_FEW_LINES, 3 * sum(per_task) / cores)
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "object_key", "line_no")

@@ -1,40 +1,59 @@
 """Feed a stored table to a streaming job, to build its state from history."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from edgetally import folders
+from edgetally.workspace import new_folder
 
+Job = Callable[[DataFrame], DataStreamWriter]
 
-def replay(
-    table: DataFrame,
-    arrival: Column,
-    job: Callable[[DataFrame], DataStreamWriter],
-    folder: str,
-    deliveries: int = 3,
-) -> None:
-    """Deliver all rows in order of the time ``arrival``, in portions of about equal size.
+_ROWS_PER_TASK = 10_000
+
+
+def replay(table: DataFrame, path: str, job: Job, batches: int = 3) -> None:
+    """Stream the Parquet files under ``path``, which ``table`` reads, in about ``batches`` batches.
+
+    The files are read where they are, in no particular order. Only a table with fewer files than
+    batches is first cut up, keeping the columns of ``table``.
+    """
+    spark, files = table.sparkSession, len(table.inputFiles())
+    if files < batches:
+        rows, path = table.count(), new_folder(spark, "replay")
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + rows // _ROWS_PER_TASK)
+        table.write.option("maxRecordsPerFile", ceil(rows / batches / tasks)).parquet(path)
+        files = len(folders.matching(spark, f"{path}/part-*"))
+    stream = _reader(table).option("maxFilesPerTrigger", ceil(files / batches)).parquet(path)
+    job(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+def replay_in_order(table: DataFrame, arrival: Column, job: Job, deliveries: int = 3) -> None:
+    """Deliver a copy of all rows in order of the time ``arrival``, in portions of about equal size.
 
     The job is started from its checkpoint for each delivery and stops when it has caught up, just
     as it does when a scheduler runs it. Rows without an arrival time come last.
     """
     spark = table.sparkSession
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
+    staged, inbox = new_folder(spark, "staged"), new_folder(spark, "inbox")
     delivery = _portion(table, F.unix_seconds(arrival), deliveries)
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
 
     folders.create_folder(spark, inbox)
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    writer = job(reader.parquet(inbox)).trigger(availableNow=True)
+    writer = job(_reader(table).parquet(inbox)).trigger(availableNow=True)
     for number in range(deliveries):
         if folders.exists(spark, f"{staged}/delivery={number}"):
             folders.move(spark, f"{staged}/delivery={number}", f"{inbox}/{number}")
         writer.start().awaitTermination()
 
 
+def _reader(table: DataFrame) -> DataStreamReader:
+    return table.sparkSession.readStream.schema(table.schema).options(**folders.STREAM_OPTIONS)
+
+
 def _portion(table: DataFrame, value: Column, portions: int) -> Column:
     """The number of the quantile range that a row's ``value`` falls into; the last for null."""
     fractions = [number / portions for number in range(1, portions + 1)]

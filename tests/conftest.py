@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from edgetally.operators.joins import BROADCAST_LIMIT_SETTING
+from edgetally.session import AT_START
 from edgetally.sinks.run_folder import RunFolder
 from tests.support import settings
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
+        .config(map=AT_START)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

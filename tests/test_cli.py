@@ -123,6 +123,7 @@ def test_commands_that_keep_tables(run, folder, line, stored, count):
     [
         ("validate LOGS", "quarantine", 0),
         ("decode LOGS", "kind=accepted", 3),
+        ("manifest QUEUE --strict", "events", 2),
         ("check-names LOGS --names NAMES --strict", "", 0),
         ("rollups LOGS --table TABLE --rate 1 --download-host index.example", "", 8),
         ("sample-requests LOGS --table TABLE --rate 1", "year=2025/month=01/day=06", 3),

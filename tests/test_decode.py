@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
+from edgetally.functions.log_format import outline
 from edgetally.jobs.validation import run_decoding, run_validation
 from edgetally.operators.decode import decode_for_export, decode_for_stats, faulty_lines
 from edgetally.operators.quality import schema_drift
@@ -153,6 +154,25 @@ def test_strict_mode_names_the_faulty_line(spark, tmp_path, job):
         job(line_table(spark, [SOUND, "junk"]), str(tmp_path / "faulty"), strict=True)
 
 
+def test_outlines_keep_members_types_and_month(spark):
+    def described(line):
+        members = json.loads(line, parse_int=float)
+        return members["timestamp"][:7], {name: type(value) for name, value in members.items()}
+
+    requests = [
+        request(response_status=304, gem="a", version="", platform=None, tls=None),
+        request(client_ip=..., client_latitude=None, client_longitude=..., tls=...),
+        request(timestamp="😀$1"),
+        request(cache_hits="7"),
+        request(),
+        request(timestamp="2025-01-31 00:00:00", client_city="elsewhere", cache_lastuse=9),
+    ]
+    lines = line_table(spark, requests)
+    outlines = [text for _, text in rows(lines.select("line_no", outline(lines.line)))]
+    assert list(map(described, outlines)) == [described(compact(one)) for one in requests]
+    assert outlines[-1] == outlines[-2]
+
+
 def test_schema_drift_counts_top_level_members_of_sound_lines(spark):
     dated = '{"timestamp":"2020-05-01","a":'
     lines = [dated + "1.5}", dated + '"1"}', "{}", '{"timestamp":7,"b":{"c":[]},"d":null}', "junk"]

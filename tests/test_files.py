@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from edgetally.object_store import Bucket, split_lines
 from edgetally.operators.downloads import name_table
 from edgetally.plans.duckdb_sql import statement
-from edgetally.plans.raw_logs import stored_file_lines, stored_file_stats
+from edgetally.plans.raw_logs import stored_file_export, stored_file_lines, stored_file_stats
 from edgetally.sinks.objects import write_files, write_objects
 from edgetally.sources.catalog import register_log_table
 from edgetally.sources.log_files import (
@@ -79,12 +79,14 @@ def test_stored_files_against_plain_reading(spark, large_data_dir):
     assert rows(stored_file_lines(spark, large_data_dir)) == sorted(plain_lines(large_data_dir))
 
 
-def test_statistics_of_stored_files(spark, data_dir):
+@pytest.mark.parametrize(
+    ("plan", "same_as"),
+    [(stored_file_stats, "daily_client_stats"), (stored_file_export, "download_export")],
+)
+def test_jobs_on_stored_files(spark, data_dir, plan, same_as):
     lines = [(key, number, line) for key, number, _, line in plain_lines(data_dir) if line]
-    expected = run_duckdb(
-        data_dir, statement("daily_client_stats"), log_lines=arrow_table("log_lines", lines)
-    )
-    assert_same(stored_file_stats(spark, data_dir).toArrow(), expected)
+    expected = run_duckdb(data_dir, statement(same_as), log_lines=arrow_table("log_lines", lines))
+    assert_same(plan(spark, data_dir).toArrow(), expected)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 100])
