@@ -1,9 +1,12 @@
-"""Work lists for the log archive."""
+"""Get logs back from the archive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgetally.operators.inventory import monthly_inventory, stored_logs
+from edgetally.sinks.objects import write_files
 from edgetally.sinks.run_folder import RunFolder, Table
+from edgetally.sources.log_files import read_object_lines
 
 RESTORE_LIST = Table("restore_list", "object_key string")
 IGNORED_KEYS = Table("ignored_keys", "object_key string", replacing=True)
@@ -19,3 +22,14 @@ def plan_restore(listing: DataFrame, folder: RunFolder) -> DataFrame:
         run.write(RESTORE_LIST, logs.join(folder.read(RESTORE_LIST), "object_key", "anti"))
         run.write(IGNORED_KEYS, logs.where("year = ''"))
     return monthly_inventory(listing)
+
+
+def restore_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write rows of ``object_key`` and ``content`` to a folder, and return the files' lines.
+
+    The files are named by a hash, since keys such as ``a`` and ``a/b`` cannot both be paths.
+    """
+    key = F.col("object_key")
+    name = F.concat_ws(".", F.sha2(key, 256), F.lit("log"), F.when(key.endswith("gz"), "gz"))
+    write_files(files.withColumn("object_key", name), folder)
+    return read_object_lines(files.withColumn("file", name), folder, whole=True, stored_as="file")

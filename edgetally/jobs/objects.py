@@ -40,7 +40,8 @@ RELEASES = Table(
     f"object_key string, export_key string, {ddl(RELEASE_COLUMNS)}, downloads bigint",
 )
 
-_LINES_PER_MEMBER = 4096
+# A task gathers up to 128 ranges in memory before it starts to spill, so they are kept short.
+_LINES_PER_MEMBER = 512
 
 
 def publish_object_stats(run: Run, lines: DataFrame, destination: str) -> None:

@@ -32,16 +32,15 @@ _COUNTS = ("requests", "index_requests", "downloads")
 def run_traits(logs: DataFrame) -> DataFrame:
     """Per bundler command, when it ``started``, its label ``is_ci`` and its ``traits`` as words."""
     runs = (
-        with_agent(command_pieces(logs, *_FROM_LOG), *_FROM_AGENT, "ci")
+        command_pieces(logs, *_FROM_LOG)
         .groupBy("command_id")
         .agg(
-            F.min_by(declares_ci(), "user_agent").alias("is_ci"),
-            F.min("started").alias("started"),
+            *(F.min(name).alias(name) for name in ("started", "user_agent", *_FROM_LOG)),
             F.max("ended").alias("ended"),
             *(F.sum(name).alias(name) for name in _COUNTS),
-            *(F.min(name).alias(name) for name in (*_FROM_LOG, *_FROM_AGENT)),
         )
     )
+    runs = with_agent(runs, *_FROM_AGENT, "ci").withColumn("is_ci", declares_ci())
     start = F.unix_seconds("started")
     traits = {
         **{name: F.col(name) for name in (*_FROM_LOG, "platform")},

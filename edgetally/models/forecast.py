@@ -9,7 +9,7 @@ is not taken for demand.
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.models.metrics import report_metrics
@@ -17,7 +17,10 @@ from edgetally.operators.packages import downloads_per_day
 from edgetally.sinks.tables import save_table
 from edgetally.workspace import checkpoint
 
-_HALF_LIFE_DAYS = 28
+# Half-lives in days. The registry's volume has little noise, so it can follow growth more closely.
+_SHARE_HALF_LIFE = 28
+_VOLUME_HALF_LIFE = 7
+
 _DAYS_PER_SPIKE = 14
 
 # Absolute error is least at the median, which for counts lies about this far below the mean.
@@ -26,38 +29,21 @@ _MEDIAN_SHIFT = 1 / 6
 
 def forecast_week(history: DataFrame, start: date, minimum: int = 20) -> DataFrame:
     """The ``forecast`` of seven days from ``start``, for gems with ``minimum`` past downloads."""
-    spike_days = history.select("day").distinct().count() // _DAYS_PER_SPIKE
-    highest_first = Window.partitionBy("gem").orderBy(F.desc("downloads"))
-    ceiling = F.nth_value("downloads", spike_days + 1).over(
-        highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    age = F.datediff(history.agg(F.max("day")).scalar(), "day")
-    weighted = checkpoint(
-        history.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS)).withColumn(
-            "demand", F.least("downloads", F.zeroifnull(ceiling)) * F.col("weight")
-        )
-    )
-
-    weekdays = (
-        weighted.groupBy("day", "weight")
-        .agg(F.sum("demand").alias("demand"))
-        .groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.sum("demand").alias("demand"), F.sum("weight").alias("days"))
-        .collect()
-    )
-    all_demand = sum(row.demand for row in weekdays) or 1
-    rhythm = {row.weekday: row.demand / row.days / all_demand for row in weekdays if row.days}
-    average = fmean(rhythm.values() or [0])
+    demand = checkpoint(_without_spikes(history))
+    volumes = _weekday_volumes(demand)
+    usual = fmean(volumes.values() or [0])
     week = (
-        F.struct(F.lit(day).alias("day"), F.lit(rhythm.get(day.weekday(), average)).alias("rhythm"))
+        F.struct(F.lit(day).alias("day"), F.lit(volumes.get(day.weekday(), usual)).alias("volume"))
         for day in (start + timedelta(days=ahead) for ahead in range(7))
     )
-    forecast = F.greatest(F.lit(0.0), F.col("demand") * F.col("rhythm") - _MEDIAN_SHIFT)
+    recent = F.sum(F.col("demand") * _weight(_SHARE_HALF_LIFE))
+    all_recent = demand.agg(recent).first()[0] or 1
+    forecast = F.greatest(F.lit(0.0), F.col("share") * F.col("volume") - _MEDIAN_SHIFT)
     return (
-        weighted.groupBy("gem")
-        .agg(F.sum("demand").alias("demand"), F.sum("downloads").alias("downloads"))
+        demand.groupBy("gem")
+        .agg((recent / all_recent).alias("share"), F.sum("downloads").alias("downloads"))
         .where(F.col("downloads") >= minimum)
-        .select("gem", "demand", F.inline(F.array(*week)))
+        .select("gem", "share", F.inline(F.array(*week)))
         .select("gem", "day", forecast.alias("forecast"))
     )
 
@@ -80,3 +66,36 @@ def backtest(downloads: DataFrame, start: date, folder: str) -> DataFrame:
     )
     report_metrics(downloads.sparkSession, folder, **errors.first().asDict())
     return compared.select("gem", "day", "actual", "forecast")
+
+
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Add each day's ``age`` and ``demand``: its downloads with the gem's highest days clipped."""
+    days, last_day = history.agg(F.count_distinct("day"), F.max(F.unix_date("day"))).first()
+    whole_history = (
+        Window.partitionBy("gem")
+        .orderBy(F.desc("downloads"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ceiling = F.nth_value("downloads", days // _DAYS_PER_SPIKE + 1).over(whole_history)
+    return history.withColumns(
+        {
+            "age": F.lit(last_day) - F.unix_date("day"),
+            "demand": F.least("downloads", F.zeroifnull(ceiling)),
+        }
+    )
+
+
+def _weekday_volumes(demand: DataFrame) -> dict[int, float]:
+    """The registry's usual demand on each weekday, from 0 for Monday."""
+    weight = _weight(_VOLUME_HALF_LIFE)
+    volumes = (
+        demand.groupBy("day", "age")
+        .agg(F.sum("demand").alias("demand"))
+        .groupBy(F.weekday("day"))
+        .agg(F.try_divide(F.sum(F.col("demand") * weight), F.sum(weight)).alias("volume"))
+    )
+    return dict(volumes.where("volume IS NOT NULL").collect())
+
+
+def _weight(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)

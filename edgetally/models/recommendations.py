@@ -7,7 +7,7 @@ client's gems. Every gem is ranked: those with equal scores, or with none, by th
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.models.metrics import report_metrics
@@ -21,6 +21,9 @@ from edgetally.workspace import materialize
 # Baskets added to every gem's count, so that two chance meetings do not make a certain rule.
 _PRIOR_BASKETS = 2
 
+# Decimals add up to the same score in any order, so ties fall the same way in every run.
+_SCORE_TYPE = "decimal(7, 6)"
+
 
 def association_rules(downloads: DataFrame, min_confidence: float = 0.1) -> DataFrame:
     """The ``confidence`` that a command which installs ``gem`` also installs ``related``."""
@@ -33,66 +36,69 @@ def association_rules(downloads: DataFrame, min_confidence: float = 0.1) -> Data
         for given, then in ("ab", "ba")
     )
     rules = co_downloads(downloads).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= min_confidence)
+    strong = rules.where(F.col("confidence") >= min_confidence)
+    return strong.withColumn("confidence", F.col("confidence").cast(_SCORE_TYPE))
+
+
+def popularity_chart(owned: DataFrame) -> DataFrame:
+    """Each gem's ``popularity`` rank, from distinct pairs of ``client`` and ``gem``."""
+    ranked = with_position(owned.groupBy("gem").count(), F.desc("count"), "gem")
+    return ranked.select("gem", F.col("position").alias("popularity"))
 
 
-def score_candidates(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    """``score`` and ``popularity`` rank of each gem that can be among a client's best ``places``.
+def recommend(
+    owned: DataFrame, chart: DataFrame, rules: DataFrame | None, places: int = 10
+) -> DataFrame:
+    """``client``, ``position`` and ``gem``. Without ``rules``, popularity alone decides.
 
-    A gem that no rule leads to can only get there by popularity. For a client with n gems it must
-    then be among the n + ``places`` most popular, so no client is compared with all gems.
+    A gem that no rule leads to can only be chosen for its popularity. For a client with n gems it
+    must then be among the n + ``places`` most popular, so no client is compared with all gems.
     """
-    chart = with_position(owned.groupBy("gem").count(), F.desc("count"), "gem").select(
-        "gem", F.col("position").alias("popularity")
-    )
     chart_size = size_in_bytes(chart)
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("popularity")
-    popular = left_lookup(
-        owned.groupBy("client").count().select("client", ranks), chart, "popularity", chart_size
-    )
-    related = inner_lookup(owned, rules, "gem").selectExpr("client", "related AS gem", "confidence")
+    reachable = owned.groupBy("client").count().select("client", ranks)
+    popular = left_lookup(reachable, chart, "popularity", chart_size).dropna().drop("popularity")
+
+    votes = popular.withColumn("confidence", F.lit(0).cast(_SCORE_TYPE))
+    if rules is not None:
+        followed = inner_lookup(owned, rules, "gem")
+        votes = votes.unionByName(followed.selectExpr("client", "related AS gem", "confidence"))
     scores = (
-        related.unionByName(popular.select("client", "gem").dropna(), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        votes.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("client", "gem")
-        .agg(F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("score"), F.count("owned"))
-        .toDF("client", "gem", "score", "owned")
+        .agg(F.sum("confidence").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
-        .drop("owned")
     )
-    return left_lookup(scores, chart, "gem", chart_size)
+    best_first = Window.partitionBy("client").orderBy(F.desc("score"), "popularity")
+    return (
+        left_lookup(scores, chart, "gem", chart_size)
+        .select("client", F.row_number().over(best_first).alias("position"), "gem")
+        .where(F.col("position") <= places)
+    )
 
 
-def backtest(downloads: DataFrame, cutoff: datetime, folder: str, places: int = 10) -> DataFrame:
+def backtest(downloads: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Recommend from the downloads before ``cutoff``; ``hit`` says if the client later took it.
 
     The hits are reported beside those of recommending by popularity alone.
     """
-    spark = downloads.sparkSession
-    visits = materialize(
-        identified(timed(downloads))
-        .select("client", "gem", "user_agent", (F.col("request_time") < cutoff).alias("training"))
-    )
-    training = visits.where("training")
-    owned = materialize(training.select("client", "gem").distinct())
+    training = (F.col("request_time") < cutoff).alias("training")
+    visits = identified(timed(downloads)).select("client", "gem", "user_agent", training)
+    visits = materialize(visits)
+    owned = materialize(visits.where("training").select("client", "gem").distinct())
     wanted = visits.where("NOT training").selectExpr("client", "gem", "true AS hit").distinct()
-    rules = save_table(association_rules(training), f"{folder}/rules")
-    candidates = materialize(score_candidates(owned, rules, places))
-
-    def best_by(*order: Column | str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy("client").orderBy(*order))
-        return (
-            candidates.select("client", position.alias("position"), "gem")
-            .where(F.col("position") <= places)
-            .join(wanted, ["client", "gem"], "left")
-            .select("client", "position", "gem", F.col("hit").isNotNull().alias("hit"))
-        )
+    rules = save_table(association_rules(visits.where("training")), f"{folder}/rules")
+    chart = popularity_chart(owned)
 
-    recommended = save_table(best_by(F.desc("score"), "popularity"), f"{folder}/recommendations")
+    recommended = recommend(owned, chart, rules).join(wanted, ["client", "gem"], "left")
+    judged = save_table(
+        recommended.select("client", "position", "gem", "hit").fillna(False),
+        f"{folder}/recommendations",
+    )
     report_metrics(
-        spark,
+        downloads.sparkSession,
         folder,
-        hits=recommended.where("hit").count(),
-        hits_of_most_popular=best_by("popularity").where("hit").count(),
+        hits=judged.where("hit").count(),
+        hits_of_most_popular=recommend(owned, chart, None).join(wanted, ["client", "gem"]).count(),
     )
-    return recommended
+    return judged

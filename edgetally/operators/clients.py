@@ -14,8 +14,8 @@ from edgetally.functions.versions import series_order, version_series
 from edgetally.operators.client_stats import daily_requests
 from edgetally.operators.counted import screen_requests
 from edgetally.operators.enrich import from_commands, identified, timed, with_client
-from edgetally.operators.graphs import connected_components, with_smallest
-from edgetally.operators.joins import left_lookup
+from edgetally.operators.graphs import connected_components
+from edgetally.operators.joins import inner_lookup, left_lookup
 from edgetally.workspace import materialize
 
 
@@ -165,7 +165,12 @@ def address_groups(logs: DataFrame) -> DataFrame:
     as linking all pairs, with one link per client.
     """
     served = materialize(identified(from_commands(logs)).select("command_id", "client").distinct())
-    links = with_smallest(served, "command_id", "client").select("client", "smallest")
+    shared = materialize(
+        served.groupBy("command_id")
+        .agg(F.min("client").alias("smallest"), F.count("*").alias("clients"))
+        .where("clients > 1")
+    )
+    links = inner_lookup(served, shared, "command_id").select("client", "smallest")
     linked = connected_components(links).toDF("client", "group_id")
     members = materialize(
         served.select("client", F.col("client").alias("group_id"))

@@ -11,17 +11,6 @@ from edgetally.workspace import checkpoint, materialize
 _SALTS = 1024
 
 
-def with_smallest(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Add ``smallest``, the least ``value`` of the row's group, without a task per group."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
-    smallest = (
-        salted.groupBy(group, "_salt")
-        .agg(F.min(value).alias("smallest"))
-        .withColumn("smallest", F.min("smallest").over(Window.partitionBy(group)))
-    )
-    return salted.join(smallest, [group, "_salt"]).drop("_salt")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``parent``, the smallest node of its component, for all but those smallest.
 
@@ -33,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _is_star_forest(links):
         both_ways = links.union(links.select("parent", "node"))
         large_star = (
-            with_smallest(both_ways, "node", "parent")
+            _with_smallest(both_ways, "node", "parent")
             .where("parent > node")
             .select("parent", F.least("smallest", "node"))
         )
         links = checkpoint(_pointing_down(large_star))
         ends = F.explode(F.array("node", "parent"))
-        small_star = with_smallest(links, "node", "parent").select(ends, "smallest")
+        small_star = _with_smallest(links, "node", "parent").select(ends, "smallest")
         links = checkpoint(_pointing_down(small_star))
     return links
 
@@ -92,6 +81,17 @@ def _chebyshev_factors(radius: float) -> Iterator[float]:
         yield factor
 
 
+def _with_smallest(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``smallest``, the least ``value`` of the row's group, without a task per group."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
+    smallest = (
+        salted.groupBy(group, "_salt")
+        .agg(F.min(value).alias("smallest"))
+        .withColumn("smallest", F.min("smallest").over(Window.partitionBy(group)))
+    )
+    return salted.join(smallest, [group, "_salt"]).drop("_salt")
+
+
 def _pointing_down(edges: DataFrame) -> DataFrame:
     """Distinct links from the greater ``node`` to the smaller ``parent``."""
     return (

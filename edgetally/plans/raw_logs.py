@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.jobs import export, stats, validation
+from edgetally.jobs import archive, export, stats, validation
 from edgetally.operators.client_stats import merge_partials
 from edgetally.operators.quality import schema_drift
-from edgetally.sinks.objects import write_files
-from edgetally.sources.log_files import read_object_lines
 from edgetally.sources.tables import read_lines, read_table, table_path
 from edgetally.workspace import new_folder
 
@@ -75,9 +73,8 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived log files, restored to a folder and read from it as numbered lines."""
-    files, bucket = read_table(spark, data_dir, "log_files"), new_folder(spark, "restored-files")
-    write_files(files, bucket)
-    return read_object_lines(files.select("object_key"), bucket, whole=True)
+    files = read_table(spark, data_dir, "log_files")
+    return archive.restore_files(files, new_folder(spark, "restored-files"))
 
 
 def stored_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH moves AS (
         lag(to_series) OVER (PARTITION BY client ORDER BY valid_from) AS from_series
     FROM client_version_history
 ), numbered AS (
-    SELECT *, string_split(from_series, '.')::HUGEINT[] AS old,
-        string_split(to_series, '.')::HUGEINT[] AS new
+    SELECT *, string_split(from_series, '.')::BIGNUM[] AS old,
+        string_split(to_series, '.')::BIGNUM[] AS new
     FROM moves WHERE from_series != '' AND to_series != ''
 )
 SELECT from_series, to_series,

@@ -13,8 +13,6 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # A task feeds a few partitions (accepted and quarantine, or some days), so it need not sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Sketches are aggregated per day and version, which is more groups than the default of 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # No request is ever too late for the streams, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

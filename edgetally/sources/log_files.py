@@ -69,17 +69,20 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines_of_files(_files(reader, folder))
 
 
-def read_object_lines(keys: DataFrame, root: str, *, whole: bool = False) -> DataFrame:
+def read_object_lines(
+    keys: DataFrame, root: str, *, whole: bool = False, stored_as: str = "object_key"
+) -> DataFrame:
     """The lines of the objects named in ``keys.object_key``; missing objects give no rows.
 
     Lines in front of the damage in a gzip file may be returned along with its ``corrupt`` row. With
     ``whole``, each file is checked to its end first, and a damaged one gives only that row.
+    ``stored_as`` names the column with each object's path under ``root``.
     """
     spark = keys.sparkSession
     objects = keys.select(
         "object_key",
         F.lit(folders.qualified(spark, root)).alias("root"),
-        F.col("object_key").alias("key"),
+        F.col(stored_as).alias("key"),
     )
     # The keys are tiny next to the work they stand for, so the task count is set by hand.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

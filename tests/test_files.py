@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from edgetally.jobs.archive import restore_files
 from edgetally.object_store import Bucket, split_lines
 from edgetally.operators.downloads import name_table
 from edgetally.plans.duckdb_sql import statement
@@ -75,6 +76,12 @@ def test_damaged_files_do_not_stop_the_others(spark, tmp_path):
     assert rows(read_object_lines(keys, str(tmp_path), whole=True)) == expected
 
 
+def test_any_keys_can_be_restored(spark, tmp_path):
+    keys = ["", "_hidden", "a", "a/b", "long/" * 1000]
+    files = frame(spark, "log_files", [(key, b"line") for key in keys])
+    assert rows(restore_files(files, str(tmp_path))) == [(key, 1, "ok", "line") for key in keys]
+
+
 def test_stored_files_against_plain_reading(spark, large_data_dir):
     assert rows(stored_file_lines(spark, large_data_dir)) == sorted(plain_lines(large_data_dir))
 
