@@ -11,6 +11,7 @@ from edgetally.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of ``COMMANDS``, and ``plans``."""
     parser = argparse.ArgumentParser(prog="edgetally", description="Analyse CDN access logs.")
     parser.add_argument("--verbose", action="store_true", help="log Spark's progress")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -25,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command line; by default that of this process."""
     args = build_parser().parse_args(arguments)
     if args.run is None:
         for name, plan in sorted(all_plans().items()):

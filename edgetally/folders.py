@@ -1,6 +1,6 @@
 """Folder operations through the session's Hadoop file systems, so any Spark path works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # How Spark's file sources read a folder of logs. Log names hold colons, which Hadoop's local file
 # system only opens with its checksum files turned off.
@@ -41,6 +41,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def file_count(scan: DataFrame) -> int:
+    """``len(scan.inputFiles())``, without fetching every name from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def create_folder(spark: SparkSession, location: str) -> None:
     system, path = _resolve(spark, location)
     if not system.mkdirs(path):

@@ -18,10 +18,12 @@ MAX_COUNTER = 2**32 - 1
 
 
 def is_index_path(path: Column) -> Column:
+    """Whether a request for this path can be an index request."""
     return path.isin(*INDEX_PATHS, DEPENDENCY_PATH)
 
 
 def is_package_path(path: Column) -> Column:
+    """Whether a path is ``/gems/NAME.gem``, with a name of one non-empty line."""
     return (
         path.startswith(PACKAGE_FOLDER)
         & path.endswith(PACKAGE_SUFFIX)
@@ -52,6 +54,7 @@ def download_name() -> Column:
 
 
 def is_cache_hit() -> Column:
+    """Whether the CDN answered from a cache. An unknown state is no hit."""
     return F.coalesce(F.col("cache_state").startswith("HIT"), F.lit(False))
 
 

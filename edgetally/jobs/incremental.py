@@ -62,6 +62,7 @@ def load_requests(folder: RunFolder, logs: DataFrame) -> str:
 
 
 def request_table(folder: RunFolder) -> DataFrame:
+    """The rows that :func:`load_requests` has stored, each with its ``run``."""
     return from_folder_names(folder.read(REQUESTS), DATE_COLUMNS)
 
 
@@ -109,6 +110,7 @@ def merge_daily_stats(run: Run, requests: DataFrame) -> None:
 
 
 def stored_daily_stats(folder: RunFolder) -> DataFrame:
+    """The current ``total`` and ``unique_clients`` per day, field and value."""
     return folder.read(DAILY_STATS).drop("date", "run")
 
 
@@ -160,9 +162,10 @@ def download_counters(folder: RunFolder, since: str) -> DataFrame:
 
 
 def _take_new(run: Run, logs: DataFrame) -> DataFrame:
+    """Record the objects that no run has loaded, and return their rows: all, in the first run."""
     offered = logs.select("object_key").distinct()
     run.write(LOADED_OBJECTS, offered.join(run.folder.read(LOADED_OBJECTS), "object_key", "anti"))
-    return keep_objects(logs, run.written(LOADED_OBJECTS))
+    return keep_objects(logs, run.written(LOADED_OBJECTS)) if run.folder.runs() else logs
 
 
 def _as_of(folder: RunFolder, table: Table, last_run: str) -> DataFrame:

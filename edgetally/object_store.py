@@ -38,8 +38,9 @@ class Bucket:
             uri = f"{_HADOOP_SCHEMES.get(scheme, scheme)}:{rest}"
             self._system, self._root = fs.FileSystem.from_uri(uri)
 
-    def exists(self, key: str) -> bool:
-        return self._system.get_file_info(self._path(key)).is_file
+    def size(self, key: str) -> int | None:
+        """The stored bytes of an object; ``None`` if there is none."""
+        return self._system.get_file_info(self._path(key)).size
 
     def text_blocks(self, key: str) -> Iterator[bytes]:
         """An object's text in blocks. A key that ends in ``gz`` means gzip; see ``DAMAGED``."""

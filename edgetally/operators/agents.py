@@ -32,10 +32,12 @@ def agent_requests(requests: DataFrame) -> DataFrame:
 
 
 def agent_catalog(logs: DataFrame) -> DataFrame:
+    """Every user agent with its ``requests`` and its fields by the current rules."""
     return with_agent(agent_requests(logs), *AGENT_FIELDS, "command_id")
 
 
 def legacy_agent_catalog(logs: DataFrame) -> DataFrame:
+    """Every user agent with its ``requests`` and its fields by the older rules."""
     return with_legacy_agent(agent_requests(logs), *LEGACY_FIELDS)
 
 

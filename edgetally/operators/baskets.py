@@ -32,7 +32,7 @@ def co_downloads(downloads: DataFrame, tile_width: int = 128) -> DataFrame:
         .selectExpr("gem", "baskets", "largest.size AS largest_size", "largest.basket AS largest")
     )
     gems_size = size_in_bytes(gems)
-    prefixes = left_lookup(sized, gems, "gem", gems_size).where("basket != largest")
+    prefixes = left_lookup(sized, gems, "gem", gems_size).where("size > 1 AND basket != largest")
 
     pairs = _shared_baskets(prefixes, tile_width)
     for side in ("a", "b"):

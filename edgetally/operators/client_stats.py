@@ -57,6 +57,7 @@ def daily_requests(logs: DataFrame, fields: Sequence[str] = STATS_FIELDS, **opti
 
 
 def hourly_stats(logs: DataFrame, fields: Sequence[str] = VERSION_FIELDS) -> DataFrame:
+    """``total`` and ``unique_clients`` per UTC hour, field and value."""
     requests = counted_requests(logs, fields).withColumn("hour", utc_hour("request_time"))
     return client_stats(requests, "hour", fields=fields)
 

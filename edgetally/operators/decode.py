@@ -1,7 +1,7 @@
 """Decode and validate raw log lines.
 
 The input has ``object_key``, ``line_no`` and ``line``. Decoding keeps every line and adds a fault
-column, which is null for a usable line; ``functions.log_format`` explains the faults.
+column, which is null for a usable line; ``functions.line_faults`` explains the faults.
 
 Most lines are of no interest to a given job. Where one look shows that a line is both sound and of
 no interest, ``relevant`` is false and the line is not parsed: its members are null.
@@ -13,13 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import canonical_address
-from edgetally.functions.log_format import (
-    STATS_REQUIRED,
-    export_fault,
-    stats_fault,
-    text_member,
-    usual_member,
-)
+from edgetally.functions.line_faults import STATS_REQUIRED, export_fault, stats_fault, text_member
+from edgetally.functions.line_layout import usual_member
 from edgetally.functions.requests import is_index_path, is_index_request
 from edgetally.functions.text import empty_if_null, null_if_empty
 from edgetally.operators.enrich import with_computed

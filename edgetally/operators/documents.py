@@ -1,7 +1,7 @@
 """Nested JSON documents from long tables.
 
-A document is produced as rows of ``position`` and ``part``, so Spark can sort the parts and a writer
-can stream them out however large the document is.
+A document is produced as rows of ``position`` and ``part``, so Spark can sort the parts and a
+writer can stream them out however large the document is.
 """
 
 import json
@@ -31,17 +31,18 @@ def day_documents(stats: DataFrame, *by: str) -> DataFrame:
     Its size depends on how many different versions there are, not on the traffic.
     """
     counts = json_object("total", F.col("unique_clients").alias("unique"))
-    member = F.concat(json_quote(F.col("value")), F.lit(":"), counts)
-    in_byte_order = F.sort_array(F.collect_list(F.struct("value", member.alias("text"))))
-    fields = stats.groupBy(*by, "day", "field").agg(
-        F.array_join(in_byte_order["text"], ",").alias("members")
-    )
+    text = F.concat(json_quote(F.col("value")), F.lit(":"), counts).alias("text")
+
+    def members_of(field: str) -> Column:
+        members = F.collect_list(F.when(F.col("field") == field, F.col("member")))
+        return F.array_join(F.sort_array(members)["text"], ",")
+
     template = "{" + ",".join(f'"{name}":{{%s}}' for name in DOCUMENT_FIELDS) + "}"
-    members = (
-        F.max(F.when(F.col("field") == name, F.col("members")).otherwise(""))
-        for name in DOCUMENT_FIELDS
+    return (
+        stats.withColumn("member", F.struct("value", text))
+        .groupBy(*by, "day")
+        .agg(F.format_string(template, *map(members_of, DOCUMENT_FIELDS)).alias("document"))
     )
-    return fields.groupBy(*by, "day").agg(F.format_string(template, *members).alias("document"))
 
 
 def stats_report_lines(stats: DataFrame, ran_at: str, files: Sequence[str]) -> DataFrame:

@@ -82,18 +82,12 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return documents.select(*_LEADING, *agent, *_TRAILING)
 
 
-def _splice(document: Column, member: str, text: Column) -> Column:
-    """Put JSON ``text`` in place of the ``true`` that holds the place of ``member``.
+def _agent_json() -> Column:
+    """The agent leaves its null members out, while its platform spells them out.
 
-    ``to_json`` treats nulls alike at every level, so levels that differ are rendered apart. The
-    marker cannot occur inside a string, where quotes are escaped.
+    ``to_json`` treats nulls alike at every level, so the platform is rendered apart and put in the
+    place of a ``true``. That marker cannot occur inside a string, where quotes are escaped.
     """
-    name = f'"{member}":'
-    return F.replace(document, F.lit(f"{name}true"), F.concat(F.lit(name), text))
-
-
-def _agent_json() -> Column:
-    """The agent leaves its null members out, while its platform spells them out."""
     members = {name: F.col(f"ua_{name}") for name in AGENT_FIELDS}
     members["platform"] = F.when(members["platform"].isNotNull(), True)
     agent = json_object(*(value.alias(name) for name, value in members.items()), keep_nulls=False)
@@ -103,12 +97,12 @@ def _agent_json() -> Column:
         F.col("ua_os_version").alias("version"),
     )
     platform = F.when(F.col("ua_os").isNull(), "null").otherwise(platform)
-    return F.when(F.col("ua_agent_name").isNull(), "null").otherwise(
-        _splice(agent, "platform", platform)
-    )
+    spliced = F.replace(agent, F.lit('"platform":true'), F.concat(F.lit('"platform":'), platform))
+    return F.when(F.col("ua_agent_name").isNull(), "null").otherwise(spliced)
 
 
 def _document_json(agent: Column) -> Column:
     trailing = (F.col(name).cast(_TYPES[name]).alias(name) for name in _TRAILING)
-    document = json_object(*_LEADING, F.lit(True).alias("user_agent"), *trailing)
-    return _splice(document, "user_agent", agent)
+    before = F.rtrim(json_object(*_LEADING), F.lit("}"))
+    after = F.ltrim(json_object(*trailing), F.lit("{"))
+    return F.concat(before, F.lit(',"user_agent":'), agent, F.lit(","), after)

@@ -86,6 +86,7 @@ def manifest(events: DataFrame) -> DataFrame:
 
 
 def set_aside(events: DataFrame) -> DataFrame:
+    """What :func:`unwrap` could not use, with the ``fault`` and the offending ``text``."""
     return events.where(F.col("fault").isNotNull()).select(*POSITION, "fault", "text")
 
 

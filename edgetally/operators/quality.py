@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.json_text import json_members, json_string, json_type
-from edgetally.functions.log_format import outline
+from edgetally.functions.line_layout import outline
 from edgetally.functions.text import empty_if_null
 from edgetally.functions.times import DAY, HOUR, utc_day
 from edgetally.operators.enrich import timed, with_computed

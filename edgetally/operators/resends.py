@@ -5,12 +5,14 @@ equal requests do occur within one second.
 
 Log rows are wide and nearly all unique. A first pass therefore shuffles only a hash of each row,
 and just the rows whose hash occurs more than once are compared in full. The result does not depend
-on the hash: rows that merely collide are told apart by that comparison.
+on the hash: rows that merely collide are told apart by that comparison. The unique rows are not
+shuffled at all while the repeated hashes can be broadcast, and once if there are too many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.operators.enrich import with_computed
 from edgetally.operators.joins import left_lookup
 from edgetally.schemas import LOG_COLUMNS
 from edgetally.workspace import materialize
@@ -22,11 +24,12 @@ def without_resends(logs: DataFrame) -> DataFrame:
     """The rows that are at home. ``copy`` numbers the rows of equal content from 1."""
     hashed = logs.withColumn("hash", F.xxhash64(*LOG_COLUMNS))
     repeats = materialize(hashed.groupBy("hash").count().where("count > 1"))
-    marked, unique = left_lookup(hashed, repeats, "hash"), F.col("count").isNull()
+    # The filters stay above the join, so that both halves share its broadcast or shuffle.
+    marked = with_computed(left_lookup(hashed, repeats, "hash"), alone=F.col("count").isNull())
     return (
-        marked.where(unique)
+        marked.where("alone")
         .select("object_key", *LOG_COLUMNS, F.lit(1).alias("copy"))
-        .unionByName(_write_out(_homes(marked.where(~unique))))
+        .unionByName(_write_out(_homes(marked.where("NOT alone"))))
     )
 
 

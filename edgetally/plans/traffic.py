@@ -36,7 +36,7 @@ def adhoc_sql_bundler_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents of bundler's index requests, by SQL on an external table over JSON lines."""
     folder = new_folder(spark, "adhoc")
     location = f"{folder}/json"
-    read_table(spark, data_dir, "access_logs").write.json(location)
+    read_table(spark, data_dir, "access_logs").write.json(location, compression="snappy")
     statement = adhoc.BUNDLER_INDEX_AGENTS
     return adhoc.run_sql(spark, location, statement, f"{folder}/result", _table_name(location))
 

@@ -47,6 +47,12 @@ RELEASE_COLUMNS = {"gem": "string", "version": "string", "platform": "string"}
 
 LOG_COLUMNS = REQUEST_COLUMNS | RELEASE_COLUMNS
 
+# How each column is written in a raw line. A status may be a JSON number or a string of digits.
+MEMBER_KINDS = LOG_COLUMNS | {"response_status": "status"}
+
+# The members that a raw line may leave out or set to null. ``client_ip`` may only be left out.
+OPTIONAL_MEMBERS = ("client_latitude", "client_longitude", "tls", *RELEASE_COLUMNS)
+
 # The name table holds its lengths as single bytes.
 MAX_NAME_LENGTH = 255
 

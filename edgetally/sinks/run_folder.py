@@ -39,6 +39,8 @@ class Table:
 
 
 class RunFolder:
+    """The tables and the progress of one incremental job."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

@@ -11,6 +11,7 @@ The decoders treat a null line as faulty, so both kinds of damage end up in quar
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from edgetally import folders
 from edgetally.object_store import DAMAGED, Bucket, split_lines
+from edgetally.workspace import checkpoint
 
 _ROOT_AND_KEY = r"(?s)\A([^:]+:(?://[^/]*)?)/(.*)"
 
@@ -51,14 +53,14 @@ def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             F.when(F.is_valid_utf8(value), value).alias("line"),
         )
 
-    unsplittable = F.col("_metadata.file_name").endswith(".gz")
-    return _share_out(_files(spark.read, list(paths)), unsplittable, lines_where)
+    plain = ~F.col("_metadata.file_name").endswith(".gz")
+    return _share_out(_files(spark.read, list(paths)), "_metadata.file_size", lines_where, plain)
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Like :func:`read_log_lines`, with line numbers and without failing on damaged files."""
     files = _files(spark.read, list(paths))
-    return _share_out(files, F.lit(True), lambda chosen: _lines_of_files(files.where(chosen)))
+    return _share_out(files, "length", lambda chosen: _lines_of_files(files.where(chosen)))
 
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,30 +81,40 @@ def read_object_lines(
     ``stored_as`` names the column with each object's path under ``root``.
     """
     spark = keys.sparkSession
-    objects = keys.select(
-        "object_key",
-        F.lit(folders.qualified(spark, root)).alias("root"),
-        F.col(stored_as).alias("key"),
-    )
+    root = folders.qualified(spark, root)
+
+    @F.arrow_udf("bigint")
+    def stored_size(names: pa.Array) -> pa.Array:
+        return pa.array(map(Bucket(root).size, names.to_pylist()), pa.int64())
+
     # The keys are tiny next to the work they stand for, so the task count is set by hand.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _read_lines(objects.repartition(tasks, "object_key"), whole)
+    objects = checkpoint(
+        keys.select("object_key", F.lit(root).alias("root"), F.col(stored_as).alias("key"))
+        .repartition(tasks, "object_key")
+        .withColumn("size", stored_size("key"))
+    ).where("size IS NOT NULL")
+    return _share_out(objects, "size", lambda chosen: _read_lines(objects.where(chosen), whole))
 
 
 def _share_out(
-    files: DataFrame, unsplittable: Column, lines_where: Callable[[Column], DataFrame]
+    files: DataFrame,
+    size: str,
+    lines_where: Callable[[Column], DataFrame],
+    splittable: Column | bool = False,
 ) -> DataFrame:
     """Shuffle the lines of unsplittable files that are far more than one core's share of the input.
 
     Only the unpacking of such a file then stays in a single task.
     """
-    size, cores = F.col("_metadata.file_size"), files.sparkSession.sparkContext.defaultParallelism
-    total, largest = files.agg(F.sum(size), F.max(F.when(unsplittable, size))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    in_one_task = F.when(F.lit(splittable), 0).otherwise(F.col(size))
+    total, largest = files.agg(F.sum(size), F.max(in_one_task)).first()
     limit = max(_SMALL_FILE_BYTES, 2 * (total or 0) // cores)
     if (largest or 0) <= limit:
         return lines_where(F.lit(True))
-    oversized = unsplittable & (size > limit)
-    return lines_where(~oversized).unionByName(lines_where(oversized).repartition(cores))
+    spread = lines_where(in_one_task > limit).repartition(cores)
+    return lines_where(in_one_task <= limit).unionByName(spread)
 
 
 def _files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -124,12 +136,9 @@ def _read_lines(objects: DataFrame, whole: bool) -> DataFrame:
         return pa.record_batch(columns, names=["object_key", "line_no", "line"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = {}
+        bucket_at = cache(Bucket)
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            name, root, key = row["object_key"], row["root"], row["key"]
-            bucket = buckets.get(root) or buckets.setdefault(root, Bucket(root))
-            if not bucket.exists(key):
-                continue
+            name, bucket, key = row["object_key"], bucket_at(row["root"]), row["key"]
             try:
                 if whole:
                     for _ in bucket.text_blocks(key):

@@ -11,6 +11,7 @@ from edgetally.schemas import TABLES
 
 
 def read_log_rows(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+    """The rows of all files under ``folder``."""
     rows = spark.read.load(folder, file_format, TABLES["access_logs"], **folders.READ_OPTIONS)
     return _with_origin(rows)
 

@@ -10,11 +10,13 @@ from edgetally.schemas import TABLES
 
 
 def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """All deliveries so far."""
     return spark.read.schema(TABLES["notifications"]).json(folder)
 
 
 def stream_notifications(
     spark: SparkSession, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
+    """The deliveries as they arrive."""
     reader = spark.readStream.schema(TABLES["notifications"])
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgetally import folders
 from edgetally.operators.joins import keep_objects
 from edgetally.schemas import TABLES
 
@@ -42,7 +43,7 @@ def _leaves_cores_idle(scan: DataFrame) -> bool:
     Decoding costs far more than a shuffle, while finding this out only reads the files' footers.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    if folders.file_count(scan) >= cores:
         return False
     per_task = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
     return max(per_task, default=0) > max(_FEW_LINES, 3 * sum(per_task) / cores)

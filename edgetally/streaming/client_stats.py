@@ -117,6 +117,7 @@ def client_estimates(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
 
 
 def stored_client_estimates(folder: RunFolder) -> DataFrame:
+    """The newest estimate per day, field and value."""
     return latest_rows(folder.read(ESTIMATES), "day", "field", "value")
 
 

@@ -40,4 +40,5 @@ def command_runs(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
 
 
 def stored_command_runs(folder: RunFolder) -> DataFrame:
+    """The newest row of every command."""
     return latest_rows(folder.read(COMMANDS), "command_id")

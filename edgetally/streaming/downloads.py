@@ -42,10 +42,12 @@ def download_table(logs: DataFrame, name_lines: DataFrame, folder: str) -> DataS
 
 
 def stored_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved downloads of all committed batches."""
     return _stored(spark, folder).where("kind = 'accepted'").select(*_COLUMNS)
 
 
 def quarantined_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The downloads that could not be resolved, with their outcome as ``fault``."""
     rows = _stored(spark, folder).where("kind = 'quarantine'")
     return rows.select("object_key", "timestamp", "full_name", "response_status", "fault")
 

@@ -21,7 +21,7 @@ def replay(table: DataFrame, path: str, job: Job, batches: int = 3) -> None:
     The files are read where they are, in no particular order. Only a table with fewer files than
     batches is first cut up, keeping the columns of ``table``.
     """
-    spark, files = table.sparkSession, len(table.inputFiles())
+    spark, files = table.sparkSession, folders.file_count(table)
     if files < batches:
         rows, path = table.count(), new_folder(spark, "replay")
         tasks = min(spark.sparkContext.defaultParallelism, 1 + rows // _ROWS_PER_TASK)

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from edgetally.functions.log_format import outline
+from edgetally.functions.line_layout import outline
 from edgetally.jobs.validation import run_decoding, run_validation
 from edgetally.operators.decode import decode_for_export, decode_for_stats, faulty_lines
 from edgetally.operators.quality import schema_drift

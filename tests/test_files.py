@@ -129,7 +129,8 @@ def test_one_huge_file_is_shared_out(spark, tmp_path):
     write_log(tmp_path / "small.log", ["1"])
     numbered = read_numbered_lines(spark, [str(tmp_path)])
     assert numbered.where("line_no = cast(line AS bigint)").count() == 20_001
-    for lines in (numbered, read_log_lines(spark, [str(tmp_path)])):
+    by_key = read_object_lines(list_objects(spark, str(tmp_path)), str(tmp_path))
+    for lines in (numbered, by_key, read_log_lines(spark, [str(tmp_path)])):
         tasks = rows(lines.selectExpr("spark_partition_id()"))
         assert len(tasks) == 20_001
         assert len(set(tasks)) > 3 or spark.sparkContext.defaultParallelism <= 3

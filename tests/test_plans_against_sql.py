@@ -4,14 +4,23 @@ import pytest
 
 from edgetally.plans.catalog import all_plans
 from edgetally.plans.duckdb_sql import has_statement, statement
-from tests.support import assert_same, run_duckdb
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_same, run_duckdb, settings
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def tables(data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_odd_tables(data_dir, folder)
+    return folder
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement(spark, data_dir, name):
-    expected = run_duckdb(data_dir, statement(name))
+def test_plan_matches_its_statement(spark, tables, name):
+    expected = run_duckdb(tables, statement(name))
     assert expected.num_rows > 0
-    assert_same(PLANS[name](spark, data_dir).toArrow(), expected)
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        assert_same(PLANS[name](spark, tables).toArrow(), expected)

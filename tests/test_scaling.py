@@ -10,8 +10,10 @@ from edgetally.jobs.stats import daily_stats
 from edgetally.operators.export import export_lines
 from edgetally.operators.joins import BROADCAST_LIMIT_SETTING, left_lookup
 from edgetally.operators.ranking import with_position
+from edgetally.operators.resends import without_resends
 from edgetally.plans import packages, usage
 from edgetally.sources.log_files import read_log_lines
+from edgetally.sources.tables import read_table
 from edgetally.workspace import materialize, shared_folder
 from tests.support import name_lines, request, rows, settings, write_log
 
@@ -75,6 +77,13 @@ def test_a_table_over_the_limit_is_not_broadcast_and_hot_keys_are_spread(spark,
         assert len({task for key, task in placed if key == hot}) > 1
 
 
+def test_resend_removal_joins_the_log_only_once(spark, data_dir, explained, either_join):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = explained(without_resends(read_table(spark, data_dir, "access_logs")))
+    assert "ReusedExchange" in operators(plan)
+    assert plan.count("hashpartitioning(hash#") <= 2
+
+
 def test_rows_are_numbered_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(1000, numPartitions=5), F.desc("id"))
