@@ -21,9 +21,6 @@ STATS_REQUIRED = ("timestamp", "request_path", "request_query", "user_agent", "t
 _EXPORTED = {name: kind for name, kind in MEMBER_KINDS.items() if name != "client_ip"}
 _EXPORT_REQUIRED = tuple(name for name in _EXPORTED if name not in OPTIONAL_MEMBERS)
 
-_INTEGERS = "|".join(name for name, kind in _EXPORTED.items() if kind in ("bigint", "status"))
-_SIGNED_ZERO = rf'"(?:{_INTEGERS})"\s*:\s*-0(?![0-9.eE])'
-
 
 def stats_fault(line: Column) -> Column:
     """Why the statistics cannot decode a line; null if they can."""
@@ -46,7 +43,8 @@ def export_fault(line: Column) -> Column:
         return reduce(or_, (mistyped_as(kind, members) for kind in sorted({*_EXPORTED.values()})))
 
     # The parser would read -0 as the integer 0, although it is not plain digits.
-    return _first_fault(F.regexp_replace(line, _SIGNED_ZERO, "$0.0"), _EXPORT_REQUIRED, mistyped)
+    marked = F.regexp_replace(line, r"-0(?<![eE]-0)(?=\s*[,}])", "-0.0")
+    return _first_fault(marked, _EXPORT_REQUIRED, mistyped)
 
 
 def text_member(line: Column, name: str) -> Column:
@@ -68,7 +66,7 @@ def _first_fault(
 
 
 def _any(members: Column, names: Iterable[str], test: Callable[[Column], Column]) -> Column:
-    return F.exists(F.lit(list(names)), lambda name: test(members[name]))
+    return F.exists(F.transform(F.lit(list(names)), lambda name: members[name]), test)
 
 
 def _is_unset(value: Column) -> Column:

@@ -46,14 +46,13 @@ def decode_for_export(lines: DataFrame, paths: PathFilter | None = None) -> Data
         _triage(lines, paths or (lambda path: F.lit(True))),
         LOG_COLUMNS,
         export_fault=F.when(unusual, export_fault(line)),
-        _no_address=unusual & text_member(line, "client_ip").isNull(),
     )
     typed = {
-        "client_ip": F.when(~F.col("_no_address"), F.col("client_ip")),
+        "client_ip": F.when(unusual, text_member(line, "client_ip")).otherwise(F.col("client_ip")),
         "response_status": F.col("response_status").try_cast("int"),
         **{name: null_if_empty(F.col(name)) for name in RELEASE_COLUMNS},
     }
-    return decoded.withColumns(typed).drop("_unusual", "_no_address")
+    return decoded.withColumns(typed).drop("_unusual")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ ACCEPTED = [
     compact(request(client_city='"cache_hits":-0,')),
     written_as("cache_hits", "4294967295"),
     *(written_as("response_status", text) for text in ("200", "0", '"+0200"', '"65535"')),
-    *(written_as("cache_lastuse", text) for text in ("3", "-0", "1.5E3", "0." + "1" * 60)),
+    *(written_as("cache_lastuse", text) for text in ("3", "-0", "1e-0", "1.5E3", "0." + "1" * 60)),
 ]
 
 

@@ -1,5 +1,7 @@
 """Every plan that has a DuckDB statement must return exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from edgetally.plans.catalog import all_plans
@@ -18,9 +20,23 @@ def tables(data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables, request):
+    """The selected plans, run side by side: on small tables one alone leaves most cores idle."""
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    names = [test.callspec.params["name"] for test in own_tests]
+
+    def run(name):
+        return PLANS[name](spark, tables).toArrow()
+
+    odd_time_zone = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+    with settings(spark, odd_time_zone), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement(spark, tables, name):
+def test_plan_matches_its_statement(tables, results, name):
     expected = run_duckdb(tables, statement(name))
     assert expected.num_rows > 0
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same(PLANS[name](spark, tables).toArrow(), expected)
+    assert_same(results[name].result(), expected)

@@ -12,8 +12,10 @@ from edgetally.operators.joins import BROADCAST_LIMIT_SETTING, left_lookup
 from edgetally.operators.ranking import with_position
 from edgetally.operators.resends import without_resends
 from edgetally.plans import packages, usage
+from edgetally.sinks.tables import save_table
 from edgetally.sources.log_files import read_log_lines
-from edgetally.sources.tables import read_table
+from edgetally.sources.tables import read_lines, read_table, table_path
+from edgetally.streaming.replay import replay
 from edgetally.workspace import materialize, shared_folder
 from tests.support import name_lines, request, rows, settings, write_log
 
@@ -84,6 +86,30 @@ def test_resend_removal_joins_the_log_only_once(spark, data_dir, explained, eith
     assert plan.count("hashpartitioning(hash#") <= 2
 
 
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (64, False)])
+def test_lines_are_only_shuffled_if_cores_would_idle(spark, tmp_path, explained, files, shuffled):
+    table = spark.range(20_000, numPartitions=files)
+    lines = table.selectExpr("'k' AS object_key", "id AS line_no", "'{}' AS line")
+    lines.write.parquet(table_path(tmp_path, "log_lines"))
+    plan = explained(read_lines(spark, tmp_path))
+    many_cores = spark.sparkContext.defaultParallelism > 3
+    assert ("Exchange" in operators(plan)) == (shuffled and many_cores)
+
+
+@pytest.mark.parametrize(("files", "in_place"), [(1, False), (5, True)])
+def test_a_replay_only_copies_a_table_with_too_few_files(spark, tmp_path, files, in_place):
+    path, batches = str(tmp_path / "table"), []
+
+    def job(stream):
+        traced = stream.select("id", F.col("_metadata.file_path").contains(path))
+        writer = traced.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch)))
+        return writer.option("checkpointLocation", str(tmp_path / "progress"))
+
+    replay(save_table(spark.range(30, numPartitions=files), path), path, job)
+    assert len(batches) == 3
+    assert sorted(sum(batches, [])) == [(number, in_place) for number in range(30)]
+
+
 def test_rows_are_numbered_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(1000, numPartitions=5), F.desc("id"))
