@@ -22,11 +22,18 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None =
     limit = _DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
     if (size_in_bytes(table) if size is None else size) <= limit:
         return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key)
 
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot: Column | None = None
+) -> DataFrame:
+    """Left-join by a shuffle in which the rows of ``hot`` keys (see :func:`is_hot`) are spread."""
     if rows.isStreaming:
         hot, copies = F.lit(True), _STREAM_COPIES
     else:
-        hot, copies = _is_hot(rows, key), rows.sparkSession.sparkContext.defaultParallelism
+        hot = is_hot(rows, key) if hot is None else hot
+        copies = rows.sparkSession.sparkContext.defaultParallelism
     salt = F.when(hot | F.col(key).isNull(), F.spark_partition_id() % copies).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(hot, copies - 1).otherwise(0))
     return (
@@ -53,7 +60,7 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
-def _is_hot(rows: DataFrame, key: str) -> Column:
+def is_hot(rows: DataFrame, key: str) -> Column:
     """A sketch finds the at most 1 / ``_HOT_SHARE`` keys that may exceed that share of the rows."""
     candidates = rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0]
     return F.col(key).isin(candidates)
