@@ -1,11 +1,12 @@
 """Iterative graph algorithms. Every step is checkpointed, so a lost executor costs one step."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from edgetally.operators.joins import left_lookup, size_in_bytes
+from edgetally.operators.joins import fits_broadcast, is_hot, left_lookup, salted_lookup, size_in_bytes
 from edgetally.workspace import checkpoint, materialize
 
 _SALTS = 1024
@@ -60,14 +61,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
 
     size, free = size_in_bytes(nodes), (1 - damping) / count
+    if fits_broadcast(edges.sparkSession, size):
+        along_arcs = partial(left_lookup, arcs, key="node", size=size)
+    else:
+        along_arcs = partial(salted_lookup, arcs, key="node", hot=is_hot(arcs, "node"))
     score, stepped, previous = F.col("score"), F.col("stepped"), F.col("previous")
     guess = free + damping * F.col("strength") / total_strength
     state = nodes.withColumns({"score": guess, "previous": guess})
     for boost in _chebyshev_factors(damping):
         shares = state.select("node", (score / F.col("strength")).alias("share"))
-        inflow = left_lookup(arcs, shares, "node", size).selectExpr(
-            "target AS node", "share * weight AS inflow"
-        )
+        inflow = along_arcs(shares).selectExpr("target AS node", "share * weight AS inflow")
         carried = (F.max(name).alias(name) for name in state.columns if name != "node")
         progress = Observation()
         state = checkpoint(

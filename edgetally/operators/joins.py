@@ -1,15 +1,18 @@
 """Look log rows up in a keyed table, however large the table and however skewed the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.edgetally.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 << 20
 _ROW_OVERHEAD_BYTES = 64
+_ELEMENT_BYTES = 16
 
 _HOT_SHARE = 0.005
 _STREAM_COPIES = 16
 
+_LISTED_KEYS = 200
+
 
 def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Left-join ``rows`` with a ``table`` that has few rows per ``key``.
@@ -18,9 +21,7 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None =
     ``spark.edgetally.broadcastLimitBytes``; pass ``size`` if that, or a bound on it, has been
     measured before. A larger table is joined by a shuffle that spreads hot keys over all tasks.
     """
-    setting = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-    limit = _DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
-    if (size_in_bytes(table) if size is None else size) <= limit:
+    if fits_broadcast(rows.sparkSession, size_in_bytes(table) if size is None else size):
         return rows.join(F.broadcast(table), key, "left")
     return salted_lookup(rows, table, key)
 
@@ -49,15 +50,32 @@ def inner_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return found.where("_found").drop("_found")
 
 
-def keep_objects(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """The rows whose ``object_key`` is among the distinct keys in ``objects``."""
-    return inner_lookup(rows, objects.select("object_key"), "object_key")
+def keep_objects(rows: DataFrame, objects: DataFrame, key: str = "object_key") -> DataFrame:
+    """The rows whose ``key``, a text, is among those in ``objects``.
+
+    The scan gets a filter on the key, so it skips the files and row groups of other objects: the
+    keys themselves if they are few, as in a micro-batch, and else their range.
+    """
+    keys = objects.select(key).dropna()
+    lowest = [row[key] for row in keys.orderBy(key).limit(_LISTED_KEYS + 1).collect()]
+    if len(lowest) <= _LISTED_KEYS:
+        # One SQL text takes one call into the JVM, where isin takes several for each key.
+        listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in dict.fromkeys(lowest))
+        return rows.where(f"{key} IN ({listed})" if lowest else "false")
+    in_range = F.col(key).between(lowest[0], keys.agg(F.max(key)).first()[0])
+    return inner_lookup(rows.where(in_range), keys.distinct(), key)
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    return size <= (_DEFAULT_BROADCAST_LIMIT if setting is None else int(setting))
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure what a table of a few flat columns takes up in memory."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    return table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    """Measure what a table of a few flat columns, or arrays of numbers, takes up in memory."""
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    sizes += (F.size(name) * _ELEMENT_BYTES for name, kind in table.dtypes if kind[:5] == "array")
+    return table.agg(F.sum(sum(map(F.zeroifnull, sizes), F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
