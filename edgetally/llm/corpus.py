@@ -1,6 +1,6 @@
 """Reading a corpus, and handing its texts to tasks in portions of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.text import empty_if_null
+from edgetally.operators.joins import left_lookup
 from edgetally.sources.tables import table_path
 
 # The arrays that a task derives from a portion take about twenty times its size.
@@ -48,8 +49,25 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """All columns of the documents whose ``doc_id`` is not in ``unwanted``."""
-    kept = one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti")
-    return kept.select(*map(quoted, docs.columns))
+    marked = _beside(docs, unwanted.select("doc_id", F.lit(True).alias("unwanted")))
+    return marked.where("unwanted IS NULL").select("row.*")
+
+
+def with_text_edits(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
+    """All columns of all documents, with ``edit(text)`` as the text of those named in ``edits``.
+
+    ``edit`` may use the columns of ``edits``, which has one row for each of its ``doc_id``.
+    """
+    text = F.col("row.text")
+    edited = F.when(F.col("edited"), edit(text)).otherwise(text)
+    marked = _beside(docs, edits.withColumn("edited", F.lit(True)))
+    return marked.withColumn("row", F.col("row").withField("text", edited)).select("row.*")
+
+
+def _beside(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each document as one struct ``row``, whose names cannot clash, beside its notes."""
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    return left_lookup(rows, notes, "doc_id")
 
 
 def quoted(name: str) -> str:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import chain, factorize, find, lists, offsets_of, owners, ranges
-from edgetally.llm.corpus import one_row_per_id, portions, quoted, text_bytes, texts_of
+from edgetally.llm.corpus import portions, text_bytes, texts_of, with_text_edits
 from edgetally.llm.fm_index import SENTINEL, FMIndex
+from edgetally.llm.scratch import store
 from edgetally.llm.words import ALPHANUMERIC, Words
 
 _BORDER = SENTINEL + 1
@@ -72,19 +73,14 @@ def find_contamination(
 
 def remove_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents with all their columns, and with the spans found cut out of ``text``."""
-    cuts = findings.where(F.size("spans") > 0).select("doc_id", "spans")
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    text = F.col("row.text")
-    starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    ends = F.concat(F.col("spans.start"), F.array(F.length(text)))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    cleaned = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(between, ""))
-    return (
-        rows.join(cuts, "doc_id", "left")
-        .select(F.col("row").withField("text", cleaned).alias("row"))
-        .select("row.*")
-        .select(*map(quoted, docs.columns))
-    )
+
+    def between_spans(text: Column) -> Column:
+        starts, ends = F.array_prepend("ends", F.lit(0).cast("long")), F.array_append("starts", F.length(text).cast("long"))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+        return F.array_join(kept, "")
+
+    cuts = findings.where("n_hit > 0").selectExpr("doc_id", "spans.start starts", "spans.end ends")
+    return with_text_edits(docs, store(cuts), between_spans)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from edgetally.functions.text import empty_if_null
 from edgetally.llm.corpus import one_row_per_id, portions
 from edgetally.llm.html_tree import Element, Page
 from edgetally.llm.scratch import Scratch, store
-from edgetally.operators.joins import inner_lookup
+from edgetally.operators.joins import inner_lookup, left_lookup
 
 _HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
 
@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
     rows = one_row_per_id(rows, "page_id", "html").withColumn("html", empty_if_null("html"))
     templates = _templates(rows, min_pages, min_share)
-    return rows.join(templates, "page_id", "left").mapInArrow(_extract, _TEXTS)
+    return left_lookup(rows, templates, "page_id").mapInArrow(_extract, _TEXTS)
 
 
 def main_text(page: Page, recurring: Collection[int], everywhere: Collection[int]) -> tuple[str, int]:
