@@ -1,7 +1,7 @@
 """Remove repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
-1. Lines are normalised, and equal ones are merged.
-2. Each distinct line gets a 128-bit SimHash of its distinct words (Charikar, 2002).
+1. Each line is normalised and gets a 128-bit SimHash of its distinct words (Charikar, 2002).
+2. Equal lines are merged. From here on, text is only fetched for the lines to be compared.
 3. The hash is cut into blocks. Hashes that differ in fewer bits than there are blocks must agree in
    one of them (Manku et al., 2007), and many that differ more do so too.
 4. Lines that share a block are linked if their edit similarity is high enough.
@@ -17,17 +17,21 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.corpus import one_row_per_id, quoted, texts_of
+from edgetally.functions.json_text import let
+from edgetally.llm.corpus import texts_of, with_text_edits
 from edgetally.llm.scratch import Scratch, store
+from edgetally.operators.enrich import with_computed
 from edgetally.operators.graphs import connected_components
-from edgetally.operators.joins import inner_lookup, is_hot, salted_lookup
+from edgetally.operators.joins import inner_lookup, is_hot, left_lookup, salted_lookup, size_in_bytes
 
 _HALVES = ("hash0", "hash1")
 _BITS = 64 * len(_HALVES)
-# One sum counts four bit positions at once, in lanes of 16 bits.
+# One sum counts four bit positions at once, in lanes of 16 bits. The three lower lanes count ones.
+# The top lane gains a half for a zero and loses a half for a one, so the sum cannot overflow.
 _LANE_BITS = 16
-_LANES = range(0, 64, _LANE_BITS)
-_LOWEST_OF_LANES = sum(1 << lane for lane in _LANES)
+_LANE_TOPS = 0x8000_8000_8000_8000 - (1 << 64)
+_LOWER_LANES = 0x0001_0001_0001
+_HALF_IN_TOP_LANE = 1 << 47
 
 _TILE_LINES = 256
 _CHUNK_WORDS = 24
@@ -49,11 +53,13 @@ def repeated_lines(
     an id are left out and rows with the same id are one document.
     """
     with Scratch(docs.sparkSession) as stash:
-        lines = stash(_normal_lines(texts_of(docs)))
-        members = _bucket_members(stash(simhashes(lines)), blocks, stash)
+        texts = texts_of(docs)
+        occurrences = stash(line_hashes(texts))
+        lines = stash(_distinct_lines(occurrences))
+        members = _bucket_members(lines, blocks, max_distance, stash)
 
         def verified(pairs: DataFrame) -> DataFrame:
-            return stash(_similar(_with_lines(stash(pairs), lines, stash), min_similarity))
+            return stash(_similar(_with_lines(stash(pairs), lines, texts, stash), min_similarity))
 
         # Lines that match their bucket's leader are connected through it, and need not meet each
         # other. Only the strays are compared with the whole bucket.
@@ -65,7 +71,7 @@ def repeated_lines(
         strays = others.select("*", *leader_of).join(links, ["a", "b"], "left_anti")
         among_rest = _close_pairs(strays, others, min_similarity, max_distance)
         links = links.union(verified(among_rest.join(links, ["a", "b"], "left_anti")))
-        return store(_later_occurrences(lines, connected_components(links)))
+        return store(_later_occurrences(occurrences, lines, connected_components(links)))
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -73,63 +79,61 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
     A document that loses every line has an empty text, and a null text stays null.
     """
-    lines = F.col("lines")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    rest = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-    cleaned = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest)
-    return (
-        one_row_per_id(docs)
-        .select("doc_id", F.struct("*").alias("row"))
-        .join(repeated.select("doc_id", "dropped"), "doc_id", "left")
-        .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
-        .select(F.col("row").withField("text", cleaned).alias("row"))
-        .select("row.*")
-        .select(*map(quoted, docs.columns))
-    )
+
+    def rest(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    edits = repeated.select("doc_id", "dropped")
+    return with_text_edits(docs, edits, lambda text: let(F.split(text, "\n"), rest))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """Per distinct ``key``: its ``copies``, the ``size`` of its ``line`` and the two hash halves.
+def line_hashes(texts: DataFrame) -> DataFrame:
+    """Per ``doc_id`` and line ``number``: the ``key`` and ``size`` of its normal form, and its hash.
 
-    The lines are shuffled once, by key, so their words are summed where they are exploded. A lane
-    overflows beyond some 65,000 distinct words, which blurs the hash of such a line but no more.
+    Words are summed in the task that explodes them, so only the sums are shuffled. A lane overflows
+    beyond some 65,000 distinct words, which blurs the hash of such a line but no more.
     """
-    distinct = lines.groupBy("key").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    words = distinct.withColumn("size", F.length("line")).select(
-        "key", "copies", "size", F.explode(F.array_distinct(F.split("line", " "))).alias("word")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = with_computed(lines, words=_words(F.col("line")))
+    lines = with_computed(lines, key=F.xxhash64("words"), size=F.length(F.array_join("words", " ")))
+    hashed = (
+        lines.select("doc_id", "number", "key", "size", F.explode(F.array_distinct("words")))
+        .withColumn("hash0", F.xxhash64("col"))
+        .withColumn("hash1", F.xxhash64("hash0"))
     )
-    hashed = words.withColumn("hash0", F.xxhash64("word")).withColumn("hash1", F.xxhash64("hash0"))
     lane_sums = (
-        F.expr(f"try_sum({half} >>> {shift} & {_LOWEST_OF_LANES}L) AS {half}_{shift}")
+        F.sum(_lanes(half, shift)).alias(f"{half}_{shift}")
         for half in _HALVES
         for shift in range(_LANE_BITS)
     )
-    carried = F.max("copies").alias("copies"), F.max("size").alias("size")
-    summed = hashed.groupBy("key").agg(*carried, F.count("*").alias("words"), *lane_sums)
-    return summed.select("key", "copies", "size", *map(_majority_bits, _HALVES))
+    carried = F.max("key").alias("key"), F.max("size").alias("size")
+    summed = hashed.groupBy("doc_id", "number").agg(*carried, F.count("*").alias("n"), *lane_sums)
+    # This much more sets the top bit of each lane just if over half of the n words had a one there.
+    bias = f"greatest(32767 - (n >> 1), 0) * {_LOWER_LANES}L - (n & 1) * {_HALF_IN_TOP_LANE}L"
+    summed = with_computed(summed, bias=F.expr(bias))
+    return summed.select("doc_id", "number", "key", "size", *map(_majority_bits, _HALVES))
 
 
-def _majority_bits(half: str) -> Column:
-    """Adding a bias to each lane sets its top bit just if over half of the words had a 1 there.
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
-    The sign bit is flipped around the addition, which would otherwise count as an overflow.
-    """
-    top, sign = _LANE_BITS - 1, "shiftleft(1L, 63)"
-    bias = f"greatest({(1 << top) - 1} - words DIV 2, 0) * {_LOWEST_OF_LANES}L"
-    parts = []
-    for shift in range(_LANE_BITS):
-        biased = f"coalesce(try_add({half}_{shift}, ({bias}) ^ {sign}) ^ {sign}, 0)"
-        parts.append(f"shiftleft({biased} >>> {top} & {_LOWEST_OF_LANES}L, {shift})")
-    return F.expr(" | ".join(parts)).alias(half)
 
+def _lanes(half: str, shift: int) -> Column:
+    """What one word adds to the lanes for the bits ``shift``, ``shift + 16`` and so on."""
+    return F.expr(f"({half} << {15 - shift} & {_LANE_TOPS}L) >> 15 | {_HALF_IN_TOP_LANE}L")
 
-def _normal_lines(texts: DataFrame) -> DataFrame:
-    normal = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        # As a filter, this would make Spark normalise every line twice.
-        .withColumn("line", F.explode(F.array_remove(F.array(normal), "")))
-        .withColumn("key", F.xxhash64("line"))
+
+def _majority_bits(half: str) -> Column:
+    shifts = range(_LANE_BITS)
+    bits = (f"(({half}_{shift} + bias) & {_LANE_TOPS}L) >>> {15 - shift}" for shift in shifts)
+    return F.expr(" | ".join(bits)).alias(half)
+
+
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each line once, with its number of ``copies`` and its ``first`` occurrence."""
+    return occurrences.groupBy("key", "size", *_HALVES).agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "number")).alias("first")
     )
 
 
@@ -144,14 +148,20 @@ def _buckets(blocks: int) -> Column:
     return F.array(*buckets)
 
 
-def _bucket_members(hashes: DataFrame, blocks: int, stash: Scratch) -> DataFrame:
-    """The lines of each bucket that has several. The line with the most copies is its leader."""
-    entries = hashes.withColumn("bucket", F.explode(_buckets(blocks)))
+def _bucket_members(lines: DataFrame, blocks: int, max_distance: int, stash: Scratch) -> DataFrame:
+    """The lines of each bucket that may hold a link. The one with the most copies is its leader.
+
+    Most shared buckets hold two unrelated lines, and the XOR of their hashes already shows it.
+    """
+    entries = lines.drop("first").withColumn("bucket", F.explode(_buckets(blocks)))
     seniority = F.expr("shiftleft(least(copies, 127), 56) | key >>> 8")
-    crowded = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.max_by("key", seniority).alias("leader")
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.max_by("key", seniority).alias("leader"),
+        F.bit_count(F.bit_xor(F.expr(" ^ ".join(_HALVES)))).alias("least_distance"),
     )
-    members = inner_lookup(entries, stash(crowded.where("members > 1")), "bucket")
+    crowded = buckets.where(f"members > 2 OR members = 2 AND least_distance <= {max_distance}")
+    members = inner_lookup(entries, stash(crowded.drop("least_distance")), "bucket")
     return stash(members.withColumn("leads", F.col("key") == F.col("leader")))
 
 
@@ -184,10 +194,17 @@ def _allowed_edits(longer: Column, min_similarity: float) -> Column:
     return F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(9, 8)"))).cast("int")
 
 
-def _with_lines(pairs: DataFrame, lines: DataFrame, stash: Scratch) -> DataFrame:
-    """Add ``line_a`` and ``line_b``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stash(inner_lookup(lines.select("key", "line"), stash(wanted), "key").distinct())
+def _with_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, stash: Scratch) -> DataFrame:
+    """Add the normal forms ``line_a`` and ``line_b``, from where each line first occurs."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    places = stash(inner_lookup(lines, stash(keys), "key").select("key", "first.*"))
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "number")).alias("wanted"))
+    holders = left_lookup(docs, wanted, "doc_id", size_in_bytes(places)).dropna(subset="wanted")
+    texts = stash(
+        with_computed(holders, lines=F.split("text", "\n"))
+        .select("lines", F.inline("wanted"))
+        .select("key", F.array_join(_words(F.expr("lines[number]")), " ").alias("line"))
+    )
     joined = pairs
     for side in ("a", "b"):
         renamed = texts.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}"))
@@ -225,11 +242,10 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _later_occurrences(lines: DataFrame, groups: DataFrame) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Subtract each group's first occurrence from all; no step gathers the copies of a line."""
     firsts = (
-        lines.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "number")).alias("first"))
+        lines.select("key", "first")
         .join(groups.withColumnRenamed("node", "key"), "key", "left")
         .groupBy(F.coalesce("parent", "key"))
         .agg(F.min("first").alias("first"))
@@ -237,7 +253,7 @@ def _later_occurrences(lines: DataFrame, groups: DataFrame) -> DataFrame:
     )
     dropped = F.array_sort(F.array_except(F.collect_list("number"), F.collect_list("kept")))
     return (
-        lines.select("doc_id", "number")
+        occurrences.select("doc_id", "number")
         .unionByName(firsts, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(dropped.alias("dropped"))
