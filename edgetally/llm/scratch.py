@@ -1,28 +1,35 @@
-"""Tables in the shared folder, written so that a job's peak use of disk stays low."""
+"""Tables in the shared folder, written so that a job's peak use of disk and memory stays low."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgetally.llm.corpus import PORTION_BYTES
 from edgetally.sinks.tables import save_table
 from edgetally.workspace import new_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing needs the shuffle files behind a stored table, so they need not wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for a Python task exists in several copies, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES),
+}
 
 
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet, by default into the shared folder, and return the stored table.
-
-    Nothing needs the shuffle files behind a stored table, so Spark is asked to release them at
-    once instead of when it next collects garbage.
-    """
+    """Write ``frame`` as Parquet, by default into the shared folder, and return the stored table."""
     spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
     try:
+        _configure(spark, _WHILE_WRITING)
         return save_table(frame, path or new_folder(spark, "corpus"))
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
 class Scratch:
