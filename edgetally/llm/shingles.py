@@ -6,7 +6,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import chain, lists, offsets_of, owners, ranges, run_starts
 from edgetally.llm.corpus import portions
@@ -51,6 +50,10 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
     """
     codec = BlockCodec()
 
+    def by_text(doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        spread = chain(doc_ids.view(np.uint64), np.uint64(0))
+        return codec.scatter(shard_of(spread, shards), doc_ids, values)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
             hashes, sizes = shingle_sets(portion["text"], width)
@@ -71,30 +74,29 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
         sized, sizes = codec.gather(rows["block"].filter(are_sizes), "ii")
         doc_ids, high, low = codec.gather(rows["block"].filter(~are_sizes), "iii")
         doc_ids, ranks = _shared_ranks(doc_ids, high << _HALF_BITS | low)
-        sharing, counts = np.unique(doc_ids, return_counts=True)
+        return pa.table(by_text(np.append(doc_ids, sized), np.append(ranks, sizes)))
+
+    def take_prefixes(rows: pa.Table) -> pa.Table:
+        # A text's size is smaller than any rank, so it comes first among the text's values.
+        doc_ids, values = codec.gather(rows["block"], "ii")
+        order = np.lexsort((values, doc_ids))
+        doc_ids, values = doc_ids[order], values[order]
+        firsts = np.flatnonzero(run_starts(doc_ids))
+        sizes, spare = values[firsts], 1 - threshold
+        private = sizes - (np.diff(firsts, append=len(values)) - 1)
+        lengths = np.clip(sizes * spare.numerator // spare.denominator + 1, private, sizes) - private
+        prefix = lists(lengths, values[ranges(firsts + 1, lengths)])
         return pa.table(
-            {
-                "doc_id": np.concatenate((sharing, sized)),
-                "n_shingles": np.pad(sizes, (len(sharing), 0)),
-                "shared": lists(np.pad(counts, (0, len(sized))), ranks[np.argsort(doc_ids)]),
-            }
+            {"doc_id": doc_ids[firsts], "n_shingles": sizes, "private": private, "prefix": prefix}
         )
 
-    spare = 1 - threshold
-    length = F.expr(f"n_shingles * {spare.numerator} DIV {spare.denominator} + 1 - private")
     return (
         texts.select("doc_id", "text")
         .mapInArrow(emit, f"{BLOCK_ROWS}, are_sizes boolean")
         .groupBy("shard")
-        .applyInArrow(count, "doc_id long, n_shingles long, shared array<long>")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_shingles").alias("n_shingles"),
-            F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"),
-        )
-        .withColumn("private", F.col("n_shingles") - F.size("shared"))
-        .withColumn("prefix", F.slice("shared", 1, F.greatest(length, F.lit(0))))
-        .drop("shared")
+        .applyInArrow(count, BLOCK_ROWS)
+        .groupBy("shard")
+        .applyInArrow(take_prefixes, "doc_id long, n_shingles long, private long, prefix array<long>")
     )
 
 
