@@ -1,5 +1,7 @@
 """Small array idioms that the operators' tasks share."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,3 +63,10 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """Consecutive runs of ``values`` as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def binaries(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of ``values``, or of its rows, as a column."""
+    bounds = offsets_of(lengths) * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.arrays import chain, offsets_of
+from edgetally.llm.arrays import binaries, chain
 from edgetally.llm.corpus import portions, texts_of
 from edgetally.llm.scratch import Scratch, store
 from edgetally.llm.shards import SHARD_TEXT_BYTES, shard_count
@@ -29,7 +29,7 @@ from edgetally.operators.joins import inner_lookup, left_lookup
 
 # Members with the same label are known to be connected. The least remote ones, which have the
 # smallest share of private shingles, are the best pivots.
-_MEMBERS = "region long, doc_id long, label long, remoteness double, shingles binary"
+_MEMBERS = "region long, doc_id long, remoteness double, label long, shingles binary"
 _BEST_FIRST = [("remoteness", "ascending"), ("doc_id", "ascending")]
 # Added to a set's bytes, so that the load also limits the number of sets in a task.
 _LOAD_PER_SET = 16 << 10
@@ -90,11 +90,9 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
 def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         hashes, sizes = shingle_sets(portion["text"], width)
-        sets = [part.tobytes() for part in np.split(hashes, offsets_of(sizes)[1:-1])]
-        columns = [portion[name] for name in ("region", "doc_id", "doc_id", "remoteness")]
-        yield pa.record_batch(
-            [*columns, sets], ["region", "doc_id", "label", "remoteness", "shingles"]
-        )
+        carried = {name: portion[name] for name in ("region", "doc_id", "remoteness")}
+        sets = {"label": portion["doc_id"], "shingles": binaries(sizes, hashes)}
+        yield pa.record_batch(carried | sets)
 
 
 def _load() -> Column:
@@ -149,7 +147,7 @@ def _cells(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame
         rows = _relabelled(rows, region).take(np.concatenate([np.arange(pivots), *cells]))
         cell = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
         names = chain(rows["region"].to_numpy().view(np.uint64), cell).view(np.int64)
-        kept = {name: rows[name] for name in ("doc_id", "label", "remoteness", "shingles")}
+        kept = {name: rows[name] for name in ("doc_id", "remoteness", "label", "shingles")}
         return pa.table({"region": pa.array(names, mask=cell == 0), **kept, "outer_load": rows["load"]})
 
     chunks = F.ceil(F.col("load") / task_load)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgetally.llm.arrays import offsets_of, owners, ranges
+from edgetally.llm.arrays import binaries, offsets_of, owners, ranges
 from edgetally.llm.corpus import portions, texts_of
 from edgetally.llm.scratch import store
 from edgetally.llm.tokens import encoder_for
@@ -149,14 +149,12 @@ def _pieces(
     doc = owners(counts)
     start = ranges(np.zeros_like(counts), counts) * capacity
     length = np.minimum(doc_tokens[doc] - start, capacity)
-    bounds = (offsets_of(length) * _ID_BYTES).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "start": start,
             "length": length,
             "doc_tokens": doc_tokens[doc],
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            "ids": binaries(length, ids),
         }
     )

@@ -2,7 +2,8 @@
 
 A Spark row costs some twenty bytes in a shuffle, three times the word that it stands for. So a task
 sends all that it has for one shard as a single ``(shard, block)`` row. Spark groups, cogroups and
-stores these rows like any others.
+stores these rows like any others. The more shards there are, the smaller the blocks get, until they
+are no better and no worse than ordinary rows.
 """
 
 import math
@@ -11,10 +12,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from edgetally.llm.arrays import find, offsets_of
+from edgetally.llm.arrays import binaries, find, offsets_of, ranges, run_starts
 from edgetally.llm.corpus import text_bytes
 
 BLOCK_ROWS = "shard int, block binary"
@@ -22,6 +24,7 @@ BLOCK_ROWS = "shard int, block binary"
 # The records made from this much text fit into a task with room to spare.
 SHARD_TEXT_BYTES = 6 << 20
 
+_LEAST_COMPRESSED_RECORDS = 48
 _CODE_BYTES = 4
 _SECTIONS_PER_COLUMN = _CODE_BYTES + 1
 _NO_VALUES = np.empty(0, np.uint64)
@@ -41,7 +44,8 @@ class BlockCodec:
     """Packs columns of 64-bit values without loss.
 
     Small numbers, and the values in ``common`` (most frequent first), get short codes whose bytes
-    are compressed plane by plane. Every other value takes its eight bytes.
+    are compressed plane by plane. Every other value takes its eight bytes. A block of few records
+    holds them as they are, and is told from a compressed one by its even length.
     """
 
     def __init__(self, common: np.ndarray = _NO_VALUES):
@@ -51,45 +55,58 @@ class BlockCodec:
         """One ``(shard, block)`` row for each shard that gets a record. Their order is kept."""
         narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
-        sizes = np.bincount(shards)
-        present = np.flatnonzero(sizes)
-        blocks = self._blocks([column[order] for column in columns], offsets_of(sizes[present]))
-        return pa.record_batch(
-            {"shard": present.astype(np.int32), "block": pa.array(blocks, pa.binary())}
-        )
+        firsts = np.flatnonzero(run_starts(narrow[order]))
+        sizes = np.diff(firsts, append=len(order))
+        blocks = self._blocks([column[order] for column in columns], sizes)
+        return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "block": blocks})
 
     def pack(self, *columns: np.ndarray) -> bytes:
-        return self._blocks(columns, [0, len(columns[0])])[0]
+        return self._blocks(columns, np.array([len(columns[0])]))[0].as_py()
 
     def gather(self, blocks: pa.Array | pa.ChunkedArray, kinds: str) -> list[np.ndarray]:
         """The columns of all ``blocks``. ``kinds`` has numpy's letter for each: u, i or f."""
-        unzip = zstandard.ZstdDecompressor().decompress
-        count = len(kinds) * _SECTIONS_PER_COLUMN
+        blocks = blocks.to_pylist()
+        plain = np.frombuffer(b"".join(block for block in blocks if len(block) % 2 == 0), "<u8")
+        unpacked = self._decompressed([block for block in blocks if len(block) % 2], len(kinds))
+        parts = zip(unpacked, plain.reshape(-1, len(kinds)).T)
+        return [np.concatenate(both).view(f"{kind}8") for both, kind in zip(parts, kinds)]
+
+    def _blocks(self, columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
+        few, starts = sizes < _LEAST_COMPRESSED_RECORDS, offsets_of(sizes)[:-1]
+        chosen = ranges(starts[few], sizes[few])
+        records = np.stack([column[chosen].view(np.uint64) for column in columns], axis=1)
+        plain = binaries(sizes * few, records)
+        compressed = self._compressed(columns, starts[~few].tolist(), (starts + sizes)[~few].tolist())
+        return pc.replace_with_mask(plain, pa.array(~few), pa.array(compressed, pa.binary()))
+
+    def _decompressed(self, blocks: list[bytes], width: int) -> list[np.ndarray]:
+        unzip, count = zstandard.ZstdDecompressor().decompress, width * _SECTIONS_PER_COLUMN
         sections = [bytearray() for _ in range(count)]
-        for block in blocks.to_pylist():
+        for block in blocks:
             bounds = offsets_of(np.frombuffer(block, "<u4", count)) + 4 * count
             for section, (start, end) in zip(sections, pairwise(bounds.tolist())):
                 section += unzip(block[start:end]) if end > start else b""
 
         columns = []
-        for number, kind in enumerate(kinds):
+        for number in range(width):
             *planes, spelled_out = sections[number * _SECTIONS_PER_COLUMN :][:_SECTIONS_PER_COLUMN]
             codes = np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1)
-            values = self._values(codes.view("<u4").ravel(), np.frombuffer(spelled_out, "<u8"))
-            columns.append(values.view(f"{kind}8"))
+            columns.append(self._values(codes.view("<u4").ravel(), np.frombuffer(spelled_out, "<u8")))
         return columns
 
-    def _blocks(self, columns: Sequence[np.ndarray], bounds: Sequence[int]) -> list[bytes]:
+    def _compressed(
+        self, columns: Sequence[np.ndarray], starts: list[int], ends: list[int]
+    ) -> list[bytes]:
         zip_up = zstandard.ZstdCompressor(level=1).compress
         coded = [(self._code_planes(column), column) for column in columns]
         blocks = []
-        for start, end in pairwise(bounds):
+        for start, end in zip(starts, ends):
             sections = []
             for (planes, uncoded), column in coded:
                 parts = (*planes[:, start:end], column[start:end][uncoded[start:end]])
                 sections += (zip_up(part) if len(part) else b"" for part in parts)
             sizes = np.array([len(section) for section in sections], "<u4")
-            blocks.append(b"".join([sizes.tobytes(), *sections]))
+            blocks.append(b"".join([sizes.tobytes(), *sections, bytes(1 - int(sizes.sum()) % 2)]))
         return blocks
 
     def _code_planes(self, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
