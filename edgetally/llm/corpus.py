@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.text import empty_if_null
+from edgetally.llm.shipping import ship_library
 from edgetally.operators.joins import left_lookup
 from edgetally.sources.tables import table_path
 
@@ -20,6 +21,8 @@ _DRAW_RANGE = 1 << 40
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, in a session that is ready to run the operators on it."""
+    ship_library(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -53,7 +56,9 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return marked.where("unwanted IS NULL").select("row.*")
 
 
-def with_text_edits(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
+def with_text_edits(
+    docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column]
+) -> DataFrame:
     """All columns of all documents, with ``edit(text)`` as the text of those named in ``edits``.
 
     ``edit`` may use the columns of ``edits``, which has one row for each of its ``doc_id``.

@@ -75,8 +75,9 @@ def remove_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents with all their columns, and with the spans found cut out of ``text``."""
 
     def between_spans(text: Column) -> Column:
-        starts, ends = F.array_prepend("ends", F.lit(0).cast("long")), F.array_append("starts", F.length(text).cast("long"))
-        kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+        starts = F.concat(F.array(F.lit(0)), "ends")
+        ends = F.concat("starts", F.array(F.length(text)))
+        kept = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
         return F.array_join(kept, "")
 
     cuts = findings.where("n_hit > 0").selectExpr("doc_id", "spans.start starts", "spans.end ends")

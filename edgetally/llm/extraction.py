@@ -44,7 +44,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     return left_lookup(rows, templates, "page_id").mapInArrow(_extract, _TEXTS)
 
 
-def main_text(page: Page, recurring: Collection[int], everywhere: Collection[int]) -> tuple[str, int]:
+def main_text(
+    page: Page, recurring: Collection[int], everywhere: Collection[int]
+) -> tuple[str, int]:
     """A page's main text and its number of template blocks, given the hashes that recur."""
     size = len(page.blocks)
     furniture = _furniture(page)

@@ -8,7 +8,7 @@ The three primes together give 96 bits. The bases are fixed so that fingerprints
 between runs, which also means that they are no defence against deliberate collisions.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +47,14 @@ class PrefixHashes:
 
     def fingerprints(self) -> list[str]:
         """24 hexadecimal digits for each text, independent of where it lies."""
-        placed = self._placed(self.starts, self.lengths).tolist()
-        digits = [
-            [f"{value * pow(base, -start, prime) % prime:08x}" for value, start in pairs]
-            for values, base, prime in zip(placed, BASES, PRIMES)
-            for pairs in [zip(values, self.starts.tolist())]
+        placed = self._placed(self.starts, self.lengths).T.tolist()
+        return [
+            "".join(
+                f"{value * pow(base, -start, prime) % prime:08x}"
+                for value, base, prime in zip(values, BASES, PRIMES)
+            )
+            for values, start in zip(placed, self.starts.tolist())
         ]
-        return ["".join(parts) for parts in zip(*digits)]
 
     def spans_equal(self, left: np.ndarray, right: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Each span's sum carries the power of its own start, so it is scaled by the other's."""
@@ -82,9 +83,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     Rows without an id are left out and rows with the same id are one document.
     """
-    return texts_of(docs).select("doc_id", compare_texts("text", {}).alias("own")).select(
-        "doc_id", "own.*"
-    )
+    return texts_of(docs).withColumn("own", compare_texts("text", {})).select("doc_id", "own.*")
 
 
 def compare_texts(text: Column | str, others: Mapping[str, Column | str]) -> Column:

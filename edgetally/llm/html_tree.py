@@ -139,4 +139,5 @@ def _read_attributes(element: Element, source: str) -> None:
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
     if values.get("role") in _FURNITURE_ROLES or any(map(_FURNITURE_NAME.fullmatch, names)):
         element.furniture = element.tag not in ("html", "body")
-    element.hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    style = values.get("style", "").replace(" ", "")
+    element.hidden = "hidden" in values or "display:none" in style

@@ -77,7 +77,8 @@ def similarity_classes(
 def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     """``region`` and ``remoteness`` of the texts whose prefix meets that of another."""
     holders = prefixes.select("doc_id", F.explode("prefix").alias("rank"))
-    stars = connected_components(with_smallest(holders, "rank", "doc_id").select("doc_id", "smallest"))
+    to_first_holder = with_smallest(holders, "rank", "doc_id").select("doc_id", "smallest")
+    stars = connected_components(to_first_holder)
     ends = F.explode(F.array("node", "parent")).alias("doc_id")
     return (
         stars.select(ends, F.col("parent").alias("region"))
@@ -109,12 +110,13 @@ def _links(members: DataFrame, threshold: Fraction, task_load: int, stash: Scrat
         return _relabelled(rows, region).select(["doc_id", "label"])
 
     found, members = [], members.withColumn("outer_load", F.lit(None).cast("long"))
+    shrank = F.coalesce(F.sum(_load()) <= 0.75 * F.max("outer_load"), F.lit(True))
+    way = F.when(F.sum(_load()) <= task_load, "join").when(shrank, "split").otherwise("tile")
+    unconnected = F.min("label") < F.max("label")
     while True:
-        shrank = F.coalesce(F.sum(_load()) <= 0.75 * F.max("outer_load"), F.lit(True))
-        way = F.when(F.sum(_load()) <= task_load, "join").when(shrank, "split").otherwise("tile")
         regions = stash(
             members.groupBy("region")
-            .agg(way.alias("way"), F.sum(_load()).alias("load"), F.expr("min(label) < max(label) open"))
+            .agg(way.alias("way"), F.sum(_load()).alias("load"), unconnected.alias("open"))
             .where("open")
         )
         ways = {row.way for row in regions.select("way").distinct().collect()}
@@ -148,7 +150,8 @@ def _cells(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame
         cell = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
         names = chain(rows["region"].to_numpy().view(np.uint64), cell).view(np.int64)
         kept = {name: rows[name] for name in ("doc_id", "remoteness", "label", "shingles")}
-        return pa.table({"region": pa.array(names, mask=cell == 0), **kept, "outer_load": rows["load"]})
+        regions = pa.array(names, mask=cell == 0)
+        return pa.table({"region": regions, **kept, "outer_load": rows["load"]})
 
     chunks = F.ceil(F.col("load") / task_load)
     best = F.min_by(F.struct(*members.columns), F.struct("remoteness", "doc_id"))

@@ -3,7 +3,7 @@
     P(w | h) = discounted(c(h, w)) / c(h)      if w was seen after h
              = alpha(h) * P(w | shorter h)     otherwise
 
-``alpha(h)`` hands exactly the mass that the discounts freed to the words not seen after ``h``. Below
+``alpha(h)`` hands just the mass that the discounts freed to the words not seen after ``h``. Below
 the unigrams that mass is the probability of the unknown word, so every distribution sums to 1.
 
 All n-grams are kept, in one table per order that is sharded by context. Two kinds of key would
@@ -139,7 +139,8 @@ def fit_katz(
             head = Head(current, shards, good_turing_discounts(count_counts), wide)
             head = _with_wide_weights(head, counts, codec)
             least = max(_LEAST_FREQUENT_COUNT, tokens / max_frequent)
-            table = store(_table(counts, broadcast(head), codec, least), f"{folder}/order-{current}")
+            table = _table(counts, broadcast(head), codec, least)
+            table = store(table, f"{folder}/order-{current}")
         head = _with_frequent_grams(head, table)
         levels.append(Level(table, broadcast(head), distinct_grams))
         if current == 1:

@@ -125,7 +125,7 @@ def _back_off(heads: list[Broadcast], codec: Broadcast) -> _Evaluate:
 def _pass_on(
     tokens: _Tokens, factors: np.ndarray, is_open: np.ndarray, head: Head, codec: BlockCodec
 ) -> pa.Table:
-    """Settle the open tokens whose n-gram is frequent at ``head``'s order, and send off the rest."""
+    """Settle the open tokens whose n-gram is frequent at ``head``'s order; send off the rest."""
     which = np.flatnonzero(is_open)
     keys = gram_keys(head.order, tokens.contexts[-1][which], tokens.tokens[which])
     found = find(keys, head.frequent)

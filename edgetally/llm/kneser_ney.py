@@ -66,7 +66,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -
         terms, lower = [], None
         for current, counted in enumerate(counts, start=1):
             lower, contexts = _interpolate(counted, current, lower, uniform, stash)
-            terms.append(lower.select("key", F.lit(current).alias("order"), "occurrences", "weight"))
+            terms.append(lower.drop("probability").withColumn("order", F.lit(current)))
             terms.append(contexts.selectExpr("context AS key", "log10(gamma) AS weight"))
         weights = store(
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)

@@ -142,5 +142,5 @@ def _phrase_counts(
     )
     steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, _SEGMENT_BYTES).T)
     text = owners(segments)
-    counts = [np.bincount(text, each.count_phrases(steps), len(sizes)) for each in automata.values()]
+    counts = [np.bincount(text, one.count_phrases(steps), len(sizes)) for one in automata.values()]
     return np.stack(counts, axis=1)

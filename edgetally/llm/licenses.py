@@ -76,7 +76,8 @@ def fit_licenses(
         F.xxhash64("doc_id", "paragraph").alias("draw"), F.left("text", F.lit(_EXAMPLE_CHARS))
     )
     sample = drawn.toDF("draw", "text").orderBy("draw").limit(ordinary_paragraphs)
-    ordinary = [text for _, text in sorted(sample.where(~F.col("text").rlike(_LEGAL_CUE)).collect())]
+    sample = sample.where(~F.col("text").rlike(_LEGAL_CUE))
+    ordinary = [text for _, text in sorted(sample.collect())]
 
     others = [frame.format(name) for frame in DECLARATIONS for name in OTHER_LICENSES]
     wording = [[*LOOK_ALIKES, *others], *map(_templates, families.values())]
@@ -93,7 +94,7 @@ def find_notices(
 
     ``similarity`` is the highest share of a template's word pairs that the paragraph has, among the
     templates of that family; an excerpt is measured against its own length. The notice is
-    ``confirmed`` if that reaches ``min_similarity``. Null and empty texts give no rows. Rows without
+    ``confirmed`` if that reaches ``min_similarity``. Null and empty texts give none. Rows without
     an id are left out and rows with the same id are one document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -109,7 +110,7 @@ def document_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Per document: all confirmed ``families``, and the best notice's ``license`` and figures.
 
     The best notice is the most similar one, and the first among equals. Without a confirmed notice
-    the licence is ``unknown`` and the figures are null. ``n_doubtful`` counts the predictions that no
+    the licence is ``unknown`` and the figures are null. ``n_doubtful`` counts predictions that no
     template confirmed, which deserve a look by a person.
     """
     confirmed = F.col("confirmed")
@@ -195,7 +196,9 @@ def _examples(wording: Sequence[Sequence[str]], ordinary: list[str]) -> list[tup
     return examples
 
 
-def _trained(spark: SparkSession, model: LicenseModel, examples: list[tuple[str, int]]) -> LicenseModel:
+def _trained(
+    spark: SparkSession, model: LicenseModel, examples: list[tuple[str, int]]
+) -> LicenseModel:
     texts, labels = zip(*examples)
     text, feature = model.present(_words(texts))
     bounds = offsets_of(np.bincount(text, minlength=len(texts)))
@@ -222,7 +225,8 @@ def _calibrated(model: LicenseModel, held_out: list[tuple[str, int]]) -> License
         scaled = _log_softmax(logits / temperature + bias * is_unknown)
         return scaled[np.arange(len(texts)), labels].sum()
 
-    temperature, bias = max(product(np.geomspace(0.5, 4, 13), np.linspace(-3, 3, 13)), key=likelihood)
+    settings = product(np.geomspace(0.5, 4, 13), np.linspace(-3, 3, 13))
+    temperature, bias = max(settings, key=likelihood)
     intercepts = model.intercepts / temperature + bias * is_unknown
     return replace(model, weights=model.weights / temperature, intercepts=intercepts)
 

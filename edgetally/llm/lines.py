@@ -22,7 +22,13 @@ from edgetally.llm.corpus import texts_of, with_text_edits
 from edgetally.llm.scratch import Scratch, store
 from edgetally.operators.enrich import with_computed
 from edgetally.operators.graphs import connected_components
-from edgetally.operators.joins import inner_lookup, is_hot, left_lookup, salted_lookup, size_in_bytes
+from edgetally.operators.joins import (
+    inner_lookup,
+    is_hot,
+    left_lookup,
+    salted_lookup,
+    size_in_bytes,
+)
 
 _HALVES = ("hash0", "hash1")
 _BITS = 64 * len(_HALVES)
@@ -89,7 +95,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def line_hashes(texts: DataFrame) -> DataFrame:
-    """Per ``doc_id`` and line ``number``: the ``key`` and ``size`` of its normal form, and its hash.
+    """Per ``doc_id`` and line ``number``: ``key`` and ``size`` of its normal form, and its hash.
 
     Words are summed in the task that explodes them, so only the sums are shuffled. A lane overflows
     beyond some 65,000 distinct words, which blurs the hash of such a line but no more.
@@ -234,7 +240,8 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
         pairs.withColumn("allowed", _allowed_edits(longer, min_similarity))
         .withColumns({f"words_{side}": F.split(f"line_{side}", " ") for side in "ab"})
         .withColumn("head", F.expr(differing.format("words_a", "words_b")))
-        .withColumn("tail", F.expr(f"least({from_end}, size(words_a) - head, size(words_b) - head)"))
+        .withColumn("room", F.expr("least(size(words_a), size(words_b)) - head"))
+        .withColumn("tail", F.least(F.expr(from_end), "room"))
         .withColumns({name: F.expr(middle.format(name)) for name in ("words_a", "words_b")})
         # As a filter, this would make Spark repeat the steps above at each mention of their result.
         .select("a", "b", F.explode(F.expr(verdict)))

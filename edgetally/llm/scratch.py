@@ -17,7 +17,7 @@ _WHILE_WRITING = {
 
 
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet, by default into the shared folder, and return the stored table."""
+    """Write ``frame`` as Parquet, by default into the shared folder, and return that table."""
     spark = frame.sparkSession
     before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
     try:

@@ -76,7 +76,8 @@ class BlockCodec:
         chosen = ranges(starts[few], sizes[few])
         records = np.stack([column[chosen].view(np.uint64) for column in columns], axis=1)
         plain = binaries(sizes * few, records)
-        compressed = self._compressed(columns, starts[~few].tolist(), (starts + sizes)[~few].tolist())
+        starts, ends = starts[~few].tolist(), (starts + sizes)[~few].tolist()
+        compressed = self._compressed(columns, starts, ends)
         return pc.replace_with_mask(plain, pa.array(~few), pa.array(compressed, pa.binary()))
 
     def _decompressed(self, blocks: list[bytes], width: int) -> list[np.ndarray]:
@@ -91,7 +92,8 @@ class BlockCodec:
         for number in range(width):
             *planes, spelled_out = sections[number * _SECTIONS_PER_COLUMN :][:_SECTIONS_PER_COLUMN]
             codes = np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1)
-            columns.append(self._values(codes.view("<u4").ravel(), np.frombuffer(spelled_out, "<u8")))
+            codes, spelled_out = codes.view("<u4").ravel(), np.frombuffer(spelled_out, "<u8")
+            columns.append(self._values(codes, spelled_out))
         return columns
 
     def _compressed(

@@ -16,6 +16,8 @@ from edgetally.llm.words import Words
 _HALF_BITS = 28
 _COMMON = 127
 
+_PREFIXES = "doc_id long, n_shingles long, private long, prefix array<long>"
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts, one text after the other, and their counts.
@@ -84,7 +86,8 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
         firsts = np.flatnonzero(run_starts(doc_ids))
         sizes, spare = values[firsts], 1 - threshold
         private = sizes - (np.diff(firsts, append=len(values)) - 1)
-        lengths = np.clip(sizes * spare.numerator // spare.denominator + 1, private, sizes) - private
+        first_few = sizes * spare.numerator // spare.denominator + 1
+        lengths = np.clip(first_few, private, sizes) - private
         prefix = lists(lengths, values[ranges(firsts + 1, lengths)])
         return pa.table(
             {"doc_id": doc_ids[firsts], "n_shingles": sizes, "private": private, "prefix": prefix}
@@ -96,7 +99,7 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
         .groupBy("shard")
         .applyInArrow(count, BLOCK_ROWS)
         .groupBy("shard")
-        .applyInArrow(take_prefixes, "doc_id long, n_shingles long, private long, prefix array<long>")
+        .applyInArrow(take_prefixes, _PREFIXES)
     )
 
 

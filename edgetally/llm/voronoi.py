@@ -5,7 +5,7 @@ to the Voronoi cell of their nearest pivot. If x lies in the cell of p and has a
 radius r in the cell of q, the triangle inequality gives d(x, q) <= d(x, p) + 2r. Copying just the
 sets in that window into the later of the two cells therefore loses no pair (Jacox and Samet, 2008).
 
-Unrelated texts are all at distance 1, and would lie in every window. So there is one more pivot, the
+Unrelated texts are all at distance 1, and would lie in every window. So there is another pivot, the
 hub, which is at distance 1/2 from every set. That is still a metric, and the hub's cell takes the
 sets that are near no other pivot.
 """

@@ -20,7 +20,8 @@ ODD_TEXTS = [None, "", " \t\n", "?!", "é😀 漢字\0", "one", "long words " *
 def documents(spark, texts, lang="en"):
     """``texts`` is a list, numbered from 0, or a dict by id."""
     numbered = texts.items() if isinstance(texts, dict) else enumerate(texts)
-    return frame(spark, DOCUMENTS, [(n, text, lang, "web", len(text or "")) for n, text in numbered])
+    records = [(n, text, lang, "web", len(text or "")) for n, text in numbered]
+    return frame(spark, DOCUMENTS, records)
 
 
 def untidy(table, id_column="doc_id", content="text"):

@@ -41,10 +41,13 @@ def plain_findings(texts, items, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([1, 2, 2**20])), st.lists(st.integers(1, 2), min_size=1, max_size=4))
+@given(
+    st.lists(st.sampled_from([1, 2, 2**20])), st.lists(st.integers(1, 2), min_size=1, max_size=4)
+)
 def test_the_index_finds_every_occurrence(symbols, phrase):
     symbols = [*symbols * 3, 0]
-    assert list(suffix_array(np.array(symbols))) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
+    in_order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
+    assert list(suffix_array(np.array(symbols))) == in_order
     index, size = FMIndex(np.array([2, *symbols]), sample_rate=5), np.array([len(phrase)])
     [first], [count] = index.search(np.array(phrase), size, size)
     expected = [i for i in range(len(symbols)) if [2, *symbols][i : i + len(phrase)] == phrase]

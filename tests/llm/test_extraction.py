@@ -27,7 +27,7 @@ def extracted(spark, pages):
     ("source", "expected"),
     [
         ("<p>a &amp; b&nbsp;&#233;\n c<p>un<b>split</b><br>word", "a & b é c unsplit word"),
-        ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style>yes<!-- <p>no -->", "yes"),
+        ("<title>t</title><script>'</p><p>no'</script><style>p{}</style>yes<!-- <p>no -->", "yes"),
         ('<p title="a > b">1 < 2 &lt;b&gt;</p></div></p>', "1 < 2 <b>"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><footer>f</footer>", "a"),
         ("<article><header><h1>t</h1></header>a<div class='x ad-slot'>buy</div></article>b", "t a"),

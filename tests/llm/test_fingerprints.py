@@ -59,5 +59,5 @@ def test_likeness(spark):
         (long + long, long, len(long), 0, 0.5),
     ]
     pairs = frame(spark, "n int, a string, b string", [(n, *case) for n, case in enumerate(cases)])
-    result = pairs.select("n", compare_texts("a", {"b": "b"}).alias("found")).select("n", "found.b.*")
+    result = pairs.withColumn("found", compare_texts("a", {"b": "b"})).select("n", "found.b.*")
     assert [row[2:] for row in rows(result)] == [case[2:] for case in cases]

@@ -70,7 +70,8 @@ def test_scores_equal_the_definition(spark, order, max_frequent, shard_text_byte
     for gram in ngrams(tested[6], order)[:5] + ngrams(tested[-1], order):
         assert sum(plain.probability(gram[:-1], word) for word in outcomes) == pytest.approx(1)
 
-    model = fit_katz(untidy(documents(spark, training)), order, None, max_frequent, shard_text_bytes)
+    docs = untidy(documents(spark, training))
+    model = fit_katz(docs, order, max_frequent=max_frequent, shard_text_bytes=shard_text_bytes)
     assert all(level.table.count() > 4 for level in model.levels)
     far_apart = {(number - 9) * 2**59: text for number, text in enumerate(tested)}
     result = rows(score_documents(untidy(documents(spark, far_apart)), model))

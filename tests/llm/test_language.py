@@ -62,7 +62,8 @@ def test_a_tie_goes_to_the_first_label(spark):
 def test_nothing_to_learn_from(spark):
     model = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, []), model).isEmpty()
-    assert set(rows(identify_languages(documents(spark, ODD_TEXTS), model), "lang_pred")) == {("und",)}
+    guesses = identify_languages(documents(spark, ODD_TEXTS), model)
+    assert rows(guesses, "lang_pred") == [("und",)] * len(ODD_TEXTS)
 
 
 def test_held_out_accuracy(spark, data_dir):

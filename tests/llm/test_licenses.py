@@ -50,7 +50,8 @@ def test_families_and_the_unknown_class(spark, model):
 
 def test_notices_anywhere_in_a_long_text_and_the_first_of_equals_wins(spark, model):
     filler = prose(random.Random(10), WORDS, 30_000)
-    text = f"{filler}\nReleased under the MIT License.\nX {filler} Licensed under CC BY 4.0. {filler}"
+    text = f"{filler}\nReleased under the MIT License.\n"
+    text += f"X {filler} Licensed under CC BY 4.0. {filler}"
     [(_, license, probability, similarity, families, doubtful)] = licenses_of(spark, model, [text])
     assert (license, similarity, families, doubtful) == ("MIT", 1, ["CC-BY", "MIT"], 0)
     assert probability > 0.9

@@ -31,7 +31,8 @@ def plain_simhashes(spark, lines):
     bits = {word: low % 2**64 | high % 2**64 << 64 for word, low, high in halves}
 
     def simhash(hashes):
-        return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(128))
+        ones = [sum(one >> bit & 1 for one in hashes) for bit in range(128)]
+        return sum((2 * count > len(hashes)) << bit for bit, count in enumerate(ones))
 
     return {line: simhash([bits[word] for word in set(line.split())]) for line in lines}
 
@@ -48,7 +49,8 @@ def edit_distance(a, b):
 def plainly_deduplicated(spark, texts, percent, blocks):
     lines = sorted({normal(line) for text in texts for line in text.split("\n")} - {""})
     hashes = plain_simhashes(spark, lines)
-    masks = [2**high - 2**low for low, high in pairwise(128 * n // blocks for n in range(blocks + 1))]
+    borders = [128 * n // blocks for n in range(blocks + 1)]
+    masks = [2**high - 2**low for low, high in pairwise(borders)]
     links = [
         (a, b)
         for a, b in combinations(lines, 2)

@@ -33,7 +33,8 @@ def tokenizer_path():
 
 
 @pytest.mark.parametrize(
-    ("name", "kind"), [(TOKENIZER_FILE, tokens.WordEncoder), ("byte_bpe_50k.json", tokens.TextEncoder)]
+    ("name", "kind"),
+    [(TOKENIZER_FILE, tokens.WordEncoder), ("byte_bpe_50k.json", tokens.TextEncoder)],
 )
 def test_encoders_give_the_tokenizers_own_ids(tokenizer_path, monkeypatch, name, kind):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
@@ -51,7 +52,8 @@ def test_the_textbook_example_of_differencing():
     lengths = dict(enumerate([8, 7, 6, 5, 4]))
     assert [total for total, _ in difference(lengths, 2)] == [14, 16]
     assert [total for total, _ in difference(lengths, 3)] == [8, 11, 11]
-    assert [len(fill_windows(list(lengths.values()), room)) for room in (30, 16, 15, 8)] == [1, 2, 3, 5]
+    windows = [len(fill_windows(list(lengths.values()), room)) for room in (30, 16, 15, 8)]
+    assert windows == [1, 2, 3, 5]
     with pytest.raises(ValueError, match="does not fit"):
         fill_windows([9], 8)
 
