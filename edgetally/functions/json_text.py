@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 # The control characters that have no short escape and whose code holds a hexadecimal letter.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
+# The grammar of JSON values that hold no others.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null)"
+_ELEMENT = rf"{_SPACE}(?:{_SCALAR}|\{{{_SPACE}\}}|\[{_SPACE}\]){_SPACE}"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_ELEMENT}"
+# Group 1 is what stays as it is. The others are the brackets of an innermost object or array.
+_INNERMOST = (
+    rf'(?s)(\A{_SPACE}\{{|{_STRING}|".*+|\d{{300}}(?=\d))(?:(?<=\d)\d*+)?'
+    rf"|(\{{){_MEMBER}(?:,{_MEMBER})*+(\}})|(\[){_ELEMENT}(?:,{_ELEMENT})*+(\])"
+)
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
@@ -36,6 +48,23 @@ def strict_json(text: Column, kind: str, path: str = "") -> Column:
     )
 
 
+def without_nesting(text: Column) -> Column:
+    """An object with its nested values emptied, and with runs of digits cut to 300.
+
+    That keeps a text just as valid or invalid, but spares the parser what it refuses even in values
+    that nobody reads: repeated names, over 1000 levels and numbers of over 1000 digits. Each pass
+    empties the innermost level, so a level needs one.
+    """
+
+    def one_pass(state: Column, _: Column) -> Column:
+        emptied = F.regexp_replace(state[0], _INNERMOST, "$1$2$3$4$5")
+        return F.when(state[0] == state[1], state).otherwise(F.array(emptied, state[0]))
+
+    passes = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
+    flattened = F.aggregate(passes, F.array(text, F.lit("")), one_pass)[0]
+    return F.when(text.rlike(r":\s*+[\[{]|(?<!\d)\d{301}"), flattened).otherwise(text)
+
+
 def json_members(text: Column) -> Column:
     """The members of an object as a map of variants; null for any other text."""
     return strict_json(text, "map<string, variant>")

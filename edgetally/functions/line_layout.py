@@ -2,7 +2,8 @@
 
 A line in this layout is standard JSON with every member well typed and in range, so one pattern
 match saves it the much slower checks in ``line_faults``. The pattern is narrow on purpose: other
-member orders, escapes, white space and huge numbers do not match.
+member orders, escapes, white space and huge numbers do not match. Plain members that the log format
+may gain at its end do.
 """
 
 from collections.abc import Iterable
@@ -17,12 +18,17 @@ _OMISSIBLE = (*OPTIONAL_MEMBERS, "client_ip")
 # The control characters are listed one by one because Java tests a list faster than a range.
 _CHARACTER = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
 _VALUES = {
-    "string": f'"{_CHARACTER}*"',
+    "string": f'"{_CHARACTER}*+"',
     "bigint": r"(?:0|[1-9]\d{0,8})",
     "double": r"(?:0|[1-9]\d{0,14})(?:\.\d{1,15})?",
     "boolean": r"(?:true|false)",
     "status": r'(?:"[1-9]\d\d"|[1-9]\d\d)',
 }
+# A member that is no log column, and whose name does not come again.
+_NEW_MEMBER = (
+    rf',"(?!(?:{"|".join(MEMBER_KINDS)})")(?<name>\w++)":(?!(?s:.)*"\k<name>":)'
+    rf'(?:{_VALUES["string"]}|-?{_VALUES["double"]}|true|false|null)'
+)
 _BLANKS = {"string": '""', "bigint": "0", "double": "0", "boolean": "true"}
 
 
@@ -33,7 +39,7 @@ def usual_member(line: Column, name: str) -> Column:
         value = f'"({_CHARACTER}+)"' if member == name else _VALUES[kind]
         text = _label(member) + (f"(?:{value}|null)" if member in OPTIONAL_MEMBERS else value)
         members.append(f"(?:{text})?" if member in _OMISSIBLE else text)
-    return F.regexp_extract(line, _whole_line(members), 1)
+    return F.regexp_extract(line, _whole_line([*members, f"(?:{_NEW_MEMBER}){{0,16}}+"]), 1)
 
 
 def outline(line: Column) -> Column:

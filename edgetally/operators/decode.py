@@ -1,7 +1,8 @@
 """Decode and validate raw log lines.
 
 The input has ``object_key``, ``line_no`` and ``line``. Decoding keeps every line and adds a fault
-column, which is null for a usable line; ``functions.line_faults`` explains the faults.
+column, which is null for a usable line; ``functions.line_faults`` explains the faults. Where a
+reader gives a ``status`` other than ``ok``, that is the fault.
 
 Most lines are of no interest to a given job. Where one look shows that a line is both sound and of
 no interest, ``relevant`` is false and the line is not parsed: its members are null.
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import canonical_address
+from edgetally.functions.json_text import without_nesting
 from edgetally.functions.line_faults import STATS_REQUIRED, export_fault, stats_fault, text_member
 from edgetally.functions.line_layout import usual_member
 from edgetally.functions.requests import is_index_path, is_index_request
 from edgetally.functions.text import empty_if_null, null_if_empty
-from edgetally.operators.enrich import with_computed
+from edgetally.operators.enrich import built_once, with_computed
 from edgetally.schemas import LOG_COLUMNS, RELEASE_COLUMNS, ddl
 
 ORIGIN = ("object_key", "line_no")
@@ -41,14 +43,15 @@ def decode_for_export(lines: DataFrame, paths: PathFilter | None = None) -> Data
 
     ``response_status`` becomes a number, and an empty ``gem``, ``version`` or ``platform`` null.
     """
-    line, unusual = F.col("line"), F.col("_unusual")
+    unusual = F.col("_unusual")
     decoded = _with_members(
         _triage(lines, paths or (lambda path: F.lit(True))),
         LOG_COLUMNS,
-        export_fault=F.when(unusual, export_fault(line)),
+        export_fault=_fault(lines, export_fault),
     )
+    address = F.when(unusual.isNull(), F.col("client_ip"))
     typed = {
-        "client_ip": F.when(unusual, text_member(line, "client_ip")).otherwise(F.col("client_ip")),
+        "client_ip": address.otherwise(text_member(unusual, "client_ip")),
         "response_status": F.col("response_status").try_cast("int"),
         **{name: null_if_empty(F.col(name)) for name in RELEASE_COLUMNS},
     }
@@ -59,7 +62,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that the statistics or the export must reject, with their text and both faults."""
     checked = with_computed(
         _with_stats_fault(_triage(lines, is_index_path).where("relevant")),
-        export_fault=F.when(F.col("_unusual"), export_fault(F.col("line"))),
+        export_fault=_fault(lines, export_fault),
     )
     faulty = checked.where(F.coalesce("stats_fault", "export_fault").isNotNull())
     return faulty.select(*ORIGIN, "line", "stats_fault", "export_fault")
@@ -67,34 +70,43 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def decode_agents(lines: DataFrame) -> DataFrame:
     """Add ``user_agent`` and ``stats_fault``. An agent is read even if other members are faulty."""
-    line, usual = F.col("line"), F.col("_agent") != ""
+    agent, unusual = F.col("_member"), F.col("_unusual")
     return with_computed(
-        with_computed(lines, _agent=usual_member(line, "user_agent")),
-        user_agent=F.when(usual, F.col("_agent")).otherwise(text_member(line, "user_agent")),
-        stats_fault=F.when(usual, None).otherwise(stats_fault(line)),
-    ).drop("_agent")
+        _with_usual_member(lines, "user_agent"),
+        user_agent=F.when(unusual.isNull(), agent).otherwise(text_member(unusual, "user_agent")),
+        stats_fault=_fault(lines, stats_fault),
+    ).drop("_member", "_unusual")
+
+
+def _with_usual_member(lines: DataFrame, name: str) -> DataFrame:
+    """Add that ``_member`` of a line in the usual layout, or the ``_unusual`` text to check."""
+    matched = with_computed(lines, _member=empty_if_null(usual_member(F.col("line"), name)))
+    flat = empty_if_null(built_once(without_nesting, "line"))
+    return with_computed(matched, _unusual=F.when(F.col("_member") == "", flat))
 
 
 def _triage(lines: DataFrame, paths: PathFilter) -> DataFrame:
-    path = F.col("_path")
-    return (
-        with_computed(lines, _path=empty_if_null(usual_member(F.col("line"), "request_path")))
-        .withColumns({"_unusual": path == "", "relevant": (path == "") | paths(path)})
-        .drop("_path")
-    )
+    path = F.col("_member")
+    rows = _with_usual_member(lines, "request_path")
+    return rows.withColumn("relevant", (path == "") | paths(path)).drop("_member")
+
+
+def _fault(lines: DataFrame, check: Callable[[Column], Column]) -> Column:
+    unread = [F.nullif("status", F.lit("ok"))] if "status" in lines.columns else []
+    return F.when(F.col("_unusual").isNotNull(), F.coalesce(*unread, built_once(check, "_unusual")))
 
 
 def _with_members(rows: DataFrame, names: Iterable[str], **checks: Column) -> DataFrame:
     schema = ddl({name: LOG_COLUMNS[name] for name in names})
-    members = F.when(F.col("relevant"), F.from_json("line", schema))
+    members = F.when(F.col("relevant"), F.from_json(F.coalesce("_unusual", "line"), schema))
     rows = with_computed(rows, _members=members, **checks)
     return rows.select("*", "_members.*").drop("_members")
 
 
 def _with_stats_fault(rows: DataFrame) -> DataFrame:
-    counted, undecodable = is_index_request(), F.when(F.col("_unusual"), stats_fault(F.col("line")))
+    counted, undecodable = is_index_request(), _fault(rows, stats_fault)
     rows = _with_members(rows, (*STATS_REQUIRED, "client_ip"), _fault=undecodable)
-    rows = with_computed(rows, client=F.when(counted, canonical_address(F.col("client_ip"))))
+    rows = with_computed(rows, client=F.when(counted, built_once(canonical_address, "client_ip")))
     fault = F.coalesce(
         "_fault",
         F.when(counted & (F.length("timestamp") < _DATE_LENGTH), "short_timestamp"),

@@ -1,5 +1,8 @@
 """Add parsed columns to log rows. No step shuffles, and all of them also work on streams."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +23,31 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+@cache
+def built_once(function: Callable[[Column], Column], column: str) -> Column:
+    """``function`` of the named column, for expressions that every micro-batch needs again.
+
+    Each node of an expression is a call into the JVM, so a large one takes longer to build than to
+    evaluate on a small batch.
+    """
+    return function(F.col(column))
+
+
 def with_agent(rows: DataFrame, *fields: str, **renamed: str) -> DataFrame:
     """Add fields of ``user_agent``: by their own names, or as ``column="field"``."""
-    user_agent, match = F.col("user_agent"), F.col("_agent")
     columns = dict(zip(fields, fields)) | renamed
     return (
-        with_computed(rows, _agent=TOOL_AGENT.match(user_agent))
-        .withColumns({name: agent_field(part, user_agent, match) for name, part in columns.items()})
+        with_computed(rows, _agent=built_once(TOOL_AGENT.match, "user_agent"))
+        .withColumns({name: _agent_field(part) for name, part in columns.items()})
         .drop("_agent")
     )
 
 
+@cache
+def _agent_field(name: str) -> Column:
+    return agent_field(name, F.col("user_agent"), F.col("_agent"))
+
+
 def with_legacy_agent(rows: DataFrame, *fields: str, **renamed: str) -> DataFrame:
     """Like :func:`with_agent`, by the older rules."""
     columns = dict(zip(fields, fields)) | renamed
@@ -43,10 +60,10 @@ def with_legacy_agent(rows: DataFrame, *fields: str, **renamed: str) -> DataFram
 
 def with_platform(rows: DataFrame, source: str, prefix: str = "") -> DataFrame:
     """Normalise the platform text in ``source`` into ``cpu``, ``os`` and ``os_version``."""
-    parts = with_computed(rows, _parts=platform_parts(F.col(source)))
+    parts = with_computed(rows, _parts=built_once(platform_parts, source))
     fields = platform_fields(F.col("_parts"), F.col("_system"))
     return (
-        with_computed(parts, _system=match_system(F.col("_parts")))
+        with_computed(parts, _system=built_once(match_system, "_parts"))
         .withColumns({prefix + name: column for name, column in fields.items()})
         .drop("_parts", "_system")
     )
@@ -54,12 +71,12 @@ def with_platform(rows: DataFrame, source: str, prefix: str = "") -> DataFrame:
 
 def with_client(rows: DataFrame) -> DataFrame:
     """Add ``client``, the canonical ``client_ip``; null if the address is invalid."""
-    return with_computed(rows, client=canonical_address(F.col("client_ip")))
+    return with_computed(rows, client=built_once(canonical_address, "client_ip"))
 
 
 def with_request_time(rows: DataFrame) -> DataFrame:
     """Add ``request_time``; null if ``timestamp`` is not a valid time."""
-    return with_computed(rows, request_time=utc_time(F.col("timestamp")))
+    return with_computed(rows, request_time=built_once(utc_time, "timestamp"))
 
 
 def timed(rows: DataFrame) -> DataFrame:

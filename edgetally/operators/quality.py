@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.json_text import json_members, json_string, json_type
+from edgetally.functions.json_text import json_members, json_string, json_type, without_nesting
 from edgetally.functions.line_layout import outline
 from edgetally.functions.text import empty_if_null
 from edgetally.functions.times import DAY, HOUR, utc_day
@@ -38,7 +38,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """
     members, is_first = F.col("members"), F.zeroifnull("position") == 0
     outlines = lines.groupBy(outline(F.col("line")).alias("outline")).count()
-    objects = with_computed(outlines, members=json_members(F.col("outline")))
+    objects = with_computed(outlines, flat=without_nesting(F.col("outline")))
+    objects = with_computed(objects, members=json_members(F.col("flat")))
     month = empty_if_null(F.substring(json_string(members["timestamp"]), 1, 7))
     # A line is counted towards its month at its first member, or as a row without member.
     counts = checkpoint(

@@ -39,6 +39,11 @@ NOT_JSON = [
     SOUND[:-1] + ",}",
     SOUND[:-1] + ',"tls":true}',
     SOUND[:-1] + ',"x":1,"\\u0078":2}',
+    SOUND[:-1] + ',"x":1,"y":{},"x":"again"}',
+    SOUND[:-1] + ',"x":{"a":[1,]}}',
+    SOUND[:-1] + ',"x":{"a" 1}}',
+    SOUND[:-1] + ',"x":[{"a":1}}}',
+    SOUND[:-1] + ',"x":01}',
     written_as("cache_lastuse", "NaN"),
     written_as("cache_lastuse", ".5"),
     written_as("cache_hits", "007"),
@@ -72,7 +77,7 @@ FAULTS = {
             "http2": ["0", '"false"'],
             "tls": ["1", '"true"'],
             "client_latitude": ["1.5"],
-            "gem": ["1", "{}"],
+            "gem": ["1", "{}", '{"a":1,"a":2}'],
         }.items()
         for text in texts
     },
@@ -83,6 +88,9 @@ ACCEPTED = [
     compact(request(client_ip=..., tls=..., client_latitude=None, client_longitude="", gem=None)),
     compact(request(request_path="/other", timestamp="", client_ip="nonsense")),
     compact(request(trace={"request_path": 1, "cache_hits": -1})),
+    compact(request(tls_servername="index.example", hops=-1.5e30, via=None, warm=True)),
+    *(written_as("trace", text) for text in ('{"a":1,"a":[{"b":"}","b":2}]}', "9" * 1200)),
+    written_as("trace", '[{"a":' * 550 + "1" + "}]" * 550),
     compact(request(client_city='"cache_hits":-0,')),
     written_as("cache_hits", "4294967295"),
     *(written_as("response_status", text) for text in ("200", "0", '"+0200"', '"65535"')),
@@ -112,6 +120,7 @@ def test_the_jobs_reject_what_validation_reports(spark):
 def test_values_do_not_depend_on_the_layout(spark, spell):
     requests = [
         request(),
+        request(request_query='a:[1]&b={"c":2}' + "1" * 400),
         request(client_city="größe 😀 $1 \x7f\u2028", request_query="", response_status=304),
         request(gem="a", version="1", platform="", tls=False, http2=True, cache_lastuse=0),
         request(tls=None, client_latitude=None, client_longitude=..., client_ip=...),
