@@ -57,8 +57,13 @@ _TRIPLE = ("cpu", "vendor", "os")
 # The bundler form used by the histograms. It may start on any line of the agent.
 _PLAIN_VERSION = r"[a-z0-9.]+"
 _ID = r" [a-f0-9]++(?: .|$)"
+# All starts in front of one hyphen go on in the same way, so after one has failed the search skips
+# to that hyphen. Trying each of them would take quadratic time.
+_START = rf"bundler/{_PLAIN_VERSION} rubygems/{_PLAIN_VERSION} ruby/{_PLAIN_VERSION} \("
+_EARLIER_LINES = rf"(?>(?:{_START}[^-]*+)?+.*\n)*?"
 HISTOGRAM_AGENT = NamedGroups(
-    rf"(?m)(?s:.*?)^bundler/(?<bundler>{_PLAIN_VERSION}) rubygems/(?<rubygems>{_PLAIN_VERSION})"
+    rf"(?m){_EARLIER_LINES}"
+    rf"bundler/(?<bundler>{_PLAIN_VERSION}) rubygems/(?<rubygems>{_PLAIN_VERSION})"
     rf" ruby/(?<ruby>{_PLAIN_VERSION}) \((?<triple>[^-]+-[^-]+-.+)\) command/"
     rf"(?=(?>.*?(?={_ID}|\) command/)){_ID})"
     rf"(?<command>.*?) (?:jruby/(?<jruby>{_PLAIN_VERSION}) )?"

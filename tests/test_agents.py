@@ -190,6 +190,7 @@ def test_hostile_agents_take_linear_time(spark):
         for piece in pieces
         for end in ("", "\n", f" {RUN}", f"\n {RUN}")
     ]
+    hostile += [f"bundler/1 rubygems/1 ruby/1 ({end}" * 50_000 for end in ("\n", "a-\n", "-\n")]
     table = agent_table(spark, hostile).repartition(8)
     started = time.monotonic()
     for result in (
