@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgetally import folders
 from edgetally.functions.json_text import json_object
 from edgetally.operators.decode import ORIGIN
 from edgetally.operators.export import DOCUMENT_SCHEMA, export_lines, flatten_documents
@@ -12,19 +13,30 @@ from edgetally.sinks.tables import disposition, save_table
 def run_export(
     lines: DataFrame, name_lines: DataFrame, path: str, *, gzip: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Write downloads to ``kind=accepted`` and faulty lines to ``kind=quarantine`` in one pass.
+    """Write the downloads to ``path``, and the faulty lines to :func:`quarantine_path`.
 
-    Returns the written downloads with the user agent spread over flat columns.
+    Faulty lines hold addresses, so they never lie under ``path``. One pass writes both kinds into
+    the quarantine, and the downloads are then moved out. Returns the written downloads with the
+    user agent spread over flat columns.
     """
+    spark, quarantine = lines.sparkSession, quarantine_path(path)
+    if folders.exists(spark, path):
+        raise FileExistsError(path)
     text = F.coalesce("json_line", json_object(*ORIGIN, "fault", "line"))
     (
         export_lines(lines, name_lines, strict=strict)
         .select(disposition("fault").alias("kind"), text)
         .write.partitionBy("kind")
-        .text(path, compression="gzip" if gzip else None)
+        .text(quarantine, compression="gzip" if gzip else None)
     )
-    written = lines.sparkSession.read.schema(f"{DOCUMENT_SCHEMA}, kind string").json(path)
-    return flatten_documents(written.where("kind = 'accepted'"))
+    folders.create_folder(spark, f"{quarantine}/kind=accepted")
+    folders.move(spark, f"{quarantine}/kind=accepted", path)
+    return flatten_documents(spark.read.schema(DOCUMENT_SCHEMA).json(path))
+
+
+def quarantine_path(export_path: str) -> str:
+    """The folder beside an export that holds its faulty lines."""
+    return f"{export_path.rstrip('/')}-quarantine"
 
 
 def run_traced_export(lines: DataFrame, name_lines: DataFrame, folder: str) -> DataFrame:

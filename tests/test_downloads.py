@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from edgetally.jobs.export import run_export, run_traced_export
+from edgetally.jobs.export import quarantine_path, run_export, run_traced_export
 from edgetally.jobs.names import check_names, run_name_refresh
 from edgetally.operators.downloads import downloads
 from edgetally.operators.export import DOCUMENT_SCHEMA, flatten_documents
@@ -139,10 +139,11 @@ def test_export_is_compressed_and_free_of_addresses(spark, tmp_path):
     names = name_lines(spark, NAMES)
     result = run_export(line_table(spark, lines), names, f"{tmp_path}/out", gzip=True)
     assert rows(result, "gem", "ua_cpu", "ua_os") == [("a", "x86_64", "linux")] * 2
-    files = (tmp_path / "out" / "kind=accepted").glob("*.gz")
+    files = (path for path in (tmp_path / "out").rglob("*") if path.suffix != ".crc")
     text = b"".join(gzip.decompress(path.read_bytes()) for path in files).decode()
+    assert spark.read.json(f"{tmp_path}/out").count() == 2
     assert text.count("\n") == 2 and "192.0.2.1" not in text and "command/" not in text
-    quarantine = spark.read.json(f"{tmp_path}/out/kind=quarantine")
+    quarantine = spark.read.json(quarantine_path(f"{tmp_path}/out"))
     assert rows(quarantine, "line_no", "fault") == [(5, "unknown"), (6, "not_json")]
 
 
