@@ -1,12 +1,19 @@
 """Separate real demand from traffic that inflates a package's download count.
 
-Four kinds of download are taken off a gem's day, in this order:
+A sudden rise proves nothing, as packages do become popular overnight. What gives a campaign away is
+how it downloads. A real installation consults the index and fetches several packages. A download is
+*narrow* if its installation (address and agent) fetched no other package that day, or nothing but
+packages. Four kinds of download are taken off a gem's day, in this order:
 
 * ``automated``: not made by a package tool, as by mirrors, scanners and scripts
-* ``repeated``: the same installation (address and agent) fetches the same release again
-* ``coordinated``: identical agents on more than a few addresses of one network fetch it
-* ``burst``: what is left far exceeds the gem's share of traffic both in the week before and in the
-  week after. Growth that lasts is no burst, and the first and last day of the data are not judged.
+* ``repeated``: the same installation fetches the same release again
+* ``coordinated``: identical agents on more than a few addresses of one network fetch it, or narrow
+  downloads, from anywhere, far exceed what is usual on two or more days in a row
+* ``burst``: narrow downloads do so on a single day
+
+What is usual is the gem's median over four weeks, which a campaign of under two weeks cannot move,
+or else what the gem's other downloads of the day would bring along. So every day is judged, the
+newest too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,91 +21,119 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.addresses import ANONYMOUS, network
 from edgetally.functions.agents import is_package_tool
+from edgetally.functions.requests import is_package_path
 from edgetally.functions.times import utc_day
 from edgetally.operators.enrich import timed, with_client
 from edgetally.operators.joins import left_lookup
-from edgetally.workspace import checkpoint
+from edgetally.workspace import checkpoint, materialize
 
 _COUNTS = ("downloads", "automated", "repeated", "coordinated")
-_SIDES = {"before": (-7, -1), "after": (1, 7)}
+_BASELINE_DAYS = 29
 
 
 def corrected_downloads(
-    downloads: DataFrame, addresses_per_network: int = 3, deviations: float = 6, minimum: int = 10
+    downloads: DataFrame,
+    logs: DataFrame,
+    addresses_per_network: int = 3,
+    deviations: float = 4,
+    minimum: int = 10,
 ) -> DataFrame:
     """Per gem and day, the downloads of each kind and the ``corrected_downloads`` that remain.
 
-    A day is ``inflated`` if at least ``minimum`` and more than half of its downloads are taken off.
+    ``downloads`` are the resolved downloads among ``logs``. A day is ``inflated`` if at least
+    ``minimum`` and more than half of its downloads are taken off.
     """
-    daily = checkpoint(_discount_sources(downloads, addresses_per_network))
-    plausible, expected = F.col("plausible"), F.col("expected")
-    bursts = plausible > 2 * expected + deviations * F.sqrt(expected) + minimum
-    removed = F.col("downloads") - F.col("corrected_downloads")
+    fetches = materialize(_with_visit(downloads, "gem", "version", "platform"))
+    other_requests = _with_visit(logs.where(~is_package_path(F.col("request_path"))))
+    fetches = left_lookup(fetches, materialize(_narrow_visits(fetches, other_requests)), "visit")
+    daily = checkpoint(_discount_sources(fetches, addresses_per_network))
+
+    narrow, usual, excess = F.col("narrow"), F.col("usual"), F.col("excess")
+    unusual = narrow > 2 * usual + deviations * F.sqrt(usual) + minimum
+    around = Window.partitionBy("gem").orderBy(F.unix_date("day")).rangeBetween(-1, 1)
+    removed = sum(map(F.col, (*_COUNTS[1:], "burst")))
     return (
-        _with_expected(daily)
-        .withColumn("burst", F.when(bursts, plausible - F.ceil(expected)).otherwise(0))
-        .withColumn("corrected_downloads", plausible - F.col("burst"))
+        _with_usual(daily)
+        .withColumn("excess", F.when(unusual, narrow - F.ceil(usual)).otherwise(0))
+        .withColumn("burst", F.when(F.sum(excess).over(around) > excess, 0).otherwise(excess))
+        .withColumn("coordinated", F.col("coordinated") + excess - F.col("burst"))
+        .withColumn("corrected_downloads", F.col("downloads") - removed)
         .withColumn("inflated", (removed >= minimum) & (2 * removed > F.col("downloads")))
         .select("gem", "day", *_COUNTS, "burst", "corrected_downloads", "inflated")
     )
 
 
-def _discount_sources(downloads: DataFrame, addresses_per_network: int) -> DataFrame:
-    user_agent, count = F.col("user_agent"), F.col("downloads")
-    client = F.nullif("client", F.lit(ANONYMOUS))
+def _with_visit(requests: DataFrame, *keep: str) -> DataFrame:
+    """A ``visit`` is an installation's day. It is null without a usable address or package tool."""
+    user_agent, client = F.col("user_agent"), F.nullif("client", F.lit(ANONYMOUS))
     without_id = F.regexp_replace(user_agent, r" [0-9a-f]{16}(?= |\z)", "")
-    installation = F.when(is_package_tool(user_agent), without_id)
-    sources = (
-        with_client(timed(downloads))
-        .groupBy(
-            "gem",
-            "version",
-            "platform",
-            utc_day("request_time").alias("day"),
-            installation.alias("tool"),
-            network(client).alias("network"),
-        )
-        .agg(F.count("*").alias("downloads"), F.count_distinct(client).alias("addresses"))
+    rows = with_client(timed(requests)).select(
+        *keep,
+        utc_day("request_time").alias("day"),
+        client.alias("client"),
+        F.when(is_package_tool(user_agent), F.xxhash64(without_id)).alias("tool"),
+    )
+    traceable = F.col("client").isNotNull() & F.col("tool").isNotNull()
+    return rows.withColumn("visit", F.when(traceable, F.xxhash64("day", "client", "tool")))
+
+
+def _narrow_visits(fetches: DataFrame, other_requests: DataFrame) -> DataFrame:
+    narrow = (F.min("gem") == F.max("gem")) | (F.count("gem") == F.count("*"))
+    return (
+        fetches.select("visit", F.xxhash64("gem").alias("gem"))
+        .unionByName(other_requests.select("visit"), allowMissingColumns=True)
+        .groupBy("visit")
+        .agg(narrow.alias("narrow"))
+        .where("narrow AND visit IS NOT NULL")
+    )
+
+
+def _discount_sources(fetches: DataFrame, addresses_per_network: int) -> DataFrame:
+    """Per gem and day, the first three kinds and how many of the others are narrow and broad."""
+    client, count, addresses = F.col("client"), F.col("downloads"), F.col("addresses")
+    sources = fetches.groupBy(
+        "gem", "version", "platform", "day", "tool", network(client).alias("network")
+    ).agg(
+        F.count("*").alias("downloads"),
+        F.count_distinct(client).alias("addresses"),
+        F.count("narrow").alias("narrow"),
     )
     # Without a usable address, nothing shows that two downloads had the same source.
     traceable = F.col("tool").isNotNull() & F.col("network").isNotNull()
-    addresses = F.col("addresses")
+    credited = F.least(addresses, F.lit(addresses_per_network))
     kinds = {
         "automated": F.when(F.col("tool").isNull(), count),
         "repeated": F.when(traceable, count - addresses),
-        "coordinated": F.when(traceable, F.greatest(F.lit(0), addresses - addresses_per_network)),
+        "coordinated": F.when(traceable, addresses - credited),
+        "narrow": F.least("narrow", credited),
     }
     return (
         sources.withColumns(kinds)
         .groupBy("gem", "day")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
-        .withColumn("plausible", F.expr("downloads - automated - repeated - coordinated"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "narrow")))
+        .withColumn("broad", F.expr("downloads - automated - repeated - coordinated - narrow"))
     )
 
 
-def _with_expected(daily: DataFrame) -> DataFrame:
-    """Add what a gem would get at the higher of its shares in the weeks before and after."""
-    offset, traffic = F.col("offset"), F.col("traffic")
+def _with_usual(daily: DataFrame) -> DataFrame:
+    """Add how many narrow downloads would be no surprise.
 
-    def traffic_at(first: int, last: int) -> Column:
-        return F.sum(F.when(offset.between(first, last), traffic))
+    The four weeks end with the day itself. Near the start of the data they are its first four.
+    """
+    today = F.unix_date("day")
+    busy_ratio = F.when(F.col("broad") >= 10, F.col("narrow") / F.col("broad"))
+    first, last, ratio = daily.agg(
+        F.min(today), F.max(today), F.percentile(F.round(busy_ratio, 2), 0.5)
+    ).first()
+    days = 1 if first is None else min(_BASELINE_DAYS, last - first + 1)
+    start = F.greatest(today - days + 1, F.lit(first))
 
-    registry = (
-        daily.groupBy("day")
-        .agg(F.sum("plausible").alias("traffic"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-7), F.lit(7))))
-        .groupBy(F.date_sub("day", offset).alias("day"))
-        .agg(
-            traffic_at(0, 0).alias("traffic"),
-            *(traffic_at(*span).alias(side) for side, span in _SIDES.items()),
-        )
-    )
-    of_gem = Window.partitionBy("gem").orderBy(F.unix_date("day"))
-    shares = (
-        F.zeroifnull(F.sum("plausible").over(of_gem.rangeBetween(*span))) / F.col(side)
-        for side, span in _SIDES.items()
-    )
-    comparable = (F.col("before") > 0) & (F.col("after") > 0)
-    return left_lookup(daily, registry, "day").withColumn(
-        "expected", F.when(comparable, F.greatest(*shares) * traffic)
-    )
+    def in_period(entry: Column) -> Column:
+        return entry["today"].between(start, start + days - 1)
+
+    nearby = Window.partitionBy("gem").orderBy(today).rangeBetween(1 - days, days - 1)
+    history = F.collect_list(F.struct(today.alias("today"), "narrow")).over(nearby)
+    # Days without a row had no download, and would follow the others in this order.
+    descending = F.sort_array(F.filter("history", in_period)["narrow"], asc=False)
+    usual = F.greatest(F.get(descending, days // 2), F.col("broad") * (ratio or 0.0))
+    return daily.withColumn("history", history).withColumn("usual", usual).drop("history")

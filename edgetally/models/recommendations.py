@@ -25,8 +25,11 @@ _PRIOR_BASKETS = 2
 _SCORE_TYPE = "decimal(7, 6)"
 
 
-def association_rules(downloads: DataFrame, min_confidence: float = 0.1) -> DataFrame:
-    """The ``confidence`` that a command which installs ``gem`` also installs ``related``."""
+def association_rules(downloads: DataFrame, min_confidence: float = 0) -> DataFrame:
+    """The ``confidence`` that a command which installs ``gem`` also installs ``related``.
+
+    By default every rule is kept. ``min_confidence`` trades the weak ones for faster scoring.
+    """
     directions = (
         F.struct(
             F.col(f"gem_{given}").alias("gem"),
@@ -77,7 +80,9 @@ def recommend(
     )
 
 
-def backtest(downloads: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+def backtest(
+    downloads: DataFrame, cutoff: datetime, folder: str, min_confidence: float = 0
+) -> DataFrame:
     """Recommend from the downloads before ``cutoff``; ``hit`` says if the client later took it.
 
     The hits are reported beside those of recommending by popularity alone.
@@ -87,7 +92,8 @@ def backtest(downloads: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     visits = materialize(visits)
     owned = materialize(visits.where("training").select("client", "gem").distinct())
     wanted = visits.where("NOT training").selectExpr("client", "gem", "true AS hit").distinct()
-    rules = save_table(association_rules(visits.where("training")), f"{folder}/rules")
+    rules = association_rules(visits.where("training"), min_confidence)
+    rules = save_table(rules, f"{folder}/rules")
     chart = popularity_chart(owned)
 
     recommended = recommend(owned, chart, rules).join(wanted, ["client", "gem"], "left")

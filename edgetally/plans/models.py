@@ -41,7 +41,8 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inflated_download_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's daily downloads with automated and coordinated traffic taken off."""
-    return inflation.corrected_downloads(_downloads(spark, data_dir))
+    logs = read_table(spark, data_dir, "access_logs")
+    return inflation.corrected_downloads(_downloads(spark, data_dir), logs)
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:

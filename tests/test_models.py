@@ -176,7 +176,8 @@ def test_each_kind_of_inflation_is_taken_off_but_lasting_growth_is_not(spark):
     logs += [row for day in range(8, 16) for row in fetches("rising", day, 60)]
     logs += fetches("scraped", 8, 60, user_agent="curl/8.1") + fetches("looped", 8, 60, "10.0.0.1")
     logs += fetches("farmed", 8, 60, "10.0.0.{}") + fetches("hyped", 8, 60)
-    result = corrected_downloads(downloads_of(spark, logs)).where("corrected_downloads < downloads")
+    result = corrected_downloads(downloads_of(spark, logs), log_table(spark, logs))
+    result = result.where("corrected_downloads < downloads")
     kinds = ("automated", "repeated", "coordinated", "burst", "corrected_downloads")
     assert rows(result, "gem", *kinds, "inflated") == [
         ("farmed", 0, 0, 57, 0, 3, True),
@@ -184,3 +185,32 @@ def test_each_kind_of_inflation_is_taken_off_but_lasting_growth_is_not(spark):
         ("looped", 0, 59, 0, 0, 1, True),
         ("scraped", 60, 0, 0, 0, 0, True),
     ]
+
+
+def test_campaigns_are_told_from_real_demand_by_how_they_download(spark):
+    def visits(gems, day, count, address, index=True):
+        for n in range(count):
+            seen = {"timestamp": noon(day), "client_ip": address.format(day=day, n=n)}
+            seen["user_agent"] = bundler_agent(f"3.3.{n}", run=n)
+            yield from (download(f"{gem}-1", **seen) for gem in gems)
+            yield from [request(**seen)] * index
+
+    logs = [*visits(["core", "viral"], 30, 300, "11.{day}.{n}.1")]
+    logs += visits(["newest"], 30, 200, "12.{day}.{n}.1")
+    for day in range(1, 31):
+        logs += visits(["core", "target"], day, 20, "13.0.{n}.1")
+        logs += visits(["core", "internal"], day, 200 if day == 9 else 30, "198.51.100.1")
+        logs += visits(["core", "growing"], day, 3 * day, "14.{day}.{n}.1")
+        logs += visits(["standalone"], day, 40, "15.{day}.{n}.1")
+    for day in range(10, 17):
+        logs += visits(["target"], day, 250, "16.{day}.{n}.1")
+    for day in (1, 2):
+        logs += visits(["ring1", "ring2"], day, 50, "17.0.{n}.1", index=False)
+
+    result = corrected_downloads(downloads_of(spark, logs), log_table(spark, logs))
+    columns = ("gem", "dayofmonth(day)", "coordinated", "burst", "corrected_downloads", "inflated")
+    assert rows(result.where("corrected_downloads < downloads").selectExpr(*columns)) == [
+        ("newest", 30, 0, 200, 0, True),
+        *((gem, day, 50, 0, 0, True) for gem in ("ring1", "ring2") for day in (1, 2)),
+        *(("target", day, 250, 0, 20, True) for day in range(10, 17)),
+    ]
