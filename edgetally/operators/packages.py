@@ -18,6 +18,7 @@ from edgetally.functions.text import distinct_items, empty_if_null
 from edgetally.functions.times import utc_day, utc_week
 from edgetally.operators.adoption import declares_ci, with_family_and_cpu
 from edgetally.operators.enrich import timed, with_agent, with_client
+from edgetally.operators.joins import inner_lookup
 from edgetally.workspace import checkpoint
 
 _RUBY_SERIES = r"\A([0-9]{1,9})\.([0-9]{1,9})(?![0-9])"
@@ -61,11 +62,17 @@ def weekly_chart(downloads: DataFrame, places: int = 20) -> DataFrame:
 
     week_before = weekly.withColumn("week", F.date_add("week", 7))
     standing = F.struct((-F.col("downloads")).alias("fewer"), "gem")
-    returning = week_before.join(top, ["week", "gem"], "semi").select("week", standing.alias("own"))
+    returning = (
+        week_before.join(top, ["week", "gem"], "semi")
+        .groupBy("week")
+        .agg(F.collect_list(standing).alias("returning"))
+    )
+    # Each gem gives a row only for the few of the week's top that it was not behind.
+    not_ahead = F.filter("returning", lambda own: standing <= own)["gem"]
     previous = (
-        week_before.join(returning, "week")
-        .where(standing <= F.col("own"))
-        .groupBy("week", F.col("own.gem").alias("gem"))
+        inner_lookup(week_before, checkpoint(returning), "week")
+        .select("week", F.explode(not_ahead).alias("gem"))
+        .groupBy("week", "gem")
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
     return top.join(previous, ["week", "gem"], "left").select(

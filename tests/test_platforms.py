@@ -5,7 +5,7 @@ from edgetally.functions.platforms import platform_family, render_platform
 from edgetally.operators.enrich import with_platform
 from tests.support import frame, rows
 
-# Platform names that package tools are known to send: text, cpu, os and version; "-" is none.
+# Compatibility cases, not all of which any tool sends: text, cpu, os and version; "-" is none.
 KNOWN = """
 amd64-freebsd6 amd64 freebsd 6
 java - java -
