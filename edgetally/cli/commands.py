@@ -9,13 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from edgetally.functions.keys import LOG_PREFIX
 from edgetally.jobs import (
     adhoc,
     archive,
+    download_store,
     export,
     incremental,
     names,
-    objects,
+    object_exports,
+    object_stats,
     sampling,
     stats,
     validation,
@@ -25,6 +28,7 @@ from edgetally.plans.catalog import all_plans
 from edgetally.sinks.run_folder import RunFolder
 from edgetally.sources import log_files
 from edgetally.sources.catalog import register_log_table
+from edgetally.sources.listing import list_objects
 from edgetally.sources.log_rows import read_log_rows, stream_log_rows
 from edgetally.sources.name_table import read_name_csv
 from edgetally.sources.notifications import read_notifications, stream_notifications
@@ -33,8 +37,8 @@ from edgetally.workspace import materialize
 
 Action = Callable[[SparkSession, Namespace], None]
 
-_SHOWN_ROWS = 200
-_PER_OBJECT = "notifications --logs --destination --state"
+_PER_OBJECT = "--logs --destination --state"
+_NOTIFIED = f"notifications {_PER_OBJECT} --by-bucket --allow-backfill --every --strict"
 _SAMPLED = "location --format --table --output --rate --seed"
 _LOADED = "location --format --state"
 _WATCHED = "inbox --format --state --every"
@@ -72,7 +76,7 @@ def count_clients(spark: SparkSession, args: Namespace) -> None:
 
 @command("export", "paths --names --output --gzip --strict --salvage")
 def export_downloads(spark: SparkSession, args: Namespace) -> None:
-    """Write one enriched JSON line per package download."""
+    """Write one enriched JSON line per package download; faulty lines go to OUTPUT-quarantine."""
     lines, name_lines = _lines(spark, args), _name_lines(spark, args)
     export.run_export(lines, name_lines, args.output, gzip=args.gzip, strict=args.strict)
 
@@ -95,7 +99,7 @@ def decode_lines(spark: SparkSession, args: Namespace) -> None:
     validation.run_decoding(_lines(spark, args), args.output, strict=args.strict)
 
 
-@command("notified-stats", f"{_PER_OBJECT} --allow-backfill --every --strict")
+@command("notified-stats", _NOTIFIED)
 def publish_announced_stats(spark: SparkSession, args: Namespace) -> None:
     """Store a statistics document for each announced log object."""
     writer = notified.object_stats(
@@ -104,12 +108,13 @@ def publish_announced_stats(spark: SparkSession, args: Namespace) -> None:
         RunFolder(spark, args.state),
         args.destination,
         allow_backfill=args.allow_backfill,
+        by_bucket=args.by_bucket,
         strict=args.strict,
     )
     _run_stream(writer, args)
 
 
-@command("notified-export", f"{_PER_OBJECT} --names --allow-backfill --every --strict")
+@command("notified-export", f"{_NOTIFIED} --names")
 def export_announced(spark: SparkSession, args: Namespace) -> None:
     """Store a compressed download export for each announced log object."""
     writer = notified.object_exports(
@@ -119,22 +124,51 @@ def export_announced(spark: SparkSession, args: Namespace) -> None:
         RunFolder(spark, args.state),
         args.destination,
         allow_backfill=args.allow_backfill,
+        by_bucket=args.by_bucket,
         strict=args.strict,
     )
     _run_stream(writer, args)
 
 
-@command("backfill", f"{_PER_OBJECT} --names")
+@command("retry-stats", f"{_PER_OBJECT} --by-bucket --output --strict")
+def retry_stats(spark: SparkSession, args: Namespace) -> None:
+    """Catch up on the objects that notified-stats could not read, and list those that remain."""
+    folder = RunFolder(spark, args.state)
+    object_stats.retry_object_stats(
+        folder,
+        partial(log_files.read_object_lines, root=args.logs),
+        args.destination,
+        by_bucket=args.by_bucket,
+        strict=args.strict,
+    )
+    object_stats.unreadable_objects(folder).write.csv(args.output, header=True)
+
+
+@command("retry-export", f"{_PER_OBJECT} --by-bucket --names --output")
+def retry_export(spark: SparkSession, args: Namespace) -> None:
+    """Attempt the failed exports of notified-export again, and list those that still fail."""
+    folder = RunFolder(spark, args.state)
+    object_exports.retry_exports(
+        folder,
+        partial(log_files.read_object_lines, root=args.logs),
+        _name_lines(spark, args),
+        args.destination,
+        by_bucket=args.by_bucket,
+    )
+    _list_failures(object_exports.export_outcomes(folder), args)
+
+
+@command("backfill", f"notifications {_PER_OBJECT} --names --output")
 def export_restored(spark: SparkSession, args: Namespace) -> None:
-    """Export the downloads of the objects restored from the archive, and show those that failed."""
-    outcomes = objects.run_backfill(
+    """Export the downloads of the objects restored from the archive, and list those that failed."""
+    outcomes = object_exports.run_backfill(
         read_notifications(spark, args.notifications),
         partial(log_files.read_object_lines, root=args.logs),
         _name_lines(spark, args),
         RunFolder(spark, args.state),
         args.destination,
     )
-    _show(outcomes.where("status = 'failed'").select("object_key", "first_fatal_line"))
+    _list_failures(outcomes, args)
 
 
 @command("manifest", "notifications --output --strict")
@@ -208,6 +242,12 @@ def load_counters(spark: SparkSession, args: Namespace) -> None:
     incremental.load_download_counters(folder, _rows(spark, args), _name_lines(spark, args))
 
 
+@command("load-downloads", "exports --state")
+def load_downloads(spark: SparkSession, args: Namespace) -> None:
+    """Add the incremental and backfill exports of logs that are new to the download table."""
+    download_store.load_downloads(RunFolder(spark, args.state), args.exports)
+
+
 @command("check-names", "location --format --names --output --strict")
 def check_names(spark: SparkSession, args: Namespace) -> None:
     """List the download names that break or drop out of the export."""
@@ -242,17 +282,25 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     adhoc.run_sql(spark, args.location, args.statement, args.output, args.table)
 
 
-@command("inventory", "bucket --state")
+@command("list", "bucket --prefix --state --output")
+def list_store(spark: SparkSession, args: Namespace) -> None:
+    """Write every stored object's key, size and time as a Parquet table; resumable."""
+    listing = list_objects(spark, args.bucket, args.prefix, RunFolder(spark, args.state))
+    listing.write.parquet(args.output)
+
+
+@command("inventory", "bucket --state --output")
 def take_inventory(spark: SparkSession, args: Namespace) -> None:
-    """Show the stored logs and bytes per month, and list the keys to restore."""
-    listing, folder = log_files.list_objects(spark, args.bucket), RunFolder(spark, args.state)
-    _show(archive.plan_restore(listing, folder).orderBy("kind", "year", "month"))
+    """Count the stored logs and bytes per month, and list the keys to restore."""
+    listing, folder = list_objects(spark, args.bucket, LOG_PREFIX), RunFolder(spark, args.state)
+    months = archive.plan_restore(listing, folder).orderBy("kind", "year", "month")
+    months.write.csv(args.output, header=True)
 
 
 @command("missing-stats", "bucket --output")
 def list_missing_stats(spark: SparkSession, args: Namespace) -> None:
     """List the logs whose statistics document is missing or older than the log."""
-    behind = inventory.logs_without_stats(log_files.list_objects(spark, args.bucket))
+    behind = inventory.logs_without_stats(list_objects(spark, args.bucket))
     behind.write.csv(args.output, header=True)
 
 
@@ -260,7 +308,7 @@ def list_missing_stats(spark: SparkSession, args: Namespace) -> None:
 def sample_files(spark: SparkSession, args: Namespace) -> None:
     """Pick one random log file on each of a number of evenly spaced dates."""
     run_date = args.run_date or datetime.now(timezone.utc).date()
-    listing = log_files.list_objects(spark, args.bucket)
+    listing = list_objects(spark, args.bucket, LOG_PREFIX)
     chosen = inventory.sample_by_date(listing, args.start, run_date, args.samples, args.seed)
     chosen.orderBy("log_date").write.csv(args.output, header=True)
 
@@ -294,5 +342,6 @@ def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _list_failures(outcomes: DataFrame, args: Namespace) -> None:
+    failed = outcomes.where("status = 'failed'").select("object_key", "reason", "first_fatal_line")
+    failed.write.csv(args.output, header=True)

@@ -13,6 +13,7 @@ OPTIONS = {
     "inbox": {"help": "folder in which log files arrive"},
     "notifications": {"help": "folder of JSON lines with delivery_id, received_at and payload"},
     "bucket": {"help": "root of the log bucket"},
+    "exports": {"help": "root under which the per-object exports were written"},
     "location": {"help": "folder of log rows"},
     "statement": {"help": "SQL text"},
     "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "see the command 'plans'"},
@@ -27,6 +28,8 @@ OPTIONS = {
     "--unknown": _SWITCH | {"help": "report unrecognised user agents instead"},
     "--gzip": _SWITCH | {"help": "compress the output"},
     "--allow-backfill": _SWITCH | {"help": "also process restored objects"},
+    "--by-bucket": _SWITCH | {"help": "--logs is a store, such as s3a://, of the buckets named"},
+    "--prefix": {"default": "", "help": "only the keys that start with this"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; default: catch up"},
     "--format": {"default": "json", "choices": ("json", "parquet"), "help": "format of the rows"},
     "--table": {"default": "access_logs", "help": "name of the table (default: %(default)s)"},

@@ -20,7 +20,12 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` with scheme and absolute path, which mean the same on every machine."""
+    """``location`` with scheme and absolute path, which mean the same on every machine.
+
+    A bare scheme such as ``s3a://`` stands for all buckets of a store, and is left as it is.
+    """
+    if location.endswith("://"):
+        return location
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toString()
 

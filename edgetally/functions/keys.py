@@ -17,6 +17,17 @@ def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
 
+def in_bucket(bucket: Column, key: Column) -> Column:
+    """An object's path in a store of many buckets. No real bucket's name needs the escaping."""
+    return F.concat(F.url_encode(bucket), F.lit("/"), key)
+
+
+def bucket_and_key(path: Column) -> tuple[Column, Column]:
+    """Undo :func:`in_bucket`."""
+    parts = F.split(path, "/", 2)
+    return F.url_decode(parts[0]), parts[1]
+
+
 def object_start(key: Column) -> Column:
     """The start of the period that a log object covers, from its file name; null if it has none."""
     return utc_time(F.substring(file_name(key), 1, 19), separator="T")

@@ -1,6 +1,8 @@
 """Free-form SQL against the logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType, VariantType
 
 from edgetally.sources.catalog import register_log_table
 from edgetally.workspace import checkpoint
@@ -17,11 +19,20 @@ def run_sql(
 ) -> DataFrame:
     """Register the JSON lines under ``location``, run ``statement`` and write its result as CSV.
 
-    The statement may name the table directly or as ``IDENTIFIER(:logs)``.
+    The statement may name the table directly or as ``IDENTIFIER(:logs)``. Arrays, maps, structs
+    and variants are written as JSON.
     """
     register_log_table(spark, table, location)
     result = checkpoint(spark.sql(statement, {"logs": table}))
-    result.write.csv(
+    numbered = result.toDF(*(f"c{number}" for number in range(len(result.columns))))
+    cells = (_as_cell(F.col(field.name), field.dataType) for field in numbered.schema)
+    numbered.select(*cells).toDF(*result.columns).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return result
+
+
+def _as_cell(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (ArrayType, MapType, StructType, VariantType)):
+        return F.to_json(value)
+    return value.cast("string") if isinstance(kind, NullType) else value

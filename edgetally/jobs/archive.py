@@ -32,4 +32,4 @@ def restore_files(files: DataFrame, folder: str) -> DataFrame:
     key = F.col("object_key")
     name = F.concat_ws(".", F.sha2(key, 256), F.lit("log"), F.when(key.endswith("gz"), "gz"))
     write_files(files.withColumn("object_key", name), folder)
-    return read_object_lines(files.withColumn("file", name), folder, whole=True, stored_as="file")
+    return read_object_lines(files.withColumn("file", name), folder, stored_as="file")

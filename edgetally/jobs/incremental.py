@@ -20,7 +20,7 @@ from edgetally.sinks.run_folder import Run, RunFolder, Table
 from edgetally.sinks.tables import as_folder_names, from_folder_names
 from edgetally.workspace import cached
 
-LOADED_OBJECTS = Table("loaded_objects", "object_key string")
+LOADED_OBJECTS = Table("loaded_objects", "object_key string", key=("object_key",))
 REQUESTS = Table(
     "requests",
     ddl(REQUEST_COLUMNS | dict.fromkeys((*LEGACY_FIELDS, "object_key", *DATE_COLUMNS), "string")),
@@ -30,6 +30,7 @@ DAILY_CLIENTS = Table(
     "daily_clients",
     "day string, field string, value string, client string, date string",
     partition_by=("date",),
+    key=("day", "field", "value", "client", "date"),
 )
 DAILY_STATS = Table(
     "daily_stats",
@@ -97,7 +98,7 @@ def merge_daily_stats(run: Run, requests: DataFrame) -> None:
     with cached(client_totals(requests, "day").withColumn("date", _date_folder())) as totals:
         touched = [row.date for row in totals.select("date").distinct().collect()]
         known = run.folder.read(DAILY_CLIENTS, touched)
-        run.write(DAILY_CLIENTS, totals.join(known, [*_STATS_KEY, "client"], "anti"))
+        run.write(DAILY_CLIENTS, totals.join(known, [*_STATS_KEY, "client"], "anti"), touched)
         newcomers = run.written(DAILY_CLIENTS, touched).withColumn("unique_clients", F.lit(1))
         merged = (
             run.folder.read(DAILY_STATS, touched)

@@ -5,13 +5,14 @@ that: faults are reported by line number, one damaged file must not fail the res
 has to appear under a key of its own. These helpers stream one object at a time.
 """
 
+import errno
 import gzip
-import hashlib
 import posixpath
 import sys
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
 
@@ -21,14 +22,19 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 _BLOCK_BYTES = 1 << 20
-_MAX_NAME_BYTES = 255
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# How a file system says that a name is too long, or that it is wanted for a file and a folder.
+_BAD_PATH = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 DAMAGED = (gzip.BadGzipFile, EOFError, zlib.error)
 
 
+class UnstorableKey(ValueError):
+    """The store cannot hold an object under exactly this key."""
+
+
 class Bucket:
-    """The objects under a qualified root such as ``s3a://logs`` or ``file:/data/logs``."""
+    """The objects under a qualified root such as ``s3a://logs``, ``s3a://`` or ``file:/data``."""
 
     def __init__(self, root: str):
         scheme, _, rest = root.partition(":")
@@ -39,8 +45,19 @@ class Bucket:
             self._system, self._root = fs.FileSystem.from_uri(uri)
 
     def size(self, key: str) -> int | None:
-        """The stored bytes of an object; ``None`` if there is none."""
-        return self._system.get_file_info(self._path(key)).size
+        """The stored bytes of an object; ``None`` if there is none, or can be none."""
+        try:
+            with _refusing_bad_paths(key):
+                return self._system.get_file_info(self._path(key)).size
+        except UnstorableKey:
+            return None
+
+    def entries(self, folder: str) -> list[fs.FileInfo]:
+        """What lies directly in ``folder``, which ends in a slash, or is empty for the root."""
+        path = self._path(folder[:-1]) if folder else self._root
+        if self._system.get_file_info(path).type != fs.FileType.Directory:
+            return []
+        return self._system.get_file_info(fs.FileSelector(path))
 
     def text_blocks(self, key: str) -> Iterator[bytes]:
         """An object's text in blocks. A key that ends in ``gz`` means gzip; see ``DAMAGED``."""
@@ -52,14 +69,20 @@ class Bucket:
         path = self._path(key)
         folder = posixpath.dirname(path)
         draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-        self._system.create_dir(folder)
-        with self._system.open_output_stream(draft, compression=None) as output:
-            for part in parts:
-                output.write(part)
-        self._system.move(draft, path)
+        with _refusing_bad_paths(key):
+            if self._system.get_file_info(path).type == fs.FileType.Directory:
+                raise UnstorableKey(key)
+            self._system.create_dir(folder)
+            with self._system.open_output_stream(draft, compression=None) as output:
+                for part in parts:
+                    output.write(part)
+            self._system.move(draft, path)
 
     def _path(self, key: str) -> str:
-        return posixpath.join(self._root, *map(_safe_name, key.split("/")))
+        """Keys come from data, so one that could leave the root or mean another is refused."""
+        if "\0" in key or {"", ".", ".."}.intersection(key.split("/")):
+            raise UnstorableKey(key)
+        return posixpath.join(self._root, key)
 
 
 def split_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
@@ -103,12 +126,14 @@ def _gunzip(stored: BinaryIO) -> Iterator[bytes]:
             raise EOFError("no gzip header")
 
 
-def _safe_name(segment: str) -> str:
-    """Keys come from data, so a segment that could leave the root or be no file name is hashed."""
-    encoded = segment.encode()
-    if segment in ("", ".", "..") or "\0" in segment or len(encoded) > _MAX_NAME_BYTES:
-        return hashlib.sha256(encoded).hexdigest()
-    return segment
+@contextmanager
+def _refusing_bad_paths(key: str) -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        if error.errno not in _BAD_PATH:
+            raise
+        raise UnstorableKey(key) from error
 
 
 # Ship this module with the tasks, so executors need no installed copy of the library.

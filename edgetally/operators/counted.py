@@ -68,7 +68,13 @@ def screen_lines(lines: DataFrame, *, strict: bool = False, keep_all: bool = Fal
 
 def counted_lines(screened: DataFrame) -> DataFrame:
     """``object_key``, ``day``, ``client`` and ``STATS_FIELDS`` from :func:`screen_lines`."""
-    requests = screened.where(F.col("counted").isNotNull()).select("object_key", "counted.*")
+    requests = screened.where(F.col("counted").isNotNull())
+    return with_counted_fields(requests.select("object_key", "counted"))
+
+
+def with_counted_fields(screened: DataFrame) -> DataFrame:
+    """Replace ``counted`` by ``day``, ``client`` and ``STATS_FIELDS``, null where it is null."""
+    requests = screened.select("*", "counted.*").drop("counted")
     from_agent = (name for name in STATS_FIELDS if name in AGENT_FIELDS)
     return with_agent(requests, *from_agent).drop("user_agent")
 

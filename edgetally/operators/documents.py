@@ -6,6 +6,7 @@ writer can stream them out however large the document is.
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ def day_documents(stats: DataFrame, *by: str) -> DataFrame:
 
     Its size depends on how many different versions there are, not on the traffic.
     """
-    counts = json_object("total", F.col("unique_clients").alias("unique"))
-    text = F.concat(json_quote(F.col("value")), F.lit(":"), counts).alias("text")
 
     def members_of(field: str) -> Column:
         members = F.collect_list(F.when(F.col("field") == field, F.col("member")))
@@ -39,67 +38,91 @@ def day_documents(stats: DataFrame, *by: str) -> DataFrame:
 
     template = "{" + ",".join(f'"{name}":{{%s}}' for name in DOCUMENT_FIELDS) + "}"
     return (
-        stats.withColumn("member", F.struct("value", text))
+        stats.withColumn("member", F.struct("value", _value_member().alias("text")))
         .groupBy(*by, "day")
         .agg(F.format_string(template, *map(members_of, DOCUMENT_FIELDS)).alias("document"))
     )
 
 
 def stats_report_lines(stats: DataFrame, ran_at: str, files: Sequence[str]) -> DataFrame:
-    """The lines of ``{"ran_at": ..., "stats": {day: ...}, "files": [...]}``, one for each day."""
-    days = day_documents(stats).withColumn("last_day", stats.agg(F.max("day")).scalar())
+    """The lines of ``{"ran_at": ..., "stats": {day: ...}, "files": [...]}``, one for each value."""
     opening = f'{{"ran_at":{json.dumps(ran_at)},"stats":{{'
     closing = f'}},"files":{json.dumps(list(files), separators=(",", ":"))}}}'
-    return days.select(_day_part()).unionByName(_once(stats).select(_ends(opening, closing)))
+    report = {"key": F.lit(""), "source": F.lit("")}
+    only_document = _once(stats).withColumns(report)
+    return stats_parts(stats.withColumns(report), only_document, opening, closing)
+
 
+def stats_parts(
+    stats: DataFrame, documents: DataFrame, opening: str = "{", closing: str = "}"
+) -> DataFrame:
+    """The parts of one ``{day: ...}`` document for each ``key`` and ``source`` in ``documents``.
+
+    Each value is a part of its own, led by whatever has to close and open between the value before
+    it and itself. So no row ever holds a whole day, however many values clients make up. A document
+    may be listed several times.
+    """
+    day, field = F.col("day"), F.array_position(F.lit(list(DOCUMENT_FIELDS)), F.col("field"))
+    position = F.struct(day.isNull().alias("last"), day, field.alias("field"), "value")
+    rows = stats.unionByName(documents.select("key", "source"), allowMissingColumns=True)
+    in_order = Window.partitionBy("key").orderBy("source", "position")
+    same_source = F.lag("source").over(in_order) == F.col("source")
+    rows = (
+        rows.withColumn("position", position)
+        .withColumn("before", F.when(same_source, F.lag("position").over(in_order)))
+        .where("before.last IS NOT TRUE")
+    )
 
-def object_stats_parts(stats: DataFrame, objects: DataFrame) -> DataFrame:
-    """The fragments of one ``{day: ...}`` document for each ``object_key`` in ``objects``."""
-    last_day = F.max("day").over(Window.partitionBy("object_key"))
-    days = day_documents(stats, "object_key").withColumn("last_day", last_day)
-    ends = objects.select("object_key", _ends("{", "}"))
-    return days.select("object_key", _day_part()).unionByName(ends)
+    def fields(after: Column | int, through: Column | int) -> Column:
+        """Close the field ``after`` and open each one up to ``through``."""
+        steps = F.lit([f'}},"{name}":{{' for name in DOCUMENT_FIELDS])
+        return F.array_join(F.slice(steps, after + 1, through - after), "")
+
+    last_day, last_field = F.col("before.day"), F.col("before.field")
+    end_of_day = F.concat(fields(last_field, len(DOCUMENT_FIELDS)), F.lit("}}"))
+    new_day = F.concat(json_quote(day), F.lit(f':{{"{DOCUMENT_FIELDS[0]}":{{'), fields(1, field))
+    lead = (
+        F.when((day == last_day) & (field == last_field), ",")
+        .when(day == last_day, fields(last_field, field))
+        .otherwise(F.concat_ws(",", end_of_day, new_day))
+    )
+    body = F.when(day.isNull(), closing).otherwise(_value_member())
+    part = F.concat_ws("", F.when(last_day.isNull(), opening), lead, body)
+    return rows.select("key", "source", "position", part.alias("part"))
 
 
 def histogram_lines(histograms: DataFrame) -> DataFrame:
-    """The lines of an indented ``{field: {value: total}}`` document."""
+    """The lines of an indented ``{field: {value: total}}`` document.
+
+    Each entry looks at its neighbours in the sorted run from which the one file is written.
+    """
     field, value = F.col("field"), F.col("value")
-    bounds = (
-        histograms.groupBy("field")
-        .agg(F.min(value).alias("first"), F.max(value).alias("last"))
-        .withColumn("last_field", histograms.agg(F.max(field)).scalar())
-    )
-    closes = value == F.col("last")
+    in_file = Window.orderBy(field, value)
+    next_field = F.lead(field).over(in_file)
+    heading = F.format_string("  %s: {\n", json_quote(field))
     text = F.concat_ws(
         "",
-        F.when(value == F.col("first"), F.format_string("  %s: {\n", json_quote(field))),
+        F.when(~field.eqNullSafe(F.lag(field).over(in_file)), heading),
         F.format_string("    %s: %d", json_quote(value), "total"),
-        F.when(closes, "\n  }"),
-        F.when(~closes | (field != F.col("last_field")), ","),
+        F.when(~field.eqNullSafe(next_field), "\n  }"),
+        F.when(next_field.isNotNull(), ","),
+    )
+    entries = histograms.select(_position(1, field, value), text.alias("part"))
+    ends = (
+        _once(histograms).select(_position(section, F.lit(""), F.lit("")), F.lit(brace))
+        for section, brace in ((0, "{"), (2, "}"))
     )
-    entries = histograms.join(bounds, "field").select(_body(F.array(field, value), text))
-    return entries.unionByName(_once(histograms).select(_ends("{", "}")))
+    return reduce(DataFrame.union, ends, entries)
 
 
-def _day_part() -> Column:
-    day = F.col("day")
-    member = F.concat(json_quote(day), F.lit(":"), "document")
-    return _body(F.array(day), F.concat_ws("", member, F.when(day != F.col("last_day"), ",")))
+def _value_member() -> Column:
+    counts = json_object("total", F.col("unique_clients").alias("unique"))
+    return F.concat(json_quote(F.col("value")), F.lit(":"), counts)
 
 
 def _once(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(1, numPartitions=1)
 
 
-def _body(order: Column, text: Column) -> Column:
-    return F.inline(F.array(_part(1, order, text)))
-
-
-def _ends(opening: str, closing: str) -> Column:
-    order = F.array(F.lit(""))
-    return F.inline(F.array(_part(0, order, F.lit(opening)), _part(2, order, F.lit(closing))))
-
-
-def _part(section: int, order: Column, text: Column) -> Column:
-    position = F.struct(F.lit(section).alias("section"), order.alias("order"))
-    return F.struct(position.alias("position"), text.alias("part"))
+def _position(section: int, *order: Column) -> Column:
+    return F.struct(F.lit(section), F.array(*order)).alias("position")

@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from edgetally.operators.joins import fits_broadcast, is_hot, left_lookup, salted_lookup, size_in_bytes
+from edgetally.operators.joins import (
+    fits_broadcast,
+    is_hot,
+    left_lookup,
+    salted_lookup,
+    size_in_bytes,
+)
 from edgetally.workspace import checkpoint, materialize
 
 _SALTS = 1024

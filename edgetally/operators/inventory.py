@@ -101,6 +101,6 @@ def logs_without_stats(listing: DataFrame) -> DataFrame:
             "stats_key",
             F.when(written.isNull(), "missing").otherwise("stale").alias("reason"),
             "size_bytes",
-            (F.col("storage_class") == "GLACIER").alias("needs_restore"),
+            F.col("storage_class").eqNullSafe("GLACIER").alias("needs_restore"),
         )
     )

@@ -11,8 +11,6 @@ _ELEMENT_BYTES = 16
 _HOT_SHARE = 0.005
 _STREAM_COPIES = 16
 
-_LISTED_KEYS = 200
-
 
 def left_lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Left-join ``rows`` with a ``table`` that has few rows per ``key``.
@@ -53,17 +51,15 @@ def inner_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def keep_objects(rows: DataFrame, objects: DataFrame, key: str = "object_key") -> DataFrame:
     """The rows whose ``key``, a text, is among those in ``objects``.
 
-    The scan gets a filter on the key, so it skips the files and row groups of other objects: the
-    keys themselves if they are few, as in a micro-batch, and else their range.
+    The scan gets the keys' range as a filter. Keys sort by time, so for a batch of new objects it
+    skips nearly all files and row groups.
     """
-    keys = objects.select(key).dropna()
-    lowest = [row[key] for row in keys.orderBy(key).limit(_LISTED_KEYS + 1).collect()]
-    if len(lowest) <= _LISTED_KEYS:
-        # One SQL text takes one call into the JVM, where isin takes several for each key.
-        listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in dict.fromkeys(lowest))
-        return rows.where(f"{key} IN ({listed})" if lowest else "false")
-    in_range = F.col(key).between(lowest[0], keys.agg(F.max(key)).first()[0])
-    return inner_lookup(rows.where(in_range), keys.distinct(), key)
+    keys = objects.select(key)
+    lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if fits_broadcast(rows.sparkSession, size):
+        return in_range.join(F.broadcast(keys), key, "semi")
+    return inner_lookup(in_range, keys.distinct(), key)
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -73,12 +69,16 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 def size_in_bytes(table: DataFrame) -> int:
     """Measure what a table of a few flat columns, or arrays of numbers, takes up in memory."""
-    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    sizes += (F.size(name) * _ELEMENT_BYTES for name, kind in table.dtypes if kind[:5] == "array")
-    return table.agg(F.sum(sum(map(F.zeroifnull, sizes), F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    return table.agg(_total_bytes(table)).first()[0]
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
     """A sketch finds the at most 1 / ``_HOT_SHARE`` keys that may exceed that share of the rows."""
     candidates = rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0]
     return F.col(key).isin(candidates)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    sizes += (F.size(name) * _ELEMENT_BYTES for name, kind in table.dtypes if kind[:5] == "array")
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, sizes), F.lit(_ROW_OVERHEAD_BYTES))))

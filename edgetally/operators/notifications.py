@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.json_text import json_string, strict_json
-from edgetally.functions.keys import LOG_PREFIX, decode_key
+from edgetally.functions.keys import LOG_PREFIX, decode_key, in_bucket
 from edgetally.operators.enrich import with_computed
 from edgetally.operators.faults import fail_on_fault
 
@@ -95,10 +95,17 @@ def announcements(events: DataFrame) -> DataFrame:
     return events.where(F.col("action").isin("incremental", "backfill"))
 
 
-def due_objects(events: DataFrame, *, allow_backfill: bool = False) -> DataFrame:
-    """The distinct pairs of ``object_key`` and ``action`` to work on."""
+def due_objects(
+    events: DataFrame, *, allow_backfill: bool = False, by_bucket: bool = False
+) -> DataFrame:
+    """The ``object_key`` and ``action`` of each event to work on, redelivered ones included.
+
+    With ``by_bucket``, each key starts with the bucket that its record names.
+    """
     due = announcements(events) if allow_backfill else events.where("action = 'incremental'")
-    return due.select("object_key", "action").distinct()
+    if by_bucket:
+        due = due.withColumn("object_key", in_bucket(F.col("bucket"), F.col("object_key")))
+    return due.select("object_key", "action")
 
 
 def reconcile(events: DataFrame, listing: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables, loaded in two runs: what was delivered before the cutoff, then everything."""
+"""Stored tables, loaded in two runs: what was delivered first, and then everything."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,12 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.jobs import incremental
+from edgetally.jobs import download_store, incremental
+from edgetally.jobs.object_exports import export_objects
+from edgetally.operators.inventory import stored_logs
 from edgetally.operators.joins import keep_objects
+from edgetally.operators.notifications import due_objects, unwrap
 from edgetally.plans.defaults import CUTOFF
 from edgetally.sinks.run_folder import RunFolder
-from edgetally.sources.tables import read_table
-from edgetally.workspace import new_folder
+from edgetally.sources.tables import line_reader, read_table
+from edgetally.workspace import checkpoint, new_folder
 
 
 def request_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,21 @@ def download_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.download_counters(*_load(spark, data_dir, load))
 
 
+def download_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download table per day and release, with what a full backfill added to the exports."""
+    exports = RunFolder(spark, new_folder(spark, "exports"))
+    table = RunFolder(spark, new_folder(spark, "downloads"))
+    announced = due_objects(unwrap(read_table(spark, data_dir, "notifications")))
+    listed = stored_logs(read_table(spark, data_dir, "log_objects"))
+    due = checkpoint(announced.union(listed.select("object_key", F.lit("backfill"))))
+    root, names = f"{exports.path}/bucket", read_table(spark, data_dir, "name_lengths")
+    with exports.run() as run:
+        export_objects(run, due, line_reader(spark, data_dir), names, root)
+    first_run = download_store.load_downloads(table, root, ["incremental"])
+    download_store.load_downloads(table, root)
+    return download_store.download_summary(table, first_run)
+
+
 def _load(
     spark: SparkSession, data_dir: str, load: Callable[[RunFolder, DataFrame], str]
 ) -> tuple[RunFolder, str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.jobs.archive import plan_restore
-from edgetally.jobs.objects import backfilled_releases, run_backfill
+from edgetally.jobs.object_exports import backfilled_releases, run_backfill
 from edgetally.jobs.validation import run_manifest
 from edgetally.operators import inventory, notifications
 from edgetally.plans.defaults import ARCHIVE_START, RUN_DATE

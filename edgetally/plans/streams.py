@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.keys import object_start
 from edgetally.jobs.incremental import stored_daily_stats
-from edgetally.jobs.objects import export_outcomes, stored_object_stats
+from edgetally.jobs.object_exports import export_outcomes
+from edgetally.jobs.object_stats import stored_object_stats
 from edgetally.schemas import RELEASE_COLUMNS
 from edgetally.sinks.run_folder import RunFolder
 from edgetally.sources.tables import line_reader, read_table, table_path
@@ -19,8 +20,8 @@ from edgetally.workspace import new_folder
 # A replay may have to copy its rows, so it is only given the columns that its job reads.
 _SHARED_COLUMNS = ("object_key", "timestamp", "request_path", "user_agent")
 _INDEX_COLUMNS = (*_SHARED_COLUMNS, "request_query", "client_ip", "tls_cipher")
-_COMMAND_COLUMNS = (*_SHARED_COLUMNS, "response_status")
-_DOWNLOAD_COLUMNS = (*_COMMAND_COLUMNS, *RELEASE_COLUMNS)
+_COMMAND_COLUMNS = (*_SHARED_COLUMNS, "request_query", "response_status")
+_DOWNLOAD_COLUMNS = (*_SHARED_COLUMNS, "response_status", *RELEASE_COLUMNS)
 
 
 def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def notified_download_export(spark: SparkSession, data_dir: str) -> DataFrame:
         destination=f"{folder.path}/bucket",
     )
     _replay(spark, data_dir, "notifications", job)
-    return export_outcomes(folder).drop("action")
+    return export_outcomes(folder).drop("action", "reason")
 
 
 def stream_object_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ AT_START = {
     "spark.ui.enabled": "false",
     # Recording where each column was made takes several calls into the JVM, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the code generated for one micro-batch, or for one stream, for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # No result depends on these. They are only defaults: what spark-submit sets is left alone.
@@ -13,7 +16,7 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # A task feeds a few partitions (accepted and quarantine, or some days), so it need not sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # No request is ever too late for the streams, so their state outgrows the heap.
+    # No request is ever too late for the streamed sketches, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -10,34 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally import folders
-from edgetally.object_store import Bucket
+from edgetally.object_store import Bucket, UnstorableKey
+from edgetally.workspace import checkpoint
 
 
-def write_objects(parts: DataFrame, root: str) -> None:
+def write_objects(parts: DataFrame, root: str) -> DataFrame:
+    """Like :func:`writing_objects`, but at once."""
+    return checkpoint(writing_objects(parts, root))
+
+
+def writing_objects(parts: DataFrame, root: str) -> DataFrame:
     """Assemble objects under ``root`` from rows of ``key``, ``source``, ``position`` and ``part``.
 
-    Spark sorts the parts and the tasks stream them out, so no object is ever held in memory. An
-    object appears whole and replaces an earlier one, which makes retries harmless. Should several
-    sources claim one key, the greatest source wins.
+    That happens when the result is computed, which lists ``key`` and ``source`` of the objects that
+    the store cannot hold under their key. Spark sorts the parts and the tasks stream them out, so
+    no object is ever held in memory. An object appears whole and replaces an earlier one, which
+    makes retries harmless. Should several sources claim one key, the greatest source wins.
     """
-    spark = parts.sparkSession
-    root = folders.qualified(spark, root)
+    root = folders.qualified(parts.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = Bucket(root)
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (key, _), of_object in groupby(rows, itemgetter("key", "source")):
-            bucket.put(key, map(itemgetter("part"), of_object))
-        return iter(())
+        for (key, source), of_object in groupby(rows, itemgetter("key", "source")):
+            try:
+                bucket.put(key, map(itemgetter("part"), of_object))
+            except UnstorableKey:
+                yield pa.record_batch({"key": [key], "source": [source]})
 
-    (
+    return (
         parts.repartition("key")
         .sortWithinPartitions("key", "source", "position")
         .select("key", "source", F.col("part").cast("binary"))
-        .mapInArrow(write, "key string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+        .mapInArrow(write, "key string, source string")
     )
 
 
@@ -48,12 +53,12 @@ def write_document(lines: DataFrame, folder: str, name: str) -> None:
     folders.move(spark, folders.matching(spark, f"{draft}/part-*")[0], f"{folder}/{name}")
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write rows of ``object_key`` and ``content`` as files under ``root``."""
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write rows of ``object_key`` and ``content`` as files, and return the keys that cannot be."""
     parts = files.selectExpr(
         "object_key AS key", "object_key AS source", "0 AS position", "content AS part"
     )
-    write_objects(parts, root)
+    return write_objects(parts, root).select(F.col("key").alias("object_key"))
 
 
 def gzip_member(text: Column) -> Column:

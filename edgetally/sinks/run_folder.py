@@ -4,8 +4,11 @@ Every run appends its rows under a partition ``run=<id>`` of its own and finally
 marker file. Readers only look at runs with a marker. A run that stops half way is invisible and can
 simply be repeated, and no file is ever rewritten or removed, so object stores are safe too::
 
-    folder/_committed/0000000001-3fa2c4d1
-    folder/stats/date=2025-01-20/run=0000000001-3fa2c4d1/part-...parquet
+    folder/_committed/0000000000/0000000001-3fa2c4d1
+    folder/stats/date=2025-01-20/epoch=0000000000/run=0000000001-3fa2c4d1/part-...parquet
+
+Runs are filed by epoch. The tables that a job consults in every run are complete within the newest
+epoch of each partition, so what a run lists and opens does not grow with the number of runs.
 
 One job at a time may write to a folder.
 """
@@ -23,19 +26,25 @@ from pyspark.sql.types import StructType
 
 from edgetally import folders
 
+RUNS_PER_EPOCH = 50
+_BATCH_LABEL = "-batch"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table in a run folder.
 
     Runs add to a table unless it is ``replacing``: then the rows that a run writes to a partition
-    (or to the table, if it has none) stand in for all earlier rows there.
+    (or to the table, if it has none) stand in for all earlier rows there. In a table with a
+    ``key``, a row stands in for earlier ones with that key, and the first run of an epoch to touch
+    a partition carries its rows over.
     """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     replacing: bool = False
+    key: tuple[str, ...] = ()
 
 
 class RunFolder:
@@ -44,11 +53,16 @@ class RunFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._runs: list[str] = []
 
     def runs(self) -> list[str]:
-        """The ids of the committed runs, oldest first."""
-        markers = folders.matching(self.spark, f"{self.path}/_committed/[0-9]*")
-        return [posixpath.basename(marker) for marker in markers]
+        """The ids of the committed runs, oldest first. Completed epochs are listed only once."""
+        while True:
+            settled = len(self._runs) - len(self._runs) % RUNS_PER_EPOCH
+            markers = folders.matching(self.spark, f"{self._markers(settled)}/[0-9]*")
+            self._runs[settled:] = map(posixpath.basename, markers)
+            if len(markers) < RUNS_PER_EPOCH:
+                return list(self._runs)
 
     def read(
         self,
@@ -61,29 +75,18 @@ class RunFolder:
         ``partitions`` names the values of the first partition column that need listing at all.
         ``runs`` reads the table as if only these runs had happened.
         """
-        root = f"{self.path}/{table.name}"
-        levels = [f"{column}=*" for column in table.partition_by] + ["run=*"]
-        if partitions is not None:
-            levels[0] = f"{table.partition_by[0]}={{{','.join(partitions)}}}"
-
-        visible = {f"run={run}" for run in (self.runs() if runs is None else runs)}
-        stored = folders.matching(self.spark, posixpath.join(root, *levels))
-        paths = [path for path in stored if posixpath.basename(path) in visible]
-        if table.replacing:
-            paths = {posixpath.dirname(path): path for path in paths}.values()
-        reader = self.spark.read.schema(f"{table.schema}, run string")
-        return reader.option("basePath", root).parquet(*paths) if paths else reader.parquet()
+        rows = self._open(table, self._live_folders(table, partitions, runs))
+        return _latest_rows(rows, table.key)
 
     @contextmanager
-    def run(self, number: int | None = None) -> Iterator["Run"]:
+    def run(self, label: str = "") -> Iterator["Run"]:
         """Start a run, and commit it if the block ends without an error."""
-        earlier = self.runs()
-        number = len(earlier) if number is None else number
-        run = Run(self, f"{number:010d}-{uuid.uuid4().hex[:8]}")
+        number = len(self.runs())
+        run = Run(self, number, f"{number:010d}-{uuid.uuid4().hex[:8]}{label}")
         yield run
-        if self.runs() != earlier:
+        if len(self.runs()) != number:
             raise RuntimeError(f"another job wrote to {self.path} during this run")
-        folders.create_marker(self.spark, f"{self.path}/_committed/{run.id}")
+        folders.create_marker(self.spark, f"{self._markers(number)}/{run.id}")
 
     def each_batch(
         self, stream: DataFrame, process: Callable[["Run", DataFrame], None]
@@ -91,50 +94,112 @@ class RunFolder:
         """Process every micro-batch as one run. A batch that is replayed changes nothing."""
 
         def process_once(batch: DataFrame, number: int) -> None:
-            if any(run.startswith(f"{number:010d}-") for run in self.runs()):
+            label = f"{_BATCH_LABEL}{number}"
+            last_batch = next((run for run in reversed(self.runs()) if _BATCH_LABEL in run), "")
+            if last_batch.endswith(label):
                 # Stateful operators only save their state if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                with self.run(number) as run:
+                with self.run(label) as run:
                     process(run, batch)
 
         writer = stream.writeStream.foreachBatch(process_once)
         return writer.option("checkpointLocation", f"{self.path}/_checkpoint")
 
     def append_updates(self, aggregates: DataFrame, table: Table) -> DataStreamWriter:
-        """Store the rows of a streaming aggregation as they change; see :func:`latest_rows`."""
+        """Store the rows of a streaming aggregation as they change, in a table with a key."""
         writer = self.each_batch(aggregates, lambda run, batch: run.write(table, batch))
         return writer.outputMode("update")
 
+    def _markers(self, number: int) -> str:
+        return f"{self.path}/_committed/{_epoch(number)}"
+
+    def _partitions(self, table: Table, partitions: Collection[str] | None) -> str:
+        levels = [f"{column}=*" for column in table.partition_by]
+        if partitions is not None:
+            levels[0] = f"{table.partition_by[0]}={{{','.join(partitions)}}}"
+        return posixpath.join(self.path, table.name, *levels)
+
+    def _live_folders(
+        self, table: Table, partitions: Collection[str] | None, runs: Collection[str] | None = None
+    ) -> list[str]:
+        visible = set(self.runs() if runs is None else runs)
+
+        def committed(epochs: str) -> list[str]:
+            stored = folders.matching(self.spark, f"{epochs}/run=*")
+            return [path for path in stored if path.rpartition("=")[2].replace("+", "-") in visible]
+
+        epochs = f"{self._partitions(table, partitions)}/epoch=*"
+        if not table.replacing and not table.key:
+            return committed(epochs)
+        current: dict[str, list[str]] = {}
+        for epoch in reversed(folders.matching(self.spark, epochs)):
+            if not current.get(partition := posixpath.dirname(epoch)):
+                current[partition] = committed(epoch)[-1 if table.replacing else 0 :]
+        return [path for paths in current.values() for path in paths]
+
+    def _open(self, table: Table, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, epoch string, run string")
+        if paths:
+            reader = reader.option("basePath", f"{self.path}/{table.name}")
+        return reader.parquet(*paths).drop("epoch")
+
 
 @dataclass(frozen=True)
 class Run:
     """A run in progress. ``folder`` still shows the tables as they were before it."""
 
     folder: RunFolder
+    number: int
     id: str
 
-    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> None:
         """Write this run's rows of a table.
 
+        Naming the ``partitions`` that they touch spares the others from being carried over.
         ``rebalance`` gives each partition few files, while many tasks still write a large one.
         """
+        if table.key:
+            live = self.folder._live_folders(table, partitions)
+            if old := [path for path in live if f"/epoch={_epoch(self.number)}/" not in path]:
+                # With a plus sign, the carried rows sort just before the run's own.
+                carried = _latest_rows(self.folder._open(table, old), table.key)
+                self._write(table, carried, self.id.replace("-", "+", 1), rebalance)
+        self._write(table, rows, self.id, rebalance)
+
+    def written(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that this run has written to a table."""
+        own = f"{self.folder._partitions(table, partitions)}/epoch={_epoch(self.number)}"
+        paths = folders.matching(self.folder.spark, f"{own}/run={self.id}")
+        return self.folder._open(table, paths).drop("run")
+
+    def _write(self, table: Table, rows: DataFrame, name: str, rebalance: bool) -> None:
         rows = rows.select(*StructType.fromDDL(table.schema).names)
-        root = f"{self.folder.path}/{table.name}"
+        root, epoch = f"{self.folder.path}/{table.name}", _epoch(self.number)
         if not table.partition_by:
-            rows.write.parquet(f"{root}/run={self.id}")
+            rows.write.parquet(f"{root}/epoch={epoch}/run={name}")
             return
         if rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.withColumn("run", F.lit(self.id)).write.mode("append")
-        writer.partitionBy(*table.partition_by, "run").parquet(root)
+        writer = rows.withColumns({"epoch": F.lit(epoch), "run": F.lit(name)}).write.mode("append")
+        writer.partitionBy(*table.partition_by, "epoch", "run").parquet(root)
 
-    def written(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows that this run has written to a table."""
-        return self.folder.read(table, partitions, runs=[self.id]).drop("run")
+
+def _epoch(number: int) -> str:
+    return f"{number - number % RUNS_PER_EPOCH:010d}"
 
 
-def latest_rows(rows: DataFrame, *key: str) -> DataFrame:
-    """For each ``key`` of a table that runs add updates to, the row of the newest run."""
-    values = [name for name in rows.columns if name not in (*key, "run")]
-    return rows.groupBy(*key).agg(*(F.max_by(name, "run").alias(name) for name in values))
+def _latest_rows(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The newest row of each ``key``. A table of nothing but keys is expected to repeat none."""
+    values = [name for name in rows.columns if name not in key]
+    if not key or values == ["run"]:
+        return rows
+    newest = (F.max_by(name, "run").alias(name) for name in values)
+    return rows.groupBy(*key).agg(*newest).select(rows.columns)

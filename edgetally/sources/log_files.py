@@ -5,9 +5,12 @@ The other readers stream the files block by block in Python tasks, and add a ``s
 
 * ``ok``: a line of text, numbered from 1
 * ``bad_encoding``: a line that is not UTF-8; ``line`` is null
-* ``corrupt``: marks a file that is not complete, valid gzip; ``line_no`` is 0 and ``line`` is null
+* ``corrupt``: a file that is not complete, valid gzip
+* ``missing``: an object that was asked for but is not in the store
 
-The decoders treat a null line as faulty, so both kinds of damage end up in quarantine.
+A corrupt or missing object gives just one row, with ``line_no`` 0 and a null ``line``. No line in
+front of the damage is ever returned. The decoders treat a null line as faulty, so every kind of
+damage ends up in quarantine.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,23 +27,17 @@ from edgetally import folders
 from edgetally.object_store import DAMAGED, Bucket, split_lines
 from edgetally.workspace import checkpoint
 
+UNREADABLE = ("corrupt", "missing")
+
+# Gives the lines of the objects named in the ``object_key`` of its argument, each object once.
+LineReader = Callable[[DataFrame], DataFrame]
+
 _ROOT_AND_KEY = r"(?s)\A([^:]+:(?://[^/]*)?)/(.*)"
 
 # Files below this stored size are not worth spreading over several tasks.
 _SMALL_FILE_BYTES = 8 << 20
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files under a root as a listing. File systems do not tell storage classes."""
-    prefix = folders.qualified(spark, root).rstrip("/") + "/"
-    return _files(spark.read, root).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        F.lit(None).cast("string").alias("storage_class"),
-    )
-
-
 def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of the given files and folders, with the path as ``object_key`` and no number."""
     reader = spark.read.options(**folders.READ_OPTIONS)
@@ -71,13 +68,9 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines_of_files(_files(reader, folder))
 
 
-def read_object_lines(
-    keys: DataFrame, root: str, *, whole: bool = False, stored_as: str = "object_key"
-) -> DataFrame:
-    """The lines of the objects named in ``keys.object_key``; missing objects give no rows.
+def read_object_lines(keys: DataFrame, root: str, *, stored_as: str = "object_key") -> DataFrame:
+    """The lines of the objects named in ``keys.object_key``, each object once.
 
-    Lines in front of the damage in a gzip file may be returned along with its ``corrupt`` row. With
-    ``whole``, each file is checked to its end first, and a damaged one gives only that row.
     ``stored_as`` names the column with each object's path under ``root``.
     """
     spark = keys.sparkSession
@@ -92,9 +85,10 @@ def read_object_lines(
     objects = checkpoint(
         keys.select("object_key", F.lit(root).alias("root"), F.col(stored_as).alias("key"))
         .repartition(tasks, "object_key")
-        .withColumn("size", stored_size("key"))
-    ).where("size IS NOT NULL")
-    return _share_out(objects, "size", lambda chosen: _read_lines(objects.where(chosen), whole))
+        .distinct()
+        .withColumn("size", F.zeroifnull(stored_size("key")))
+    )
+    return _share_out(objects, "size", lambda chosen: _read_lines(objects.where(chosen)))
 
 
 def _share_out(
@@ -127,34 +121,45 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", _ROOT_AND_KEY, 1).alias("root"),
         F.regexp_extract("path", _ROOT_AND_KEY, 2).alias("key"),
     )
-    return _read_lines(objects, whole=False)
-
+    return _read_lines(objects)
+
+
+def _read_lines(objects: DataFrame) -> DataFrame:
+    def numbered(name: str, first: int, lines: pa.Array, failure: str | None) -> pa.RecordBatch:
+        count = len(lines)
+        return pa.record_batch(
+            {
+                "object_key": pa.repeat(name, count),
+                "line_no": np.arange(first, first + count),
+                "failure": pa.repeat(pa.scalar(failure, pa.string()), count),
+                "line": lines,
+            }
+        )
 
-def _read_lines(objects: DataFrame, whole: bool) -> DataFrame:
-    def numbered(name: str, first: int, lines: pa.Array) -> pa.RecordBatch:
-        columns = [pa.repeat(name, len(lines)), np.arange(first, first + len(lines)), lines]
-        return pa.record_batch(columns, names=["object_key", "line_no", "line"])
+    def failure_of(bucket: Bucket, key: str) -> str | None:
+        """Gzip's checksum comes last, so a packed file is read to its end before it is trusted."""
+        if bucket.size(key) is None:
+            return "missing"
+        try:
+            for _ in bucket.text_blocks(key) if key.endswith("gz") else ():
+                pass
+        except DAMAGED:
+            return "corrupt"
+        return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket_at = cache(Bucket)
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             name, bucket, key = row["object_key"], bucket_at(row["root"]), row["key"]
-            try:
-                if whole:
-                    for _ in bucket.text_blocks(key):
-                        pass
-                line_no = 1
-                for lines in split_lines(bucket.text_blocks(key)):
-                    yield numbered(name, line_no, lines)
-                    line_no += len(lines)
-            except DAMAGED:
-                yield numbered(name, 0, pa.nulls(1, pa.string()))
-
-    status = (
-        F.when(F.col("line_no") == 0, "corrupt")
-        .when(F.col("line").isNull(), "bad_encoding")
-        .otherwise("ok")
-    )
-    return objects.mapInArrow(read, "object_key string, line_no bigint, line string").select(
-        "object_key", "line_no", status.alias("status"), "line"
-    )
+            if failure := failure_of(bucket, key):
+                yield numbered(name, 0, pa.nulls(1, pa.string()), failure)
+                continue
+            line_no = 1
+            for lines in split_lines(bucket.text_blocks(key)):
+                yield numbered(name, line_no, lines, None)
+                line_no += len(lines)
+
+    schema = "object_key string, line_no bigint, failure string, line string"
+    rows = objects.mapInArrow(read, schema)
+    status = F.coalesce("failure", F.when(F.col("line").isNull(), "bad_encoding").otherwise("ok"))
+    return rows.select("object_key", "line_no", status.alias("status"), "line")

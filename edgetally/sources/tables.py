@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_reader(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives the raw lines of the objects with the given distinct keys."""
+    """A function that gives the raw lines of the objects with the given keys."""
     table = read_table(spark, data_dir, "log_lines")
     if _leaves_cores_idle(table):
         return lambda objects: _spread(keep_objects(table, objects))

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgetally.functions.keys import object_start
 from edgetally.functions.times import HOUR, utc_hour
 from edgetally.jobs.incremental import merge_daily_stats
-from edgetally.jobs.objects import REJECTED_LINES
 from edgetally.operators.client_stats import field_values
 from edgetally.operators.counted import (
     STATS_FIELDS,
@@ -19,12 +18,15 @@ from edgetally.operators.counted import (
 )
 from edgetally.operators.enrich import with_computed
 from edgetally.operators.sketches import daily_sketches
-from edgetally.sinks.run_folder import Run, RunFolder, Table, latest_rows
+from edgetally.sinks.run_folder import Run, RunFolder, Table
 from edgetally.workspace import cached
 
 _HOURLY = "hour timestamp, field string, value string, total bigint"
 _SIGHTING = "field string, value string, first_seen timestamp, first_object string"
 
+REJECTED_LINES = Table(
+    "rejected_lines", "object_key string, line_no bigint, fault string, line string"
+)
 OPEN_HOURS = Table("open_hours", _HOURLY, replacing=True)
 FINAL_HOURS = Table("final_hours", _HOURLY)
 LATE_REQUESTS = Table(
@@ -35,7 +37,9 @@ LATE_REQUESTS = Table(
 FIRST_SEEN = Table("first_seen", _SIGHTING, replacing=True)
 ANNOUNCEMENTS = Table("announcements", _SIGHTING)
 ESTIMATES = Table(
-    "client_estimates", "day date, field string, value string, total bigint, approx_clients bigint"
+    "client_estimates",
+    "day date, field string, value string, total bigint, approx_clients bigint",
+    key=("day", "field", "value"),
 )
 
 
@@ -118,7 +122,7 @@ def client_estimates(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
 
 def stored_client_estimates(folder: RunFolder) -> DataFrame:
     """The newest estimate per day, field and value."""
-    return latest_rows(folder.read(ESTIMATES), "day", "field", "value")
+    return folder.read(ESTIMATES).drop("run")
 
 
 def _sum_hours(counts: DataFrame) -> DataFrame:

@@ -4,41 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from edgetally.functions.requests import is_download
-from edgetally.operators.enrich import from_commands, timed
-from edgetally.sinks.run_folder import RunFolder, Table, latest_rows
-
-COMMANDS = Table(
-    "commands",
-    "command_id string, started timestamp, ended timestamp, requests bigint, downloads bigint, "
-    "objects bigint",
+from edgetally.operators.commands import command_pieces
+from edgetally.sinks.run_folder import Run, RunFolder, Table
+
+COMMAND_PIECES = Table(
+    "command_pieces",
+    "command_id string, object_key string, started timestamp, ended timestamp, requests bigint, "
+    "downloads bigint",
 )
 
 
 def command_runs(logs: DataFrame, folder: RunFolder) -> DataStreamWriter:
-    """After each batch, store the corrected row of every command that the batch touched.
+    """After each batch, add what it knows about each command and object to the stored table.
 
-    A request may come days late, so commands never leave the state; use the RocksDB state store.
-    All state entries have a fixed size: a command's objects are counted as they first appear, and
-    are not collected.
+    A request may come days late, so no command is ever closed. Keeping them all in the state store,
+    or rewriting their rows, would cost more with every day. The pieces are merged when they are
+    read instead, and a batch costs the same however long the history is.
     """
-    requests = timed(from_commands(logs))
-    new_objects = requests.select("command_id", "object_key").dropDuplicates()
-    runs = (
-        requests.select("command_id", "request_time", is_download().alias("download"))
-        .unionByName(new_objects, allowMissingColumns=True)
+
+    def process(run: Run, batch: DataFrame) -> None:
+        run.write(COMMAND_PIECES, command_pieces(batch, "object_key"))
+
+    return folder.each_batch(logs, process)
+
+
+def stored_command_runs(folder: RunFolder) -> DataFrame:
+    """Every command as of the last batch."""
+    return (
+        folder.read(COMMAND_PIECES)
         .groupBy("command_id")
         .agg(
-            F.min("request_time").alias("started"),
-            F.max("request_time").alias("ended"),
-            F.count("request_time").alias("requests"),
-            F.count_if("download").alias("downloads"),
-            F.count("object_key").alias("objects"),
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("requests").alias("requests"),
+            F.sum("downloads").alias("downloads"),
+            F.count_distinct("object_key").alias("objects"),
         )
     )
-    return folder.append_updates(runs, COMMANDS)
-
-
-def stored_command_runs(folder: RunFolder) -> DataFrame:
-    """The newest row of every command."""
-    return latest_rows(folder.read(COMMANDS), "command_id")

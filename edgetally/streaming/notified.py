@@ -12,19 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgetally.functions.keys import object_start
 from edgetally.functions.times import utc_day
-from edgetally.jobs.objects import LineReader, export_objects, publish_object_stats
-from edgetally.operators.notifications import (
-    POSITION,
-    announcements,
-    due_objects,
-    set_aside,
-    unwrap,
-)
+from edgetally.jobs.object_exports import export_objects
+from edgetally.jobs.object_stats import publish_object_stats
+from edgetally.operators.notifications import POSITION, announcements, due_objects, unwrap
 from edgetally.sinks.run_folder import Run, RunFolder, Table
+from edgetally.sources.log_files import LineReader
 from edgetally.workspace import cached
 
-SET_ASIDE = Table(
-    "set_aside", "delivery_id bigint, outer_pos int, inner_pos int, fault string, text string"
+# Every event received. Those with a fault are set aside; see ``notifications.set_aside``.
+EVENTS = Table(
+    "events",
+    "delivery_id bigint, outer_pos int, inner_pos int, bucket string, object_key string, "
+    "action string, fault string, text string",
 )
 LEDGER = Table(
     "ledger",
@@ -42,14 +41,16 @@ def object_stats(
     destination: str,
     *,
     allow_backfill: bool = False,
+    by_bucket: bool = False,
     strict: bool = False,
 ) -> DataStreamWriter:
     """Store the daily statistics of each announced object as a document in ``destination``."""
 
     def work(run: Run, due: DataFrame) -> None:
-        publish_object_stats(run, read_lines(due.select("object_key").distinct()), destination)
+        publish_object_stats(run, due, read_lines, destination, by_bucket=by_bucket, strict=strict)
 
-    return _for_due_objects(unwrap(deliveries, strict=strict), folder, allow_backfill, work)
+    events = unwrap(deliveries, strict=strict)
+    return _when_due(events, folder, work, allow_backfill=allow_backfill, by_bucket=by_bucket)
 
 
 def object_exports(
@@ -60,14 +61,16 @@ def object_exports(
     destination: str,
     *,
     allow_backfill: bool = False,
+    by_bucket: bool = False,
     strict: bool = False,
 ) -> DataStreamWriter:
     """Export the downloads of each announced object to one gzip file in ``destination``."""
 
     def work(run: Run, due: DataFrame) -> None:
-        export_objects(run, due, read_lines, name_lines, destination)
+        export_objects(run, due, read_lines, name_lines, destination, by_bucket=by_bucket)
 
-    return _for_due_objects(unwrap(deliveries, strict=strict), folder, allow_backfill, work)
+    events = unwrap(deliveries, strict=strict)
+    return _when_due(events, folder, work, allow_backfill=allow_backfill, by_bucket=by_bucket)
 
 
 def object_ledger(deliveries: DataFrame, folder: RunFolder) -> DataStreamWriter:
@@ -113,15 +116,11 @@ def stored_ledger(folder: RunFolder) -> DataFrame:
     )
 
 
-def _for_due_objects(
-    events: DataFrame,
-    folder: RunFolder,
-    allow_backfill: bool,
-    work: Callable[[Run, DataFrame], None],
+def _when_due(
+    events: DataFrame, folder: RunFolder, work: Callable[[Run, DataFrame], None], **choice: bool
 ) -> DataStreamWriter:
     def process(run: Run, batch: DataFrame) -> None:
-        with cached(batch):
-            run.write(SET_ASIDE, set_aside(batch))
-            work(run, due_objects(batch, allow_backfill=allow_backfill))
+        run.write(EVENTS, batch)
+        work(run, due_objects(run.written(EVENTS), **choice))
 
     return folder.each_batch(events, process)

@@ -9,12 +9,16 @@ from edgetally.session import AT_START
 from edgetally.sinks.run_folder import RunFolder
 from tests.support import settings
 
+# Queries on a few rows end before the JVM's optimising compiler pays off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -27,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_data_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture

@@ -100,6 +100,11 @@ def write_log(path, lines):
     return path
 
 
+def write_cut_log(path):
+    """Several MB of sound lines in a gzip file that lacks its last bytes."""
+    path.write_bytes(write_log(path, [request()] * 5000).read_bytes()[:-4])
+
+
 def name_lines(spark, entries=()):
     return frame(spark, "name_lengths", [(n, *entry) for n, entry in enumerate(entries, 1)])
 

@@ -9,7 +9,9 @@ from py4j.protocol import Py4JJavaError
 
 from edgetally.cli import main
 from edgetally.jobs import incremental
+from edgetally.jobs.download_store import download_table
 from edgetally.session import TUNING
+from edgetally.sinks.run_folder import RunFolder
 from edgetally.sources.name_table import read_name_csv
 from edgetally.streaming import client_stats, commands, downloads, notified
 from tests.support import (
@@ -21,6 +23,7 @@ from tests.support import (
     request,
     rows,
     settings,
+    write_cut_log,
     write_log,
 )
 
@@ -59,10 +62,11 @@ def test_stats_need_salvage_to_get_past_a_damaged_file(spark, run, tmp_path, out
     (tmp_path / "logs" / "damaged.log.gz").write_bytes(b"no gzip data at all")
     with pytest.raises(Py4JJavaError, match="damaged.log.gz"):
         run("stats LOGS --output", str(tmp_path / "failed"))
+    write_cut_log(tmp_path / "logs" / "cut.log.gz")
     run("stats LOGS --output OUT --salvage")
     report = json.loads((out / "report.json").read_text())
     assert report["stats"]["2025-01-06"]["bundler"] == {"2.5.0": {"total": 1, "unique": 1}}
-    assert rows(spark.read.parquet(f"{out}/quarantine"), "line_no") == [(0,)]
+    assert rows(spark.read.parquet(f"{out}/quarantine"), "fault") == [("corrupt",)] * 2
 
 
 def test_unknown_agents(spark, run, out):
@@ -80,18 +84,38 @@ def test_histograms(run, out):
     assert json.loads((out / "histograms.json").read_text())["platforms"] == {"linux": 1}
 
 
-def test_notified_stats(run, out):
-    run("notified-stats QUEUE --logs LOGS --destination OUT --state STATE --allow-backfill")
-    assert (out / "fastly_stats/2017-06-05T05:00:00.000-b.log.json").read_text() == "{}"
+def test_notified_stats_wait_for_a_damaged_object(spark, run, tmp_path, out):
+    write_cut_log(tmp_path / "logs" / KEY)
+    shared = "--logs LOGS --destination OUT --state STATE"
+    run(f"notified-stats QUEUE {shared} --allow-backfill")
+    assert {path.name: path.read_text() for path in out.rglob("*.json")} == {
+        "2017-06-05T05:00:00.000-b.log.json": "{}"
+    }
+    write_log(tmp_path / "logs" / KEY, [request()])
+    run(f"retry-stats {shared} --output", str(tmp_path / "left"))
+    assert len(list(out.rglob("*.json"))) == 2
+    assert spark.read.csv(str(tmp_path / "left"), header=True).isEmpty()
 
 
-def test_new_and_restored_objects_are_exported_apart(run, tmp_path, out):
+def test_every_failed_object_is_listed(spark, run, tmp_path):
+    lost = [event(f"fastly_json/lost/{n}.log", "ObjectRestore:Completed") for n in range(300)]
+    write_log(tmp_path / "queue" / "2.json", [{"delivery_id": 2, "payload": payload(lost)}])
+    for command in ("backfill QUEUE", "retry-export"):
+        failures = str(tmp_path / command)
+        options = "--logs LOGS --names NAMES --destination OUT --state STATE --output"
+        run(f"{command} {options}", failures)
+        assert rows(spark.read.csv(failures, header=True), "reason") == [("missing",)] * 300
+
+
+def test_new_and_restored_objects_are_exported_apart(spark, run, tmp_path, out):
     shared = "QUEUE --logs LOGS --names NAMES --destination OUT --state"
     run(f"notified-export {shared} STATE")
     assert [path.name for path in out.iterdir()] == ["incremental"]
-    run(f"backfill {shared}", str(tmp_path / "backfill-state"))
+    run(f"backfill {shared}", f"{tmp_path}/backfill-state", "--output", f"{tmp_path}/failed")
     assert json.loads(gzip.decompress((out / EXPORT_KEY).read_bytes()))["gem"] == "a-b"
     assert len(list((out / "backfill/2017/06/05").iterdir())) == 1
+    run("load-downloads OUT --state", str(tmp_path / "table"))
+    assert download_table(RunFolder(spark, str(tmp_path / "table"))).count() == 2
 
 
 @pytest.mark.parametrize(
@@ -122,6 +146,7 @@ def test_commands_that_keep_tables(run, folder, line, stored, count):
     ("line", "table", "count"),
     [
         ("validate LOGS", "quarantine", 0),
+        ("list LOGS --prefix fastly_json/2025/ --state STATE", "", 1),
         ("decode LOGS", "kind=accepted", 3),
         ("manifest QUEUE --strict", "events", 2),
         ("check-names LOGS --names NAMES --strict", "", 0),
@@ -141,8 +166,11 @@ def test_refreshed_names_are_published(spark, run, out):
 
 
 def test_sql(spark, run, out):
-    run("sql --table TABLE --output OUT LOGS", "SELECT count(*) AS n FROM IDENTIFIER(:logs)")
-    assert rows(spark.read.csv(str(out), header=True), "n") == [("3",)]
+    nested = "split('a b', ' ') AS `a.b`, map('k', 1) AS m, named_struct('x', 2) AS s, NULL AS nil"
+    statement = f"SELECT count(*) AS n, {nested} FROM IDENTIFIER(:logs)"
+    run("sql --table TABLE --output OUT LOGS", statement)
+    written = spark.read.csv(str(out), header=True, escape='"')
+    assert rows(written) == [("3", '["a","b"]', '{"k":1}', '{"x":2}', None)]
 
 
 @pytest.mark.parametrize(
@@ -157,9 +185,15 @@ def test_lists_of_logs(spark, run, out, line, keys):
     assert rows(spark.read.csv(str(out), header=True), "object_key") == [(key,) for key in keys]
 
 
-def test_inventory(run, capsys):
-    run("inventory LOGS --state STATE")
-    assert "|2017|06   |1 " in capsys.readouterr().out
+def test_inventory_counts_empty_objects(spark, run, tmp_path, out):
+    write_log(tmp_path / "logs" / "fastly_json/2017-06-06.log", [])
+    run("inventory LOGS --state STATE --output OUT")
+    assert rows(spark.read.csv(str(out), header=True), "kind", "year", "objects") == [
+        ("ignored", None, "0"),
+        ("month", "2017", "2"),
+        ("month", "2025", "1"),
+        ("total", None, "3"),
+    ]
 
 
 def test_plans_are_listed_and_run_by_name(spark, run, out, data_dir, capsys):

@@ -8,18 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from edgetally.jobs.archive import restore_files
-from edgetally.object_store import Bucket, split_lines
+from edgetally.object_store import Bucket, UnstorableKey, split_lines
 from edgetally.operators.downloads import name_table
 from edgetally.plans.duckdb_sql import statement
 from edgetally.plans.raw_logs import stored_file_export, stored_file_lines, stored_file_stats
 from edgetally.sinks.objects import write_files, write_objects
 from edgetally.sources.catalog import register_log_table
-from edgetally.sources.log_files import (
-    list_objects,
-    read_log_lines,
-    read_numbered_lines,
-    read_object_lines,
-)
+from edgetally.sources.listing import list_objects
+from edgetally.sources.log_files import read_log_lines, read_numbered_lines, read_object_lines
 from edgetally.sources.name_table import read_name_csv, write_name_csv
 from tests.support import (
     KEY,
@@ -72,8 +68,9 @@ def test_damaged_files_do_not_stop_the_others(spark, tmp_path):
     files = frame(spark, "log_files", [(key, content) for key, (content, _) in FILES.items()])
     write_files(files, str(tmp_path))
     keys = frame(spark, "object_key string", [(key,) for key in (*FILES, "missing.log")])
-    expected = sorted((key, *line) for key, (_, lines) in FILES.items() for line in lines)
-    assert rows(read_object_lines(keys, str(tmp_path), whole=True)) == expected
+    expected = [(key, *line) for key, (_, lines) in FILES.items() for line in lines]
+    expected.append(("missing.log", 0, "missing", None))
+    assert rows(read_object_lines(keys.union(keys), str(tmp_path))) == sorted(expected)
 
 
 def test_any_keys_can_be_restored(spark, tmp_path):
@@ -136,13 +133,15 @@ def test_one_huge_file_is_shared_out(spark, tmp_path):
         assert len(set(tasks)) > 3 or spark.sparkContext.defaultParallelism <= 3
 
 
-def test_keys_cannot_leave_the_bucket(tmp_path):
+def test_a_key_is_stored_exactly_or_refused(tmp_path):
     bucket = Bucket(f"file:{tmp_path}/bucket")
-    keys = ["../outside", "/absolute", "a//b", "a/./b", "a/b", "folder/", "nul\0", "x" * 300]
-    for key in keys:
-        bucket.put(key, [key.encode()])
+    bucket.put("a/b", [b"kept"])
+    for key in ["../out", "/absolute", "a//b", "a/./b", "a/", "nul\0", "x" * 300, "a", "a/b/c"]:
+        with pytest.raises(UnstorableKey):
+            bucket.put(key, [b"refused"])
+        assert bucket.size(key) is None
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
-    assert [b"".join(bucket.text_blocks(key)).decode() for key in keys] == keys
+    assert (tmp_path / "bucket/a/b").read_bytes() == b"kept"
 
 
 def test_an_interrupted_write_keeps_the_earlier_object(tmp_path):

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from edgetally import folders
 from edgetally.jobs import incremental
 from edgetally.jobs.archive import IGNORED_KEYS, RESTORE_LIST, plan_restore
-from edgetally.sinks.run_folder import Table
+from edgetally.sinks import run_folder
+from edgetally.sinks.run_folder import RunFolder, Table
 from tests.support import (
     download,
     frame,
@@ -44,7 +46,7 @@ def load_twice(spark, folder, load):
 
 
 def runs_in(folder, partition):
-    return [path.name for path in Path(folder.path, partition).iterdir()]
+    return [path.name for path in Path(folder.path, partition).glob("*/run=*")]
 
 
 def test_request_table(spark, folder):
@@ -106,6 +108,33 @@ def test_a_table_can_be_replaced_by_no_rows(spark, folder):
         assert folder.read(table).count() == count
 
 
+def test_what_a_run_reads_stays_flat_as_runs_pile_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(run_folder, "RUNS_PER_EPOCH", 3)
+    table = Table("last", "name long, number int, part string", ("part",), key=("name", "part"))
+    matching, listed, opened = folders.matching, [], []
+
+    def counting(spark, pattern):
+        found = matching(spark, pattern)
+        listed.append(0 if pattern.endswith("epoch=*") else len(found))
+        return found
+
+    def update(number):
+        part = "often" if number else "once"
+        with folder.run() as run:
+            run.write(table, frame(spark, table.schema, [(number % 4, number, part)]), [part])
+
+    monkeypatch.setattr(folders, "matching", counting)
+    for number in range(13):
+        if number == 6:
+            with stops_before_commit(), pytest.raises(InterruptedError):
+                update(99)
+        opened.append(len(folder.read(table).inputFiles()))
+        update(number)
+    assert max(listed) <= 6 and opened[4:7] == opened[10:13]
+    reopened = RunFolder(spark, folder.path)
+    assert rows(reopened.read(table), "number") == [(0,), (9,), (10,), (11,), (12,)]
+
+
 def test_the_slower_of_two_competing_runs_is_refused(spark, folder):
     table = Table("numbers", "id bigint")
     with pytest.raises(RuntimeError, match="another job"), folder.run() as slower:

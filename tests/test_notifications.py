@@ -7,12 +7,8 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from edgetally.jobs.objects import (
-    backfilled_releases,
-    export_outcomes,
-    run_backfill,
-    stored_object_stats,
-)
+from edgetally.jobs.object_exports import backfilled_releases, export_outcomes, run_backfill
+from edgetally.jobs.object_stats import quarantined_lines, stored_object_stats, unreadable_objects
 from edgetally.operators.notifications import manifest, set_aside, unwrap
 from edgetally.sources.log_files import read_object_lines
 from edgetally.streaming import notified
@@ -69,6 +65,30 @@ def test_actions(spark):
     assert found == [(2, position, *rest) for position, (_, *rest) in enumerate(expected, 1)]
 
 
+def test_a_record_with_every_member_that_the_store_sends(spark):
+    someone = {"principalId": "SOMEONE"}
+    record = {
+        "eventVersion": "2.0",
+        "eventSource": "aws:s3",
+        "awsRegion": "xx-north-1",
+        "eventTime": "2025-01-06T10:00:00.000Z",
+        "eventName": "ObjectCreated:Put",
+        "userIdentity": someone,
+        "requestParameters": {"sourceIPAddress": "192.0.2.7"},
+        "responseElements": {"x-amz-request-id": "R1", "x-amz-id-2": "R2/+="},
+        "s3": {
+            "s3SchemaVersion": "1.0",
+            "configurationId": "on-upload",
+            "bucket": {"name": "logs.example", "ownerIdentity": someone, "arn": "arn:logs.example"},
+            "object": {"key": "a.log", "size": 512, "eTag": "e1", "sequencer": "0A"},
+        },
+    }
+    events = unwrap(frame(spark, "notifications", deliveries(payload([record]))))
+    assert rows(events, "bucket", "object_key", "action", "etag", "sequencer", "fault") == [
+        ("logs.example", "a.log", "incremental", "e1", "0A", None)
+    ]
+
+
 def test_unreadable_parts_are_set_aside_and_empty_ones_are_not(spark):
     sound = payload([event("k")])
     texts = [payload(), payload([]), sound[:-1], '{"Records":"[]"}', payload("test", [event("k")])]
@@ -113,7 +133,10 @@ def test_statistics_documents_follow_their_objects(spark, tmp_path, folder, read
     assert len(files_in(out)) == 2 and files_in(out)["fastly_stats/2025/b.log.gz.json"] == b"{}"
     stored = stored_object_stats(folder).where("field = 'ruby'")
     assert rows(stored, "object_key", "total") == [(key("a"), 2)]
-    assert rows(folder.read(notified.SET_ASIDE), "fault") == [("bad_key",)]
+    assert rows(set_aside(folder.read(notified.EVENTS)), "fault") == [("bad_key",)]
+    junk = quarantined_lines(folder).where("line_no > 0").drop("run")
+    assert rows(junk) == [(key("a"), 3, "not_json", "junk")] * 2
+    assert rows(unreadable_objects(folder)) == [(key("gone"), "missing")]
 
 
 def test_exports_are_all_or_nothing(spark, tmp_path, folder, read_lines):

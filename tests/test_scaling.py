@@ -14,10 +14,10 @@ from edgetally.operators.resends import without_resends
 from edgetally.plans import packages, usage
 from edgetally.sinks.tables import save_table
 from edgetally.sources.log_files import read_log_lines
-from edgetally.sources.tables import read_lines, read_table, table_path
+from edgetally.sources.tables import line_reader, read_lines, read_table, table_path
 from edgetally.streaming.replay import replay
 from edgetally.workspace import materialize, shared_folder
-from tests.support import name_lines, request, rows, settings, write_log
+from tests.support import frame, name_lines, request, rows, settings, write_log
 
 
 @pytest.fixture
@@ -65,6 +65,14 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, explained, report,
     assert pushed in filters and schema.count(":") == columns
 
 
+def test_the_keys_of_a_batch_reach_the_scan_of_the_lines(spark, data_dir, explained, either_join):
+    objects = rows(read_table(spark, data_dir, "log_lines").groupBy("object_key").count())
+    keys = frame(spark, "object_key string", [objects[1], objects[1], objects[3]])
+    batch = line_reader(spark, data_dir)(keys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(object_key", explained(batch))
+    assert batch.count() == objects[1][1] + objects[3][1]
+
+
 def test_a_table_over_the_limit_is_not_broadcast_and_hot_keys_are_spread(spark, explained):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END")
     skewed = spark.range(9000, numPartitions=8).select("id", key.alias("key"))

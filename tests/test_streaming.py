@@ -1,12 +1,12 @@
 """The streaming jobs under late data, stops and restarts."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgetally.jobs.incremental import stored_daily_stats
-from edgetally.jobs.objects import REJECTED_LINES
 from edgetally.sources.log_files import stream_log_lines
 from edgetally.streaming import client_stats, commands, downloads
 from tests.support import (
@@ -21,6 +21,7 @@ from tests.support import (
     stops_after_commit,
     stops_before_commit,
     utc,
+    write_cut_log,
     write_log,
 )
 
@@ -43,6 +44,7 @@ def test_daily_stats_of_arriving_files(spark, tmp_path, folder, stop):
     old = request(timestamp="2018-04-16 05:00:00")
     undated = request(timestamp="no/date\0 at all")
     write_log(tmp_path / "inbox" / KEY, [old, request(), "junk", undated])
+    write_cut_log(tmp_path / "inbox" / "cut.log.gz")
     job = client_stats.daily_stats(stream_log_lines(spark, f"{tmp_path}/inbox"), folder)
     catch_up(job)
     write_log(tmp_path / "inbox" / "restored.log", [old, old | {"client_ip": "192.0.2.9"}])
@@ -55,7 +57,8 @@ def test_daily_stats_of_arriving_files(spark, tmp_path, folder, stop):
         ("2025-01-06", 1, 1),
         ("no/date\0 a", 1, 1),
     ]
-    assert rows(folder.read(REJECTED_LINES), "line_no", "fault") == [(3, "not_json")]
+    rejected = folder.read(client_stats.REJECTED_LINES)
+    assert rows(rejected, "line_no", "fault") == [(0, "corrupt"), (3, "not_json")]
 
 
 def test_hours_close_two_hours_after_their_end(inbox, folder):
@@ -109,6 +112,20 @@ def test_estimates_survive_a_stop(inbox, folder, stop):
     assert rows(estimates) == [(date(2025, 1, 6), "ruby", "3.3.0", 6, 4)]
 
 
+def test_estimates_keep_their_bound_over_overlapping_batches(inbox, folder):
+    def visit(n):
+        agent = bundler_agent(ruby=f"3.{n % 2}")
+        row = request(client_ip=f"10.0.{n // 256}.{n % 256}", user_agent=agent)
+        return logged("01:00:00", "01:00:00", row)
+
+    job = client_stats.client_estimates(inbox.stream, folder)
+    for first in (0, 8000, 16_000):
+        inbox.deliver(job, [visit(n) for n in range(first, first + 14_000)])
+    estimates = rows(client_stats.stored_client_estimates(folder), "total", "approx_clients")
+    assert [total for total, _ in estimates] == [21_000, 21_000, 42_000, 42_000]
+    assert [guess for _, guess in estimates] == pytest.approx([15_000] * 2 + [30_000] * 2, rel=0.05)
+
+
 def test_a_late_request_corrects_its_command(inbox, folder):
     job = commands.command_runs(inbox.stream, folder)
     inbox.deliver(job, [logged("05:00:00", "05:00:10")] * 2)
@@ -118,6 +135,7 @@ def test_a_late_request_corrects_its_command(inbox, folder):
     assert rows(commands.stored_command_runs(folder)) == [
         (f"{1:016x}", utc("2025-01-06 04:59:59"), utc("2025-01-06 05:00:20"), 4, 1, 2)
     ]
+    assert not Path(folder.path, "_checkpoint", "state").exists()
 
 
 def test_downloads_are_appended_once(spark, inbox, folder, no_broadcasts):
