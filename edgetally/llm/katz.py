@@ -225,7 +225,7 @@ def _count_grams(
             }
         )
 
-    lower_table = lower.table if lower else texts.sparkSession.createDataFrame([], _TABLE_ROWS)
+    lower_table = lower.table if lower else texts.sparkSession.read.schema(_TABLE_ROWS).parquet()
     return (
         texts.mapInArrow(emit, BLOCK_ROWS)
         .groupBy("shard")
