@@ -16,6 +16,7 @@ from edgetally.operators.joins import (
 from edgetally.workspace import checkpoint, materialize
 
 _SALTS = 1024
+_LINK_BYTES_PER_TASK = 32 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,19 +25,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns. Large-star and small-star steps alternate until the graph is a set of
     stars, which takes a logarithmic number of steps even for long chains (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014).
+
+    No step adds links, so they are measured once. That decides how many tasks the many short steps
+    get, and whether each node's smallest neighbour can be broadcast.
     """
-    links = checkpoint(_pointing_down(edges))
-    while not _is_star_forest(links):
+    spark, links = edges.sparkSession, checkpoint(_pointing_down(edges))
+    size = 2 * size_in_bytes(links)
+    tasks = max(spark.sparkContext.defaultParallelism, size // _LINK_BYTES_PER_TASK)
+
+    def with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
+        if not fits_broadcast(spark, size):
+            return with_smallest(arcs, "node", "parent")
+        smallest = arcs.groupBy("node").agg(F.min("parent").alias("smallest"))
+        return arcs.join(F.broadcast(smallest.coalesce(tasks)), "node")
+
+    links = links.coalesce(tasks)
+    while _tangled_nodes(links).coalesce(tasks).count():
         both_ways = links.union(links.select("parent", "node"))
         large_star = (
-            with_smallest(both_ways, "node", "parent")
+            with_smallest_neighbour(both_ways)
             .where("parent > node")
             .select("parent", F.least("smallest", "node"))
         )
-        links = checkpoint(_pointing_down(large_star))
+        links = checkpoint(_pointing_down(large_star).coalesce(tasks))
         ends = F.explode(F.array("node", "parent"))
-        small_star = with_smallest(links, "node", "parent").select(ends, "smallest")
-        links = checkpoint(_pointing_down(small_star))
+        small_star = with_smallest_neighbour(links).select(ends, "smallest")
+        links = checkpoint(_pointing_down(small_star).coalesce(tasks))
     return links
 
 
@@ -111,10 +125,10 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node with a parent takes part in that one link only."""
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and another link too. A set of stars has none."""
     ends = links.select("node", F.lit(True).alias("has_parent")).union(
         links.select("parent", F.lit(False))
     )
     tangled = F.bool_or("has_parent") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled")
