@@ -1,7 +1,6 @@
--- uses: storage_events, object_exports
-SELECT object_key, 'backfill/' || export_path AS export_key, release[1] AS gem,
-    release[2] AS version, release[3] AS platform, count(*) AS downloads
-FROM object_exports JOIN line_downloads USING (object_key)
-WHERE sound AND release IS NOT NULL
-    AND object_key IN (SELECT object_key FROM storage_events WHERE action = 'backfill')
+-- uses: due_exports
+SELECT object_key, export_key, release[1] AS gem, release[2] AS version, release[3] AS platform,
+    count(*) AS downloads
+FROM due_exports JOIN line_downloads USING (object_key)
+WHERE action = 'backfill' AND written AND release IS NOT NULL
 GROUP BY ALL

@@ -1,6 +1,5 @@
--- uses: storage_events, object_exports
-SELECT object_key, 'incremental/' || export_path AS export_key,
-    if(sound, 'written', 'failed') AS status, first_fatal_line, if(sound, downloads, 0) AS downloads,
-    if(sound, bytes, 0) AS response_bytes
-FROM object_exports
-WHERE object_key IN (SELECT object_key FROM storage_events WHERE action = 'incremental')
+-- uses: due_exports
+SELECT object_key, export_key, if(written, 'written', 'failed') AS status, first_fatal_line,
+    if(written, downloads, 0) AS downloads, if(written, bytes, 0) AS response_bytes
+FROM due_exports
+WHERE action = 'incremental'
