@@ -13,29 +13,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import factorize, find
 from edgetally.llm.corpus import portions, texts_of
 from edgetally.llm.katz import Head, KatzModel, Level, TableShard
 from edgetally.llm.ngrams import TokenStream, gram_keys
 from edgetally.llm.scratch import Scratch, store
-from edgetally.llm.shards import BLOCK_ROWS, BlockCodec, shard_of
-
-# A step gives blocks of tokens that are still open, and one row without a block for its sums.
-_STEP_ROWS = f"{BLOCK_ROWS}, doc_ids array<long>, sums array<double>, counts array<long>"
-_STEP_SCHEMA = pa.schema(
-    {
-        "shard": pa.int32(),
-        "block": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-        "sums": pa.list_(pa.float64()),
-        "counts": pa.list_(pa.int64()),
-    }
-)
+from edgetally.llm.shards import BLOCK_ROWS, BlockCodec, shard_of, shard_of_document
+
+# A step gives blocks of the tokens that are still open, bound for the shards of the next table, and
+# blocks of what it adds to each document, bound for the shards in which these are totalled.
+_STEP_ROWS = f"{BLOCK_ROWS}, are_sums boolean"
 
 # From the blocks of open tokens and the table's row of one shard to the next step's rows.
-_Evaluate = Callable[[pa.ChunkedArray, pa.Table], pa.Table]
+_Evaluate = Callable[[pa.ChunkedArray, pa.Table], list[pa.RecordBatch]]
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -51,17 +42,16 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
             stream = TokenStream.of(portion["text"])
             doc_ids = np.repeat(portion["doc_id"].to_numpy(), stream.counts)
             tokens = _Tokens(doc_ids, stream.tokens, stream.contexts(len(heads)))
-            everything = np.ones(len(doc_ids), bool)
-            step = _pass_on(tokens, np.ones(len(doc_ids)), everything, heads[-1].value, codec.value)
-            yield from step.to_batches()
+            factors, everything = np.ones(len(doc_ids)), np.ones(len(doc_ids), bool)
+            yield from _pass_on(tokens, factors, everything, heads[-1].value, codec.value)
 
     with Scratch(docs.sparkSession) as stash:
         pending, steps = texts_of(docs).mapInArrow(start, _STEP_ROWS), []
         for order in range(len(heads), 0, -1):
             level, evaluate = model.levels[order - 1], _back_off(heads[:order], codec)
             steps.append(stash(_consult(pending, level, evaluate)))
-            pending = steps[-1].where(F.col("block").isNotNull())
-        return store(_totals(steps, "score", "n_tokens").select("doc_id", "n_tokens", "score"))
+            pending = steps[-1].where("NOT are_sums")
+        return store(_totals(steps, "n_tokens", "score"))
 
 
 def unigram_baseline(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -74,6 +64,9 @@ def unigram_baseline(docs: DataFrame, model: KatzModel) -> DataFrame:
     shared, codec = model.levels[0].head, model.codec
     log_total = math.log10(model.train_tokens + model.vocabulary_size + 1)
 
+    def sums(doc_ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return _sums(doc_ids, counts > 0, np.log10(counts + 1) - log_total, shared.value.shards)
+
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = shared.value
         for portion in portions(batches, "text"):
@@ -81,18 +74,17 @@ def unigram_baseline(docs: DataFrame, model: KatzModel) -> DataFrame:
             doc_ids = np.repeat(portion["doc_id"].to_numpy(), stream.counts)
             found = find(stream.tokens, head.frequent)
             rare, tokens = found < 0, stream.tokens[found < 0]
+            yield sums(doc_ids[~rare], head.frequent_counts[found[~rare]])
             blocks = codec.value.scatter(shard_of(tokens, head.shards), doc_ids[rare], tokens)
-            counts = head.frequent_counts[found[~rare]]
-            step = _step(doc_ids[~rare], np.log10(counts + 1) - log_total, counts > 0, blocks)
-            yield from step.to_batches()
+            yield _marked(blocks, are_sums=False)
 
-    def look_up(blocks: pa.ChunkedArray, rows: pa.Table) -> pa.Table:
+    def look_up(blocks: pa.ChunkedArray, rows: pa.Table) -> list[pa.RecordBatch]:
         doc_ids, tokens = codec.value.gather(blocks, "iu")
         counts, _ = TableShard(rows, shared.value, codec.value).look_up(tokens)
-        return _step(doc_ids, np.log10(counts + 1) - log_total, counts > 0)
+        return [sums(doc_ids, counts)]
 
     step = _consult(texts_of(docs).mapInArrow(start, _STEP_ROWS), model.levels[0], look_up)
-    return store(_totals([step], "base_score", "n_known").select("doc_id", "n_known", "base_score"))
+    return store(_totals([step], "n_known", "base_score"))
 
 
 @dataclass(frozen=True)
@@ -107,7 +99,7 @@ class _Tokens:
 def _back_off(heads: list[Broadcast], codec: Broadcast) -> _Evaluate:
     """The step that evaluates tokens at the highest of the given orders."""
 
-    def evaluate(blocks: pa.ChunkedArray, rows: pa.Table) -> pa.Table:
+    def evaluate(blocks: pa.ChunkedArray, rows: pa.Table) -> list[pa.RecordBatch]:
         head = heads[-1].value
         doc_ids, tokens, *contexts = codec.value.gather(blocks, "iu" + "u" * head.order)
         shard = TableShard(rows, head, codec.value)
@@ -115,7 +107,7 @@ def _back_off(heads: list[Broadcast], codec: Broadcast) -> _Evaluate:
         unseen = counts == 0
         factors[unseen] = shard.backoff_weights(contexts[-1][unseen])
         if head.order == 1:
-            return _step(doc_ids, np.log10(factors), np.ones(len(tokens), bool))
+            return [_sums(doc_ids, np.ones(len(tokens), bool), np.log10(factors), head.shards)]
         open_tokens = _Tokens(doc_ids, tokens, contexts[:-1])
         return _pass_on(open_tokens, factors, unseen, heads[-2].value, codec.value)
 
@@ -124,7 +116,7 @@ def _back_off(heads: list[Broadcast], codec: Broadcast) -> _Evaluate:
 
 def _pass_on(
     tokens: _Tokens, factors: np.ndarray, is_open: np.ndarray, head: Head, codec: BlockCodec
-) -> pa.Table:
+) -> list[pa.RecordBatch]:
     """Settle the open tokens whose n-gram is frequent at ``head``'s order; send off the rest."""
     which = np.flatnonzero(is_open)
     keys = gram_keys(head.order, tokens.contexts[-1][which], tokens.tokens[which])
@@ -136,46 +128,44 @@ def _pass_on(
     blocks = codec.scatter(head.home(columns[-1], keys[found < 0]), *columns)
     settled = np.ones(len(factors), bool)
     settled[sent] = False
-    return _step(tokens.doc_ids, np.log10(factors), settled, blocks)
+    sums = _sums(tokens.doc_ids, settled, np.log10(factors), head.shards)
+    return [sums, _marked(blocks, are_sums=False)]
 
 
-def _step(
-    doc_ids: np.ndarray,
-    terms: np.ndarray,
-    counted: np.ndarray,
-    blocks: pa.RecordBatch | None = None,
-) -> pa.Table:
-    """The rows of a step, with its terms and its counted tokens summed by document."""
+def _by_document(doc_ids: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> list[np.ndarray]:
     doc, examples = factorize(doc_ids)
-    sums = {
-        "doc_ids": [doc_ids[examples]],
-        "sums": [np.bincount(doc, terms).astype(float)],
-        "counts": [np.bincount(doc, counted).astype(np.int64)],
-    }
-    parts = [_STEP_SCHEMA.empty_table(), pa.table(sums), *([pa.table(blocks)] if blocks else [])]
-    return pa.concat_tables(parts, promote_options="default")
+    counts, terms = np.bincount(doc, counts), np.bincount(doc, terms)
+    return [doc_ids[examples], counts.astype(np.int64), terms.astype(float)]
+
+
+def _sums(
+    doc_ids: np.ndarray, counted: np.ndarray, terms: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    doc_ids, counts, terms = _by_document(doc_ids, counted, terms)
+    blocks = BlockCodec().scatter(shard_of_document(doc_ids, shards), doc_ids, counts, terms)
+    return _marked(blocks, are_sums=True)
+
+
+def _marked(blocks: pa.RecordBatch, are_sums: bool) -> pa.RecordBatch:
+    return blocks.append_column("are_sums", np.full(blocks.num_rows, are_sums))
 
 
 def _consult(step: DataFrame, level: Level, evaluate: _Evaluate) -> DataFrame:
-    """Join a step's open tokens with the shards of a table. Its sums ride along to any shard."""
+    """Join a step's open tokens with the shards of a table. Its sums just ride along."""
 
     def join(incoming: pa.Table, rows: pa.Table) -> pa.Table:
-        sums = incoming.filter(incoming["block"].is_null()).cast(_STEP_SCHEMA)
-        return pa.concat_tables([sums, evaluate(incoming["block"].drop_null(), rows)])
-
-    anywhere = F.pmod(F.hash("doc_ids"), F.lit(level.head.value.shards))
-    return (
-        step.withColumn("shard", F.coalesce("shard", anywhere))
-        .groupBy("shard")
-        .cogroup(level.table.select("shard", "grams", "contexts").groupBy("shard"))
-        .applyInArrow(join, _STEP_ROWS)
-    )
-
-
-def _totals(steps: list[DataFrame], sum_name: str, count_name: str) -> DataFrame:
-    return (
-        reduce(DataFrame.union, steps)
-        .select(F.inline(F.arrays_zip("doc_ids", "sums", "counts")))
-        .groupBy(F.col("doc_ids").alias("doc_id"))
-        .agg(F.sum("sums").alias(sum_name), F.sum("counts").alias(count_name))
-    )
+        are_sums = incoming["are_sums"].to_numpy()
+        outgoing = pa.Table.from_batches(evaluate(incoming["block"].filter(~are_sums), rows))
+        return pa.concat_tables([incoming.filter(are_sums).cast(outgoing.schema), outgoing])
+
+    shards = level.table.select("shard", "grams", "contexts").groupBy("shard")
+    return step.groupBy("shard").cogroup(shards).applyInArrow(join, _STEP_ROWS)
+
+
+def _totals(steps: list[DataFrame], count_name: str, sum_name: str) -> DataFrame:
+    def total(rows: pa.Table) -> pa.Table:
+        columns = _by_document(*BlockCodec().gather(rows["block"], "iif"))
+        return pa.table(columns, ["doc_id", count_name, sum_name])
+
+    sums = reduce(DataFrame.union, steps).where("are_sums").groupBy("shard")
+    return sums.applyInArrow(total, f"doc_id long, {count_name} long, {sum_name} double")

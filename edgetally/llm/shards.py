@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from edgetally.llm.arrays import binaries, find, offsets_of, ranges, run_starts
+from edgetally.llm.arrays import binaries, chain, find, offsets_of, ranges, run_starts
 from edgetally.llm.corpus import text_bytes
 
 BLOCK_ROWS = "shard int, block binary"
@@ -40,6 +40,10 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def shard_of_document(doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    return shard_of(chain(doc_ids.view(np.uint64), np.uint64(0)), shards)
+
+
 class BlockCodec:
     """Packs columns of 64-bit values without loss.
 

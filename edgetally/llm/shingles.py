@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from edgetally.llm.arrays import chain, lists, offsets_of, owners, ranges, run_starts
 from edgetally.llm.corpus import portions
-from edgetally.llm.shards import BLOCK_ROWS, BlockCodec, shard_of
+from edgetally.llm.shards import BLOCK_ROWS, BlockCodec, shard_of, shard_of_document
 from edgetally.llm.words import Words
 
 # A shingle's rank is its number of texts, up to _COMMON, above the first 56 bits of its hash.
@@ -52,10 +52,6 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
     """
     codec = BlockCodec()
 
-    def by_text(doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        spread = chain(doc_ids.view(np.uint64), np.uint64(0))
-        return codec.scatter(shard_of(spread, shards), doc_ids, values)
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
             hashes, sizes = shingle_sets(portion["text"], width)
@@ -76,7 +72,8 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction, shards: int
         sized, sizes = codec.gather(rows["block"].filter(are_sizes), "ii")
         doc_ids, high, low = codec.gather(rows["block"].filter(~are_sizes), "iii")
         doc_ids, ranks = _shared_ranks(doc_ids, high << _HALF_BITS | low)
-        return pa.table(by_text(np.append(doc_ids, sized), np.append(ranks, sizes)))
+        doc_ids, values = np.append(doc_ids, sized), np.append(ranks, sizes)
+        return pa.table(codec.scatter(shard_of_document(doc_ids, shards), doc_ids, values))
 
     def take_prefixes(rows: pa.Table) -> pa.Table:
         # A text's size is smaller than any rank, so it comes first among the text's values.
