@@ -18,7 +18,7 @@ _OMISSIBLE = (*OPTIONAL_MEMBERS, "client_ip")
 # The control characters are listed one by one because Java tests a list faster than a range.
 _CHARACTER = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
 _VALUES = {
-    "string": f'"{_CHARACTER}*+"',
+    "string": f'"{_CHARACTER}*"',
     "bigint": r"(?:0|[1-9]\d{0,8})",
     "double": r"(?:0|[1-9]\d{0,14})(?:\.\d{1,15})?",
     "boolean": r"(?:true|false)",
@@ -26,7 +26,7 @@ _VALUES = {
 }
 # A member that is no log column, and whose name does not come again.
 _NEW_MEMBER = (
-    rf',"(?!(?:{"|".join(MEMBER_KINDS)})")(?<name>\w++)":(?!(?s:.)*"\k<name>":)'
+    rf',"(?!(?:{"|".join(MEMBER_KINDS)})")(?<name>\w++)":(?!(?s:.*)"\k<name>":)'
     rf'(?:{_VALUES["string"]}|-?{_VALUES["double"]}|true|false|null)'
 )
 _BLANKS = {"string": '""', "bigint": "0", "double": "0", "boolean": "true"}
