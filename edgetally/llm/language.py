@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 # same: at most one more phrase.
 _SEGMENT_BYTES = 256
 _PASSAGE_CHARS = 256
+_SPARE_DOCUMENTS = 30
 _MAX_MODEL_BYTES = 512 << 20
 
 _PREDICTIONS = "doc_id long, lang_pred string, score double, bits_per_byte double"
@@ -49,9 +50,12 @@ def fit_languages(docs: DataFrame, passages_per_language: int = 600) -> Language
     label or without a letter teach nothing.
     """
     labelled = texts_of(docs, "lang").where(F.col("lang").isNotNull() & _has_letter())
-    drawn = _first_per_language(
-        labelled.select("doc_id", "lang"), passages_per_language, draw("reference"), "doc_id"
+    ids = checkpoint(labelled.select("doc_id", "lang", draw("reference").alias("draw")))
+    # Thinning each language to about twice its sample first keeps the window below small.
+    thinned = inner_lookup(ids, checkpoint(ids.groupBy("lang").count()), "lang").where(
+        F.col("draw") * F.col("count") < 2 * passages_per_language + _SPARE_DOCUMENTS
     )
+    drawn = _first_per_language(thinned, passages_per_language, "draw", "doc_id")
     cut = F.regexp_extract_all(_letters(), F.lit(f".{{1,{_PASSAGE_CHARS}}}"), 0)
     shuffled = F.array_sort(F.transform(cut, lambda text: F.struct(F.xxhash64(text), text)))
     passages = (
@@ -99,7 +103,6 @@ def _letters() -> Column:
 
 
 def _first_per_language(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """Spark takes the first rows of each task before it shuffles, so a large language is cheap."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
