@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import chain, find, offsets_of, run_starts
-from edgetally.llm.corpus import portions, texts_of
+from edgetally.llm.corpus import draw, portions, texts_of
 from edgetally.llm.license_texts import DECLARATIONS, FAMILIES, LOOK_ALIKES, OTHER_LICENSES, Family
 from edgetally.llm.words import ALPHANUMERIC, Words
 
@@ -72,7 +72,9 @@ def fit_licenses(
     They serve as examples of the unknown class and as surroundings for the notices. An empty corpus
     leaves only the built-in counter-examples. A quarter of all examples is held out to calibrate.
     """
-    drawn = _paragraphs(docs).select(
+    texts = texts_of(docs)
+    enough = texts.where(draw("ordinary") * texts.count() < ordinary_paragraphs)
+    drawn = _paragraphs(enough).select(
         F.xxhash64("doc_id", "paragraph").alias("draw"), F.left("text", F.lit(_EXAMPLE_CHARS))
     )
     sample = drawn.toDF("draw", "text").orderBy("draw").limit(ordinary_paragraphs)
@@ -103,7 +105,7 @@ def find_notices(
         for portion in portions(batches, "text"):
             yield _notices(portion, shared.value, min_probability, min_similarity)
 
-    return _paragraphs(docs).mapInArrow(classify, _FINDINGS)
+    return _paragraphs(texts_of(docs)).mapInArrow(classify, _FINDINGS)
 
 
 def document_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
@@ -134,9 +136,9 @@ def document_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
+def _paragraphs(texts: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text")
-    return texts_of(docs).select("doc_id", pieces)
+    return texts.select("doc_id", pieces)
 
 
 def _templates(family: Family) -> list[str]:
