@@ -1,11 +1,13 @@
 """Remove repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
 1. Each line is normalised and gets a 128-bit SimHash of its distinct words (Charikar, 2002).
-2. Equal lines are merged. From here on, text is only fetched for the lines to be compared.
+2. Equal lines are merged.
 3. The hash is cut into blocks. Hashes that differ in fewer bits than there are blocks must agree in
    one of them (Manku et al., 2007), and many that differ more do so too.
-4. Lines that share a block are linked if their edit similarity is high enough.
-5. Each connected group keeps its first occurrence.
+4. A few changed words already spoil every block, so lines also meet by the runs of characters that
+   they share, whatever their hashes (see ``seeds``).
+5. Lines that meet either way are linked if their edit similarity is high enough.
+6. Each connected group keeps its first occurrence.
 
 Lines are identified by a 64-bit hash of their normal form.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from edgetally.functions.json_text import let
 from edgetally.llm.corpus import texts_of, with_text_edits
 from edgetally.llm.scratch import Scratch, store
+from edgetally.llm.seeds import SeedIndex, allowed_edits, as_pair
 from edgetally.operators.enrich import with_computed
 from edgetally.operators.graphs import connected_components
 from edgetally.operators.joins import (
@@ -44,39 +47,50 @@ _CHUNK_WORDS = 24
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, max_distance: int = 24
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    blocks: int = 5,
+    max_distance: int = 24,
+    exact_below: int = 32,
 ) -> DataFrame:
     """``doc_id`` and the numbers, from 0, of its ``dropped`` lines, for documents that have any.
 
     A line ends at a line feed. Its normal form is its runs of letters and digits in lower case, and
-    a line without any is never dropped. Two lines are linked if their hashes agree in one of
-    ``blocks`` blocks, differ in at most ``max_distance`` bits, and 1 - edit distance / longer
-    length of their normal forms reaches ``min_similarity``. Of each connected group, the occurrence
-    with the lowest ``doc_id`` and then line number stays, also within one document.
-
-    More blocks find more distant lines but meet more unrelated ones: 128 / ``blocks`` should stay
-    near log2 of the number of distinct lines, or above it. Null texts have no lines. Rows without
-    an id are left out and rows with the same id are one document.
+    a line without any is never dropped. Two lines are linked if 1 - edit distance / longer length
+    of their normal forms reaches ``min_similarity``. Of each connected group, the occurrence with
+    the lowest ``doc_id`` and then line number stays, also within one document.
+
+    Lines are compared if they share a seed, or if their hashes agree in one of ``blocks`` blocks
+    and differ in at most ``max_distance`` bits. That finds every link of a line with fewer than
+    ``exact_below`` characters. Longer lines can miss each other if their edits are so dense that
+    hardly a seed is left; raising ``exact_below`` ends that, at the price of comparing most pairs.
+
+    Null texts have no lines. Rows without an id are left out and rows with the same id are one
+    document.
     """
     with Scratch(docs.sparkSession) as stash:
         texts = texts_of(docs)
         occurrences = stash(line_hashes(texts))
         lines = stash(_distinct_lines(occurrences))
         members = _bucket_members(lines, blocks, max_distance, stash)
+        seeds = SeedIndex(_normal_forms(lines, texts), min_similarity, exact_below, stash)
 
         def verified(pairs: DataFrame) -> DataFrame:
-            return stash(_similar(_with_lines(stash(pairs), lines, texts, stash), min_similarity))
+            with_lines = _with_lines(stash(pairs.distinct()), seeds.lines, stash)
+            return stash(_similar(with_lines, min_similarity))
 
         # Lines that match their bucket's leader are connected through it, and need not meet each
         # other. Only the strays are compared with the whole bucket.
         leaders, others = members.where("leads"), members.where("NOT leads")
         to_leader = _close_pairs(leaders, others, min_similarity, max_distance)
-        links = verified(to_leader)
+        links = verified(to_leader.union(seeds.leader_pairs()))
+        families = connected_components(links)
         others = others.where("members > 2")
-        leader_of = _as_pair(F.col("key"), F.col("leader"))
+        leader_of = as_pair(F.col("key"), F.col("leader"))
         strays = others.select("*", *leader_of).join(links, ["a", "b"], "left_anti")
         among_rest = _close_pairs(strays, others, min_similarity, max_distance)
-        links = links.union(verified(among_rest.join(links, ["a", "b"], "left_anti")))
+        among_rest = among_rest.join(links, ["a", "b"], "left_anti")
+        links = families.union(verified(among_rest.union(seeds.pairs(families))))
         return store(_later_occurrences(occurrences, lines, connected_components(links)))
 
 
@@ -171,10 +185,6 @@ def _bucket_members(lines: DataFrame, blocks: int, max_distance: int, stash: Scr
     return stash(members.withColumn("leads", F.col("key") == F.col("leader")))
 
 
-def _as_pair(one: Column, other: Column) -> tuple[Column, Column]:
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-
-
 def _close_pairs(
     probes: DataFrame, members: DataFrame, min_similarity: float, max_distance: int
 ) -> DataFrame:
@@ -186,31 +196,33 @@ def _close_pairs(
     x = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("x")
     y = members.withColumn("tile", F.pmod("key", tiles)).alias("y")
     distance = reduce(add, (F.expr(f"bit_count(x.{half} ^ y.{half})") for half in _HALVES))
-    edits = _allowed_edits(F.greatest("x.size", "y.size"), min_similarity)
+    edits = allowed_edits(F.greatest("x.size", "y.size"), min_similarity)
     return (
         x.join(y, ["bucket", "tile"])
         .where((distance <= max_distance) & (F.expr("abs(x.size - y.size)") <= edits))
         .where("x.key != y.key")
-        .select(*_as_pair(F.col("x.key"), F.col("y.key")))
+        .select(*as_pair(F.col("x.key"), F.col("y.key")))
         .distinct()
     )
 
 
-def _allowed_edits(longer: Column, min_similarity: float) -> Column:
-    return F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(9, 8)"))).cast("int")
-
-
-def _with_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, stash: Scratch) -> DataFrame:
-    """Add the normal forms ``line_a`` and ``line_b``, from where each line first occurs."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = stash(inner_lookup(lines, stash(keys), "key").select("key", "first.*"))
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "number")).alias("wanted"))
+def _normal_forms(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``key``, ``size`` and the normal form ``line``, from where each line first occurs."""
+    places = lines.select("key", "size", "first.*")
+    place = F.struct("key", "size", "number")
+    wanted = places.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
     holders = left_lookup(docs, wanted, "doc_id", size_in_bytes(places)).dropna(subset="wanted")
-    texts = stash(
+    return (
         with_computed(holders, lines=F.split("text", "\n"))
         .select("lines", F.inline("wanted"))
-        .select("key", F.array_join(_words(F.expr("lines[number]")), " ").alias("line"))
+        .select("key", "size", F.array_join(_words(F.expr("lines[number]")), " ").alias("line"))
     )
+
+
+def _with_lines(pairs: DataFrame, forms: DataFrame, stash: Scratch) -> DataFrame:
+    """Add the normal forms ``line_a`` and ``line_b``."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = stash(inner_lookup(forms.select("key", "line"), stash(keys), "key"))
     joined = pairs
     for side in ("a", "b"):
         renamed = texts.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}"))
@@ -237,7 +249,7 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     exact = f"levenshtein({text.format('words_a')}, {text.format('words_b')}, allowed)"
     verdict = f"IF({bound} <= allowed OR {exact} >= 0, array(true), array())"
     return (
-        pairs.withColumn("allowed", _allowed_edits(longer, min_similarity))
+        pairs.withColumn("allowed", allowed_edits(longer, min_similarity))
         .withColumns({f"words_{side}": F.split(f"line_{side}", " ") for side in "ab"})
         .withColumn("head", F.expr(differing.format("words_a", "words_b")))
         .withColumn("room", F.expr("least(size(words_a), size(words_b)) - head"))

@@ -2,12 +2,12 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from edgetally.llm import seeds
 from edgetally.llm.lines import drop_lines, line_hashes, repeated_lines
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -38,24 +38,25 @@ def plain_simhashes(spark, lines):
 
 
 def edit_distance(a, b):
-    steps, other = np.arange(len(b) + 1), np.array(list(b))
-    row = steps
-    for done, letter in enumerate(a, start=1):
-        best = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (other != letter)))
-        row = np.minimum.accumulate(best - steps) + steps
-    return row[-1]
-
-
-def plainly_deduplicated(spark, texts, percent, blocks):
+    """The full table, with each column held as the bits of its rises and falls (Myers, 1999)."""
+    places, column = {}, (1 << len(a)) - 1
+    for place, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << place
+    rises, falls = column, 0
+    for letter in b:
+        equal = places.get(letter, 0) | falls
+        level = ((equal & rises) + rises) ^ rises | equal
+        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (down | ~(level | up)) & column, up & level & column
+    return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def plainly_deduplicated(texts, percent):
     lines = sorted({normal(line) for text in texts for line in text.split("\n")} - {""})
-    hashes = plain_simhashes(spark, lines)
-    borders = [128 * n // blocks for n in range(blocks + 1)]
-    masks = [2**high - 2**low for low, high in pairwise(borders)]
     links = [
         (a, b)
         for a, b in combinations(lines, 2)
-        if (differing := hashes[a] ^ hashes[b]).bit_count() <= 24
-        and not all(differing & mask for mask in masks)
+        if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         and 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
     ]
     assert len(links) > 50
@@ -95,10 +96,35 @@ def test_same_as_comparing_all_pairs(spark, request, percent, blocks, shuffled):
     lines += ["ha " * count for count in (1, 2, 4, 5, 6, 30, 31, 60)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
-    expected = list(plainly_deduplicated(spark, texts, percent, blocks))
+    expected = list(plainly_deduplicated(texts, percent))
     assert cleaned(documents(spark, texts), min_similarity=percent / 100, blocks=blocks) == expected
 
 
+def test_short_lines_lose_no_link_in_passes_and_tiles(spark, monkeypatch):
+    for name, value in {"_LINES_PER_PASS": 200, "_TILE_LINES": 8, "_SIZING_STEP": 2}.items():
+        monkeypatch.setattr(seeds, name, value)
+    rng, texts = random.Random(5), []
+    for length in [*range(4, 32)] * 5:
+        letters = rng.choices("abcé𠀀", k=length)
+        texts.append("".join(letters))
+        for _ in range(length // 5 + rng.randint(0, 1)):
+            place = rng.randrange(len(letters))
+            letters[place : place + 1] = rng.choice([[], ["x"], ["x", letters[place]]])
+        texts.append("".join(letters))
+    assert cleaned(documents(spark, texts)) == list(plainly_deduplicated(texts, 80))
+
+
+@pytest.mark.parametrize(("step", "options"), [(14, {}), (5, {"exact_below": 1000})])
+def test_lines_without_a_common_word_are_linked(spark, step, options):
+    rng = random.Random(6)
+    lines = [
+        " ".join("".join(rng.choices("abcdefgh", k=step - 1)) for _ in range(count)) + "s"
+        for count in range(1, 60)
+    ]
+    misspelt = [" ".join("x" + word[1:] for word in line.split()) for line in lines]
+    assert cleaned(documents(spark, lines + misspelt), **options) == lines + [""] * len(lines)
+
+
 def test_a_huge_group_of_variants_leaves_one_line(spark):
     notice = " ".join(vocabulary("abcdefgh", 80))
     texts = cleaned(documents(spark, [f"{notice} visitor{n}" for n in range(1500)]))
