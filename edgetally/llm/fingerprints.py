@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.arrays import offsets_of
+from edgetally.llm.arrays import offsets_of, owners, ranges, run_starts
 from edgetally.llm.corpus import portions, texts_of
 
 # The three largest primes below 2**32, and an arbitrary base for each.
@@ -26,6 +26,9 @@ BASES = (2654435761, 2246822519, 3266489917)
 _PORTION_BYTES = 1 << 20
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 
+# Unrelated texts share many spans shorter than this by chance.
+MIN_SPAN = 16
+
 _COMPARISON = "struct<fingerprint: string, common_prefix: long, common_suffix: long, near: double>"
 
 
@@ -74,6 +77,35 @@ class PrefixHashes:
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
         return low
 
+    def common_cover(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How many code points of a stretch lie in spans of ``MIN_SPAN`` or more that its pair has.
+
+        The arguments and the result have a column for each pair of stretches, and two rows.
+        """
+        counts = np.maximum(lengths - MIN_SPAN + 1, 0).T.ravel()
+        places, stretch = ranges(starts.T.ravel(), counts), owners(counts)
+        # Each prime sorts out the windows that it shows to be alone in their pair.
+        for row in range(len(PRIMES)):
+            shared = _repeated(self._windows(row, places) + (stretch >> 1).view(np.uint64))
+            places, stretch = places[shared], stretch[shared]
+
+        keys = [*(self._windows(row, places) for row in range(len(PRIMES))), stretch >> 1]
+        order = np.lexsort(keys)
+        kind = np.cumsum(np.any([run_starts(key[order]) for key in keys], axis=0)) - 1
+        in_second = np.bincount(kind, stretch[order] & 1)
+        in_both = (in_second > 0) & (in_second < np.bincount(kind))
+        common = np.sort(order[in_both[kind]])
+        places, stretch = places[common], stretch[common]
+        gains = np.minimum(np.diff(places, prepend=0), MIN_SPAN)
+        gains[run_starts(stretch)] = MIN_SPAN
+        return np.bincount(stretch, gains, len(counts)).reshape(-1, 2).T
+
+    def _windows(self, row: int, places: np.ndarray) -> np.ndarray:
+        """One prime's hashes of ``MIN_SPAN`` code points, all scaled to the same power."""
+        prefixes, prime = self._prefixes[row], PRIMES[row]
+        placed = _reduced(prefixes[MIN_SPAN:][places] - prefixes[places], prime)
+        return _reduced(placed * self._powers[row, ::-1][places], prime)
+
     def _placed(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (self._prefixes[:, start + length] - self._prefixes[:, start]) % _MODULI
 
@@ -90,9 +122,10 @@ def compare_texts(text: Column | str, others: Mapping[str, Column | str]) -> Col
     """A struct with ``n_chars`` and ``fingerprint`` of ``text``, and a member for each other text.
 
     That member holds the other text's ``fingerprint``, the lengths of the ``common_prefix`` and of
-    the ``common_suffix`` behind it, and ``near``: the share of the longer text that these two
-    cover. It is 1 for equal texts, empty ones too, and 1 - x if one stretch that makes up a share
-    x was rewritten. Null is the empty text.
+    the ``common_suffix`` behind it, and ``near``: the share of the longer text that is common.
+    That is these two, and between them all spans of ``MIN_SPAN`` or more that both texts have there
+    in any order, counted in the text where they cover less. It is 1 for equal texts, empty ones
+    too, and 1 - x if stretches that make up a share x were rewritten. Null is the empty text.
     """
     names = list(others)
     members = "".join(f", `{name}`: {_COMPARISON}" for name in names)
@@ -118,16 +151,25 @@ def _comparisons(texts: pa.RecordBatch, names: list[str]) -> pa.Array:
         shorter, longer = np.sort(lengths[[0, other]], axis=0)
         prefix = hashes.common_extension(starts[0], starts[other], shorter)
         suffix = hashes.common_extension(ends[0], ends[other], shorter - prefix, backwards=True)
+        between = starts[[0, other]] + prefix, lengths[[0, other]] - prefix - suffix
+        common = prefix + hashes.common_cover(*between).min(axis=0) + suffix
         comparison = {
             "fingerprint": fingerprints[other],
             "common_prefix": prefix,
             "common_suffix": suffix,
-            "near": np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0),
+            "near": np.where(longer > 0, common / np.maximum(longer, 1), 1.0),
         }
         result[name] = pa.record_batch(comparison).to_struct_array()
     return pa.record_batch(result).to_struct_array()
 
 
+def _repeated(hashes: np.ndarray) -> np.ndarray:
+    """The positions, ascending, of the values whose lower 32 bits occur more than once."""
+    packed = np.sort(hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64))
+    first = run_starts(packed >> np.uint64(32))
+    return np.sort(packed[~(first & np.roll(first, -1))].astype(np.uint32))
+
+
 def _powers(count: int) -> np.ndarray:
     """The first ``count`` powers of each base, by doubling."""
     powers = np.ones((len(PRIMES), count), np.uint64)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from edgetally.llm.fingerprints import (
     BASES,
+    MIN_SPAN,
     PRIMES,
     PrefixHashes,
     compare_texts,
@@ -61,3 +62,23 @@ def test_likeness(spark):
     pairs = frame(spark, "n int, a string, b string", [(n, *case) for n, case in enumerate(cases)])
     result = pairs.withColumn("found", compare_texts("a", {"b": "b"})).select("n", "found.b.*")
     assert [row[2:] for row in rows(result)] == [case[2:] for case in cases]
+
+
+def test_likeness_counts_the_text_between_scattered_edits(spark):
+    parts = [" ".join(map(str, range(start, start + 20))) for start in range(0, 100, 20)]
+    a, b = (mark + mark.join(parts) + mark for mark in "XY")
+    pair = frame(spark, "a string, b string", [(a, b)])
+    assert rows(pair.select(compare_texts("a", {"b": "b"}).b.near)) == [((len(a) - 6) / len(a),)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(["a" * 9, "abcdefg😀", "x"])), min_size=4, max_size=4))
+def test_cover_of_common_spans(pieces):
+    def covered(text, other):
+        places = [i for i in range(len(text) - MIN_SPAN + 1) if text[i : i + MIN_SPAN] in other]
+        return len({place + step for place in places for step in range(MIN_SPAN)})
+
+    a, b, c, d = texts = ["".join(some) for some in pieces]
+    hashes = PrefixHashes(texts)
+    found = hashes.common_cover(hashes.starts.reshape(2, 2), hashes.lengths.reshape(2, 2))
+    assert found.tolist() == [[covered(a, c), covered(b, d)], [covered(c, a), covered(d, b)]]
