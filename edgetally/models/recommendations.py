@@ -5,15 +5,18 @@ commands. A gem's score for a client is the summed confidence of the rules that
 client's gems. Every gem is ranked: those with equal scores, or with none, by their popularity.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.models.metrics import report_metrics
 from edgetally.operators.baskets import co_downloads
 from edgetally.operators.enrich import identified, timed
-from edgetally.operators.joins import inner_lookup, left_lookup, size_in_bytes
+from edgetally.operators.joins import left_lookup, size_in_bytes
 from edgetally.operators.ranking import with_position
 from edgetally.sinks.tables import save_table
 from edgetally.workspace import materialize
@@ -23,6 +26,10 @@ _PRIOR_BASKETS = 2
 
 # Decimals add up to the same score in any order, so ties fall the same way in every run.
 _SCORE_TYPE = "decimal(7, 6)"
+_SCORE_UNITS = 10**6
+
+_RULES_PER_TILE = 4_000_000
+_OWNED_PER_TILE = 1_000_000
 
 
 def association_rules(downloads: DataFrame, min_confidence: float = 0) -> DataFrame:
@@ -62,14 +69,13 @@ def recommend(
     reachable = owned.groupBy("client").count().select("client", ranks)
     popular = left_lookup(reachable, chart, "popularity", chart_size).dropna().drop("popularity")
 
-    votes = popular.withColumn("confidence", F.lit(0).cast(_SCORE_TYPE))
+    votes = popular.withColumn("score", F.lit(0))
     if rules is not None:
-        followed = inner_lookup(owned, rules, "gem")
-        votes = votes.unionByName(followed.selectExpr("client", "related AS gem", "confidence"))
+        votes = votes.unionByName(_best_by_rules(owned, chart, rules, places))
     scores = (
         votes.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("client", "gem")
-        .agg(F.sum("confidence").alias("score"), F.count("owned").alias("owned"))
+        .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
     )
     best_first = Window.partitionBy("client").orderBy(F.desc("score"), "popularity")
@@ -108,3 +114,72 @@ def backtest(
         hits_of_most_popular=recommend(owned, chart, None).join(wanted, ["client", "gem"]).count(),
     )
     return judged
+
+
+def _best_by_rules(owned: DataFrame, chart: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """``client``, ``gem`` and whole ``score`` of a few new gems that include each client's best.
+
+    A popular gem has rules to much of the registry, so a row per client and rule would dwarf the
+    log. Instead a tile holds a group of clients and all rules that lead to one strip of the gems.
+    Its task adds up their scores and keeps ``places`` gems per client.
+    """
+    targets = left_lookup(rules.selectExpr("related AS gem").distinct(), chart, "gem")
+    targets = with_position(targets, "popularity", "gem")
+    targets = targets.selectExpr("gem", "int(position) AS target")
+    size = size_in_bytes(targets)
+    cores = owned.sparkSession.sparkContext.defaultParallelism
+    strips = rules.count() // _RULES_PER_TILE + 1
+    groups = max(owned.count() // _OWNED_PER_TILE + 1, cores // strips)
+    tiles = groups * strips
+
+    weight = F.round(F.col("confidence") * _SCORE_UNITS).cast("int").alias("weight")
+    tiles_of_strip = F.sequence("strip", F.lit(tiles - 1), F.lit(strips))
+    leads = (
+        left_lookup(rules, targets.withColumnRenamed("gem", "related"), "related", size)
+        .groupBy("gem", (F.col("target") % strips).alias("strip"))
+        .agg(F.collect_list(F.struct("target", weight)).alias("rules"))
+        .select("gem", "rules.target", "rules.weight", F.explode(tiles_of_strip).alias("tile"))
+        .repartitionById(tiles, "tile")
+    )
+    first_tile = F.pmod(F.hash("client"), F.lit(groups)) * strips
+    histories = (
+        left_lookup(owned, targets, "gem", size)
+        .groupBy("client")
+        .agg(F.collect_list("gem").alias("gems"), F.collect_list("target").alias("taken"))
+        .withColumn("tile", F.explode(F.sequence(first_tile, first_tile + strips - 1)))
+        .repartitionById(tiles, "tile")
+    )
+    best = (
+        histories.groupBy("tile")
+        .cogroup(leads.groupBy("tile"))
+        .applyInArrow(_tile_scorer(places), "client string, target int, score long")
+    )
+    return left_lookup(materialize(best), targets, "target", size).drop("target")
+
+
+def _tile_scorer(places: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A local function, so that executors need not import the library. Low targets win ties."""
+
+    def score_tile(histories: pa.Table, leads: pa.Table) -> pa.Table:
+        rules = {
+            gem.as_py(): (np.array(target.values, np.intp), np.array(weight.values, float))
+            for gem, target, weight in zip(leads["gem"], leads["target"], leads["weight"])
+        }
+        best = np.zeros((len(histories), places), np.int32)
+        totals = np.zeros(best.shape, np.int64)
+        for row, (gems, taken) in enumerate(zip(histories["gems"], histories["taken"])):
+            if not (followed := [rules[gem] for gem in gems.as_py() if gem in rules]):
+                continue
+            scores = np.bincount(*map(np.concatenate, zip(*followed)))
+            taken = taken.values.to_numpy()
+            scores[taken[taken < len(scores)]] = 0
+            found = np.flatnonzero(scores > 0)
+            if len(found) > places:
+                found = np.flatnonzero(scores >= np.partition(scores[found], -places)[-places])
+            found = found[np.argsort(-scores[found], kind="stable")[:places]]
+            best[row, : len(found)], totals[row, : len(found)] = found, scores[found]
+        filled = totals > 0
+        clients = histories["client"].take(np.nonzero(filled)[0])
+        return pa.table({"client": clients, "target": best[filled], "score": totals[filled]})
+
+    return score_tile

@@ -17,7 +17,7 @@ from edgetally.operators.enrich import identified, timed
 from edgetally.plans import models, packages
 from edgetally.plans.defaults import CUTOFF, FORECAST_START
 from edgetally.sources.tables import read_table
-from tests.support import bundler_agent, download, log_table, name_lines, request, rows
+from tests.support import bundler_agent, download, frame, log_table, name_lines, request, rows
 
 BEFORE, AFTER = "2025-01-19 23:59:59", "2025-01-20 00:00:00"
 
@@ -114,6 +114,29 @@ def test_recommendations_follow_rules_and_stop_when_no_gem_is_left(spark, tmp_pa
     assert advice == [(1, "b", True), (2, "top", False)]
 
 
+def test_tiles_pass_on_few_scores_and_rank_as_all_rules_do(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_RULES_PER_TILE", 600)
+    monkeypatch.setattr(recommendations, "_OWNED_PER_TILE", 50)
+    rng, gems = np.random.default_rng(0), [f"gem{n}" for n in range(45)]
+    quarters = {(a, b): int(rng.integers(4)) for a in gems[5:] for b in gems[5:] if a != b}
+    histories = {f"c{n:02}": rng.permutation(gems)[:n].tolist() for n in (*range(1, 12), 43, 45)}
+    histories["no rule"] = gems[:2]
+    expected = []
+    for client, own in histories.items():
+        scores = {b: sum(quarters.get((a, b), 0) for a in own) for b in gems if b not in own}
+        best = sorted(scores, key=scores.get, reverse=True)[:3]
+        expected += [(client, position, gem) for position, gem in enumerate(best, 1)]
+
+    pairs = [(client, gem) for client, own in histories.items() for gem in own]
+    owned = frame(spark, "client string, gem string", pairs)
+    chart = frame(spark, "popularity long, gem string", list(enumerate(gems, 1)))
+    confidences = [(*pair, count / 4) for pair, count in quarters.items()]
+    rules = frame(spark, "gem string, related string, confidence double", confidences)
+    assert rows(recommendations.recommend(owned, chart, rules, places=3)) == expected
+    passed_on = recommendations._best_by_rules(owned, chart, rules, places=3)
+    assert max(Counter(rows(passed_on, "client")).values()) == 3 * 3
+
+
 def spread(points, labels):
     centres = pd.DataFrame(points).groupby(labels).transform("mean").to_numpy()
     return ((points - centres) ** 2).sum()
