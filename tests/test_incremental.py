@@ -1,9 +1,11 @@
 """Stored tables under repeated, stopped and competing runs."""
 
+import random
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgetally import folders
 from edgetally.jobs import incremental
@@ -17,6 +19,7 @@ from tests.support import (
     name_lines,
     request,
     rows,
+    settings,
     stops_before_commit,
     utc,
 )
@@ -61,6 +64,18 @@ def test_request_table(spark, folder):
     assert runs_in(folder, "requests/year=2025/month=01/day=05") == [f"run={first_run}"]
 
 
+def test_no_task_takes_a_large_share_of_the_requests(spark, folder, tmp_path):
+    rng, key, path = random.Random(0), "logs/2025-01-06T10.log.gz", str(tmp_path / "logs")
+    logs = [request(object_key=key, request_query=rng.randbytes(20_000).hex()) for _ in range(1200)]
+    log_table(spark, logs).write.option("maxRecordsPerFile", 100).parquet(path)
+    one_task = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, one_task):
+        incremental.load_requests(folder, spark.read.parquet(path))
+        assert {name: spark.conf.get(name) for name in one_task} == one_task
+    files = rows(incremental.request_table(folder).groupBy(F.input_file_name()).count(), "count")
+    assert sum(count for (count,) in files) == 1200 and max(files) <= (400,)
+
+
 def test_daily_stats(spark, folder):
     first_run = load_twice(spark, folder, incremental.load_daily_stats)
     changes = incremental.daily_stats_changes(folder, first_run).where("field = 'ruby'")
