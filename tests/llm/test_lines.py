@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgetally.llm import seeds
-from edgetally.llm.lines import drop_lines, line_hashes, repeated_lines
+from edgetally.llm.lines import _normal_forms, drop_lines, line_hashes, repeated_lines
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -131,6 +131,14 @@ def test_a_huge_group_of_variants_leaves_one_line(spark):
     assert texts[0] == f"{notice} visitor0" and sum(map(bool, texts)) == 1
 
 
+def test_distinct_lines_take_one_shuffle_and_no_broadcast(spark, capsys):
+    forms = _normal_forms(documents(spark, ["One, two!\n\n---\nthree", "one two"]))
+    forms.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Broadcast" not in plan
+    assert rows(forms, "line", "size") == [("one two", 7), ("three", 5)]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "ONE.\r\n\ntwo\ntwo\n", ODD_TEXTS[-1] + "long"]
     assert cleaned(untidy(documents(spark, texts))) == [*ODD_TEXTS, "\ntwo\n", ""]
