@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from edgetally.llm import kneser_ney
+from edgetally.llm.corpus import draw
 from edgetally.llm.kneser_ney import fit_kneser_ney, modified_discounts, perplexities
 from edgetally.llm.quality import classify_quality
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, untidy, vocabulary
@@ -63,6 +65,20 @@ def test_scores_equal_the_definition_however_much_is_broadcast(spark):
         assert [row[3] for row in result] == pytest.approx([10 ** (-r[2] / r[1]) for r in result])
 
 
+def test_a_large_trusted_set_is_learnt_whole_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_SLICE_BYTES", 5 << 20)
+    rng, words = random.Random(4), [word * 250 for word in vocabulary("abcdefgh")]
+    texts = [" ".join(rng.sample(sorted(set(words))[: 40 + n], 40)) for n in range(600)]
+    assert sum(map(len, texts)) > 24 << 20
+    docs = documents(spark, texts)
+    training = rows(docs.where(draw("quality") < 0.5), "doc_id")
+    plain = PlainKneserNey([texts[n] for (n,) in training])
+
+    result = rows(classify_quality(docs, docs), "doc_id", "perplexity")
+    expected = [10 ** (-plain.score(text) / 41) for text in texts]
+    assert [perplexity for _, perplexity in result] == pytest.approx(expected)
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     rng = random.Random(2)
     words = {"easy": vocabulary("abc", 30), "hard": vocabulary("uvwxyz", 600)}
