@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgetally.llm import seeds
-from edgetally.llm.lines import _normal_forms, drop_lines, line_hashes, repeated_lines
+from edgetally.llm.lines import (
+    _apart_at_an_end,
+    _normal_forms,
+    drop_lines,
+    line_hashes,
+    repeated_lines,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -139,6 +145,21 @@ def test_distinct_lines_take_one_shuffle_and_no_broadcast(spark, capsys):
     assert rows(forms, "line", "size") == [("one two", 7), ("three", 5)]
 
 
+def test_the_ends_rule_out_unrelated_lines_and_none_within_the_limit(spark):
+    rng, pairs = random.Random(7), []
+    for length in range(100, 400, 5):
+        line, other = ("".join(rng.choices("abcdefghé𠀀 ", k=length)) for _ in range(2))
+        edits = length // 5
+        new, half = other[:edits], edits // 2
+        variants = [new + line[edits:], line[:-edits] + new, new + line, line[:-edits]]
+        variants += [line[half:] + new[:half], new[:half] + line[:-half]]
+        pairs += [(line, variant, edit_distance(line, variant), False) for variant in variants]
+        pairs.append((line, other, edits, True))
+    table = frame(spark, "a string, b string, allowed int, unrelated boolean", pairs)
+    apart = _apart_at_an_end(table.a, table.b, table.allowed)
+    assert set(rows(table.select("unrelated", apart))) == {(False, False), (True, True)}
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "ONE.\r\n\ntwo\ntwo\n", ODD_TEXTS[-1] + "long"]
     assert cleaned(untidy(documents(spark, texts))) == [*ODD_TEXTS, "\ntwo\n", ""]
