@@ -11,7 +11,7 @@ from edgetally.llm.corpus import draw
 from edgetally.llm.kneser_ney import fit_kneser_ney, modified_discounts, perplexities
 from edgetally.llm.quality import classify_quality
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, untidy, vocabulary
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 
 def trigrams(text):
@@ -79,6 +79,30 @@ def test_a_large_trusted_set_is_learnt_whole_in_slices(spark, monkeypatch):
     assert [perplexity for _, perplexity in result] == pytest.approx(expected)
 
 
+def test_scores_equal_the_definition_in_many_shards_and_small_batches(spark, monkeypatch):
+    sizes = {"_SLICE_BYTES": 8000, "_TRAINING_SHARD_BYTES": 900, "_SCORING_SHARD_BYTES": 50_000}
+    for name, value in (sizes | {"_PORTION_BYTES": 2000}).items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    rng, words = random.Random(5), vocabulary("abcDE")
+    training = [prose(rng, words, rng.randrange(80)) for _ in range(60)] + ["long words"]
+    tested = training[:20] + [prose(rng, words, 50) for _ in range(20)] + ODD_TEXTS
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        model = fit_kneser_ney(documents(spark, training))
+        result = rows(perplexities(documents(spark, tested), model, max_frequent=10))
+    assert model.slices > 1 and model.shards > 4
+    plain = PlainKneserNey(training)
+    assert [row[2] for row in result] == pytest.approx(list(map(plain.score, tested)))
+
+
+def test_the_rows_shuffled_for_counting_are_per_shard_and_not_per_token(spark):
+    text = prose(random.Random(6), vocabulary("abcdefgh"), 20_000)
+    grams = kneser_ney._grams(documents(spark, [text]), order=3, number=0, slices=1, shards=4)
+    shards = grams.collect()
+    assert len(shards) == 4
+    counts = Counter(count for shard in shards for count in shard["count"])
+    assert counts == Counter(Counter(trigrams(text)).values())
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     rng = random.Random(2)
     words = {"easy": vocabulary("abc", 30), "hard": vocabulary("uvwxyz", 600)}
