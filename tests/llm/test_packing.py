@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import defaultdict
 from pathlib import Path
 
@@ -89,6 +90,29 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer_path):
     assert rows(pack_pieces(pieces.repartition(5), 512, 100)) == rows(packed)
 
 
+def test_workers_free_the_tokenizer_after_cutting(spark, tokenizer_path):
+    def encoders_held(batches):
+        list(batches)
+        yield pa.record_batch({"held": [tokens.encoder_for.cache_info().currsize]})
+
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    docs = spark.range(tasks, numPartitions=tasks).selectExpr("id AS doc_id", "'a tie' AS text")
+    assert len(cut_pieces(docs, tokenizer_path, end_id=2).collect()) == tasks
+    time.sleep(4)
+    assert set(rows(docs.mapInArrow(encoders_held, "held long"))) == {(0,)}
+
+
+def test_tasks_that_follow_each_other_share_an_encoder(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 1)
+    definition = tokenizer_path.read_text(encoding="utf-8")
+    with tokens.borrowed_encoder(definition) as first:
+        first.encode(pa.array(["a tie"]))
+    with tokens.borrowed_encoder(definition) as second:
+        time.sleep(1.5)
+    with tokens.borrowed_encoder(definition) as third:
+        assert first is second is third
+
+
 def test_an_empty_table(spark, tokenizer_path):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_path, end_id=2)).isEmpty()
 

@@ -103,6 +103,25 @@ def test_the_rows_shuffled_for_counting_are_per_shard_and_not_per_token(spark):
     assert counts == Counter(Counter(trigrams(text)).values())
 
 
+def test_a_shard_is_never_in_memory_as_a_whole(spark, monkeypatch):
+    shares, per_shard = [], kneser_ney.per_shard
+
+    def measured(groups, work, schema):
+        if "doc_id" not in groups.columns:
+            sizes = Counter()
+            for shard, *arrays in groups.collect():
+                sizes[shard] += sum(len(values or ()) for values in arrays)
+            shares.append(max(sizes.values()) / sum(sizes.values()))
+        return per_shard(groups, work, schema)
+
+    monkeypatch.setattr(kneser_ney, "per_shard", measured)
+    text = prose(random.Random(7), vocabulary("abcdefgh", 3000), 5000)
+    docs = documents(spark, [text])
+    [(score,)] = rows(perplexities(docs, fit_kneser_ney(docs)), "log10_probability")
+    assert score == pytest.approx(PlainKneserNey([text]).score(text))
+    assert max(shares) < 0.3
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     rng = random.Random(2)
     words = {"easy": vocabulary("abc", 30), "hard": vocabulary("uvwxyz", 600)}
