@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -15,6 +16,7 @@ from edgetally.llm.lines import (
     line_hashes,
     repeated_lines,
 )
+from edgetally.llm.scratch import Scratch
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -145,6 +147,25 @@ def test_distinct_lines_take_one_shuffle_and_no_broadcast(spark, capsys):
     assert rows(forms, "line", "size") == [("one two", 7), ("three", 5)]
 
 
+def test_each_pass_unpacks_only_its_own_seeds(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghé𠀀", k=length)) for length in (20, 50, 140, 900)]
+    with Scratch(spark) as stash:
+        index = seeds.SeedIndex(_normal_forms(documents(spark, lines)), 0.8, 32, stash)
+        table = index.lines.withColumn("family", F.col("key"))
+        whole = rows(index._seeds(table), "size", "start", "context")
+        parts = []
+        for columns in (seeds._PASS_COLUMNS[::2], seeds._PASS_COLUMNS[1::2]):
+            own = table.drop(*set(seeds._PASS_COLUMNS) - set(columns))
+            parts += rows(index._seeds(own, columns), "size", "start", "context")
+    assert sorted(parts) == sorted(whole)
+    assert Counter(size for size, _, _ in whole) == {20: 21, 50: 51, 140: 128, 900: 64}
+    rings = {len(line): f"{line}\n{line}" for line in lines}
+    for size, start, context in whole:
+        widths = {20: [], 50: [7], 140: [9, 11], 900: [12]}[size]
+        assert context in ([rings[size][start + width :][:24] for width in widths] or lines[:1])
+
+
 def test_the_ends_rule_out_unrelated_lines_and_none_within_the_limit(spark):
     rng, pairs = random.Random(7), []
     for length in range(100, 400, 5):
