@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from edgetally.llm import seeds
 from edgetally.llm.lines import (
     _apart_at_an_end,
     _normal_forms,
+    _similar,
     drop_lines,
     line_hashes,
     repeated_lines,
@@ -139,6 +141,26 @@ def test_a_huge_group_of_variants_leaves_one_line(spark):
     assert texts[0] == f"{notice} visitor0" and sum(map(bool, texts)) == 1
 
 
+def test_pairs_are_compared_in_passes_smaller_than_the_corpus(spark, monkeypatch):
+    rng, words = random.Random(9), vocabulary("abcdefgh", 3000)
+    opening = prose(rng, words, 8)
+    lines = [f"{opening} {prose(rng, words, 20)}" for _ in range(24)]
+    lines += [prose(rng, words, 28) for _ in range(150)]
+    lines += [edited(rng, line, 1) for line in lines[-60:]]
+    loads, files = [], []
+
+    def measured(pairs, min_similarity):
+        loads.append(pairs.agg(F.sum(F.length("line_a") + F.length("line_b"))).first()[0] or 0)
+        assert not any(all(file.exists() for file in earlier) for earlier in files)
+        files.append([Path(name.removeprefix("file://")) for name in pairs.inputFiles()])
+        return _similar(pairs, min_similarity)
+
+    monkeypatch.setattr("edgetally.llm.lines._LEAST_PASS_CHARS", 1, raising=False)
+    monkeypatch.setattr("edgetally.llm.lines._similar", measured)
+    assert cleaned(documents(spark, lines)) == list(plainly_deduplicated(lines, 80))
+    assert max(loads) < sum(map(len, lines)) < sum(loads)
+
+
 def test_distinct_lines_take_one_shuffle_and_no_broadcast(spark, capsys):
     forms = _normal_forms(documents(spark, ["One, two!\n\n---\nthree", "one two"]))
     forms.explain()
