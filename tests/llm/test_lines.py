@@ -203,6 +203,20 @@ def test_the_ends_rule_out_unrelated_lines_and_none_within_the_limit(spark):
     assert set(rows(table.select("unrelated", apart))) == {(False, False), (True, True)}
 
 
+def test_short_ends_suffice_when_the_lengths_are_far_apart(spark):
+    rng, pairs = random.Random(10), []
+    for gap in range(70, 85):
+        line, other = ("".join(rng.choices("abcdefghijklmnopé𠀀 ", k=100 + gap)) for _ in range(2))
+        for cut in (0, 40, 100):
+            shorter = line[:cut] + line[cut + gap :]
+            at_the_limit = other[: 85 - gap] + shorter[85 - gap :]
+            pairs += [(line, shorter, gap, False), (at_the_limit, line, 85, False)]
+        pairs += [(line, other[:100], 85, True), (other[:100], line, 85, True)]
+    table = frame(spark, "a string, b string, allowed int, unrelated boolean", pairs)
+    apart = _apart_at_an_end(table.a, table.b, table.allowed)
+    assert set(rows(table.select("unrelated", apart))) == {(False, False), (True, True)}
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "ONE.\r\n\ntwo\ntwo\n", ODD_TEXTS[-1] + "long"]
     assert cleaned(untidy(documents(spark, texts))) == [*ODD_TEXTS, "\ntwo\n", ""]
